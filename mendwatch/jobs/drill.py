@@ -1,0 +1,56 @@
+"""A recovery drill: show on a cluster's own storage that a refresh which stops midway does readers no harm."""
+
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mendwatch.defaults import RUN_AT
+from mendwatch.jobs.runlog import RunLog, StepFailed
+from mendwatch.plans.daily import recheck_report
+from mendwatch.sinks.lake import LakeTable
+from mendwatch.sources.tables import Tables
+from mendwatch.storage import scratch_folder
+
+
+class DrillStop(Exception):
+    """The stop that the drill brings about, after the data is written and before it is published."""
+
+
+def _stop(_written: DataFrame) -> None:
+    raise DrillStop("stopped before publishing")
+
+
+def _publish(table: LakeTable, report: DataFrame) -> None:
+    with RunLog(table.spark, f"{table.folder}/run_logs") as log, log.phase("refresh"):
+        table.replace(report)
+
+
+def _readers_view(table: LakeTable, stage: str) -> DataFrame:
+    counts = table.read().groupBy("comp_code", "report_type").agg(F.count("*").alias("row_count"))
+    return counts.select(F.lit(stage).alias("stage"), "*")
+
+
+def report_restart_after_stop(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """The rows in the manifest's files before a refresh, after it has stopped, and after its restart.
+
+    The refresh goes from the report of the history to that of the history and the changes together.
+    """
+    tables = Tables(spark, data_dir)
+    table = LakeTable(spark, scratch_folder(spark, "drill"))
+    _publish(table, recheck_report(tables.checks, tables.master, run_at))
+    views = [_readers_view(table, "before")]
+
+    everything = tables.checks.unionByName(tables.changes.select(*tables.checks.columns))
+    refreshed = recheck_report(everything, tables.master, run_at)
+    try:
+        _publish(LakeTable(spark, table.folder, audit=_stop), refreshed)
+    except StepFailed as failure:
+        if not isinstance(failure.__cause__, DrillStop):
+            raise
+    views.append(_readers_view(table, "stopped"))
+
+    _publish(table, refreshed)
+    views.append(_readers_view(table, "restarted"))
+    return reduce(DataFrame.unionByName, views)

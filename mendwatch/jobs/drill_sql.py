@@ -1,0 +1,12 @@
+"""What readers must see during the recovery drill, in DuckDB SQL."""
+
+from mendwatch.plans.daily_sql import report_of
+
+ROWS_SEEN_PER_STAGE = f"""
+    select stage, comp_code, report_type, count(*) as row_count
+    from (
+        select unnest(['before', 'stopped']) as stage, * from {report_of("checks")}
+        union all select 'restarted', * from {report_of("(from checks union all by name from check_changes)")}
+    )
+    group by all
+"""
