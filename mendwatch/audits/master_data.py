@@ -14,6 +14,7 @@ from mendwatch.operators.joins import join_lookup
 from mendwatch.plans.names import checkpoint_texts, machine_texts
 from mendwatch.plans.ownership import in_owned_shops, ownership_periods, ownership_timeline
 from mendwatch.sources.tables import MasterData, Tables
+from mendwatch.storage import materialized
 
 
 def compare_validity_rules(departments: DataFrame, checks: DataFrame, run_at: datetime) -> DataFrame:
@@ -54,7 +55,7 @@ def _with_owner_on(rows: DataFrame, timeline: DataFrame, day: Column, name: str)
 
 def attribute_owners(checks: DataFrame, departments: DataFrame, run_day: date) -> DataFrame:
     """Each recheck's single owner on the day the work was done, beside its owner on the run day."""
-    timeline = ownership_timeline(departments)
+    timeline = materialized(ownership_timeline(departments), "timeline")
     rechecks = checks.where(is_recheck()).select(*WORK_ORDER, "equipment_code", "done_on").distinct()
     then = _with_owner_on(rechecks.select("*", shop()), timeline, day_of("done_on"), "dept_then")
     return _with_owner_on(then, timeline, F.lit(run_day), "dept_now").drop("shop")

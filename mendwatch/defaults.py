@@ -1,6 +1,6 @@
 """The plant clock that ready-made queries assume when the caller names no other.
 
-Nothing below the command line reads the system clock, so a result can always be reproduced.
+They never read the system clock, so their results can be reproduced.
 """
 
 from datetime import date, datetime

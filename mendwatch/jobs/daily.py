@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mendwatch.functions.literals import quoted
 from mendwatch.jobs.runlog import Notifier, RunLog, read_run_logs
 from mendwatch.jobs.settings import JobSettings, ReportOutput
-from mendwatch.operators.joins import quoted
 from mendwatch.plans.changes import newest_versions
 from mendwatch.plans.daily import MONTH_COLUMNS, recheck_report, with_headings, with_month
 from mendwatch.plans.row_flow import row_flow

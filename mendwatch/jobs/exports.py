@@ -13,13 +13,19 @@ from mendwatch.sinks.lake import LakeTable
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import scratch_folder
 
-DEFAULT_USER = "planner"
+
+def session_user(spark: SparkSession) -> str:
+    return spark.sql("select current_user()").first()[0]
 
 
 def export_form(
-    tables: Tables, form: ReportForm, user_name: str, output_dir: str, company_name: str = COMPANY_NAME
+    tables: Tables, form: ReportForm, output_dir: str, user_name: str | None = None, company_name: str = COMPANY_NAME
 ) -> DataFrame:
-    """Write one user's export for a form, in place of their earlier one, and return its (sno, line_text)."""
+    """Write a user's export for a form, in place of their earlier one, and return its (sno, line_text).
+
+    Without a name, the export is the session user's.
+    """
+    user_name = user_name or session_user(tables.spark)
     with RunLog(tables.spark, f"{output_dir}/run_logs") as log, log.phase(f"export for {user_name}"):
         request_id = F.lit(1).alias("request_id")
         heading = tables.spark.range(1, numPartitions=1).select(*banner(form.fields(), company_name))
@@ -58,11 +64,11 @@ def recheck_ok_export(
     spark: SparkSession,
     data_dir: str,
     form: ReportForm = STANDING_FORM,
-    user_name: str = DEFAULT_USER,
+    user_name: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the OK rechecks that a form selects, and return the numbered records."""
-    return export_form(Tables(spark, data_dir), form, user_name, output_dir or scratch_folder(spark, "exports"))
+    return export_form(Tables(spark, data_dir), form, output_dir or scratch_folder(spark, "exports"), user_name)
 
 
 def user_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,8 +78,8 @@ def user_export_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def export_read_back(spark: SparkSession, data_dir: str, form: ReportForm = STANDING_FORM) -> DataFrame:
     """What survives an export: write it, read only its text, and return the good lines typed."""
-    folder = scratch_folder(spark, "exports")
-    export_form(Tables(spark, data_dir), form, DEFAULT_USER, folder)
-    imported = LakeTable(spark, f"{folder}/imported")
-    import_export(ExportFolder(spark, folder).read_lines(DEFAULT_USER), imported)
+    folder, user_name = scratch_folder(spark, "exports"), session_user(spark)
+    export_form(Tables(spark, data_dir), form, folder, user_name)
+    imported = LakeTable(spark, f"{folder}/imported", gather=False)
+    import_export(ExportFolder(spark, folder).read_lines(user_name), imported)
     return imported.read().where(F.col("line_kind") == "good").select(*DETAIL_COLUMNS)

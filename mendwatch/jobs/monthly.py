@@ -13,11 +13,14 @@ from mendwatch.functions.times import instant
 from mendwatch.plans.changes import current_checks
 from mendwatch.plans.daily import (
     MONTH_COLUMNS,
+    PUBLISHED_HEADINGS,
     REPORT_COLUMNS,
     done_within,
     in_months,
     recheck_report,
+    with_headings,
     with_month,
+    with_plain_names,
 )
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.sources.tables import Tables
@@ -53,12 +56,14 @@ def backfill(table: LakeTable, tables: Tables, first: date, last: date, run_at:
     """
     after_last = date(last.year + last.month // 12, last.month % 12 + 1, 1)
     checks = current_checks(tables.checks, tables.changes).where(done_within(first.replace(day=1), after_last))
-    table.replace_where(in_months(first, last), with_month(recheck_report(checks, tables.master, run_at)))
+    report = with_month(recheck_report(checks, tables.master, run_at))
+    has_headings = PUBLISHED_HEADINGS["comp_code"] in table.manifest().schema.names
+    table.replace_where(in_months(first, last), with_headings(report) if has_headings else report)
 
 
 def select_for_reader(table: LakeTable, selection: ReaderSelection) -> DataFrame:
     """A reader's rows, from the files of the months asked for."""
-    rows = table.read().where(
+    rows = with_plain_names(table.read()).where(
         in_months(selection.from_date, selection.to_date)
         & F.col("done_on").between(instant(selection.from_date), instant(selection.to_date))
         & (F.col("comp_code") == selection.comp_code)

@@ -46,7 +46,7 @@ def validate(tables: Tables, folder: str) -> LakeTable:
     """Store every checks row, in one pass, under the partition outcome=accepted or outcome=quarantined."""
     tables.verify("checks")
     outcome = F.when(F.col("reasons").isNull(), ACCEPTED).otherwise(QUARANTINED)
-    table = LakeTable(tables.spark, folder)
+    table = LakeTable(tables.spark, folder, gather=False)
     table.replace(with_reasons(tables.checks).withColumn("outcome", outcome), ["outcome"])
     return table
 

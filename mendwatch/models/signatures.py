@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from mendwatch.analytics.populations import known
 from mendwatch.columns import PRE_READINGS, SHOP, WORK_ORDER
 from mendwatch.functions.codes import OPEN_STATUS, is_ok, is_vibration, shop
+from mendwatch.models.clustering import with_clusters
 from mendwatch.operators.neighbours import nearest_neighbours
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import materialized
 
-# k-means can settle in a poor split, so it starts several times and the tightest result wins.
 CLUSTER_SEEDS = (1, 2)
 # A suggestion may be this much farther away than the very nearest; readings are no more exact than that.
 MATCH_SLACK = 0.2
@@ -25,14 +25,11 @@ def cluster_patterns(checks: DataFrame, patterns: int = 4) -> DataFrame:
     """Give each vibration finding a pattern_no by the shares of its six readings, whatever their overall level."""
     measured = checks.where(is_vibration() & known(*PRE_READINGS) & (F.least(*PRE_READINGS) > 0))
     signatures = materialized(measured.select(*WORK_ORDER, *PRE_READINGS).distinct(), "signatures")
-    if signatures.isEmpty():
-        return signatures.withColumn("pattern_no", F.lit(0))
     total = reduce(add, map(F.col, PRE_READINGS))
     shape = F.array(*(F.col(name) / total for name in PRE_READINGS))
     shapes = signatures.withColumn("features", array_to_vector(shape))
     learner = KMeans(k=patterns, predictionCol="pattern_no", maxIter=50)
-    attempts = [learner.setSeed(seed).fit(shapes) for seed in CLUSTER_SEEDS]
-    return min(attempts, key=lambda model: model.summary.trainingCost).transform(shapes).drop("features")
+    return with_clusters(shapes, learner, CLUSTER_SEEDS).drop("features")
 
 
 def suggest_repairs(checks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mendwatch.operators.joins import quoted
+from mendwatch.functions.literals import quoted
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:

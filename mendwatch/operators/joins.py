@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mendwatch.functions.literals import quoted
+
 # The most rows of codes and numbers that are broadcast on the strength of a count.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -21,11 +23,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def quoted(name: str) -> str:
-    """A column name made safe for Spark, which would take a dot in it for a field access."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
     """Broadcast narrow rows whose number is known to be small; leave more of them to a shuffle join."""
     return F.broadcast(lookup) if row_count <= MAX_BROADCAST_ROWS else lookup

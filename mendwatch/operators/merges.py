@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mendwatch.functions.literals import quoted
 from mendwatch.operators.dedupe import first_per_key
-from mendwatch.operators.joins import join_lookup, quoted
+from mendwatch.operators.joins import join_lookup
 
 
 def key_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

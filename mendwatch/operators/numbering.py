@@ -1,30 +1,32 @@
 """Gapless serial numbers without sending the rows through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mendwatch.operators.joins import join_lookup
+from mendwatch.functions.literals import long_array
 from mendwatch.storage import checkpointed
 
+# monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
+PLACE_MASK = 2**33 - 1
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number rows 1..n in ascending `order`, nulls first, starting again for each value of `within`.
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number rows 1..n in ascending `order`, nulls first. The result's partitions and rows are in that order.
 
     The rows are sorted into ranges and counted per range; a row's number is its place in its range plus the
     size of the ranges before it. The ranges are checkpointed, so counts and rows agree after a lost executor.
     """
+    place = F.monotonically_increasing_id().bitwiseAND(PLACE_MASK)
     # Equal rows would share one range however many they are; the partition they came from tells them apart.
     ranges = checkpointed(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*within, *order, "_origin")
-        .sortWithinPartitions(*within, *order)
-        .select(*rows.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id"))
+        .repartitionByRange(*order, "_origin")
+        .sortWithinPartitions(*order)
+        .select(*rows.columns, F.spark_partition_id().alias("_range"), place.alias("_place"))
     )
-    sizes = ranges.groupBy(*within, "_range").agg(F.count("*").alias("_size"), F.min("_id").alias("_first_id"))
-    # One row per range, so this window is small even without `within`.
-    rows_before = F.sum("_size").over(Window.partitionBy(*within).orderBy("_range")) - F.col("_size")
-    shifts = sizes.select(*within, "_range", (rows_before + 1 - F.col("_first_id")).alias("_shift"))
-    shifted = join_lookup(ranges, shifts if within else F.broadcast(shifts), [*within, "_range"], "inner")
-    return shifted.select((F.col("_id") + F.col("_shift")).alias(name), *rows.columns)
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    first_numbers = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=1)
+    return ranges.select((long_array(first_numbers)[F.col("_range")] + F.col("_place")).alias(name), *rows.columns)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mendwatch.functions.literals import long_array
 from mendwatch.functions.times import micros
 from mendwatch.operators.joins import broadcast_if_few, join_lookup
 
@@ -103,7 +104,7 @@ class OrderedGroups:
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Even slices lie between two cuts. Odd slices hold the rows on a cut, which may be many and are salted."""
-        cuts = F.split(F.lit(",".join(map(str, self.cuts))), ",").cast("array<bigint>")
+        cuts = long_array(self.cuts)
         position = F.col(self.position)
         halving_steps = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
         cuts_reached = F.aggregate(

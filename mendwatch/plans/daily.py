@@ -98,6 +98,12 @@ def with_headings(report: DataFrame) -> DataFrame:
     return report.toDF(*(PUBLISHED_HEADINGS.get(name, name) for name in report.columns))
 
 
+def with_plain_names(report: DataFrame) -> DataFrame:
+    """The inverse of with_headings. Plain names stay as they are."""
+    plain = {heading: name for name, heading in PUBLISHED_HEADINGS.items()}
+    return report.toDF(*(plain.get(name, name) for name in report.columns))
+
+
 def with_month(report: DataFrame) -> DataFrame:
     """Add the partition columns year and month of done_on."""
     return report.withColumns({"year": F.year("done_on"), "month": F.month("done_on")})
@@ -129,9 +135,10 @@ def report_for_day(
 
 
 def report_preview(spark: SparkSession, data_dir: str, size: int = 10, run_at: datetime = RUN_AT) -> DataFrame:
-    """Any `size` rows of the report, for a look before a write. Only these rows have their names looked up."""
+    """`size` report rows of the newest orders, for a look before a write. Only their names are looked up."""
     tables = Tables(spark, data_dir)
     master = tables.master
     # Every fact gives at least one row. The order makes the choice the same wherever the plan reads it.
-    facts = report_facts(tables.checks, master, run_at).distinct().orderBy(*FACT_COLUMNS).limit(size)
+    newest_first = (F.desc("work_order_no"), *FACT_COLUMNS)
+    facts = report_facts(tables.checks, master, run_at).distinct().orderBy(*newest_first).limit(size)
     return described(facts, master, run_at).select(*REPORT_COLUMNS).limit(size)

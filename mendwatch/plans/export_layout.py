@@ -7,15 +7,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringTy
 from mendwatch.columns import DETAIL_COLUMNS, POST_READINGS, PRE_READINGS
 from mendwatch.functions.codes import OK_REPORT, check_type_label
 from mendwatch.functions.filters import ALL
-from mendwatch.functions.text import (
-    TAB,
-    date_text,
-    number_text,
-    or_empty,
-    parse_date,
-    parse_number,
-    tab_separated,
-)
+from mendwatch.functions.text import TAB, date_text, number_text, or_empty, parse_date, parse_number, tab_separated
 from mendwatch.plans.on_demand import FormFields
 
 COMPANY_NAME = "Example Works Ltd."

@@ -48,10 +48,7 @@ def with_names(rows: DataFrame, master: MasterData, rule: NameRule) -> DataFrame
     """
     machines = rule(machine_texts(master.equipment), MACHINE, "equipment_name")
     checkpoints = rule(checkpoint_texts(master.elements), CHECKPOINT, "element_name")
-
-    def named(subject: DataFrame) -> DataFrame:
-        return join_lookup(join_lookup(subject, machines, MACHINE), checkpoints, CHECKPOINT)
-
     if joins_without_shuffle(master.equipment):
-        return named(rows)
-    return join_lookup(rows, named(rows.select(*CHECKPOINT).distinct()), CHECKPOINT)
+        return join_lookup(join_lookup(rows, machines, MACHINE), checkpoints, CHECKPOINT)
+    in_use = rows.select(*CHECKPOINT).distinct().join(checkpoints, list(CHECKPOINT), "left")
+    return join_lookup(rows, join_lookup(in_use, machines, MACHINE), CHECKPOINT)

@@ -5,21 +5,38 @@ Joined in name order, the parts of the greatest version are the document. A new
 earlier one by publishing the next version, so a failed run never costs a user the export they had.
 """
 
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwatch.functions.text import TAB
+from mendwatch.operators.joins import MAX_BROADCAST_ROWS
 from mendwatch.operators.numbering import number_rows
 from mendwatch.plans.export_layout import HEADING_LINES
-from mendwatch.storage import Location
+from mendwatch.storage import Location, cached
 
 EXPORT_PREFIX = "recheck_ok_"
 EXPORT_SUFFIX = ".xls"
 
 
+def _numbered_lines(headings: DataFrame, records: DataFrame, export_count: int) -> DataFrame:
+    """(request_id, sno, line_text) in partitions that follow one another; an export's heading has sno 0."""
+    lines = headings.select("request_id", F.lit(False).alias("is_record"), "line_text").unionByName(
+        records.select("request_id", F.lit(True).alias("is_record"), "line_text")
+    )
+    # Sorting into ranges reads its input twice, and a selection is far smaller than the table it comes from.
+    with cached(lines) as selected:
+        lines = number_rows(selected, selected.columns, "line_no")
+    starts = lines.where("not is_record").select("request_id", F.col("line_no").alias("heading_no"))
+    if export_count <= MAX_BROADCAST_ROWS:
+        lines = lines.join(F.broadcast(starts), "request_id")
+    else:
+        lines = lines.join(starts, "request_id").repartitionByRange("line_no")
+    return lines.select("request_id", (F.col("line_no") - F.col("heading_no")).alias("sno"), "line_text")
+
+
 class ExportFolder:
     """The folder that holds one export per user."""
 
@@ -37,20 +54,17 @@ class ExportFolder:
         `headings` has one row of (request_id, user_name, line_text) per export, `records` rows of
         (request_id, line_text). Records are sorted by their text, which begins with the work order number.
         """
-        lines = headings.select("request_id", F.lit(False).alias("is_record"), "line_text").unionByName(
-            records.select("request_id", F.lit(True).alias("is_record"), "line_text")
-        )
-        numbered = number_rows(lines, ["is_record", "line_text"], "line_no", within=["request_id"])
-        numbered = numbered.withColumn("sno", F.col("line_no") - 1)
-        text = F.concat_ws(TAB, F.when(F.col("is_record"), F.col("sno").cast("string")), "line_text")
+        exports = headings.select("request_id", "user_name").collect()
+        lines = _numbered_lines(headings, records, len(exports))
+        text = F.concat_ws(TAB, F.when(F.col("sno") > 0, F.col("sno").cast("string")), "line_text")
 
         staged = self._root / "_staged" / uuid4().hex
-        in_order = numbered.sortWithinPartitions("request_id", "sno").select("request_id", text.alias("value"))
+        in_order = lines.sortWithinPartitions("request_id", "sno").select("request_id", text.alias("value"))
         in_order.write.partitionBy("request_id").text(staged.path)
-        for request_id, user_name in headings.select("request_id", "user_name").collect():
+        for request_id, user_name in exports:
             export = self.location(user_name)
             export.publish(staged / f"request_id={request_id}", export.latest_version() + 1)
-        return numbered.where("is_record").select("request_id", "sno", "line_text")
+        return lines.where("sno > 0")
 
     def parts(self, user_name: str) -> list[str]:
         """The files of the user's current export, in reading order."""
@@ -58,8 +72,7 @@ class ExportFolder:
         version = export.latest_version()
         if not version:
             raise FileNotFoundError(f"no export has been published in {export.path}")
-        files = map(unquote, self.spark.read.text(export.version(version).path).inputFiles())
-        return sorted(files, key=lambda path: (len(path), path))
+        return sorted(export.version(version).data_files(), key=len)
 
     def read_lines(self, user_name: str) -> DataFrame:
         return export_lines(self.spark, self.parts(user_name))

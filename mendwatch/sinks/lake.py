@@ -9,7 +9,7 @@ change whole or not at all, and a writer that stops leaves the table as it was.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
@@ -18,11 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mendwatch.operators.joins import join_lookup, quoted
+from mendwatch.functions.literals import quoted
+from mendwatch.operators.joins import join_lookup
+from mendwatch.session import overridden
 from mendwatch.sources.schemas import require_columns
 from mendwatch.storage import Location
 
 WRITE_PREFIX = "_write="
+SMALL_FILE_BYTES = 16 * 1024**2
+# Spark starts a job with a task per file to look up more than 32 files, which is slower than asking for a few hundred.
+LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
 
 # Progress that a job stores together with the rows it explains, such as the last change loaded.
 Marks = Mapping[str, str | int | None]
@@ -42,12 +47,19 @@ def _name_in_table(path: str) -> str:
 
 
 class LakeTable:
-    """A table in the lake. `audit` sees the files of each write before they are published, and may raise."""
+    """A table in the lake.
 
-    def __init__(self, spark: SparkSession, folder: str, audit: Callable[[DataFrame], None] | None = None):
+    `audit` sees the rows of each write before they are published, and may raise. Rows are gathered by partition
+    before a write, which avoids small files; a table with only a handful of partitions can spare that shuffle.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, audit: Callable[[DataFrame], None] | None = None, gather: bool = True
+    ):
         self.spark = spark
         self.folder = folder
         self._audit = audit
+        self._gather = gather
         self._data = Location(spark, folder) / "data"
         self._manifests = Location(spark, folder) / "manifests"
 
@@ -106,20 +118,22 @@ class LakeTable:
         self._write(current, change(self._rows(current, touched)), marks, touched)
 
     def compact(self) -> None:
-        """Rewrite the table into files of a good size, after many small appends."""
+        """Merge the small files that many appends leave behind. Larger files stay untouched."""
         current = self.manifest()
-        self._write(current, self._rows(current, current.files).hint("rebalance"), None, current.files)
+        small = self._files_behind(current, lambda stored: stored.where(F.col("_file_size") < SMALL_FILE_BYTES))
+        if len(small) > 1:
+            self._write(current, self._rows(current, small).hint("rebalance"), None, small)
 
     def superseded_files(self) -> list[str]:
         """Data files that the manifest does not list, for housekeeping while no job is using the table."""
-        current = self.manifest()
-        listed = set(map(_name_in_table, current.files))
-        stored = self._files_in(current, self._data) if self._data.exists() else []
+        listed = set(map(_name_in_table, self.manifest().files))
+        stored = self._data.data_files() if self._data.exists() else []
         return [path for path in stored if _name_in_table(path) not in listed]
 
-    def _scan(self, manifest: Manifest, paths: Iterable[str]) -> DataFrame:
+    def _scan(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(manifest.schema)
-        return (reader.option("basePath", self._data.path) if paths else reader).parquet(*paths)
+        with overridden(self.spark, LISTING):
+            return (reader.option("basePath", self._data.path) if paths else reader).parquet(*paths)
 
     def _rows(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
         return self._scan(manifest, paths).select(*map(quoted, manifest.schema.names))
@@ -128,9 +142,6 @@ class LakeTable:
         require_columns(rows.schema, manifest.schema, self.folder)
         return rows.select(*map(quoted, manifest.schema.names))
 
-    def _files_in(self, manifest: Manifest, folder: Location) -> list[str]:
-        return sorted(map(unquote, self._scan(manifest, [folder.path]).inputFiles()))
-
     def _files_with(self, manifest: Manifest, keys: DataFrame) -> list[str]:
         return self._files_behind(manifest, lambda stored: join_lookup(stored, keys, keys.columns, "left_semi"))
 
@@ -138,18 +149,20 @@ class LakeTable:
         """The listed files that hold a chosen row. Only file names leave the cluster."""
         if not manifest.files:
             return []
-        stored = self._scan(manifest, manifest.files).withColumn("_file", F.col("_metadata.file_path"))
+        stored = self._scan(manifest, manifest.files).selectExpr(
+            "*", "_metadata.file_path as _file", "_metadata.file_size as _file_size"
+        )
         names = {_name_in_table(unquote(path)) for (path,) in choose(stored).select("_file").distinct().collect()}
         return [path for path in manifest.files if _name_in_table(path) in names]
 
     def _write(self, base: Manifest, rows: DataFrame, marks: Marks | None, in_place_of: Sequence[str] = ()) -> None:
         rows = self._conformed(base, rows)
-        if base.partition_columns:
-            # Gathers each partition into few files, yet splits one that is too large for a task.
+        if base.partition_columns and self._gather:
+            # Unlike a repartition, this splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *map(quoted, base.partition_columns))
         folder = self._data / f"{WRITE_PREFIX}w{uuid4().hex}"
         rows.write.partitionBy(*base.partition_columns).parquet(folder.path)
-        written = self._files_in(base, folder)
+        written = folder.data_files()
         if self._audit:
             self._audit(self._rows(base, written))
         files = sorted(set(base.files) - set(in_place_of)) + written

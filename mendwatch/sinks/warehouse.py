@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mendwatch.operators.joins import quoted
+from mendwatch.functions.literals import quoted
 from mendwatch.session import overridden
 from mendwatch.sources.schemas import require_columns
 

@@ -3,10 +3,14 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from mendwatch.session import overridden
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 VERSION_DIGITS = 10
 
@@ -29,6 +33,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def data_files(self) -> list[str]:
+        """The data files anywhere below this folder, in name order."""
+        found = self.spark.read.option("recursiveFileLookup", True).text(self.path).inputFiles()
+        return sorted(map(unquote, found))
+
     def read_text(self) -> str:
         file_system, path = self._resolve()
         with closing(file_system.open(path)) as stream:
@@ -49,7 +58,7 @@ class Location:
         found = file_system.globStatus(pattern)
         return int(found[len(found) - 1].getPath().getName()[1:]) if found else 0
 
-    def publish(self, staged: "Location", number: int) -> "Location":
+    def publish(self, staged: "Location", number: int) -> None:
         """Turn a finished folder into version `number` by one rename, which fails if that version exists."""
         target = self.version(number)
         file_system, path = target._resolve()
@@ -57,8 +66,12 @@ class Location:
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         no_overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
         files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-        files.rename(file_system.makeQualified(staged._resolve()[1]), file_system.makeQualified(path), no_overwrite)
-        return target
+        try:
+            files.rename(file_system.makeQualified(staged._resolve()[1]), file_system.makeQualified(path), no_overwrite)
+        except Py4JJavaError as error:
+            if target.exists():
+                raise FileExistsError(f"another writer has published {target.path}") from error
+            raise
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,7 +108,9 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Lineage stays, so blocks lost with an executor are recomputed."""
-    rows.persist()
+    # Otherwise even a few cached rows keep all shuffle partitions, and are written as that many files.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

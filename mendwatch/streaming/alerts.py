@@ -44,6 +44,8 @@ class AlarmEpisodes(LiveTable):
     order and slot of time, from which the episodes of a batch's machines are worked out again.
     """
 
+    source = "checks"
+
     def __init__(self, spark: SparkSession, folder: str, gap_days: int = EPISODE_GAP_DAYS):
         super().__init__(spark, folder)
         self._gap_days = gap_days
@@ -74,10 +76,12 @@ class OverdueRechecks(LiveTable):
     """Orders that were reported repaired and then neither rechecked nor cancelled within the deadline.
 
     An alert is stored with the time it falls due, and withdrawn if the order is settled before then. It shows
-    once `now` has reached that time, with no need for another change to arrive.
+    once `now`, by default the clock, has reached that time, with no need for another change to arrive.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, now: datetime, deadline: timedelta = RECHECK_DEADLINE):
+    def __init__(
+        self, spark: SparkSession, folder: str, now: datetime | None = None, deadline: timedelta = RECHECK_DEADLINE
+    ):
         super().__init__(spark, folder)
         self._now = now
         self._deadline = deadline
@@ -104,16 +108,16 @@ class OverdueRechecks(LiveTable):
             self.alerts.rewrite(orders, lambda stored: replace_groups(stored, late, orders))
 
     def read(self) -> DataFrame:
-        return self.alerts.read().where(F.col("due_at") <= instant(self._now))
+        return self.alerts.read().where(F.col("due_at") <= instant(self._now or datetime.now()))
 
 
 def stream_alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the work orders into new AlarmEpisodes and return them, running ones included."""
     live = AlarmEpisodes(spark, scratch_folder(spark, "alarm-episodes"))
-    return live.catch_up(Tables(spark, data_dir).stream("checks"))
+    return live.catch_up(Tables(spark, data_dir).stream(live.source))
 
 
 def stream_overdue_rechecks(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Stream the change feed into new OverdueRechecks and return the alerts due at `run_at`."""
     live = OverdueRechecks(spark, scratch_folder(spark, "overdue-rechecks"), run_at)
-    return live.catch_up(Tables(spark, data_dir).stream("check_changes"))
+    return live.catch_up(Tables(spark, data_dir).stream(live.source))

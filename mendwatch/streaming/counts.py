@@ -59,4 +59,4 @@ class DailyOutcomes(LiveTable):
 def stream_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change feed into new DailyOutcomes and return them."""
     live = DailyOutcomes(spark, scratch_folder(spark, "daily-outcomes"))
-    return live.catch_up(Tables(spark, data_dir).stream("check_changes"))
+    return live.catch_up(Tables(spark, data_dir).stream(live.source))

@@ -13,13 +13,18 @@ from pyspark.sql.types import StructType
 
 from mendwatch.sinks.lake import LakeTable
 
+BATCHES_PER_COMPACTION = 50
+
 
 class LiveTable(ABC):
     """A folder with a stream's checkpoint and the tables it feeds. They belong together: reset all or none."""
 
+    source = "check_changes"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[LakeTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Filters and projections, which reach the file scan only if they come before the batches are cut."""
@@ -36,7 +41,7 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Looks for files at an interval such as "5 minutes", or else only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -44,6 +49,13 @@ class LiveTable(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, schema: StructType | str, partition_columns: tuple[str, ...] = ()) -> LakeTable:
+    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self.apply(batch, batch_no)
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in self._tables:
+                table.compact()
+
+    def _table(self, name: str, schema: StructType | str) -> LakeTable:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return LakeTable(self.spark, f"{self.folder}/{name}").create(declared, partition_columns)
+        self._tables.append(LakeTable(self.spark, f"{self.folder}/{name}").create(declared))
+        return self._tables[-1]

@@ -14,18 +14,28 @@ from mendwatch.storage import cached, scratch_folder
 from mendwatch.streaming.live_table import LiveTable
 
 
-class ReportLog(LiveTable):
-    """Every report row that any version has produced, once."""
+class _ReportTable(LiveTable):
+    """Each batch reads the master data afresh from `data_dir`. Without `run_at`, ownership follows the clock."""
 
-    def __init__(self, spark: SparkSession, folder: str, master: MasterData, run_at: datetime):
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str, run_at: datetime | None):
         super().__init__(spark, folder)
-        self._master = master
+        self._data_dir = data_dir
         self._run_at = run_at
+
+    def _plant_now(self) -> tuple[MasterData, datetime]:
+        return Tables(self.spark, self._data_dir).master, self._run_at or datetime.now()
+
+
+class ReportLog(_ReportTable):
+    """Every report row that any version has produced, once."""
+
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str, run_at: datetime | None = None):
+        super().__init__(spark, folder, data_dir, run_at)
         self.report = self._table("report", REPORT_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Only stored rows of the batch's own work orders can be repeats, so only those are compared."""
-        with cached(recheck_report(batch, self._master, self._run_at)) as rows:
+        with cached(recheck_report(batch, *self._plant_now())) as rows:
             stored = self.report.rows_with(orders_in(rows))
             self.report.append(join_lookup(rows, stored, REPORT_COLUMNS, "left_anti"))
 
@@ -33,17 +43,16 @@ class ReportLog(LiveTable):
         return self.report.read()
 
 
-class LiveReport(LiveTable):
+class LiveReport(_ReportTable):
     """The report of the newest version of every changed work order."""
 
-    def __init__(self, spark: SparkSession, folder: str, master: MasterData, run_at: datetime):
-        super().__init__(spark, folder)
-        self._master = master
-        self._run_at = run_at
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str, run_at: datetime | None = None):
+        super().__init__(spark, folder, data_dir, run_at)
         self.current = CurrentReport(spark, folder)
+        self._tables += [self.current.report, self.current.applied]
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.current.apply(batch, self._master, self._run_at)
+        self.current.apply(batch, *self._plant_now())
 
     def read(self) -> DataFrame:
         return self.current.read()
@@ -51,13 +60,11 @@ class LiveReport(LiveTable):
 
 def stream_recheck_report(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Stream the change feed into a new ReportLog and return it."""
-    tables = Tables(spark, data_dir)
-    live = ReportLog(spark, scratch_folder(spark, "report-log"), tables.master, run_at)
-    return live.catch_up(tables.stream("check_changes"))
+    live = ReportLog(spark, scratch_folder(spark, "report-log"), data_dir, run_at)
+    return live.catch_up(Tables(spark, data_dir).stream(live.source))
 
 
 def stream_report_upsert(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """Stream the change feed into a new LiveReport and return it."""
-    tables = Tables(spark, data_dir)
-    live = LiveReport(spark, scratch_folder(spark, "live-report"), tables.master, run_at)
-    return live.catch_up(tables.stream("check_changes"))
+    live = LiveReport(spark, scratch_folder(spark, "live-report"), data_dir, run_at)
+    return live.catch_up(Tables(spark, data_dir).stream(live.source))
