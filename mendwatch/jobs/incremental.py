@@ -11,9 +11,8 @@ from mendwatch.columns import WORK_ORDER
 from mendwatch.defaults import RUN_AT
 from mendwatch.jobs.daily import load_mark, loaded_until
 from mendwatch.jobs.runlog import Notifier, RunLog
-from mendwatch.operators.merges import replace_groups
-from mendwatch.plans.changes import unapplied_versions
-from mendwatch.plans.daily import MONTH_COLUMNS, MONTHLY_REPORT_SCHEMA, REPORT_COLUMNS, recheck_report, with_month
+from mendwatch.plans.changes import report_of_versions, unapplied_versions
+from mendwatch.plans.daily import REPORT_SCHEMA, recheck_report
 from mendwatch.sinks.lake import LakeTable, Marks
 from mendwatch.sources.schemas import SCHEMAS
 from mendwatch.sources.tables import MasterData, Tables
@@ -25,29 +24,27 @@ APPLIED_SCHEMA = StructType([SCHEMAS["check_changes"][name] for name in (*WORK_O
 class CurrentReport:
     """A stored report that takes changes in any order: inserts, updates and removals.
 
-    It is partitioned by month, so that changes to recent work leave the files of old months alone. Beside it,
-    `applied` lists the versions it has taken. That is how a late older version is recognised even when the
-    newer one left no row in the report.
+    Beside it, `applied` lists the versions it has taken. That is how a late older version is recognised even when
+    the newer one left no row in the report. The report is not partitioned by month: corrections reach years back,
+    so months would spare few files a rewrite and cost every run a shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.report = LakeTable(spark, f"{folder}/report").create(MONTHLY_REPORT_SCHEMA, MONTH_COLUMNS)
+        self.report = LakeTable(spark, f"{folder}/report").create(REPORT_SCHEMA)
         self.applied = LakeTable(spark, f"{folder}/applied").create(APPLIED_SCHEMA)
 
     def read(self) -> DataFrame:
-        return self.report.read().select(*REPORT_COLUMNS)
+        return self.report.read()
 
     def rebuild(self, checks: DataFrame, master: MasterData, run_at: datetime) -> None:
         """Start again from the history. Forgetting comes first: at worst, changes are then applied twice."""
         self.applied.clear()
-        self.report.replace(with_month(recheck_report(checks, master, run_at)), MONTH_COLUMNS)
+        self.report.replace(recheck_report(checks, master, run_at))
 
     def apply(self, changes: DataFrame, master: MasterData, run_at: datetime, marks: Marks | None = None) -> None:
         """The report is published before `applied` and its marks; a stop in between only repeats the same swap."""
         with cached(unapplied_versions(changes, self.applied.read())) as versions:
-            orders = versions.select(*WORK_ORDER)
-            new_rows = with_month(recheck_report(versions, master, run_at))
-            self.report.rewrite(orders, lambda stored: replace_groups(stored, new_rows, orders))
+            self.report.replace_keys(versions.select(*WORK_ORDER), report_of_versions(versions, master, run_at))
             self.applied.append(versions.select(*APPLIED_SCHEMA.names).hint("rebalance"), marks)
 
 
@@ -78,8 +75,7 @@ def update_report(
 def merge_changes(stored_checks: LakeTable, changes: DataFrame) -> None:
     """Put each changed order's newest version in place of its rows in a work order table that has a change_no."""
     with cached(unapplied_versions(changes, stored_checks.read()).drop("loaded_at")) as versions:
-        orders = versions.select(*WORK_ORDER)
-        stored_checks.rewrite(orders, lambda stored: replace_groups(stored, versions, orders))
+        stored_checks.replace_keys(versions.select(*WORK_ORDER), versions)
 
 
 def incremental_report_runs(

@@ -39,13 +39,24 @@ class JobSettings:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "JobSettings":
-        """Read a JSON object with these fields. An output's rule is written as "module:function"."""
+        """Read a JSON object with these fields. An output's rule and audit are written as "module:function"."""
         fields = json.loads(Location(spark, path).read_text())
-        outputs = {
-            name: ReportOutput(**{**output, "rule": resolve_name(output["rule"]) if output.get("rule") else None})
-            for name, output in fields.pop("outputs").items()
-        }
-        return cls(outputs=outputs, **fields)
+        try:
+            outputs = {name: _output(output) for name, output in fields.pop("outputs").items()}
+            return cls(outputs=outputs, **fields)
+        except (KeyError, TypeError, ImportError, AttributeError) as error:
+            raise ValueError(f"faulty settings in {path}: {error}") from error
+
+
+def _output(fields: Mapping) -> ReportOutput:
+    functions = {name: resolve_name(fields[name]) for name in ("rule", "audit") if fields.get(name)}
+    return ReportOutput(**{**fields, **functions})
+
+
+def refuse_empty(written: DataFrame) -> None:
+    """An audit for replaced outputs: an empty report means a failed source load, and must not wipe a good one."""
+    if written.isEmpty():
+        raise ValueError("the new report is empty")
 
 
 def replace_by_key(stored: DataFrame, new: DataFrame, spec: OutputSpec) -> DataFrame:

@@ -21,18 +21,23 @@ def one_per_key(rows: DataFrame, keys: Sequence[str], version: str | None = None
     return first_per_key(rows, keys, newest + others)
 
 
-def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """SQL's MERGE with update all and insert all, for `new` rows that are unique by key.
-
-    Every stored row with a new row's key takes its values, so a key stored twice stays there twice. A key that
-    holds a null matches nothing.
-    """
+def complete_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key columns of the rows that an upsert can match: a key that holds a null matches nothing."""
     if not keys:
         raise ValueError("an upsert needs at least one primary key column")
-    complete = F.expr(" and ".join(f"{quoted(key)} is not null" for key in keys))
-    untouched = join_lookup(stored, key_values(new.where(complete), keys), keys, "left_anti")
-    once_per_match = join_lookup(new, stored.where(complete).select(*map(quoted, keys)), keys)
-    return untouched.unionByName(once_per_match)
+    return rows.select(*map(quoted, keys)).where(" and ".join(f"{quoted(key)} is not null" for key in keys))
+
+
+def upserted_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What SQL's MERGE with update all and insert all writes, for `new` rows that are unique by key.
+
+    A new row comes once per stored row that it matches, so a key stored twice stays there twice, and once if it
+    matches none. Updates and inserts are separate joins, because Spark cannot split a hot key on the optional side
+    of an outer join.
+    """
+    updates = join_lookup(complete_keys(stored, keys), new, keys, "inner")
+    inserts = join_lookup(new, key_values(updates, keys), keys, "left_anti")
+    return inserts.unionByName(updates)
 
 
 def replace_groups(stored: DataFrame, new: DataFrame, groups: DataFrame) -> DataFrame:

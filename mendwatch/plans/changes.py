@@ -39,6 +39,11 @@ def current_checks(checks: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged.unionByName(newest_versions(changes).select(*checks.columns))
 
 
+def report_of_versions(versions: DataFrame, master: MasterData, run_at: datetime) -> DataFrame:
+    """The report of one version per order. Such rows hold no repeats, so the shuffle that drops them is spared."""
+    return described(report_facts(versions, master, run_at), master, run_at).select(*REPORT_COLUMNS)
+
+
 def report_changes(checks: DataFrame, changes: DataFrame, master: MasterData, run_at: datetime) -> DataFrame:
     """The report rows that the changes add and remove; an altered row gives one of each.
 

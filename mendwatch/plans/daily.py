@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mendwatch.columns import DETAIL_COLUMNS, SHOP
 from mendwatch.defaults import RUN_AT
@@ -26,7 +26,6 @@ MONTH_COLUMNS = ("year", "month")
 REPORT_SCHEMA = StructType(
     [CHECKS[name] if name in CHECKS.names else StructField(name, StringType()) for name in REPORT_COLUMNS]
 )
-MONTHLY_REPORT_SCHEMA = StructType(REPORT_SCHEMA.fields + [StructField(name, IntegerType()) for name in MONTH_COLUMNS])
 
 # The headings under which dashboards know the report's columns.
 PUBLISHED_HEADINGS = {
@@ -135,10 +134,11 @@ def report_for_day(
 
 
 def report_preview(spark: SparkSession, data_dir: str, size: int = 10, run_at: datetime = RUN_AT) -> DataFrame:
-    """`size` report rows of the newest orders, for a look before a write. Only their names are looked up."""
+    """A few report rows of the newest orders, for a look before a write.
+
+    The orders are picked from their codes alone. Their numbers then reach the Parquet scan, so that little else is read.
+    """
     tables = Tables(spark, data_dir)
-    master = tables.master
-    # Every fact gives at least one row. The order makes the choice the same wherever the plan reads it.
-    newest_first = (F.desc("work_order_no"), *FACT_COLUMNS)
-    facts = report_facts(tables.checks, master, run_at).distinct().orderBy(*newest_first).limit(size)
-    return described(facts, master, run_at).select(*REPORT_COLUMNS).limit(size)
+    reported = report_facts(tables.checks, tables.master, run_at).select("work_order_no").distinct()
+    newest = [number for (number,) in reported.orderBy(F.desc("work_order_no")).take(size)]
+    return recheck_report(tables.checks.where(F.col("work_order_no").isin(newest)), tables.master, run_at).limit(size)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mendwatch.functions.literals import quoted
-from mendwatch.operators.joins import join_lookup
+from mendwatch.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 from mendwatch.session import overridden
 from mendwatch.sources.schemas import require_columns
 from mendwatch.storage import Location
@@ -28,9 +28,13 @@ WRITE_PREFIX = "_write="
 SMALL_FILE_BYTES = 16 * 1024**2
 # Spark starts a job with a task per file to look up more than 32 files, which is slower than asking for a few hundred.
 LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
+# Opening a file takes longer than writing a few rows, so a small write to many partitions should not be one task.
+SPREAD_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
 
 # Progress that a job stores together with the rows it explains, such as the last change loaded.
 Marks = Mapping[str, str | int | None]
+# Sees the rows of a write before they are published, and raises to refuse them.
+Audit = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -49,13 +53,11 @@ def _name_in_table(path: str) -> str:
 class LakeTable:
     """A table in the lake.
 
-    `audit` sees the rows of each write before they are published, and may raise. Rows are gathered by partition
-    before a write, which avoids small files; a table with only a handful of partitions can spare that shuffle.
+    New rows are gathered by partition before a write, which avoids small files. A table with only a handful of
+    partitions can spare that shuffle with `gather=False`.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, audit: Callable[[DataFrame], None] | None = None, gather: bool = True
-    ):
+    def __init__(self, spark: SparkSession, folder: str, audit: Audit | None = None, gather: bool = True):
         self.spark = spark
         self.folder = folder
         self._audit = audit
@@ -94,35 +96,53 @@ class LakeTable:
 
     def replace(self, rows: DataFrame, partition_columns: Sequence[str] = (), marks: Marks | None = None) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        self._write(Manifest(self._manifests.latest_version(), rows.schema, partition_columns), rows, marks)
+        empty = Manifest(self._manifests.latest_version(), rows.schema, partition_columns)
+        self._write(empty, self._gathered(empty, rows), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        self._write(self.manifest(), rows, marks)
+        current = self.manifest()
+        self._write(current, self._gathered(current, self._conformed(current, rows)), marks)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """Swap the stored rows that meet a condition for those of `rows` that do. Other files stay untouched."""
+        """Put those of `rows` that meet a condition in place of the stored ones that do. Other files stay untouched."""
         current = self.manifest()
+        added = self._gathered(current, self._conformed(current, rows).where(condition))
         touched = self._files_behind(current, lambda stored: stored.where(condition))
         kept = self._rows(current, touched).where(~condition.eqNullSafe(True))
-        self._write(current, kept.unionByName(self._conformed(current, rows).where(condition)), None, touched)
+        self._write(current, kept.unionByName(added), None, touched)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Put `rows` in place of the stored rows whose key is a row of `keys`. Other files stay untouched.
+
+        While the keys are few enough to broadcast, the other rows of a touched file are copied without a shuffle.
+        `keys` is read several times, so it should come from cached or stored rows.
+        """
+        current = self.manifest()
+        rows = self._conformed(current, rows)
+        if not current.files:
+            self._write(current, self._gathered(current, rows), marks)
+            return
+        few = keys.count() <= MAX_BROADCAST_ROWS
+        keys = F.broadcast(keys) if few else keys
+        touched = self._files_with(current, keys)
+        kept = join_lookup(self._rows(current, touched), keys, keys.columns, "left_anti")
+        if few:
+            self._write(current, kept.unionByName(self._gathered(current, rows)), marks, touched)
+        else:
+            self._write(current, self._gathered(current, kept.unionByName(rows)), marks, touched)
 
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is a row of `keys`. Of files without any, only the key columns are read."""
         current = self.manifest()
         return join_lookup(self._rows(current, self._files_with(current, keys)), keys, keys.columns, "left_semi")
 
-    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> None:
-        """Pass the rows of the files that hold any of `keys` through `change`. Other files stay untouched."""
-        current = self.manifest()
-        touched = self._files_with(current, keys)
-        self._write(current, change(self._rows(current, touched)), marks, touched)
-
     def compact(self) -> None:
         """Merge the small files that many appends leave behind. Larger files stay untouched."""
         current = self.manifest()
         small = self._files_behind(current, lambda stored: stored.where(F.col("_file_size") < SMALL_FILE_BYTES))
         if len(small) > 1:
-            self._write(current, self._rows(current, small).hint("rebalance"), None, small)
+            merged = self._rows(current, small).hint("rebalance", *map(quoted, current.partition_columns))
+            self._write(current, merged, None, small)
 
     def superseded_files(self) -> list[str]:
         """Data files that the manifest does not list, for housekeeping while no job is using the table."""
@@ -142,6 +162,12 @@ class LakeTable:
         require_columns(rows.schema, manifest.schema, self.folder)
         return rows.select(*map(quoted, manifest.schema.names))
 
+    def _gathered(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        if not (manifest.partition_columns and self._gather):
+            return rows
+        # Unlike a repartition, this splits a partition that is too large for one task.
+        return rows.hint("rebalance", *map(quoted, manifest.partition_columns))
+
     def _files_with(self, manifest: Manifest, keys: DataFrame) -> list[str]:
         return self._files_behind(manifest, lambda stored: join_lookup(stored, keys, keys.columns, "left_semi"))
 
@@ -156,12 +182,9 @@ class LakeTable:
         return [path for path in manifest.files if _name_in_table(path) in names]
 
     def _write(self, base: Manifest, rows: DataFrame, marks: Marks | None, in_place_of: Sequence[str] = ()) -> None:
-        rows = self._conformed(base, rows)
-        if base.partition_columns and self._gather:
-            # Unlike a repartition, this splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *map(quoted, base.partition_columns))
         folder = self._data / f"{WRITE_PREFIX}w{uuid4().hex}"
-        rows.write.partitionBy(*base.partition_columns).parquet(folder.path)
+        with overridden(rows.sparkSession, SPREAD_WRITE if base.partition_columns else {}):
+            rows.write.partitionBy(*base.partition_columns).parquet(folder.path)
         written = folder.data_files()
         if self._audit:
             self._audit(self._rows(base, written))

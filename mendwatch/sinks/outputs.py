@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mendwatch.operators.merges import key_values, one_per_key, upsert
-from mendwatch.sinks.lake import LakeTable, Marks
+from mendwatch.operators.merges import complete_keys, one_per_key, upserted_rows
+from mendwatch.sinks.lake import Audit, LakeTable, Marks
 from mendwatch.sources.schemas import require_columns
 from mendwatch.storage import cached
 
@@ -29,6 +29,7 @@ class OutputSpec:
     """How one output is refreshed. Faulty settings are refused here, before anything is written.
 
     In an upsert, `version_column` decides between new rows that share a key. That column is never stored.
+    An `audit` can refuse the rows of a write before readers see them.
     """
 
     refresh_type: str = REPLACE
@@ -37,6 +38,7 @@ class OutputSpec:
     partition_columns: Sequence[str] = ()
     version_column: str | None = None
     rule: MergeRule | None = None
+    audit: Audit | None = None
 
     def __post_init__(self):
         if self.refresh_type not in (REPLACE, MERGE):
@@ -58,7 +60,7 @@ class Lake:
         self.specs = specs
 
     def table(self, name: str) -> LakeTable:
-        return LakeTable(self.spark, f"{self.folder}/{name}")
+        return LakeTable(self.spark, f"{self.folder}/{name}", self.specs[name].audit)
 
     def action(self, name: str, history_load: bool) -> str:
         """The merge type, or replace, which a history load and a missing table mean whatever the settings."""
@@ -83,9 +85,9 @@ class Lake:
             table.replace(spec.rule(table.read(), rows, spec), spec.partition_columns, marks)
         else:
             require_columns(rows.schema, table.manifest().schema, name)
-            keys = spec.primary_keys
             with cached(rows):
-                table.rewrite(key_values(rows, keys), lambda stored: upsert(stored, rows, keys), marks)
+                written = upserted_rows(table.read(), rows, spec.primary_keys)
+                table.replace_keys(complete_keys(rows, spec.primary_keys), written, marks)
         return action
 
     def refresh_all(self, outputs: Mapping[str, DataFrame], history_load: bool) -> dict[str, str]:

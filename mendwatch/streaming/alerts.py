@@ -10,7 +10,7 @@ from mendwatch.defaults import RUN_AT
 from mendwatch.functions.codes import CANCELLED_STATUS, PENDING_STATUS, RECHECK_STATUSES, is_alarm
 from mendwatch.functions.times import day_of, instant
 from mendwatch.operators.joins import join_lookup
-from mendwatch.operators.merges import key_values, replace_groups
+from mendwatch.operators.merges import key_values
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import cached, scratch_folder
 from mendwatch.streaming.live_table import LiveTable
@@ -19,7 +19,9 @@ EPISODE_GAP_DAYS = 7
 RECHECK_DEADLINE = timedelta(days=7)
 
 SPAN_SCHEMA = "comp_code string, equipment_code string, first_alarm timestamp_ntz, last_alarm timestamp_ntz"
-ORDER_SCHEMA = "comp_code string, work_order_no string, pending_at timestamp_ntz"
+ALERT_SCHEMA = (
+    "comp_code string, work_order_no string, pending_at timestamp_ntz, due_at timestamp_ntz, settled_at timestamp_ntz"
+)
 
 
 def _span(rows: DataFrame, *keys: str, **others) -> DataFrame:
@@ -62,21 +64,18 @@ class AlarmEpisodes(LiveTable):
             self.alarms.append(arrived.hint("rebalance"))
             machines = key_values(arrived, MACHINE)
             renewed = _episodes(join_lookup(self.alarms.read(), machines, MACHINE, "left_semi"), self._gap_days)
-            self.episodes.rewrite(machines, lambda stored: replace_groups(stored, renewed, machines))
+            self.episodes.replace_keys(machines, renewed)
 
     def read(self) -> DataFrame:
         return self.episodes.read()
 
 
-def _earliest(events: DataFrame) -> DataFrame:
-    return events.groupBy(*WORK_ORDER).agg(*(F.min(name).alias(name) for name in ("pending_at", "settled_at")))
-
-
 class OverdueRechecks(LiveTable):
     """Orders that were reported repaired and then neither rechecked nor cancelled within the deadline.
 
-    An alert is stored with the time it falls due, and withdrawn if the order is settled before then. It shows
-    once `now`, by default the clock, has reached that time, with no need for another change to arrive.
+    The state store keeps two times per order. An alert is stored with the time it falls due, and withdrawn if the
+    order is settled before then. It shows once `now`, by default the clock, has reached that time, with no need
+    for another change to arrive.
     """
 
     def __init__(
@@ -85,27 +84,23 @@ class OverdueRechecks(LiveTable):
         super().__init__(spark, folder)
         self._now = now
         self._deadline = deadline
-        self.progress = self._table("progress", f"{ORDER_SCHEMA}, settled_at timestamp_ntz")
-        self.alerts = self._table("alerts", f"{ORDER_SCHEMA}, due_at timestamp_ntz, settled_at timestamp_ntz")
+        self.alerts = self._table("alerts", ALERT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pending = F.col("status") == PENDING_STATUS
-        return stream.where(F.col("status").isin(PENDING_STATUS, CANCELLED_STATUS, *RECHECK_STATUSES)).select(
-            *WORK_ORDER,
-            F.when(pending, F.col("loaded_at")).alias("pending_at"),
-            F.when(~pending, F.col("loaded_at")).alias("settled_at"),
+        events = stream.where(F.col("status").isin(PENDING_STATUS, CANCELLED_STATUS, *RECHECK_STATUSES))
+        return events.groupBy(*WORK_ORDER).agg(
+            F.min(F.when(pending, F.col("loaded_at"))).alias("pending_at"),
+            F.min(F.when(~pending, F.col("loaded_at"))).alias("settled_at"),
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(_earliest(batch)) as arrived:
-            self.progress.append(arrived.hint("rebalance"))
-            orders = arrived.select(*WORK_ORDER)
-            late = (
-                _earliest(self.progress.read().join(orders, list(WORK_ORDER), "left_semi"))
-                .withColumn("due_at", F.col("pending_at") + F.lit(self._deadline))
-                .where("due_at is not null and (settled_at is null or settled_at > due_at)")
+        with cached(batch) as orders:
+            repaired = orders.where("pending_at is not null")
+            late = repaired.withColumn("due_at", F.col("pending_at") + F.lit(self._deadline)).where(
+                "settled_at is null or settled_at > due_at"
             )
-            self.alerts.rewrite(orders, lambda stored: replace_groups(stored, late, orders))
+            self.alerts.replace_keys(repaired.select(*WORK_ORDER), late)
 
     def read(self) -> DataFrame:
         return self.alerts.read().where(F.col("due_at") <= instant(self._now or datetime.now()))

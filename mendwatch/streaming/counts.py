@@ -1,5 +1,7 @@
 """Live counts of OK and not OK work orders per shop and day."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ COUNTS_SCHEMA = "comp_code string, shop string, done_day date, ok_orders bigint,
 LAST_BATCH = "last_batch"
 
 
-def _net(entries: DataFrame) -> DataFrame:
+def _net(*parts: DataFrame) -> DataFrame:
+    entries = reduce(DataFrame.unionByName, (part.select(*SHOP_DAY, *COUNTS) for part in parts))
     totals = entries.groupBy(*SHOP_DAY).agg(*(F.sum(name).alias(name) for name in COUNTS))
     return totals.where("ok_orders != 0 or not_ok_orders != 0")
 
@@ -45,11 +48,9 @@ class DailyOutcomes(LiveTable):
         with cached(unapplied_versions(batch, counted)) as versions:
             if self.counts.manifest().marks.get(LAST_BATCH) != batch_no:
                 earlier = newest_versions(counted.join(versions, list(WORK_ORDER), "left_semi"))
-                moves = _net(earlier.withColumns({name: -F.col(name) for name in COUNTS}).unionByName(versions))
-                with cached(moves):
-                    self.counts.rewrite(
-                        moves.select(*SHOP_DAY), lambda stored: _net(stored.unionByName(moves)), {LAST_BATCH: batch_no}
-                    )
+                taken_back = earlier.withColumns({name: -F.col(name) for name in COUNTS})
+                # The counts grow with shops and days, not with orders, so they are simply written anew.
+                self.counts.replace(_net(self.counts.read(), taken_back, versions), marks={LAST_BATCH: batch_no})
             self.counted.append(versions.hint("rebalance"))
 
     def read(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """What all live tables share.
 
-Corrections arrive years late and must still count, so no watermark drops anything. What a table has to remember
-is kept in Parquet beside it, not in executor memory. Spark replays the batch that was running at a stop, so every
-`apply` is written to change nothing the second time.
+Corrections arrive years late and must still count, so no watermark drops anything. What a streaming aggregate can
+remember is left to Spark's state store. Where a new row takes back the effect of earlier ones, those are kept in
+Parquet beside the table. Spark replays the batch that was running at a stop, so every `apply` is written to change
+nothing the second time.
 """
 
 from abc import ABC, abstractmethod
@@ -27,7 +28,7 @@ class LiveTable(ABC):
         self._tables: list[LakeTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Filters and projections, which reach the file scan only if they come before the batches are cut."""
+        """Filters, projections and aggregates. Of an aggregate, a batch holds the rows that have changed."""
         return stream
 
     @abstractmethod
@@ -41,7 +42,7 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Looks for files at an interval such as "5 minutes", or else only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -56,6 +57,8 @@ class LiveTable(ABC):
                 table.compact()
 
     def _table(self, name: str, schema: StructType | str) -> LakeTable:
+        """Open a table in this folder, creating it if need be, and have it compacted from time to time."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._tables.append(LakeTable(self.spark, f"{self.folder}/{name}").create(declared))
-        return self._tables[-1]
+        table = LakeTable(self.spark, f"{self.folder}/{name}").create(declared)
+        self._tables.append(table)
+        return table

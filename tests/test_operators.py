@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mendwatch.operators.cooccurrence import repeated_meetings
 from mendwatch.operators.dedupe import distinct_rows
 from mendwatch.operators.graphs import connected_components, trace_roots
-from mendwatch.operators.merges import one_per_key, upsert
+from mendwatch.operators.merges import complete_keys, one_per_key, replace_groups, upserted_rows
 from mendwatch.operators.neighbours import nearest_neighbours
 from mendwatch.operators.numbering import number_rows
 from mendwatch.operators.quantiles import exact_quantiles
@@ -50,7 +50,8 @@ def test_upsert_updates_every_match_and_inserts_the_rest(spark, stored, arriving
     expected += [row for row in new.items() if row[0] not in matched]
 
     stored_rows, new_rows = (frame(spark, "`No.` int, value int", rows) for rows in (stored, arriving))
-    assert_same_rows(rows_of(upsert(stored_rows, one_per_key(new_rows, ["No."]), ["No."])), expected)
+    written = upserted_rows(stored_rows, one_per_key(new_rows, ["No."]), ["No."])
+    assert_same_rows(rows_of(replace_groups(stored_rows, written, complete_keys(new_rows, ["No."]))), expected)
 
 
 def test_serial_numbers_are_gapless_and_copies_are_spread(spark, as_if_huge):
