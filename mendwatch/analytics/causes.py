@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendwatch.columns import MACHINE, SHOP
+from mendwatch.columns import MACHINE, SHOP, WORK_ORDER
 from mendwatch.functions.codes import is_alarm, shop
 from mendwatch.operators.cooccurrence import repeated_meetings
 from mendwatch.operators.graphs import connected_components, trace_roots
@@ -32,6 +32,21 @@ def trace_rework(checks: DataFrame) -> DataFrame:
     return trace_roots(parents, ["comp_code"]).withColumnsRenamed(names)
 
 
+def cost_rework(checks: DataFrame) -> DataFrame:
+    """Per original finding that had follow-ups: their number, their longest chain, and their hours beside its own.
+
+    An order's hours are the greatest above 0 that its rows hold, so repeated rows cost nothing extra.
+    """
+    hours = checks.where(F.col("man_hours") > 0).groupBy(*WORK_ORDER).agg(F.max("man_hours").alias("own_hours"))
+    follow_ups = trace_rework(checks).where("root_order is not null").join(hours, list(WORK_ORDER), "left")
+    originals = follow_ups.groupBy("comp_code", F.col("root_order").alias("work_order_no")).agg(
+        F.count("*").alias("follow_ups"),
+        F.max("rework_depth").alias("longest_chain"),
+        F.zeroifnull(F.sum("own_hours")).alias("rework_hours"),
+    )
+    return originals.join(hours, list(WORK_ORDER), "left")
+
+
 def group_joint_alarms(checks: DataFrame) -> DataFrame:
     """Groups of a shop's machines, linked wherever two were found in alarm at the same time at least twice."""
     alarms = checks.where(is_alarm()).select(
@@ -50,6 +65,11 @@ def rework_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_rework(Tables(spark, data_dir).checks)
 
 
+def rework_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What it cost in the end that a fault was not mended the first time."""
+    return cost_rework(Tables(spark, data_dir).checks)
+
+
 def joint_alarm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machines that may share a cause, such as a foundation or a supply."""
     return group_joint_alarms(Tables(spark, data_dir).checks)

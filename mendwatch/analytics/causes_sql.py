@@ -22,6 +22,19 @@ REWORK_CHAINS = """
     from parents left join rooted using (comp_code, work_order_no)
 """
 
+REWORK_PER_ORIGINAL = f"""
+    with hours as (
+        select comp_code, work_order_no, max(man_hours) as own_hours from checks where man_hours > 0 group by all
+    ),
+    originals as (
+        select comp_code, root_order as work_order_no, count(*) as follow_ups, max(rework_depth) as longest_chain,
+            coalesce(sum(own_hours), 0) as rework_hours
+        from ({REWORK_CHAINS}) left join hours using (comp_code, work_order_no)
+        where root_order is not null group by comp_code, root_order
+    )
+    from originals left join hours using (comp_code, work_order_no)
+"""
+
 JOINT_ALARM_GROUPS = f"""
     with recursive alarms as (
         select distinct comp_code, {SHOP} as shop, equipment_code, start_time from checks where {IS_ALARM}

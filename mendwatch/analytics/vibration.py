@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mendwatch.analytics.populations import distinct_rechecks, findings, known
-from mendwatch.columns import CHECKPOINT, POST_READINGS, PRE_READINGS, SHOP
+from mendwatch.columns import CHECKPOINT, POST_READINGS, PRE_READINGS, SHOP, WORK_ORDER
 from mendwatch.defaults import RUN_DAY
-from mendwatch.functions.codes import check_type, is_vibration, shop, verdict
-from mendwatch.functions.readings import both_stages, pre_peak, vibration_band
+from mendwatch.functions.codes import check_type, is_ok, is_vibration, shop, verdict
+from mendwatch.functions.readings import both_stages, post_peak, pre_peak, vibration_band
+from mendwatch.functions.text import names_that_hold
 from mendwatch.functions.times import day_of
 from mendwatch.sources.tables import Tables
 
@@ -54,6 +55,26 @@ def compare_readings(checks: DataFrame) -> DataFrame:
     )
 
 
+def find_doubtful_passes(checks: DataFrame) -> DataFrame:
+    """OK vibration rechecks whose own verdict or readings speak against a pass, with the `doubts` by name."""
+    doubts = {
+        "alarm_verdict": verdict("health2") == "ALARM",
+        "alarm_reading": vibration_band(post_peak()) == "ALARM",
+        "worse_than_before": post_peak() > pre_peak(),
+        "no_readings": post_peak().isNull(),
+    }
+    passes = checks.where(is_ok() & is_vibration()).select(
+        *WORK_ORDER,
+        "equipment_code",
+        "element_code",
+        "close_date",
+        pre_peak().alias("pre_peak"),
+        post_peak().alias("post_peak"),
+        names_that_hold(doubts).alias("doubts"),
+    )
+    return passes.where(known("doubts")).distinct()
+
+
 def daily_peaks(checks: DataFrame) -> DataFrame:
     """The greatest vibration found per checkpoint and day, on the days when it is above 0."""
     measured = findings(checks).where(is_vibration() & (pre_peak() > 0))
@@ -93,6 +114,11 @@ def reading_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_readings(Tables(spark, data_dir).checks)
 
 
+def doubtful_passes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the OK report that an inspector should look at again."""
+    return find_doubtful_passes(Tables(spark, data_dir).checks)
+
+
 def reading_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sudden rises against a checkpoint's own level, which a fixed limit would miss."""
     return find_spikes(Tables(spark, data_dir).checks)

@@ -37,6 +37,18 @@ READINGS_BEFORE_AND_AFTER = f"""
     from pairs where earlier >= 0 and later >= 0 group by all
 """
 
+DOUBTFUL_PASSES = f"""
+    select distinct comp_code, work_order_no, equipment_code, element_code, close_date,
+        greatest({PRE}) as pre_peak, greatest({POST}) as post_peak,
+        concat_ws(',',
+            case when {verdict("health2")} = 'ALARM' then 'alarm_verdict' end,
+            case when post_peak > 11.2 then 'alarm_reading' end,
+            case when post_peak > pre_peak then 'worse_than_before' end,
+            case when post_peak is null then 'no_readings' end
+        ) as doubts
+    from checks where status = 'SNC' and {CHECK_TYPE} = 'V' and doubts <> ''
+"""
+
 DAILY_PEAKS = f"""(
     select {CHECKPOINT}, start_time::date as check_day, max(greatest({PRE})) as peak
     from checks where {CHECK_TYPE} = 'V' and {AT_CHECKPOINT} and start_time is not null

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from mendwatch.analytics.populations import distinct_rechecks, known
 from mendwatch.columns import SHOP
-from mendwatch.defaults import HISTORY_END, HISTORY_START, RUN_AT
-from mendwatch.functions.codes import CANCELLED_STATUS, is_not_ok, shop
+from mendwatch.defaults import HISTORY_END, HISTORY_START, RUN_AT, RUN_DAY
+from mendwatch.functions.codes import CANCELLED_STATUS, OPEN_STATUS, PENDING_STATUS, SETTLED_STATUSES, is_not_ok, shop
 from mendwatch.functions.times import day_of, seconds_between
 from mendwatch.operators.quantiles import exact_quantiles
+from mendwatch.plans.changes import current_checks
 from mendwatch.plans.ownership import owners_at
 from mendwatch.sources.tables import Tables
 
 LEGS = {"to_repair": ("start_time", "end_time"), "to_recheck": ("end_time", "close_date")}
 WAIT_QUANTILES = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10), "max_seconds": Fraction(1)}
+AGE_LIMITS_DAYS = (7, 30, 90)
 
 
 def charge_hours(checks: DataFrame, departments: DataFrame, run_at: datetime) -> DataFrame:
@@ -80,6 +82,26 @@ def count_backlog(checks: DataFrame, start: date, end: date) -> DataFrame:
     return levels.where("open_orders > 0").select(*SHOP, days, "open_orders")
 
 
+def age_backlog(checks: DataFrame, run_day: date) -> DataFrame:
+    """Per shop, the orders that wait for a repair or a recheck, and how many were found more than so many days ago.
+
+    An order waits while none of its rows is rechecked or cancelled. It is as old as its earliest first check.
+    """
+    status = F.col("status")
+    orders = (
+        checks.where(status.isin(OPEN_STATUS, PENDING_STATUS, *SETTLED_STATUSES) & known("equipment_code"))
+        .groupBy("comp_code", shop(), "work_order_no")
+        .agg(
+            F.bool_or(status.isin(*SETTLED_STATUSES)).alias("settled"),
+            F.when(F.bool_or(status == PENDING_STATUS), "recheck").otherwise("repair").alias("waiting_for"),
+            F.datediff(F.lit(run_day), F.min(day_of("start_time"))).cast("long").alias("age"),
+        )
+    )
+    overdue = (F.count_if(F.col("age") > days).alias(f"over_{days}_days") for days in AGE_LIMITS_DAYS)
+    waiting = orders.where("not settled").groupBy(*SHOP, "waiting_for")
+    return waiting.agg(F.count("*").alias("open_orders"), *overdue, F.max("age").alias("oldest_days"))
+
+
 def man_hours_by_department(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """A monthly charge per department that adds up to the hours booked, as sums over the daily report do not."""
     tables = Tables(spark, data_dir)
@@ -94,3 +116,9 @@ def repair_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_backlog(spark: SparkSession, data_dir: str, start: date = HISTORY_START, end: date = HISTORY_END) -> DataFrame:
     """The orders awaiting repair or recheck in each shop, day by day."""
     return count_backlog(Tables(spark, data_dir).checks, start, end)
+
+
+def backlog_aging(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """The work that neither report shows yet, by its age, with the change feed taken into account."""
+    tables = Tables(spark, data_dir)
+    return age_backlog(current_checks(tables.checks, tables.changes), run_day)

@@ -1,6 +1,16 @@
 """The workload analyses in DuckDB SQL."""
 
-from mendwatch.functions.rules_sql import DISTINCT_RECHECKS, IS_NOT_OK, RUN_AT, SHOP, in_force, owns
+from mendwatch.functions.rules_sql import (
+    DISTINCT_RECHECKS,
+    IS_NOT_OK,
+    IS_RECHECK,
+    RUN_AT,
+    RUN_DAY,
+    SHOP,
+    in_force,
+    owns,
+)
+from mendwatch.plans.changes_sql import CURRENT_CHECKS
 
 HOURS_PER_DEPARTMENT = f"""
     with owners as (
@@ -43,3 +53,17 @@ DAILY_BACKLOG = f"""
     from work_orders join calendar on opened <= backlog_day and backlog_day < coalesce(closed, date '2023-07-01')
     group by all
 """
+
+WAITING_ORDERS_BY_AGE = f"""
+    with waiting as (
+        select comp_code, {SHOP} as shop, if(bool_or(status = 'PEND'), 'recheck', 'repair') as waiting_for,
+            {RUN_DAY} - min(start_time)::date as age
+        from {CURRENT_CHECKS}
+        where equipment_code is not null and (status in ('OPEN', 'PEND', 'CANC') or {IS_RECHECK})
+        group by comp_code, shop, work_order_no having bool_and(status in ('OPEN', 'PEND'))
+    )
+    select comp_code, shop, waiting_for, count(*) as open_orders, count(*) filter (where age > 7) as over_7_days,
+        count(*) filter (where age > 30) as over_30_days, count(*) filter (where age > 90) as over_90_days,
+        max(age) as oldest_days
+    from waiting group by all
+"""

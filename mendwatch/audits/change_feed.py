@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from mendwatch.columns import WORK_ORDER
 from mendwatch.functions.times import day_of
+from mendwatch.operators.joins import join_lookup
 from mendwatch.operators.sequences import OrderedGroups, label_runs, least_after
+from mendwatch.plans.changes import newest_versions
 from mendwatch.sources.tables import Tables
 
 
@@ -47,6 +49,34 @@ def measure_lateness(changes: DataFrame, backdated_after_days: int = 7) -> DataF
     )
 
 
+def count_alterations(checks: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per column, the changed orders of the history whose newest version holds a value that none of their rows had.
+
+    The column is `filled` if those rows were all null, and `corrected` otherwise.
+    """
+    names = [name for name in checks.columns if name not in WORK_ORDER]
+    newest = newest_versions(changes).select(*WORK_ORDER, F.struct(*names).alias("newest"))
+    orders = join_lookup(checks, newest, WORK_ORDER, "inner").groupBy(*WORK_ORDER)
+    columns = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr(f"bool_and(not {name} <=> newest.{name})").alias("altered"),
+            F.expr(f"bool_and({name} is null)").alias("was_null"),
+        )
+        for name in names
+    )
+    return (
+        orders.agg(F.array(*columns).alias("columns"))
+        .select(F.inline("columns"))
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("changed_orders"),
+            F.count_if(F.col("altered") & F.col("was_null")).alias("filled"),
+            F.count_if(F.col("altered") & ~F.col("was_null")).alias("corrected"),
+        )
+    )
+
+
 def work_order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status periods of every work order in the feed."""
     return status_periods(Tables(spark, data_dir).changes)
@@ -55,3 +85,9 @@ def work_order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and out of order the feed is, which says how far back an incremental run must reach."""
     return measure_lateness(Tables(spark, data_dir).changes)
+
+
+def correction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns get corrected. One that does is no safe part of an upsert key, and moves rows between months."""
+    tables = Tables(spark, data_dir)
+    return count_alterations(tables.checks, tables.changes)

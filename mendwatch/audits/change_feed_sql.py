@@ -1,5 +1,9 @@
 """The audits of the change feed in DuckDB SQL."""
 
+from mendwatch.columns import WORK_ORDER
+from mendwatch.plans.changes_sql import NEWEST_VERSIONS
+from mendwatch.sources.schemas import CHECKS
+
 STATUS_PERIODS = """
     with islands as (
         select *, row_number() over (partition by comp_code, work_order_no order by change_no)
@@ -31,3 +35,22 @@ LATENESS_PER_LOAD_DAY = """
         count(distinct change_no) filter (where age > 7) as backdated, max(age) as max_age_days
     from judged group by all
 """
+
+
+def _alterations_of(name: str) -> str:
+    return f"""
+        select '{name}' as column_name, count(*) as changed_orders,
+            count(*) filter (where matches = 0 and known = 0) as filled,
+            count(*) filter (where matches = 0 and known > 0) as corrected
+        from (
+            select count(*) filter (where c.{name} is not distinct from n.{name}) as matches, count(c.{name}) as known
+            from checks c join newest n using (comp_code, work_order_no) group by comp_code, work_order_no
+        )
+        having count(*) > 0
+    """
+
+
+ALTERATIONS_PER_COLUMN = f"""
+    with newest as {NEWEST_VERSIONS}
+    {" union all ".join(_alterations_of(name) for name in CHECKS.names if name not in WORK_ORDER)}
+"""

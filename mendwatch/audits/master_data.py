@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mendwatch.columns import CHECKPOINT, MACHINE, SHOP, WORK_ORDER
 from mendwatch.defaults import RUN_AT, RUN_DAY
-from mendwatch.functions.codes import is_recheck, shop
+from mendwatch.functions.codes import is_recheck, shop, tidy_code
 from mendwatch.functions.times import day_of, in_force_at, in_force_on, instant
 from mendwatch.operators.joins import join_lookup
 from mendwatch.plans.names import checkpoint_texts, machine_texts
@@ -61,6 +61,32 @@ def attribute_owners(checks: DataFrame, departments: DataFrame, run_day: date) -
     return _with_owner_on(then, timeline, F.lit(run_day), "dept_now").drop("shop")
 
 
+def find_ownership_conflicts(checks: DataFrame, departments: DataFrame, run_day: date) -> DataFrame:
+    """The spans up to `run_day` in which a shop had no owner or several, with the rechecks booked in each."""
+    last_day = F.least(F.date_sub("until_day", 1), F.lit(run_day)).alias("last_day")
+    faulty = ownership_timeline(departments).where((F.col("owners") != 1) & (F.col("from_day") <= F.lit(run_day)))
+    spans = faulty.select(*SHOP, F.col("from_day").alias("first_day"), last_day, "owners")
+    days = checks.where(is_recheck()).groupBy("comp_code", shop(), day_of("done_on").alias("day")).count()
+    days = days.select(F.struct(*days.columns).alias("booked"))
+    same_shop = [F.col(key) == F.col("booked")[key] for key in SHOP]
+    in_span = F.col("booked.day").between(F.col("first_day"), F.col("last_day"))
+    rechecks = F.zeroifnull(F.sum("booked.count")).alias("rechecks")
+    return spans.join(days, [*same_shop, in_span], "left").groupBy(*spans.columns).agg(rechecks)
+
+
+def suggest_machine_codes(checks: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Rechecked machine codes that are not listed, but would be in upper case and without outer spaces."""
+    listed = machine_texts(equipment).select(*MACHINE).distinct()
+    untidy = checks.where(is_recheck() & (F.col("equipment_code") != tidy_code("equipment_code")))
+    return (
+        untidy.groupBy(*MACHINE, tidy_code("equipment_code").alias("suggested_code"))
+        .agg(F.count("*").alias("rechecks"))
+        .join(listed, list(MACHINE), "left_anti")
+        .join(listed.toDF("comp_code", "suggested_code"), ["comp_code", "suggested_code"], "left_semi")
+        .select(*MACHINE, "suggested_code", "rechecks")
+    )
+
+
 def _lookup_faults(rechecks: DataFrame, texts: DataFrame, keys: Sequence[str], text: str, table: str) -> DataFrame:
     in_use = rechecks.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("rechecks"))
     listed = texts.groupBy(*keys).agg(
@@ -107,6 +133,18 @@ def owner_at_done_date(spark: SparkSession, data_dir: str, run_day: date = RUN_D
     return attribute_owners(tables.checks, tables.departments, run_day)
 
 
+def ownership_conflicts(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """The ownership periods to mend: a run in a gap drops the shop's rows, and a run in an overlap doubles them."""
+    tables = Tables(spark, data_dir)
+    return find_ownership_conflicts(tables.checks, tables.departments, run_day)
+
+
+def mistyped_machine_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections for the machine codes whose case or blanks cost a recheck its name, or its place in the report."""
+    tables = Tables(spark, data_dir)
+    return suggest_machine_codes(tables.checks, tables.equipment)
+
+
 def description_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The descriptions to mend: missing ones print blank, doubled ones double the daily report's rows."""
     tables = Tables(spark, data_dir)

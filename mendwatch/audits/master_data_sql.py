@@ -42,6 +42,35 @@ OWNERS_THEN_AND_NOW = f"""
     from (select distinct comp_code, work_order_no, equipment_code, done_on from checks where {IS_RECHECK}) c
 """
 
+OWNERSHIP_CONFLICTS = f"""
+    with periods as (from departments where dept_code is not null and start_date is not null),
+    turns as (
+        select comp_code, code, start_date as first_day from periods
+        union select comp_code, code, close_date + 1 from periods where close_date is not null
+    ),
+    spans as (
+        select comp_code, code as shop, first_day,
+            least(lead(first_day) over (partition by comp_code, code order by first_day) - 1, {RUN_DAY}) as last_day,
+            (select count(distinct dept_code) from periods d
+                where d.comp_code = t.comp_code and d.code = t.code and {in_force("t.first_day")}) as owners
+        from turns t
+    )
+    select *,
+        (select count(*) from checks c
+            where {IS_RECHECK} and c.comp_code = s.comp_code and {SHOP} = s.shop
+                and done_on::date between first_day and last_day) as rechecks
+    from spans s where owners <> 1 and first_day <= {RUN_DAY}
+"""
+
+MACHINE_CODE_SUGGESTIONS = f"""
+    select comp_code, equipment_code, upper(trim(equipment_code, ' ')) as suggested_code, count(*) as rechecks
+    from checks c
+    where {IS_RECHECK}
+        and not exists (from equipment q where q.comp_code = c.comp_code and code = equipment_code)
+        and exists (from equipment q where q.comp_code = c.comp_code and code = upper(trim(equipment_code, ' ')))
+    group by all
+"""
+
 DESCRIPTION_GAPS = f"""
     with machines as (
         select comp_code, equipment_code, count(*) as rechecks

@@ -5,9 +5,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mendwatch.columns import WORK_ORDER
 from mendwatch.functions.codes import report_type
+from mendwatch.functions.literals import quoted
+from mendwatch.sources.schemas import SCHEMAS, type_names
 from mendwatch.sources.tables import Tables
 
 
@@ -38,6 +41,24 @@ def profile_text(rows: DataFrame, table_name: str, columns: Sequence[str]) -> Da
     return measures.select(F.lit(table_name).alias("table_name"), F.inline("measures"))
 
 
+def compare_schema(stored: DataFrame, declared: StructType, table_name: str) -> DataFrame:
+    """One row per declared or stored column, with both its types and its nulls. A missing column is all nulls."""
+    stored_types, declared_types = type_names(stored.schema), type_names(declared)
+
+    def measures(name: str) -> Column:
+        filled = F.count(quoted(name)) if name in stored_types else F.lit(0)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(declared_types.get(name)).cast("string").alias("declared_type"),
+            F.lit(stored_types.get(name)).cast("string").alias("stored_type"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - filled).alias("null_rows"),
+        )
+
+    columns = stored.agg(F.array(*map(measures, declared_types | stored_types)).alias("columns"))
+    return columns.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+
+
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses in the history, and the report that each one feeds."""
     return count_statuses(Tables(spark, data_dir).checks)
@@ -52,3 +73,10 @@ def text_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "elements": ["descr"],
     }
     return reduce(DataFrame.unionByName, (profile_text(tables.read(name), name, texts[name]) for name in texts))
+
+
+def source_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the sources still have the declared columns, and how well each is filled: the look before a first run."""
+    tables = Tables(spark, data_dir)
+    audits = (compare_schema(tables.read_as_stored(name), declared, name) for name, declared in SCHEMAS.items())
+    return reduce(DataFrame.unionByName, audits)

@@ -1,6 +1,7 @@
 """The column profiles in DuckDB SQL."""
 
 from mendwatch.functions.rules_sql import REPORT_TYPE
+from mendwatch.sources.schemas import SCHEMAS
 
 STATUS_COUNTS = f"""
     select status, {REPORT_TYPE} as report_type, count(*) as row_count,
@@ -25,3 +26,20 @@ TEXT_COLUMN_PROFILE = """
         max(length(content)) as max_chars, max(strlen(content)) as max_bytes
     from texts group by all
 """
+
+
+def _columns_of(table: str) -> str:
+    """For a table that is stored as declared."""
+    return f"""
+        select '{table}' as table_name, column_name,
+            case column_type when 'VARCHAR' then 'string' when 'TIMESTAMP' then 'timestamp_ntz'
+                else lower(column_type) end as declared_type,
+            declared_type as stored_type, (select count(*) from {table}) as row_count,
+            (select count(*) from {table}) - filled as null_rows
+        from (describe {table})
+        join (unpivot (select count(columns(*)) from {table}) on columns(*) into name column_name value filled)
+            using (column_name)
+    """
+
+
+COLUMN_TYPES_AND_NULLS = " union all ".join(map(_columns_of, SCHEMAS))

@@ -10,6 +10,7 @@ RECHECK_STATUSES = (OK_STATUS, *NOT_OK_STATUSES)
 OPEN_STATUS = "OPEN"
 PENDING_STATUS = "PEND"
 CANCELLED_STATUS = "CANC"
+SETTLED_STATUSES = (*RECHECK_STATUSES, CANCELLED_STATUS)
 
 # Report titles, as readers filter on them.
 OK_REPORT = "RECHECK OK DETAIL REPORT"

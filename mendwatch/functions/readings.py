@@ -14,6 +14,11 @@ def pre_peak() -> Column:
     return F.greatest(*PRE_READINGS)
 
 
+def post_peak() -> Column:
+    """The greatest reading at the recheck, null if none was taken."""
+    return F.greatest(*POST_READINGS)
+
+
 def both_stages() -> Column:
     """An array of (stage, peak, health), one for the first check and one for the recheck."""
     stages = [

@@ -1,5 +1,7 @@
 """Clean free text, and turn values into the text of an export and back."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def tab_separated(*fields: Column) -> Column:
     return F.concat_ws(TAB, *map(or_empty, fields))
 
 
+def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """The names of the true conditions in the order given, separated by commas; null if there is none."""
+    return F.nullif(F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items())), F.lit(""))
+
+
 def number_text(number: Column) -> Column:
     """Two decimals, halves rounded away from zero: 0.50."""
     exact = number.try_cast("decimal(38,2)").cast("string")

@@ -65,7 +65,7 @@ class DailyJob:
 
     def run(self, run_at: datetime, history_load: bool, until: datetime | None = None) -> dict[str, str]:
         """Run once and return the action taken per output. `until` leaves later changes to the next run."""
-        tables = Tables(self.spark, self.settings.data_dir)
+        tables = Tables(self.spark, self.settings.data_dir, self.settings.sources)
         with RunLog(self.spark, self._log_dir, self._notify) as log:
             with log.phase("read"):
                 tables.verify("checks" if history_load else "check_changes", *MasterData._fields)

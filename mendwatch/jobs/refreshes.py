@@ -6,7 +6,6 @@ These let a team see what a setting does to its own data before it changes a pro
 from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +14,16 @@ from mendwatch.columns import WORK_ORDER
 from mendwatch.defaults import RUN_AT
 from mendwatch.jobs.daily import DailyJob
 from mendwatch.jobs.settings import JobSettings, ReportOutput, replace_by_key
-from mendwatch.plans.daily import MONTH_COLUMNS, PUBLISHED_HEADINGS, recheck_report
+from mendwatch.plans.daily import MONTH_COLUMNS, recheck_report, with_plain_names
 from mendwatch.sinks.outputs import APPEND, MERGE, PROCESS, REPLACE, UPSERT, Lake, OutputSpec
-from mendwatch.sinks.warehouse import create_schema
 from mendwatch.sources.tables import Tables
-from mendwatch.storage import cached, checkpointed, scratch_folder
+from mendwatch.storage import cached, scratch_folder
 
 REPORT = "recheck_report"
 
 
-def _job(spark: SparkSession, data_dir: str, output: ReportOutput, count_rows: bool = False) -> DailyJob:
+def trial_job(spark: SparkSession, data_dir: str, output: ReportOutput, count_rows: bool = False) -> DailyJob:
+    """The daily job for one output named REPORT, in a lake folder that nothing has used yet."""
     return DailyJob(spark, JobSettings(data_dir, scratch_folder(spark, "lake"), {REPORT: output}, count_rows))
 
 
@@ -34,7 +33,12 @@ def _history_then_increment(job: DailyJob, run_at: datetime) -> DataFrame:
     return job.lake.table(REPORT).read()
 
 
-def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+def rows_per_report(report: DataFrame) -> DataFrame:
+    """The count of a stored report's rows per company and report type, whichever names its columns have."""
+    return with_plain_names(report).groupBy("comp_code", "report_type").count()
+
+
+def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two results of groupBy(...).count() side by side, with 0 where a group is missing."""
     keys = [name for name in before.columns if name != "count"]
     both = before.withColumnRenamed("count", "rows_before").unionByName(
@@ -45,70 +49,59 @@ def _before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def report_replace(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The job as it usually runs: one unpartitioned table under the published headings, replaced in full."""
-    job = _job(spark, data_dir, ReportOutput(REPLACE, published_headings=True))
-    job.run(run_at, history_load=True)
-    return job.lake.table(REPORT).read()
-
-
-def report_replace_partitioned(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """A history run over a monthly partitioned table that holds an increment: no earlier row survives."""
-    job = _job(spark, data_dir, ReportOutput(REPLACE, partition_columns=MONTH_COLUMNS))
-    job.run(run_at, history_load=False)
+    job = trial_job(spark, data_dir, ReportOutput(REPLACE, published_headings=True))
     job.run(run_at, history_load=True)
     return job.lake.table(REPORT).read()
 
 
 def report_append(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """A history run, then an increment appended. Stored rows never change, so every version of an order shows."""
-    return _history_then_increment(_job(spark, data_dir, ReportOutput(MERGE, APPEND)), run_at)
+    return _history_then_increment(trial_job(spark, data_dir, ReportOutput(MERGE, APPEND)), run_at)
 
 
 def report_append_partitioned(
     spark: SparkSession, data_dir: str, cut: datetime = datetime(2023, 7, 16), run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Rows per month before and after two appended increments, parted at `cut`. Late rows land in old months."""
-    job = _job(spark, data_dir, ReportOutput(MERGE, APPEND, partition_columns=MONTH_COLUMNS))
+    job = trial_job(spark, data_dir, ReportOutput(MERGE, APPEND, partition_columns=MONTH_COLUMNS))
     job.run(run_at, history_load=True)
     before = job.lake.table(REPORT).read()
     for until in (cut, None):
         job.run(run_at, history_load=False, until=until)
     after = job.lake.table(REPORT).read()
-    return _before_and_after(before.groupBy(*MONTH_COLUMNS).count(), after.groupBy(*MONTH_COLUMNS).count())
+    return before_and_after(before.groupBy(*MONTH_COLUMNS).count(), after.groupBy(*MONTH_COLUMNS).count())
 
 
 def report_upsert(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """A history run, then an increment upserted by work order and department; the newest change wins a key."""
     output = ReportOutput(MERGE, UPSERT, primary_keys=(*WORK_ORDER, "dept_code"))
-    return _history_then_increment(_job(spark, data_dir, output), run_at)
+    return _history_then_increment(trial_job(spark, data_dir, output), run_at)
 
 
 def report_reprocess(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """A history run, then an increment merged by a rule: an order's new rows replace all its stored ones."""
     output = ReportOutput(MERGE, PROCESS, primary_keys=WORK_ORDER, rule=replace_by_key, newest_only=True)
-    return _history_then_increment(_job(spark, data_dir, output), run_at)
+    return _history_then_increment(trial_job(spark, data_dir, output), run_at)
 
 
 def run_metrics(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """A history run with counting on: the rows read, dropped, multiplied and written, from its stored log."""
-    job = _job(spark, data_dir, ReportOutput(REPLACE), count_rows=True)
+    job = trial_job(spark, data_dir, ReportOutput(REPLACE), count_rows=True)
     job.run(run_at, history_load=True)
     return job.run_logs().where("row_count is not null").select("step", "row_count")
 
 
-def warehouse_truncate_load(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """Warehouse rows per company and report type, before and after a history run reloads the table.
+def snapshot_manifest(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """What an outside reader counts in the manifest's files after a history run, an append and a compaction.
 
-    Before, the table holds what an incremental run left. It lives in a new schema of the session's catalog.
+    The folder still holds the files that the compaction superseded, so a reader who ignored the manifest would
+    count rows twice.
     """
-    schema = f"maintenance_{uuid4().hex}"
-    create_schema(spark, schema, scratch_folder(spark, "warehouse"))
-    job = _job(spark, data_dir, ReportOutput(REPLACE, published_headings=True, warehouse_schema=schema))
-    groups = [F.col(PUBLISHED_HEADINGS[name]).alias(name) for name in ("comp_code", "report_type")]
-
-    job.run(run_at, history_load=False)
-    before = checkpointed(spark.table(job.warehouse_table(REPORT)).groupBy(*groups).count())
-    job.run(run_at, history_load=True)
-    return _before_and_after(before, spark.table(job.warehouse_table(REPORT)).groupBy(*groups).count())
+    job = trial_job(spark, data_dir, ReportOutput(MERGE, APPEND))
+    _history_then_increment(job, run_at)
+    table = job.lake.table(REPORT)
+    table.compact()
+    return rows_per_report(spark.read.parquet(*table.listed_files())).withColumnRenamed("count", "row_count")
 
 
 def _stored_rows(lake: Lake, names: Iterable[str]) -> DataFrame:
@@ -136,5 +129,5 @@ def refresh_outputs(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
         actions |= lake.refresh_all({"rebuilt": increment}, history_load=True)
 
     action = F.map_from_arrays(F.lit(list(actions)), F.lit(list(actions.values())))[F.col("output_name")]
-    counts = _before_and_after(before, _stored_rows(lake, specs))
+    counts = before_and_after(before, _stored_rows(lake, specs))
     return counts.select("output_name", action.alias("action"), "rows_before", "rows_after")

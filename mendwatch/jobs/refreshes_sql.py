@@ -2,13 +2,11 @@
 
 from mendwatch.functions.rules_sql import IS_RECHECK, RUN_AT, in_force, owns
 from mendwatch.plans.changes_sql import NEWEST_VERSIONS
-from mendwatch.plans.daily_sql import report_of, with_month
+from mendwatch.plans.daily_sql import report_of
 
 HISTORY = report_of("checks")
 INCREMENT = report_of("check_changes")
 
-HISTORY_REPORT_BY_MONTH = f"select * from {with_month(HISTORY)}"
-
 APPENDED_REPORT = f"from {HISTORY} union all from {INCREMENT}"
 
 ROWS_PER_MONTH_AROUND_APPENDS = f"""
@@ -50,12 +48,7 @@ ACTIONS_AND_ROWS_PER_OUTPUT = f"""
     union all select 'fresh', 'replace', 0, arriving from sizes
 """
 
-WAREHOUSE_ROWS_AROUND_LOAD = f"""
-    select comp_code, report_type,
-        count(*) filter (where stale) as rows_before, count(*) filter (where not stale) as rows_after
-    from (select true as stale, * from {INCREMENT} union all select false, * from {HISTORY})
-    group by all
-"""
+ROWS_IN_LISTED_FILES = f"select comp_code, report_type, count(*) as row_count from ({APPENDED_REPORT}) group by all"
 
 ROWS_PER_STEP = f"""
     with active as (select distinct * from departments d where {in_force(RUN_AT)}),

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +30,16 @@ class ReportOutput(OutputSpec):
 
 @dataclass(frozen=True)
 class JobSettings:
-    """Where the sources and the lake are, and the outputs by name. `count_rows` adds row counts to the run log."""
+    """Where the sources and the lake are, and the outputs by name.
+
+    `count_rows` adds row counts to the run log. `sources` gives the paths of tables that are not in `data_dir`.
+    """
 
     data_dir: str
     lake_dir: str
     outputs: Mapping[str, ReportOutput]
     count_rows: bool = False
+    sources: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "JobSettings":

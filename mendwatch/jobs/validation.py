@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mendwatch.columns import POST_READINGS, PRE_READINGS, WORK_ORDER
 from mendwatch.functions.codes import RECHECK_STATUSES, is_recheck, tidy_code
+from mendwatch.functions.text import names_that_hold
 from mendwatch.operators.dedupe import fingerprint
 from mendwatch.operators.joins import join_lookup
 from mendwatch.sinks.lake import LakeTable
@@ -36,10 +37,8 @@ def conflicting_orders(checks: DataFrame) -> DataFrame:
 
 def with_reasons(checks: DataFrame) -> DataFrame:
     """Add reasons: the broken rules, separated by commas, or null for a sound row."""
-    rules = {**_row_rules(), "conflict": F.col("conflict")}
-    reasons = F.concat_ws(",", *(F.when(broken, rule) for rule, broken in rules.items()))
-    flagged = join_lookup(checks, conflicting_orders(checks), WORK_ORDER).withColumn("reasons", reasons)
-    return flagged.select(*checks.columns, F.nullif("reasons", F.lit("")).alias("reasons"))
+    reasons = names_that_hold({**_row_rules(), "conflict": F.col("conflict")})
+    return join_lookup(checks, conflicting_orders(checks), WORK_ORDER).select(*checks.columns, reasons.alias("reasons"))
 
 
 def validate(tables: Tables, folder: str) -> LakeTable:

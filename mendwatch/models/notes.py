@@ -13,6 +13,7 @@ from mendwatch.functions.text import words
 from mendwatch.functions.times import instant
 from mendwatch.models.features import with_features
 from mendwatch.sources.tables import Tables
+from mendwatch.storage import cached
 
 WORD_FEATURES = 2**15
 # Small, because most hashed features stand for no word and should not soak up probability.
@@ -22,12 +23,13 @@ COMMONEST_TYPE = "V"
 
 def predict_check_types(labelled: DataFrame, notes: DataFrame) -> DataFrame:
     """Add predicted_type by naive Bayes on the words of analysis, learnt from rows that have a known_type."""
-    types = sorted(code for (code,) in labelled.select("known_type").distinct().collect())
-    if len(types) < 2:
-        return notes.withColumn("predicted_type", F.lit(types[0] if types else COMMONEST_TYPE))
-    label = (F.array_position(F.lit(types), F.col("known_type")) - 1).cast("double")
-    training = with_features(labelled, words("analysis"), WORD_FEATURES).withColumn("label", label)
-    model = NaiveBayes(smoothing=WORD_SMOOTHING).fit(training)
+    with cached(labelled.groupBy("known_type", "analysis").count()) as texts:
+        types = sorted(code for (code,) in texts.select("known_type").distinct().collect())
+        if len(types) < 2:
+            return notes.withColumn("predicted_type", F.lit(types[0] if types else COMMONEST_TYPE))
+        label = (F.array_position(F.lit(types), F.col("known_type")) - 1).cast("double")
+        training = with_features(texts, words("analysis"), WORD_FEATURES).withColumn("label", label)
+        model = NaiveBayes(smoothing=WORD_SMOOTHING, weightCol="count").fit(training)
     predicted = model.transform(with_features(notes, words("analysis"), WORD_FEATURES))
     return predicted.select(*notes.columns, F.lit(types)[F.col("prediction").cast("int")].alias("predicted_type"))
 

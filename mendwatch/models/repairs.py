@@ -15,6 +15,7 @@ from mendwatch.functions.text import words
 from mendwatch.functions.times import instant
 from mendwatch.models.features import finding_tokens, size_class, token, with_features
 from mendwatch.sources.tables import Tables
+from mendwatch.storage import cached
 
 RISK_FEATURES = 2**14
 # Few enough for least squares to be solved from a single pass.
@@ -36,24 +37,28 @@ def _repair_tokens() -> Column:
 
 def score_risk(past: DataFrame, repairs: DataFrame) -> DataFrame:
     """Add risk, the chance of a failed recheck, by logistic regression on what is known once the repair is done."""
-    examples = past.count()
-    if not examples:
-        return repairs.withColumn("risk", F.lit(UNINFORMED_RISK))
-    training = with_features(past, _repair_tokens(), RISK_FEATURES).withColumn("label", is_not_ok().cast("double"))
-    learner = LogisticRegression(regParam=PRIOR_ROWS / examples, standardization=False, maxIter=25, tol=1e-4)
-    scored = learner.fit(training).transform(with_features(repairs, _repair_tokens(), RISK_FEATURES))
+    examples = with_features(past, _repair_tokens(), RISK_FEATURES)
+    # Fitting makes several passes, and turning notes into features is the dearest part of each.
+    with cached(examples.select("features", is_not_ok().cast("double").alias("label"))) as training:
+        size = training.count()
+        if not size:
+            return repairs.withColumn("risk", F.lit(UNINFORMED_RISK))
+        learner = LogisticRegression(regParam=PRIOR_ROWS / size, standardization=False, maxIter=25, tol=1e-4)
+        model = learner.fit(training)
+    scored = model.transform(with_features(repairs, _repair_tokens(), RISK_FEATURES))
     return scored.select(*repairs.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 def estimate_hours(past: DataFrame, planned: DataFrame) -> DataFrame:
     """Add predicted_hours by ridge regression on the logarithm of hours, which aims at the median and resists typos."""
-    booked = past.where(F.col("man_hours") > 0)
-    examples, least, most = booked.agg(F.count("*"), F.min("man_hours"), F.max("man_hours")).first()
-    if least == most:
-        return planned.withColumn("predicted_hours", F.lit(least or 0.0))
-    training = with_features(booked, finding_tokens(), HOURS_FEATURES).withColumn("label", F.log("man_hours"))
-    learner = LinearRegression(regParam=PRIOR_ROWS / examples / 4, standardization=False, solver="normal")
-    scored = learner.fit(training).transform(with_features(planned, finding_tokens(), HOURS_FEATURES))
+    examples = with_features(past.where(F.col("man_hours") > 0), finding_tokens(), HOURS_FEATURES)
+    with cached(examples.select("features", "man_hours", F.log("man_hours").alias("label"))) as training:
+        size, least, most = training.agg(F.count("*"), F.min("man_hours"), F.max("man_hours")).first()
+        if least == most:
+            return planned.withColumn("predicted_hours", F.lit(least or 0.0))
+        learner = LinearRegression(regParam=PRIOR_ROWS / size / 4, standardization=False, solver="normal")
+        model = learner.fit(training)
+    scored = model.transform(with_features(planned, finding_tokens(), HOURS_FEATURES))
     return scored.select(*planned.columns, F.least(F.exp("prediction"), F.lit(most)).alias("predicted_hours"))
 
 

@@ -13,7 +13,7 @@ from mendwatch.columns import WORK_ORDER
 from mendwatch.defaults import RUN_AT
 from mendwatch.operators.dedupe import first_per_key
 from mendwatch.operators.joins import join_lookup
-from mendwatch.plans.daily import FACT_COLUMNS, REPORT_COLUMNS, described, report_facts
+from mendwatch.plans.daily import FACT_COLUMNS, REPORT_COLUMNS, described, recheck_report, report_facts
 from mendwatch.sources.tables import MasterData, Tables
 
 
@@ -62,3 +62,13 @@ def report_delta(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT)
     """What a refresh with the whole change feed would do to the report of the history."""
     tables = Tables(spark, data_dir)
     return report_changes(tables.checks, tables.changes, tables.master, run_at)
+
+
+def report_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 7, 15, 10)) -> DataFrame:
+    """The report as it stood at an earlier moment, to answer for a figure that has been corrected since.
+
+    Only changes loaded before that moment count, and ownership is judged then. Names are today's.
+    """
+    tables = Tables(spark, data_dir)
+    loaded = tables.increment(since=None, until=moment).changes
+    return recheck_report(current_checks(tables.checks, loaded), tables.master, moment)

@@ -2,16 +2,27 @@
 
 from mendwatch.plans.daily_sql import report_of
 
-NEWEST_VERSIONS = """(
-    select distinct * exclude (loaded_at) from check_changes
-    qualify change_no = max(change_no) over (partition by comp_code, work_order_no)
-)"""
+EARLIER_MOMENT = "timestamp '2023-07-15 10:00:00'"
 
-CURRENT_CHECKS = f"""(
-    select distinct * from checks anti join check_changes using (comp_code, work_order_no)
-    union all by name
-    select * from {NEWEST_VERSIONS}
-)"""
+
+def newest_versions(changes: str) -> str:
+    return f"""(
+        select distinct * exclude (loaded_at) from {changes}
+        qualify change_no = max(change_no) over (partition by comp_code, work_order_no)
+    )"""
+
+
+def current_checks(changes: str) -> str:
+    return f"""(
+        select distinct * from checks anti join {changes} using (comp_code, work_order_no)
+        union all by name
+        select * from {newest_versions(changes)}
+    )"""
+
+
+NEWEST_VERSIONS = newest_versions("check_changes")
+
+CURRENT_CHECKS = current_checks("check_changes")
 
 ADDED_AND_REMOVED_ROWS = f"""
     with earlier as {report_of("checks")}, later as {report_of(CURRENT_CHECKS)}
@@ -19,3 +30,7 @@ ADDED_AND_REMOVED_ROWS = f"""
     union all
     select 'removed' as delta, * from (from earlier except from later)
 """
+
+EARLIER_CHECKS = current_checks(f"(from check_changes where loaded_at < {EARLIER_MOMENT})")
+
+EARLIER_REPORT = f"select * from {report_of(EARLIER_CHECKS, run_at=EARLIER_MOMENT)}"

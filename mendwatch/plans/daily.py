@@ -136,7 +136,7 @@ def report_for_day(
 def report_preview(spark: SparkSession, data_dir: str, size: int = 10, run_at: datetime = RUN_AT) -> DataFrame:
     """A few report rows of the newest orders, for a look before a write.
 
-    The orders are picked from their codes alone. Their numbers then reach the Parquet scan, so that little else is read.
+    The orders are picked from their codes alone. Their numbers then reach the Parquet scan, which can skip the rest.
     """
     tables = Tables(spark, data_dir)
     reported = report_facts(tables.checks, tables.master, run_at).select("work_order_no").distinct()

@@ -3,7 +3,7 @@
 from mendwatch.functions.rules_sql import IS_RECHECK, POST, PRE, REPORT_TYPE, RUN_AT, in_force, owns, single_line
 
 
-def report_of(rows: str, more_columns: str = "") -> str:
+def report_of(rows: str, more_columns: str = "", run_at: str = RUN_AT) -> str:
     return f"""(
         select distinct c.comp_code, d.dept_code, done_on, grp, {REPORT_TYPE} as report_type, work_order_no,
             d.code as shop, c.equipment_code, {single_line("q.descr")} as equipment_name,
@@ -15,7 +15,7 @@ def report_of(rows: str, more_columns: str = "") -> str:
         left join equipment q on q.comp_code = c.comp_code and q.code = c.equipment_code
         left join elements e
             on e.comp_code = c.comp_code and e.equipment_code = c.equipment_code and e.code = c.element_code
-        where {IS_RECHECK} and {in_force(RUN_AT)}
+        where {IS_RECHECK} and {in_force(run_at)}
     )"""
 
 

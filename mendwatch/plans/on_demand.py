@@ -4,7 +4,7 @@ Unlike the daily report it keeps repeated rows, never multiplies a row, and judg
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +46,7 @@ class ReportForm:
 
 
 STANDING_FORM = ReportForm("C1", date(2022, 1, 1), date(2022, 12, 31), RUN_DAY)
+FILTERED_FORM = replace(STANDING_FORM, grp="M%", dept_code="DP%", shop="P__", check_type="V")
 
 
 def stored_form() -> Column:
@@ -107,6 +108,11 @@ def recheck_ok_report(spark: SparkSession, data_dir: str, form: ReportForm = STA
     return ok_report(tables.checks, tables.master, form)
 
 
+def recheck_ok_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OK vibration rechecks of the mechanical groups in the P shops: a form with all four filters in use."""
+    return recheck_ok_report(spark, data_dir, FILTERED_FORM)
+
+
 def request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to all stored requests."""
     tables = Tables(spark, data_dir)

@@ -10,6 +10,10 @@ STANDING_REQUEST = f"""(
         date '2022-01-01' as from_date, date '2022-12-31' as to_date
 )"""
 
+FILTERED_REQUEST = f"""(
+    select * replace ('M%' as grp, 'DP%' as dept_code, 'P__' as shop, 'V' as check_type) from {STANDING_REQUEST}
+)"""
+
 
 def answers_to(requests: str) -> str:
     return f"""(
@@ -35,4 +39,6 @@ def answers_to(requests: str) -> str:
 
 STANDING_OK_REPORT = f"select * exclude (request_id) from {answers_to(STANDING_REQUEST)}"
 
+FILTERED_OK_REPORT = f"select * exclude (request_id) from {answers_to(FILTERED_REQUEST)}"
+
 ANSWERS_TO_ALL_REQUESTS = f"select * from {answers_to('report_requests')}"

@@ -24,20 +24,20 @@ def in_owned_shops(rows: DataFrame, departments: DataFrame, moment: datetime) ->
 
 
 def ownership_timeline(departments: DataFrame) -> DataFrame:
-    """One owner per shop for each span [from_day, until_day); spans never overlap and an open one ends in null.
+    """Each shop's time, cut into spans [from_day, until_day) wherever a period starts or ends. The last is open.
 
-    Where periods overlap, the one that started last wins, then the least dept_code.
+    `owners` counts the departments that own the shop in a span. `dept_code` is the one that answers for it: the one
+    whose period started last, then the least. It is null in a gap.
     """
     periods = ownership_periods(departments).dropna(subset=["dept_code", "start_date"])
     turns = periods.select(*SHOP, F.explode(F.array("start_date", F.date_add("close_date", 1))).alias("from_day"))
     next_turn = F.lead("from_day").over(Window.partitionBy(*SHOP).orderBy("from_day"))
-    precedence = F.struct(-F.unix_date("start_date"), "dept_code")
+    owner = F.when(in_force_on(F.col("from_day")), F.struct(-F.unix_date("start_date"), "dept_code"))
     return (
         turns.dropna()
         .distinct()
         .withColumn("until_day", next_turn)
         .join(periods, list(SHOP))
-        .where(in_force_on(F.col("from_day")))
         .groupBy(*SHOP, "from_day", "until_day")
-        .agg(F.min(precedence)["dept_code"].alias("dept_code"))
+        .agg(F.min(owner)["dept_code"].alias("dept_code"), F.count_distinct(owner["dept_code"]).alias("owners"))
     )

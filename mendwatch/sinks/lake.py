@@ -1,11 +1,13 @@
 """A folder of Parquet files with a manifest that lists the current ones.
 
     data/_write=ID/[year=2023/month=7/]part-*.parquet    written once by Spark and never changed
-    manifests/v0000000002/files.txt                      one data file per line, for outside readers too
-    manifests/v0000000002/table.json                     schema, partition columns and the writer's marks
+    manifests/v0000000002                                JSON: the files, their schema and the writer's marks
+    symlink_manifest/files.txt                           the newest manifest's files, one per line
 
-Every change writes new files and then publishes the next manifest with one rename. Readers therefore see a
-change whole or not at all, and a writer that stops leaves the table as it was. Nothing is ever deleted.
+Every change writes new data files and then publishes the next manifest by renaming that one file, which even an
+object store shows whole or not at all. A writer that stops earlier leaves the table as it was. The list in
+symlink_manifest is renewed right after, for engines that read an external table from a fixed path. No data file is
+ever deleted, so a reader of an older manifest is never disturbed.
 """
 
 import json
@@ -45,6 +47,14 @@ class Manifest:
     files: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
 
+    def to_json(self) -> str:
+        return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, indent=1)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Manifest":
+        fields = json.loads(text)
+        return cls(**{**fields, "schema": StructType.fromJson(fields["schema"])})
+
 
 def _name_in_table(path: str) -> str:
     return path[path.rindex(f"/{WRITE_PREFIX}") :]
@@ -64,6 +74,7 @@ class LakeTable:
         self._gather = gather
         self._data = Location(spark, folder) / "data"
         self._manifests = Location(spark, folder) / "manifests"
+        self._symlinks = Location(spark, folder) / "symlink_manifest" / "files.txt"
 
     def exists(self) -> bool:
         return self._manifests.latest_version() > 0
@@ -72,17 +83,17 @@ class LakeTable:
         version = self._manifests.latest_version()
         if not version:
             raise FileNotFoundError(f"no table has been published in {self.folder}")
-        folder = self._manifests.version(version)
-        table = json.loads((folder / "table.json").read_text())
-        files = (folder / "files.txt").read_text().splitlines()
-        schema = StructType.fromJson(table["schema"])
-        return Manifest(version, schema, table["partition_columns"], files, table["marks"])
+        return Manifest.from_json(self._manifests.version(version).read_text())
 
     def read(self) -> DataFrame:
         """The rows in the files of the current manifest. Later changes do not affect the returned frame."""
         current = self.manifest()
         return self._rows(current, current.files)
 
+    def listed_files(self) -> list[str]:
+        """The data files that an engine outside Spark finds in symlink_manifest."""
+        return self._symlinks.read_text().splitlines()
+
     def create(self, schema: StructType, partition_columns: Sequence[str] = ()) -> "LakeTable":
         """Publish an empty table unless there is one already."""
         if not self.exists():
@@ -145,8 +156,8 @@ class LakeTable:
             self._write(current, merged, None, small)
 
     def superseded_files(self) -> list[str]:
-        """Data files that the manifest does not list, for housekeeping while no job is using the table."""
-        listed = set(map(_name_in_table, self.manifest().files))
+        """Data files that no current list names, for housekeeping while no job or reader is using the table."""
+        listed = set(map(_name_in_table, [*self.manifest().files, *self.listed_files()]))
         stored = self._data.data_files() if self._data.exists() else []
         return [path for path in stored if _name_in_table(path) not in listed]
 
@@ -193,12 +204,10 @@ class LakeTable:
 
     def _publish(self, manifest: Manifest) -> None:
         """Fails if another writer has published since this one read the table."""
+        self._manifests.publish(self._staged(manifest.to_json()), manifest.version)
+        self._staged("".join(f"{path}\n" for path in manifest.files)).rename(self._symlinks, overwrite=True)
+
+    def _staged(self, text: str) -> Location:
         staged = self._manifests / f"_staged-{uuid4().hex}"
-        table = {
-            "schema": manifest.schema.jsonValue(),
-            "partition_columns": list(manifest.partition_columns),
-            "marks": manifest.marks,
-        }
-        (staged / "table.json").write_text(json.dumps(table))
-        (staged / "files.txt").write_text("".join(f"{path}\n" for path in manifest.files))
-        self._manifests.publish(staged, manifest.version)
+        staged.write_text(text)
+        return staged

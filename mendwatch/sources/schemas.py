@@ -51,10 +51,13 @@ SCHEMAS = {
 }
 
 
+def type_names(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def require_columns(found: StructType, declared: StructType, table: str, allow_extra: bool = False) -> None:
     """Raise SchemaMismatch naming every missing, mistyped or unexpected column. Column order is free."""
-    found_types = {field.name: field.dataType.simpleString() for field in found}
-    declared_types = {field.name: field.dataType.simpleString() for field in declared}
+    found_types, declared_types = type_names(found), type_names(declared)
     faults = [
         f"{name} is {found_types.get(name, 'missing')}, expected {data_type}"
         for name, data_type in declared_types.items()

@@ -1,5 +1,6 @@
-"""Read the source tables of one data folder, in which each is a Parquet file or folder named NAME.parquet."""
+"""Read the source tables. Each is a Parquet file or folder, by default NAME.parquet in one data folder."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import cached_property
 from typing import NamedTuple
@@ -33,18 +34,20 @@ class Increment(NamedTuple):
 
 
 class Tables:
-    """The source tables, always read with their declared schemas.
+    """The source tables, read with their declared schemas.
 
     A table's files are listed when it is first used, so all parts of a plan see the same rows. Make a new
-    Tables to see files that have arrived since.
+    Tables to see files that have arrived since. `elsewhere` gives the paths of tables that are not in the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None):
         self.spark = spark
-        self.folder = folder
+        self._paths = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | dict(elsewhere or {})
+        if unknown := sorted(self._paths.keys() - SCHEMAS.keys()):
+            raise ValueError(f"unknown source tables {', '.join(unknown)}: use {', '.join(SCHEMAS)}")
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self._paths[name].rstrip("/")
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
@@ -77,11 +80,14 @@ class Tables:
     def master(self) -> MasterData:
         return MasterData(self.departments, self.equipment, self.elements)
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A table with the columns and types that its files really have."""
+        return self.spark.read.parquet(self.path(name))
+
     def verify(self, *names: str) -> None:
         """Compare stored schemas with the declared ones; a missing column would otherwise read as null."""
         for name in names:
-            stored = self.spark.read.parquet(self.path(name)).schema
-            require_columns(stored, SCHEMAS[name], name, allow_extra=True)
+            require_columns(self.read_as_stored(name).schema, SCHEMAS[name], name, allow_extra=True)
 
     def increment(self, since: datetime | None, until: datetime | None = None) -> Increment:
         """Changes loaded from `since` to just before `until`; without `until`, all that have arrived by now.
@@ -103,6 +109,6 @@ class Tables:
         if not Location(self.spark, self.path(name)).exists():
             raise FileNotFoundError(self.path(name))
         # The file source takes a plain path only if it is a folder; a glob may also match a single file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
+        parent, _, last = self.path(name).rpartition("/")
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(pattern)
+        return reader.parquet(f"{parent}/{{{last}}}")

@@ -25,8 +25,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -59,20 +62,27 @@ class Location:
         return int(found[len(found) - 1].getPath().getName()[1:]) if found else 0
 
     def publish(self, staged: "Location", number: int) -> None:
-        """Turn a finished folder into version `number` by one rename, which fails if that version exists."""
+        """Turn a finished file or folder into version `number` by one rename, which fails if that version exists."""
         target = self.version(number)
-        file_system, path = target._resolve()
-        file_system.mkdirs(path.getParent())
-        hadoop = self.spark._jvm.org.apache.hadoop.fs
-        no_overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
-        files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
         try:
-            files.rename(file_system.makeQualified(staged._resolve()[1]), file_system.makeQualified(path), no_overwrite)
+            staged.rename(target)
         except Py4JJavaError as error:
             if target.exists():
                 raise FileExistsError(f"another writer has published {target.path}") from error
             raise
 
+    def rename(self, target: "Location", overwrite: bool = False) -> None:
+        """Unlike FileSystem, Hadoop's FileContext treats an existing target alike on every file system."""
+        file_system, source = self._resolve()
+        _, destination = target._resolve()
+        if not file_system.exists(destination.getParent()):
+            file_system.mkdirs(destination.getParent())
+        option = self._hadoop("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE if overwrite else option.NONE
+        files = self._hadoop("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+        files.rename(file_system.makeQualified(source), file_system.makeQualified(destination), options)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data. Only a local session may do without one."""

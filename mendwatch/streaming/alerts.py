@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mendwatch.columns import MACHINE, WORK_ORDER
 from mendwatch.defaults import RUN_AT
-from mendwatch.functions.codes import CANCELLED_STATUS, PENDING_STATUS, RECHECK_STATUSES, is_alarm
+from mendwatch.functions.codes import PENDING_STATUS, SETTLED_STATUSES, is_alarm
 from mendwatch.functions.times import day_of, instant
 from mendwatch.operators.joins import join_lookup
 from mendwatch.operators.merges import key_values
@@ -88,7 +88,7 @@ class OverdueRechecks(LiveTable):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pending = F.col("status") == PENDING_STATUS
-        events = stream.where(F.col("status").isin(PENDING_STATUS, CANCELLED_STATUS, *RECHECK_STATUSES))
+        events = stream.where(F.col("status").isin(PENDING_STATUS, *SETTLED_STATUSES))
         return events.groupBy(*WORK_ORDER).agg(
             F.min(F.when(pending, F.col("loaded_at"))).alias("pending_at"),
             F.min(F.when(~pending, F.col("loaded_at"))).alias("settled_at"),

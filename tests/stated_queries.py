@@ -25,8 +25,6 @@ from mendwatch.audits import (
     report_rows_sql,
 )
 from mendwatch.jobs import (
-    drill,
-    drill_sql,
     exports,
     exports_sql,
     incremental,
@@ -43,13 +41,14 @@ from mendwatch.streaming import alerts, alerts_sql, counts, counts_sql, reports,
 
 STATED = {
     changes.report_delta: changes_sql.ADDED_AND_REMOVED_ROWS,
+    changes.report_as_of: changes_sql.EARLIER_REPORT,
     daily.daily_recheck_report: daily_sql.PUBLISHED_REPORT,
     daily.report_for_day: daily_sql.REPORT_OF_ONE_DAY,
     listings.numbered_rechecks: listings_sql.NUMBERED_RECHECKS,
     listings.check_details: listings_sql.CHECK_DETAILS,
     on_demand.recheck_ok_report: on_demand_sql.STANDING_OK_REPORT,
+    on_demand.recheck_ok_filtered: on_demand_sql.FILTERED_OK_REPORT,
     on_demand.request_reports: on_demand_sql.ANSWERS_TO_ALL_REQUESTS,
-    drill.report_restart_after_stop: drill_sql.ROWS_SEEN_PER_STAGE,
     exports.recheck_ok_export: exports_sql.EXPORT_RECORDS,
     exports.user_export_files: exports_sql.BANNERS_AND_RECORD_COUNTS,
     exports.export_read_back: exports_sql.GOOD_EXPORT_LINES,
@@ -58,13 +57,12 @@ STATED = {
     monthly.report_month_backfill: monthly_sql.BACKFILLED_REPORT,
     monthly.report_reader_filter: monthly_sql.READERS_SELECTION,
     refreshes.report_replace: daily_sql.PUBLISHED_REPORT,
-    refreshes.report_replace_partitioned: refreshes_sql.HISTORY_REPORT_BY_MONTH,
     refreshes.report_append: refreshes_sql.APPENDED_REPORT,
     refreshes.report_append_partitioned: refreshes_sql.ROWS_PER_MONTH_AROUND_APPENDS,
     refreshes.report_upsert: refreshes_sql.UPSERTED_REPORT,
     refreshes.report_reprocess: refreshes_sql.REPROCESSED_REPORT,
     refreshes.run_metrics: refreshes_sql.ROWS_PER_STEP,
-    refreshes.warehouse_truncate_load: refreshes_sql.WAREHOUSE_ROWS_AROUND_LOAD,
+    refreshes.snapshot_manifest: refreshes_sql.ROWS_IN_LISTED_FILES,
     refreshes.refresh_outputs: refreshes_sql.ACTIONS_AND_ROWS_PER_OUTPUT,
     validation.validate_checks: validation_sql.QUARANTINED_CHECKS,
     alerts.stream_alarm_episodes: alerts_sql.ALARM_EPISODES,
@@ -74,17 +72,22 @@ STATED = {
     reports.stream_report_upsert: reports_sql.REPORT_OF_NEWEST_VERSIONS,
     change_feed.work_order_status_history: change_feed_sql.STATUS_PERIODS,
     change_feed.late_changes: change_feed_sql.LATENESS_PER_LOAD_DAY,
+    change_feed.correction_profile: change_feed_sql.ALTERATIONS_PER_COLUMN,
     master_data.section_validity: master_data_sql.PERIOD_VALIDITY,
     master_data.unreported_rechecks: master_data_sql.UNREPORTED_RECHECKS,
     master_data.owner_at_done_date: master_data_sql.OWNERS_THEN_AND_NOW,
+    master_data.ownership_conflicts: master_data_sql.OWNERSHIP_CONFLICTS,
     master_data.description_gaps: master_data_sql.DESCRIPTION_GAPS,
+    master_data.mistyped_machine_codes: master_data_sql.MACHINE_CODE_SUGGESTIONS,
     master_data.unchecked_checkpoints: master_data_sql.UNCHECKED_CHECKPOINTS,
     profiles.status_counts: profiles_sql.STATUS_COUNTS,
     profiles.text_column_profile: profiles_sql.TEXT_COLUMN_PROFILE,
+    profiles.source_schema_audit: profiles_sql.COLUMN_TYPES_AND_NULLS,
     report_rows.merge_key_audit: report_rows_sql.KEY_AUDIT,
     report_rows.report_fanout: report_rows_sql.ORDERS_WITH_SEVERAL_ROWS,
     report_rows.generation_reconciliation: report_rows_sql.ROW_COUNT_DIFFERENCES,
     causes.rework_chains: causes_sql.REWORK_CHAINS,
+    causes.rework_cost: causes_sql.REWORK_PER_ORIGINAL,
     causes.joint_alarm_groups: causes_sql.JOINT_ALARM_GROUPS,
     condition.latest_checkpoint_condition: condition_sql.LATEST_CONDITIONS,
     condition.health_outlook: condition_sql.HEALTH_OUTLOOK,
@@ -99,9 +102,11 @@ STATED = {
     reliability.repair_survival: reliability_sql.REPAIR_SURVIVAL,
     vibration.vibration_band_audit: vibration_sql.VERDICTS_PER_BAND,
     vibration.reading_changes: vibration_sql.READINGS_BEFORE_AND_AFTER,
+    vibration.doubtful_passes: vibration_sql.DOUBTFUL_PASSES,
     vibration.reading_spikes: vibration_sql.READING_SPIKES,
     vibration.vibration_trend: vibration_sql.VIBRATION_TRENDS,
     workload.man_hours_by_department: workload_sql.HOURS_PER_DEPARTMENT,
     workload.repair_turnaround: workload_sql.WAIT_PERCENTILES,
     workload.open_backlog: workload_sql.DAILY_BACKLOG,
+    workload.backlog_aging: workload_sql.WAITING_ORDERS_BY_AGE,
 }

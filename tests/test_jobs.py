@@ -45,6 +45,14 @@ def test_daily_job_from_a_settings_file_to_the_warehouse(spark, tmp_path, capsys
     assert rows_of(loaded) == [(order_no(1), 2.0, 2022), (order_no(2), 5.0, 2022)]
 
 
+@pytest.mark.parametrize("output", [{"refresh": "merge"}, {"rule": "mendwatch.jobs.settings:no_such_rule"}])
+def test_a_faulty_settings_file_is_refused_before_the_run(spark, tmp_path, capsys, output):
+    settings = tmp_path / "job.json"
+    settings.write_text(json.dumps({"data_dir": "data", "lake_dir": str(tmp_path / "lake"), "outputs": {"x": output}}))
+    assert main(["daily", str(settings)], spark) == 1
+    assert "faulty settings" in capsys.readouterr().err and not (tmp_path / "lake").exists()
+
+
 def test_a_run_that_fails_halfway_is_logged_and_can_be_repeated(spark, tmp_path):
     data = write_plant(tmp_path / "data", check_changes=[change(1, 1)])
     told = []

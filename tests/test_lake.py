@@ -9,15 +9,23 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from mendwatch.jobs.settings import refuse_empty
 from mendwatch.session import overridden
+from mendwatch.sinks import lake
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.sinks.outputs import APPEND, MERGE, PROCESS, UPSERT, Lake, OutputSpec
 from mendwatch.sinks.warehouse import create_schema, truncate_load
 from mendwatch.sources.schemas import SchemaMismatch
 from tests.comparison import rows_of
+from tests.faults import stop_before_publishing
 from tests.plant import frame
 
 ROWS = [(1, "a"), (2, "b"), (None, "c")]
+TABLE_NAME = "a table 100%"
+
+
+def lake_with(table: LakeTable, spec: OutputSpec) -> Lake:
+    return Lake(table.spark, str(Path(table.folder).parent), {TABLE_NAME: spec})
 
 
 @pytest.fixture
@@ -27,18 +35,34 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path, rows):
-    made = LakeTable(spark, str(tmp_path / "a table 100%"))
+    made = LakeTable(spark, str(tmp_path / TABLE_NAME))
     made.replace(rows(*ROWS), ["month"], {"mark": 1})
     return made
 
 
-def test_an_outside_reader_needs_only_the_newest_manifest(table, rows):
+def test_an_outside_reader_needs_only_the_list_at_a_fixed_path(table, rows):
     table.replace(rows((3, "d")))
-    listed = max(Path(table.folder, "manifests").glob("v*")).joinpath("files.txt").read_text().splitlines()
+    (listing,) = Path(table.folder, "symlink_manifest").glob("[!._]*")
+    listed = listing.read_text().splitlines()
     assert [pq.ParquetFile(urlparse(path).path).read().to_pylist() for path in listed] == [[{"month": 3, "No.": "d"}]]
+    assert listed == table.listed_files() == table.manifest().files
     assert len(table.superseded_files()) == 3
 
 
+def test_a_stop_before_publishing_shows_to_no_reader(table, rows):
+    before = table.listed_files()
+    with stop_before_publishing("manifests"):
+        table.replace(rows((3, "d")))
+    assert table.listed_files() == before and rows_of(table.read()) == ROWS
+    table.replace(rows((3, "d")))
+    assert rows_of(table.read()) == [(3, "d")]
+
+
+def test_a_replacement_leaves_no_earlier_partition(table, rows):
+    table.replace(rows((2, "new")), ["month"])
+    assert rows_of(table.read()) == [(2, "new")]
+
+
 def test_append_keeps_files_and_marks_and_takes_columns_by_name(table, rows):
     before, old_view = table.manifest(), table.read()
     table.append(rows((1, "a")).select("`No.`", "month"), {"other": 2})
@@ -72,11 +96,20 @@ def test_replace_where_empties_its_range_and_spares_other_files(table, rows):
     assert spared < set(table.manifest().files)
 
 
-def test_upsert_rewrites_only_files_with_a_match(spark, table, rows):
-    folder = Path(table.folder)
-    lake = Lake(spark, str(folder.parent), {folder.name: OutputSpec(MERGE, UPSERT, ["No."], ["month"])})
+@pytest.mark.parametrize("broadcast_limit", [100, 0])
+def test_replace_keys_keeps_the_other_rows_of_a_touched_file(table, rows, as_if_huge, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(lake, "MAX_BROADCAST_ROWS", broadcast_limit)
+    table.append(rows((1, "stays"), (1, "goes"), (1, "goes"), (1, None)))
+    spared = {path for path in table.manifest().files if "month=1" not in path}
+    table.replace_keys(rows((0, "goes"), (0, None), (0, "absent")).select("`No.`"), rows((4, "goes")))
+    assert rows_of(table.read()) == [(1, "a"), (1, "stays"), (2, "b"), (4, "goes"), (None, "c")]
+    assert spared < set(table.manifest().files)
+
+
+def test_upsert_rewrites_only_files_with_a_match(table, rows):
+    outputs = lake_with(table, OutputSpec(MERGE, UPSERT, ["No."], ["month"]))
     spared = {path for path in table.manifest().files if "month=2" not in path}
-    assert lake.refresh(folder.name, rows((7, "b"), (8, "new")), history_load=False) == UPSERT
+    assert outputs.refresh(TABLE_NAME, rows((7, "b"), (8, "new")), history_load=False) == UPSERT
     assert rows_of(table.read()) == [(1, "a"), (7, "b"), (8, "new"), (None, "c")]
     assert spared < set(table.manifest().files)
 
@@ -88,12 +121,20 @@ def test_compaction_keeps_the_rows(table, rows):
     assert rows_of(table.read()) == [row for row in ROWS for _ in range(2)]
 
 
-def test_a_failing_rule_keeps_the_old_table(spark, table, rows):
-    folder = Path(table.folder)
-    lake = Lake(spark, str(folder.parent), {folder.name: OutputSpec(MERGE, PROCESS, rule=lambda *_: 1 / 0)})
+def test_a_failing_rule_keeps_the_old_table(table, rows):
+    outputs = lake_with(table, OutputSpec(MERGE, PROCESS, rule=lambda *_: 1 / 0))
     with pytest.raises(ZeroDivisionError):
-        lake.refresh(folder.name, rows((9, "z")), history_load=False)
+        outputs.refresh(TABLE_NAME, rows((9, "z")), history_load=False)
+    assert rows_of(table.read()) == ROWS
+
+
+def test_an_audit_keeps_an_empty_report_from_wiping_the_table(table, rows):
+    outputs = lake_with(table, OutputSpec(audit=refuse_empty))
+    with pytest.raises(ValueError, match="empty"):
+        outputs.refresh(TABLE_NAME, rows(), history_load=True)
     assert rows_of(table.read()) == ROWS
+    outputs.refresh(TABLE_NAME, rows((9, "z")), history_load=True)
+    assert rows_of(table.read()) == [(9, "z")]
 
 
 @pytest.mark.parametrize(

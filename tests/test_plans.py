@@ -1,6 +1,7 @@
 """The physical plans keep the properties on which the jobs' scaling rests."""
 
 import re
+from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -12,6 +13,7 @@ from mendwatch.audits import report_rows
 from mendwatch.defaults import RUN_AT
 from mendwatch.jobs.monthly import STANDING_SELECTION, select_for_reader, store_by_month
 from mendwatch.operators.joins import join_lookup
+from mendwatch.operators.merges import upserted_rows
 from mendwatch.plans import daily, on_demand
 from mendwatch.plans.changes import newest_versions
 from mendwatch.session import overridden
@@ -48,16 +50,27 @@ def test_a_reader_prunes_months(spark, messy_dir, tmp_path):
     assert re.search(r"PartitionFilters: \[[^]]*year[^]]*month", plan_of(select_for_reader(table, STANDING_SELECTION)))
 
 
-def test_a_hot_key_is_split_in_a_join_between_aggregates(spark, as_if_huge):
-    rows = spark.range(30_000, numPartitions=6).selectExpr("if(id % 10 = 0, id, 1) as k", "sha1(string(id)) as text")
+@pytest.fixture
+def hot_rows(spark, as_if_huge) -> Iterator[DataFrame]:
+    """Rows of which most share one key, and limits under which Spark calls that a skew."""
     small_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with overridden(spark, small_limits):
-        joined = join_lookup(rows, rows.groupBy("k").count(), ["k"])
-        assert "skew=true" in plan_of(joined.groupBy("k").agg({"text": "max", "count": "max"}), executed=True)
+        numbers = spark.range(90_000, numPartitions=6)
+        yield numbers.selectExpr("if(id % 500 = 0, id, 1) as k", "sha1(string(id)) as text")
+
+
+def test_a_hot_key_is_split_in_a_join_between_aggregates(hot_rows):
+    joined = join_lookup(hot_rows, hot_rows.groupBy("k").count(), ["k"])
+    assert "skew=true" in plan_of(joined.groupBy("k").agg({"text": "max", "count": "max"}), executed=True)
+
+
+def test_a_key_that_is_stored_very_often_is_split_in_an_upsert(spark, hot_rows):
+    new = spark.range(5).selectExpr("id as k", "'new' as text")
+    assert "skew=true" in plan_of(upserted_rows(hot_rows, new, ["k"]), executed=True)
 
 
 def test_leading_rows_are_picked_before_the_shuffle(spark, messy_dir):

@@ -6,12 +6,15 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
+from mendwatch.audits.profiles import compare_schema
 from mendwatch.jobs.validation import validate_checks
 from mendwatch.sources.schemas import SchemaMismatch
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import scratch_folder, shared_folder
-from tests.plant import change, write_plant
+from tests.comparison import rows_of
+from tests.plant import change, check, frame, write_plant
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
@@ -20,6 +23,22 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         validate_checks(spark, str(tmp_path))
 
 
+def test_the_schema_audit_shows_missing_mistyped_and_extra_columns(spark):
+    stored = frame(spark, "code int, `extra.` string", [(1, None), (None, None), (2, "x")])
+    assert rows_of(compare_schema(stored, StructType.fromDDL("code string, descr string"), "equipment")) == [
+        ("equipment", "code", "string", "int", 3, 1),
+        ("equipment", "descr", "string", None, 3, 3),
+        ("equipment", "extra.", None, "string", 3, 2),
+    ]
+
+
+def test_a_table_can_lie_outside_the_data_folder(spark, tmp_path):
+    data, other = write_plant(tmp_path / "data"), write_plant(tmp_path / "other", checks=[check(1)])
+    assert Tables(spark, data, {"checks": f"{other}/checks.parquet/"}).checks.count() == 1
+    with pytest.raises(ValueError, match="unknown source tables cheques"):
+        Tables(spark, data, {"cheques": other})
+
+
 def test_successive_increments_hold_each_change_once(spark, tmp_path):
     tables = Tables(spark, write_plant(tmp_path, check_changes=[change(day, 1, day) for day in (1, 2, 3)]))
     first = tables.increment(None, until=datetime(2023, 7, 2))
