@@ -68,11 +68,12 @@ def estimate_frequent_findings(checks: DataFrame) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(finding, {TRACKED_FINDINGS}) as summary"))
     )
-    merged = summaries.agg(
+    # Spark cannot combine no summaries at all. A grouped aggregate, unlike a global one, then simply has no row.
+    merged = summaries.groupBy(F.lit(True).alias("everything")).agg(
         F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(summary, {TRACKED_FINDINGS}) as summary")
     )
     estimates = F.expr(f"approx_top_k_estimate(summary, {TRACKED_FINDINGS})")
-    counts = merged.where("total > 0").select("total", F.inline(estimates))
+    counts = merged.select("total", F.inline(estimates))
     frequent = counts.where(F.col("count") >= FREQUENT_SHARE * F.col("total"))
     return frequent.select(F.col("item").alias("finding"), F.col("count").alias("rows_estimate"))
 

@@ -9,7 +9,14 @@ from mendwatch.functions.literals import quoted
 from mendwatch.jobs.runlog import Notifier, RunLog, read_run_logs
 from mendwatch.jobs.settings import JobSettings, ReportOutput
 from mendwatch.plans.changes import newest_versions
-from mendwatch.plans.daily import MONTH_COLUMNS, recheck_report, with_headings, with_month
+from mendwatch.plans.daily import (
+    MONTH_COLUMNS,
+    REPORT_COLUMNS,
+    recheck_report,
+    with_headings,
+    with_month,
+    with_plain_names,
+)
 from mendwatch.plans.row_flow import row_flow
 from mendwatch.sinks.lake import LakeTable, Marks
 from mendwatch.sinks.outputs import UPSERT, Lake
@@ -34,12 +41,12 @@ def _shaped(report: DataFrame, output: ReportOutput) -> DataFrame:
     return with_headings(report) if output.published_headings else report
 
 
-class _Run(NamedTuple):
-    tables: Tables
-    at: datetime
-    history_load: bool
-    until: datetime | None
-    log: RunLog
+class _Batch(NamedTuple):
+    """What one run brings to one output: the work orders read, their report, and the mark to store with it."""
+
+    checks: DataFrame
+    report: DataFrame
+    mark: datetime | None
 
 
 class DailyJob:
@@ -66,30 +73,41 @@ class DailyJob:
     def run(self, run_at: datetime, history_load: bool, until: datetime | None = None) -> dict[str, str]:
         """Run once and return the action taken per output. `until` leaves later changes to the next run."""
         tables = Tables(self.spark, self.settings.data_dir, self.settings.sources)
+        actions: dict[str, str] = {}
         with RunLog(self.spark, self._log_dir, self._notify) as log:
             with log.phase("read"):
                 tables.verify("checks" if history_load else "check_changes", *MasterData._fields)
-            run = _Run(tables, run_at, history_load, until, log)
-            return {name: self._keep(name, output, run) for name, output in self.settings.outputs.items()}
-
-    def _keep(self, name: str, output: ReportOutput, run: _Run) -> str:
-        table = self.lake.table(name)
-        with run.log.phase(f"transform {name}"):
-            if run.history_load:
-                checks, mark = run.tables.checks, None
-            else:
-                changes, mark = run.tables.increment(loaded_until(table), run.until)
-                checks = newest_versions(changes) if output.newest_only else changes
-            upserts = self.lake.action(name, run.history_load) == UPSERT
-            carry = [output.version_column] if upserts and output.version_column else []
-            report = _shaped(recheck_report(checks, run.tables.master, run.at, carry), output)
-        with run.log.phase(f"refresh {name}"):
-            action = self.lake.refresh(name, report, run.history_load, load_mark(mark))
-        if self.settings.count_rows:
-            with run.log.phase(f"count {name}"):
-                counts = dict(row_flow(checks, run.tables.master, run.at).collect())
-                run.log.record_counts({**counts, "written": table.read().count()})
-        if output.warehouse_schema:
-            with run.log.phase(f"load {name}"):
-                truncate_load(table.read(), self.warehouse_table(name))
-        return action
+            for name in self.settings.outputs:
+                with log.phase(f"transform {name}"):
+                    if history_load:
+                        batch = self._history(tables, run_at, stored_as=next(iter(actions), None))
+                    else:
+                        batch = self._increment(name, tables, run_at, until)
+                with log.phase(f"refresh {name}"):
+                    rows = _shaped(batch.report, self.settings.outputs[name])
+                    actions[name] = self.lake.refresh(name, rows, history_load, load_mark(batch.mark))
+                if self.settings.count_rows:
+                    with log.phase(f"count {name}"):
+                        counts = dict(row_flow(batch.checks, tables.master, run_at).collect())
+                        log.record_counts({**counts, "written": self.lake.table(name).read().count()})
+                if self.settings.outputs[name].warehouse_schema:
+                    with log.phase(f"load {name}"):
+                        truncate_load(self.lake.table(name).read(), self.warehouse_table(name))
+        return actions
+
+    def _history(self, tables: Tables, run_at: datetime, stored_as: str | None) -> _Batch:
+        """The whole report. Once one output holds it, the others copy it from there."""
+        if stored_as:
+            report = with_plain_names(self.lake.table(stored_as).read()).select(*REPORT_COLUMNS)
+        else:
+            report = recheck_report(tables.checks, tables.master, run_at)
+        return _Batch(tables.checks, report, mark=None)
+
+    def _increment(self, name: str, tables: Tables, run_at: datetime, until: datetime | None) -> _Batch:
+        """The report of the changes that an output has not seen. For an upsert it says which change is newer."""
+        output = self.settings.outputs[name]
+        changes, mark = tables.increment(loaded_until(self.lake.table(name)), until)
+        checks = newest_versions(changes) if output.newest_only else changes
+        upserts = self.lake.action(name, history_load=False) == UPSERT
+        carry = [output.version_column] if upserts and output.version_column else []
+        return _Batch(checks, recheck_report(checks, tables.master, run_at, carry), mark)

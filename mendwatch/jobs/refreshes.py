@@ -17,7 +17,7 @@ from mendwatch.jobs.settings import JobSettings, ReportOutput, replace_by_key
 from mendwatch.plans.daily import MONTH_COLUMNS, recheck_report, with_plain_names
 from mendwatch.sinks.outputs import APPEND, MERGE, PROCESS, REPLACE, UPSERT, Lake, OutputSpec
 from mendwatch.sources.tables import Tables
-from mendwatch.storage import cached, scratch_folder
+from mendwatch.storage import scratch_folder
 
 REPORT = "recheck_report"
 
@@ -120,13 +120,15 @@ def refresh_outputs(spark: SparkSession, data_dir: str, run_at: datetime = RUN_A
     specs = {"replaced": OutputSpec(REPLACE), "appended": appends, "rebuilt": appends, "fresh": appends}
     lake = Lake(spark, scratch_folder(spark, "lake"), specs)
 
-    existing = ("replaced", "appended", "rebuilt")
-    with cached(recheck_report(tables.checks, tables.master, run_at)) as history:
-        lake.refresh_all(dict.fromkeys(existing, history), history_load=True)
-    before = _stored_rows(lake, existing)
-    with cached(recheck_report(tables.changes, tables.master, run_at)) as increment:
-        actions = lake.refresh_all(dict.fromkeys(("replaced", "appended", "fresh"), increment), history_load=False)
-        actions |= lake.refresh_all({"rebuilt": increment}, history_load=True)
+    # Each report is built once, into 'replaced', and read from there for the other outputs.
+    lake.refresh("replaced", recheck_report(tables.checks, tables.master, run_at), history_load=True)
+    lake.refresh_all(dict.fromkeys(("appended", "rebuilt"), lake.table("replaced").read()), history_load=True)
+    before = _stored_rows(lake, ("replaced", "appended", "rebuilt"))
+
+    actions = lake.refresh_all({"replaced": recheck_report(tables.changes, tables.master, run_at)}, history_load=False)
+    increment = lake.table("replaced").read()
+    actions |= lake.refresh_all({"appended": increment, "fresh": increment}, history_load=False)
+    actions |= lake.refresh_all({"rebuilt": increment}, history_load=True)
 
     action = F.map_from_arrays(F.lit(list(actions)), F.lit(list(actions.values())))[F.col("output_name")]
     counts = before_and_after(before, _stored_rows(lake, specs))

@@ -50,5 +50,10 @@ def with_names(rows: DataFrame, master: MasterData, rule: NameRule) -> DataFrame
     checkpoints = rule(checkpoint_texts(master.elements), CHECKPOINT, "element_name")
     if joins_without_shuffle(master.equipment):
         return join_lookup(join_lookup(rows, machines, MACHINE), checkpoints, CHECKPOINT)
-    in_use = rows.select(*CHECKPOINT).distinct().join(checkpoints, list(CHECKPOINT), "left")
-    return join_lookup(rows, join_lookup(in_use, machines, MACHINE), CHECKPOINT)
+    in_use = rows.select(*CHECKPOINT).distinct()
+    if joins_without_shuffle(in_use):
+        # Spark moves these joins down to the scans, so a small batch shuffles only the names that it needs.
+        machines = machines.join(in_use, list(MACHINE), "left_semi")
+        checkpoints = checkpoints.join(in_use, list(CHECKPOINT), "left_semi")
+    names = join_lookup(in_use.join(checkpoints, list(CHECKPOINT), "left"), machines, MACHINE)
+    return join_lookup(rows, names, CHECKPOINT)

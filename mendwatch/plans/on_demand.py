@@ -25,6 +25,7 @@ from mendwatch.storage import checkpointed
 FormFields = Mapping[str, Column] | Column
 FILTER_FIELDS = ("grp", "dept_code", "shop", "check_type")
 DATE_FIELDS = ("from_date", "to_date", "run_day")
+FIRST_BUCKET, LAST_BUCKET = 2000 * 12, 2050 * 12
 
 
 @dataclass(frozen=True)
@@ -82,21 +83,32 @@ def ok_report(checks: DataFrame, master: MasterData, form: ReportForm) -> DataFr
     return with_names(selected, master.of_company(form.comp_code), sole_name).select(*DETAIL_COLUMNS)
 
 
+def _month_bucket(day: Column) -> Column:
+    """A number for the month. Far-off days share the outermost buckets, so that no range of dates has very many."""
+    return F.greatest(F.least(F.year(day) * 12 + F.month(day), F.lit(LAST_BUCKET)), F.lit(FIRST_BUCKET))
+
+
+def _request_scopes(requests: DataFrame, departments: DataFrame) -> DataFrame:
+    """Each request once per shop and month that it covers, with its `form`."""
+    forms = requests.where("from_date <= to_date").select("request_id", "comp_code", stored_form().alias("form"))
+    covered = forms.join(ownership_periods(departments), "comp_code").where(_period_wanted(F.col("form")))
+    months = F.sequence(_month_bucket(F.col("form.from_date")), _month_bucket(F.col("form.to_date")))
+    return covered.select("request_id", *SHOP, "form").distinct().withColumn("month", F.explode(months))
+
+
 def ok_reports(checks: DataFrame, master: MasterData, requests: DataFrame) -> DataFrame:
     """The reports for a table of forms, told apart by request_id, from a single pass over the work orders.
 
-    Each request is first resolved to the shops it covers, so a work order only meets the requests for its shop.
+    A work order meets only the requests for its own shop and month, and not every request of its company.
     """
-    forms = requests.select("request_id", "comp_code", stored_form().alias("form"))
-    covered = forms.join(ownership_periods(master.departments), "comp_code").where(_period_wanted(F.col("form")))
-    scopes = checkpointed(covered.select("request_id", *SHOP, "form").distinct())
+    scopes = checkpointed(_request_scopes(requests, master.departments))
     size, first, last = scopes.agg(
         F.count("*"), F.min("form.from_date").cast("string"), F.max("form.to_date").cast("string")
     ).first()
     selected = (
         checks.where(is_ok() & done_between(F.lit(first), F.lit(last)))
-        .select("*", shop())
-        .join(broadcast_if_few(scopes, size), list(SHOP))
+        .select("*", shop(), _month_bucket(F.col("done_on")).alias("month"))
+        .join(broadcast_if_few(scopes, size), [*SHOP, "month"])
         .where(_check_wanted(F.col("form")))
     )
     return with_names(selected, master, sole_name).select("request_id", *DETAIL_COLUMNS)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mendwatch.functions.literals import quoted
-from mendwatch.operators.joins import MAX_BROADCAST_ROWS, join_lookup
+from mendwatch.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, join_lookup
 from mendwatch.session import overridden
 from mendwatch.sources.schemas import require_columns
 from mendwatch.storage import Location
@@ -145,6 +145,9 @@ class LakeTable:
     def rows_with(self, keys: DataFrame) -> DataFrame:
         """The stored rows whose key is a row of `keys`. Of files without any, only the key columns are read."""
         current = self.manifest()
+        if not current.files:
+            return self._rows(current, [])
+        keys = broadcast_if_few(keys, keys.count())
         return join_lookup(self._rows(current, self._files_with(current, keys)), keys, keys.columns, "left_semi")
 
     def compact(self) -> None:

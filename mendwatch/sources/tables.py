@@ -1,6 +1,7 @@
 """Read the source tables. Each is a Parquet file or folder, by default NAME.parquet in one data folder."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import cached_property
 from typing import NamedTuple
@@ -86,8 +87,9 @@ class Tables:
 
     def verify(self, *names: str) -> None:
         """Compare stored schemas with the declared ones; a missing column would otherwise read as null."""
-        for name in names:
-            require_columns(self.read_as_stored(name).schema, SCHEMAS[name], name, allow_extra=True)
+        with ThreadPoolExecutor() as pool:
+            for name, stored in zip(names, pool.map(self.read_as_stored, names)):
+                require_columns(stored.schema, SCHEMAS[name], name, allow_extra=True)
 
     def increment(self, since: datetime | None, until: datetime | None = None) -> Increment:
         """Changes loaded from `since` to just before `until`; without `until`, all that have arrived by now.

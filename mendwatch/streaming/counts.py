@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mendwatch.columns import SHOP, WORK_ORDER
 from mendwatch.functions.codes import is_not_ok, is_ok, shop
 from mendwatch.functions.times import day_of
-from mendwatch.plans.changes import newest_versions, unapplied_versions
+from mendwatch.plans.changes import newest_versions, of_orders_in, unapplied_versions
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import cached, scratch_folder
 from mendwatch.streaming.live_table import LiveTable
@@ -47,7 +47,7 @@ class DailyOutcomes(LiveTable):
         counted = self.counted.read()
         with cached(unapplied_versions(batch, counted)) as versions:
             if self.counts.manifest().marks.get(LAST_BATCH) != batch_no:
-                earlier = newest_versions(counted.join(versions, list(WORK_ORDER), "left_semi"))
+                earlier = newest_versions(of_orders_in(counted, versions))
                 taken_back = earlier.withColumns({name: -F.col(name) for name in COUNTS})
                 # The counts grow with shops and days, not with orders, so they are simply written anew.
                 self.counts.replace(_net(self.counts.read(), taken_back, versions), marks={LAST_BATCH: batch_no})

@@ -113,6 +113,7 @@ def _requests() -> list[dict]:
         {"comp_code": "C2", "check_type": "V", "to_date": date(2030, 12, 31)},
         {"from_date": None, "check_type": None},
         {"from_date": date(2023, 1, 1), "check_type": "U"},
+        {"from_date": date(1900, 1, 1), "to_date": date(9999, 12, 31), "requested_at": datetime(2023, 7, 1)},
     ]
     users = ["ana", "a/../b", "ü ser*", "x.y", "%41", "ANA"]
     return [request(number, users[number % len(users)], **values) for number, values in enumerate(variants)]

@@ -10,6 +10,7 @@ from mendwatch.defaults import RUN_AT
 from mendwatch.jobs.daily import DailyJob, loaded_until
 from mendwatch.jobs.incremental import CurrentReport, merge_changes, update_report
 from mendwatch.jobs.settings import JobSettings, ReportOutput
+from mendwatch.plans.daily import REPORT_COLUMNS
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.sinks.outputs import APPEND, MERGE
 from mendwatch.sinks.warehouse import create_schema
@@ -35,12 +36,15 @@ def test_daily_job_from_a_settings_file_to_the_warehouse(spark, tmp_path, capsys
         "published_headings": True,
         "warehouse_schema": "daily_test",
     }
+    outputs = {"all": output, "log": {"refresh_type": "merge", "merge_type": "add_rows"}}
     settings = tmp_path / "job.json"
-    settings.write_text(json.dumps({"data_dir": data, "lake_dir": str(tmp_path / "lake"), "outputs": {"all": output}}))
+    settings.write_text(json.dumps({"data_dir": data, "lake_dir": str(tmp_path / "lake"), "outputs": outputs}))
 
     assert main(["daily", str(settings), "--history"], spark) == 0
     assert main(["daily", str(settings)], spark) == 0
-    assert capsys.readouterr().out == "all: replace\nall: process\n"
+    assert capsys.readouterr().out == "all: replace\nlog: replace\nall: process\nlog: add_rows\n"
+    log = LakeTable(spark, str(tmp_path / "lake" / "log"))
+    assert log.read().columns == list(REPORT_COLUMNS) and hours(log) == [(1, 2.0), (2, 2.0), (2, 5.0)]
     loaded = spark.table("daily_test.all").select("`WORK_ORDER_NO.`", "MAN_HOURS", "year")
     assert rows_of(loaded) == [(order_no(1), 2.0, 2022), (order_no(2), 5.0, 2022)]
 

@@ -97,6 +97,12 @@ def test_one_shape_at_several_levels_is_one_pattern(spark, tmp_path):
     assert len(rows) == 3 and len({row.pattern_no for row in rows}) == 1
 
 
+def test_fewer_shapes_than_patterns_stay_apart(spark, tmp_path):
+    checks = [check(peak, **{f"c1f{n}": 9.0 if n == peak else 1.0 for n in range(1, 7)}) for peak in (1, 2, 3)]
+    rows = signatures.vibration_pattern_clusters(spark, write_plant(tmp_path, checks=checks)).collect()
+    assert len({row.pattern_no for row in rows}) == 3
+
+
 def test_suggested_repairs_are_nearly_the_nearest(spark, sample_dir):
     measured = f"""
         select distinct comp_code, {SHOP} as shop, work_order_no, {PRE} from checks
@@ -148,3 +154,11 @@ def test_topics_separate_planted_faults_and_rank_them_by_failures(spark, tmp_pat
     found = topics.discover_topics(Tables(spark, write_plant(tmp_path, checks=checks)).checks, topics=2).collect()
     summary = [(row.topic_no, row.top_terms.split(", ")[0], row.rechecks, row.not_ok_share, row.lift) for row in found]
     assert summary == [(1, "bearing", 10, 1.0, 2.0), (2, "oil", 10, 0.0, 0.0)]
+
+
+def test_each_common_repair_of_the_sample_leads_one_topic(spark, sample_dir):
+    repairs_done = ["mount", "shims", "bearing", "rotor", "vents", "cartridge", "contactor", "lug", "breather", "tank"]
+    labels = [row.top_terms.split(", ") for row in topics.fault_topics(spark, sample_dir).collect()]
+    assert sorted([word for word in repairs_done if word in label] for label in labels) == sorted(
+        [word] for word in repairs_done
+    )

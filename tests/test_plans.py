@@ -18,6 +18,8 @@ from mendwatch.plans import daily, on_demand
 from mendwatch.plans.changes import newest_versions
 from mendwatch.session import overridden
 from mendwatch.sources.tables import Tables
+from tests.comparison import rows_of
+from tests.plant import check, machine, write_plant
 
 
 def plan_of(frame: DataFrame, executed: bool = False) -> str:
@@ -73,6 +75,22 @@ def test_a_key_that_is_stored_very_often_is_split_in_an_upsert(spark, hot_rows):
     assert "skew=true" in plan_of(upserted_rows(hot_rows, new, ["k"]), executed=True)
 
 
+def test_a_small_batch_filters_large_name_tables_before_their_shuffle(spark, tmp_path):
+    codes = [f"PR1-{number}" for number in range(5000)]
+    data = write_plant(
+        tmp_path,
+        checks=[check(1, equipment_code=codes[7]), check(2, equipment_code="PR1-unlisted")],
+        equipment=[machine(f"fan {code}", code=code) for code in codes],
+        elements=[machine(f"foot of {code}", code="E01", equipment_code=code) for code in codes],
+    )
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        report = daily.daily_recheck_report(spark, data).select("EQUIPMENT_NAME", "ELEMENT_NAME")
+        plan = plan_of(report)
+        assert rows_of(report) == [("fan PR1-7", "foot of PR1-7"), (None, None)]
+    for table in ("equipment", "elements"):
+        assert re.search(rf"BroadcastHashJoin .*LeftSemi.*\n((?!.*Exchange).*\n){{0,3}}.*/{table}.parquet", plan)
+
+
 def test_leading_rows_are_picked_before_the_shuffle(spark, messy_dir):
     for frame in (newest_versions(Tables(spark, messy_dir).changes), outcomes.worst_machines(spark, messy_dir)):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan_of(frame))

@@ -1,42 +1,73 @@
-"""Every query with a fixed result returns what its SQL states."""
+"""Every query with a fixed result returns what its SQL states, and the others at least cope with odd tables."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from mendwatch.audits.profiles import text_column_profile
-from mendwatch.catalogue import ready_made_queries
+from mendwatch.catalogue import Query, ready_made_queries
+from mendwatch.session import overridden
 from tests.comparison import assert_matches_sql, sql_rows
+from tests.conftest import AS_IF_HUGE
 from tests.stated_queries import STATED
 
-
-def _cases(queries, thorough=lambda query: False) -> list:
-    return [
-        pytest.param(query, id=query.__name__, marks=[pytest.mark.thorough] if thorough(query) else [])
-        for query in queries
-    ]
-
-
-def _is_job(query) -> bool:
-    return query.__module__.startswith(("mendwatch.jobs", "mendwatch.streaming"))
+AT_A_TIME = 4
 
 
-@pytest.mark.parametrize("query", _cases(STATED))
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, STATED[query])
+def on_sample_tables(spark, data_dir: str, query: Query) -> None:
+    assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
 
 
-@pytest.mark.parametrize("query", _cases(STATED, thorough=_is_job))
-def test_on_messy_rows_with_the_plans_for_huge_tables(spark, messy_dir, as_if_huge, query):
-    assert sql_rows(messy_dir, STATED[query])
-    assert_matches_sql(query(spark, messy_dir), messy_dir, STATED[query])
+def on_messy_rows_with_the_plans_for_huge_tables(spark, data_dir: str, query: Query) -> None:
+    with overridden(spark, AS_IF_HUGE):
+        if query in STATED:
+            assert sql_rows(data_dir, STATED[query])
+            assert_matches_sql(query(spark, data_dir), data_dir, STATED[query])
+        else:
+            assert query(spark, data_dir).collect()
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("query", _cases(ready_made_queries().values()))
-def test_on_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
+def on_empty_tables(spark, data_dir: str, query: Query) -> None:
+    result = query(spark, data_dir)
     if query is text_column_profile:
         assert [tuple(row)[2:] for row in result.collect()] == [(0, 0, 0, 0, None, None)] * 15
     elif query in STATED:
-        assert_matches_sql(result, empty_dir, STATED[query])
+        assert_matches_sql(result, data_dir, STATED[query])
     else:
         assert result.collect() == []
+
+
+COMPARISONS = {
+    "sample": on_sample_tables,
+    "messy": on_messy_rows_with_the_plans_for_huge_tables,
+    "empty": on_empty_tables,
+}
+
+
+def _case(tables: str, query: Query):
+    is_job = query.__module__.startswith(("mendwatch.jobs", "mendwatch.streaming"))
+    thorough = is_job and tables != "sample"
+    return pytest.param((tables, query), id=f"{tables}-{query.__name__}", marks=[pytest.mark.thorough] * thorough)
+
+
+CASES = [_case("sample", query) for query in STATED]
+CASES += [_case(tables, query) for tables in ("messy", "empty") for query in ready_made_queries().values()]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, messy_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """Start all selected cases, each in a session of its own: one small query alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(AT_A_TIME) as pool:
+        yield {
+            (tables, query): pool.submit(COMPARISONS[tables], spark.newSession(), folders[tables], query)
+            for tables, query in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_result(outcomes, case):
+    outcomes[case].result()
