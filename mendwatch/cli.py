@@ -8,19 +8,21 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from mendwatch.catalogue import ready_made_queries
 from mendwatch.functions.filters import ALL
 from mendwatch.jobs.daily import DailyJob
-from mendwatch.jobs.exports import export_form, export_latest_requests
+from mendwatch.jobs.exports import export_form, export_latest_requests, import_export
 from mendwatch.jobs.incremental import update_report
 from mendwatch.jobs.monthly import backfill
-from mendwatch.jobs.runlog import StepFailed
+from mendwatch.jobs.runlog import StepFailed, read_run_logs
 from mendwatch.jobs.settings import JobSettings
 from mendwatch.jobs.validation import validate
 from mendwatch.plans.export_layout import COMPANY_NAME
 from mendwatch.plans.on_demand import ReportForm
 from mendwatch.session import build_session
+from mendwatch.sinks.exports import export_lines
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.sources.tables import Tables
 from mendwatch.streaming.alerts import AlarmEpisodes, OverdueRechecks
@@ -38,14 +40,14 @@ LIVE_TABLES = {
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """refresh the outputs named in a settings file, and load the warehouse"""
-    job = DailyJob(spark, JobSettings.load(spark, args.settings))
+    job = DailyJob(spark, JobSettings.load(spark, args.settings), args.run_id)
     for name, action in job.run(args.run_at, args.history, args.until).items():
         print(f"{name}: {action}")
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """keep a report equal to that of the newest version of every work order"""
-    update_report(spark, args.data, args.output, args.run_at, args.history, args.until)
+    update_report(spark, args.data, args.output, args.run_at, args.history, args.until, renew_master_data=args.renew)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,6 +69,13 @@ def _export_requests(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{exports.count()} exports")
 
 
+def _import_export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """read an export back into a typed table, setting broken lines aside"""
+    table = LakeTable(spark, args.output, gather=False)
+    import_export(export_lines(spark, args.parts), table)
+    table.read().groupBy("line_kind").count().show()
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """sort the work orders into accepted rows and a quarantine"""
     validate(Tables(spark, args.data), args.output).read().groupBy("outcome").count().show()
@@ -85,6 +94,12 @@ def _tidy(spark: SparkSession, args: argparse.Namespace) -> None:
     print(*table.superseded_files(), sep="\n")
 
 
+def _logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """show the phases, counts and errors of a job's latest runs"""
+    entries = read_run_logs(spark, f"{args.folder}/run_logs").orderBy(F.desc("run_id"), "entry_no")
+    entries.show(args.entries, truncate=100)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a ready-made query with its standing parameters"""
     result = ready_made_queries()[args.name](spark, args.data)
@@ -125,8 +140,13 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
-    command("daily", _daily, clock, load).add_argument("settings", help="JSON settings file")
-    command("update", _update, data, output, clock, load)
+    daily = command("daily", _daily, clock, load)
+    daily.add_argument("settings", help="JSON settings file")
+    daily.add_argument("--run-id", help="a retry with the same id takes up the work of the failed attempt")
+
+    update = command("update", _update, data, output, clock, load)
+    update.add_argument("--renew", action="store_true", help="also renew the owners and names of unchanged orders")
+
     command("backfill", _backfill, data, output, clock, dates)
 
     export = command("export", _export, data, output, clock, dates, banner)
@@ -136,6 +156,9 @@ def build_parser() -> argparse.ArgumentParser:
         export.add_argument(flag, default=ALL, help="ALL, a value, or a pattern with %% and _")
 
     command("export-requests", _export_requests, data, output, banner)
+    read_back = command("import-export", _import_export, output)
+    read_back.add_argument("parts", nargs="+", help="the export's file, or its parts in order")
+
     command("validate", _validate, data, output)
 
     stream = command("stream", _stream, data, output)
@@ -144,6 +167,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("tidy", _tidy).add_argument("table", help="folder of the table")
 
+    logs = command("logs", _logs)
+    logs.add_argument("folder", help="the folder that the job writes to")
+    logs.add_argument("--entries", type=int, default=40, help="how many to show")
+
     queries = ready_made_queries()
     query = command("query", _query, data)
     query.formatter_class = argparse.RawDescriptionHelpFormatter

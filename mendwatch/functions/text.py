@@ -19,9 +19,9 @@ def phrase(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"[ \t\n\r]+", " "))
 
 
-def words(text: Column | str) -> Column:
-    """The lower-case words of a text in any script, without digits and punctuation; none if it is null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+def words(*texts: Column | str) -> Column:
+    """The lower-case words of some texts in any script, without digits and punctuation. A null text has none."""
+    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
 def or_empty(text: Column | str) -> Column:

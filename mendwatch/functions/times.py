@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
 EPOCH = date(1970, 1, 1)
 
 
@@ -20,7 +19,7 @@ def day_of(name: str) -> Column:
 
 def micros(moment: Column) -> Column:
     """Microseconds on the plant clock since 1970."""
-    return ((moment - instant(EPOCH)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
+    return F.call_function("div", moment - instant(EPOCH), F.expr("interval '0.000001' second"))
 
 
 def seconds_between(earlier: str, later: str) -> Column:

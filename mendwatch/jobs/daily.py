@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from mendwatch.functions.literals import quoted
-from mendwatch.jobs.runlog import Notifier, RunLog, read_run_logs
+from mendwatch.jobs.runlog import RunLog, read_run_logs
 from mendwatch.jobs.settings import JobSettings, ReportOutput
 from mendwatch.plans.changes import newest_versions
 from mendwatch.plans.daily import (
@@ -20,10 +20,13 @@ from mendwatch.plans.daily import (
 from mendwatch.plans.row_flow import row_flow
 from mendwatch.sinks.lake import LakeTable, Marks
 from mendwatch.sinks.outputs import UPSERT, Lake
-from mendwatch.sinks.warehouse import truncate_load
+from mendwatch.sinks.warehouse import truncate_load, verify_load
 from mendwatch.sources.tables import MasterData, Tables
 
 LOADED_UNTIL = "loaded_until"
+LAST_RUN = "last_run"
+# The action reported for an output that an earlier attempt of the same run has refreshed.
+ALREADY_REFRESHED = "already refreshed"
 
 
 def loaded_until(table: LakeTable) -> datetime | None:
@@ -55,13 +58,15 @@ class DailyJob:
     A history run reports the whole history and replaces every output. An incremental run reports the changes
     loaded since the output's mark and merges them as the output's settings say. The mark is published together
     with the rows, so repeating a run that failed halfway gives no output the same changes twice.
+
+    Attempts that share a `run_id` also share their work: an output that one has refreshed is only loaded into the
+    warehouse again, and files that one has written are only published.
     """
 
-    def __init__(self, spark: SparkSession, settings: JobSettings, notify: Notifier | None = None):
+    def __init__(self, spark: SparkSession, settings: JobSettings, run_id: str | None = None):
         self.spark = spark
         self.settings = settings
-        self.lake = Lake(spark, settings.lake_dir, settings.outputs)
-        self._notify = notify
+        self.lake = Lake(spark, settings.lake_dir, settings.outputs, run_id)
         self._log_dir = f"{settings.lake_dir}/run_logs"
 
     def warehouse_table(self, name: str) -> str:
@@ -74,27 +79,45 @@ class DailyJob:
         """Run once and return the action taken per output. `until` leaves later changes to the next run."""
         tables = Tables(self.spark, self.settings.data_dir, self.settings.sources)
         actions: dict[str, str] = {}
-        with RunLog(self.spark, self._log_dir, self._notify) as log:
+        with RunLog(self.spark, self._log_dir, self.settings.notify) as log:
             with log.phase("read"):
                 tables.verify("checks" if history_load else "check_changes", *MasterData._fields)
-            for name in self.settings.outputs:
-                with log.phase(f"transform {name}"):
-                    if history_load:
-                        batch = self._history(tables, run_at, stored_as=next(iter(actions), None))
-                    else:
-                        batch = self._increment(name, tables, run_at, until)
-                with log.phase(f"refresh {name}"):
-                    rows = _shaped(batch.report, self.settings.outputs[name])
-                    actions[name] = self.lake.refresh(name, rows, history_load, load_mark(batch.mark))
-                if self.settings.count_rows:
-                    with log.phase(f"count {name}"):
-                        counts = dict(row_flow(batch.checks, tables.master, run_at).collect())
-                        log.record_counts({**counts, "written": self.lake.table(name).read().count()})
-                if self.settings.outputs[name].warehouse_schema:
-                    with log.phase(f"load {name}"):
-                        truncate_load(self.lake.table(name).read(), self.warehouse_table(name))
+            for name, output in self.settings.outputs.items():
+                if self._already_refreshed(name):
+                    actions[name] = ALREADY_REFRESHED
+                else:
+                    with log.phase(f"transform {name}"):
+                        if history_load:
+                            batch = self._history(tables, run_at, stored_as=next(iter(actions), None))
+                        else:
+                            batch = self._increment(name, tables, run_at, until)
+                    actions[name] = self._refresh(name, batch, history_load, log)
+                    if self.settings.count_rows:
+                        self._count(name, row_flow(batch.checks, tables.master, run_at), log)
+                if output.warehouse_schema:
+                    self._load(name, log)
         return actions
 
+    def _already_refreshed(self, name: str) -> bool:
+        table, run_id = self.lake.table(name), self.lake.run_id
+        return bool(run_id) and table.exists() and table.manifest().marks.get(LAST_RUN) == run_id
+
+    def _refresh(self, name: str, batch: _Batch, history_load: bool, log: RunLog) -> str:
+        with log.phase(f"refresh {name}"):
+            rows = _shaped(batch.report, self.settings.outputs[name])
+            return self.lake.refresh(name, rows, history_load, {**load_mark(batch.mark), LAST_RUN: self.lake.run_id})
+
+    def _count(self, name: str, flow: DataFrame, log: RunLog) -> None:
+        with log.phase(f"count {name}"):
+            log.record_counts({**dict(flow.collect()), "written": self.lake.table(name).read().count()})
+
+    def _load(self, name: str, log: RunLog) -> None:
+        with log.phase(f"load {name}"):
+            rows = self.lake.table(name).read()
+            truncate_load(rows, self.warehouse_table(name))
+            if self.settings.outputs[name].verify_load:
+                verify_load(rows, self.warehouse_table(name))
+
     def _history(self, tables: Tables, run_at: datetime, stored_as: str | None) -> _Batch:
         """The whole report. Once one output holds it, the others copy it from there."""
         if stored_as:

@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mendwatch.columns import WORK_ORDER
+from mendwatch.columns import CHECKPOINT, WORK_ORDER
 from mendwatch.defaults import RUN_AT
 from mendwatch.jobs.daily import load_mark, loaded_until
 from mendwatch.jobs.runlog import Notifier, RunLog
-from mendwatch.plans.changes import report_of_versions, unapplied_versions
+from mendwatch.operators.joins import join_lookup
+from mendwatch.plans.changes import current_checks, report_of_versions, stale_checkpoints, unapplied_versions
 from mendwatch.plans.daily import REPORT_SCHEMA, recheck_report
 from mendwatch.sinks.lake import LakeTable, Marks
 from mendwatch.sources.schemas import SCHEMAS
 from mendwatch.sources.tables import MasterData, Tables
-from mendwatch.storage import cached, scratch_folder
+from mendwatch.storage import cached, materialized, scratch_folder
 
 APPLIED_SCHEMA = StructType([SCHEMAS["check_changes"][name] for name in (*WORK_ORDER, "change_no")])
 
@@ -47,6 +48,16 @@ class CurrentReport:
             self.report.replace_keys(versions.select(*WORK_ORDER), report_of_versions(versions, master, run_at))
             self.applied.append(versions.select(*APPLIED_SCHEMA.names).hint("rebalance"), marks)
 
+    def renew(self, checks: DataFrame, master: MasterData, run_at: datetime) -> None:
+        """Bring owners and names up to date by recomputing only the checkpoints where they have changed.
+
+        `checks` are the work orders as the report shows them: the history with the applied changes.
+        """
+        stale = materialized(stale_checkpoints(self.read(), checks, master, run_at), "stale-checkpoints")
+        if not stale.isEmpty():
+            affected = join_lookup(checks, stale, CHECKPOINT, "left_semi")
+            self.report.replace_keys(stale, recheck_report(affected, master, run_at))
+
 
 def update_report(
     spark: SparkSession,
@@ -56,8 +67,12 @@ def update_report(
     history_load: bool,
     until: datetime | None = None,
     notify: Notifier | None = None,
+    renew_master_data: bool = False,
 ) -> CurrentReport:
-    """One scheduled run: rebuild from the history, or apply the changes loaded since the stored mark."""
+    """One scheduled run: rebuild from the history, or apply the changes loaded since the stored mark.
+
+    Unchanged orders keep the owners and names they were stored with, unless the run is told to renew those too.
+    """
     tables = Tables(spark, data_dir)
     current = CurrentReport(spark, folder)
     with RunLog(spark, f"{folder}/run_logs", notify) as log:
@@ -69,6 +84,11 @@ def update_report(
             else:
                 changes, mark = tables.increment(loaded_until(current.applied), until)
                 current.apply(changes, tables.master, run_at, load_mark(mark))
+        if renew_master_data and not history_load:
+            with log.phase("renew master data"):
+                tables.verify("checks")
+                applied = tables.increment(since=None, until=loaded_until(current.applied)).changes
+                current.renew(current_checks(tables.checks, applied), tables.master, run_at)
     return current
 
 
@@ -92,6 +112,15 @@ def incremental_report_runs(
     return current.read()
 
 
+def report_master_refresh(
+    spark: SparkSession, data_dir: str, stored_at: datetime = datetime(2023, 7, 1), run_at: datetime = RUN_AT
+) -> DataFrame:
+    """A report stored a month ago, brought up to date with the change feed and with the shops' new owners."""
+    folder = scratch_folder(spark, "current-report")
+    update_report(spark, data_dir, folder, stored_at, history_load=True)
+    return update_report(spark, data_dir, folder, run_at, history_load=False, renew_master_data=True).read()
+
+
 def current_checks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history stored without its exact copies, after the change feed is merged into it."""
     tables = Tables(spark, data_dir)

@@ -7,6 +7,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mendwatch.jobs.runlog import Notifier
 from mendwatch.operators.merges import key_values, replace_groups
 from mendwatch.sinks.outputs import OutputSpec
 from mendwatch.storage import Location
@@ -18,7 +19,8 @@ class ReportOutput(OutputSpec):
 
     With `newest_only`, an incremental run reports each order's newest version instead of all its versions.
     With `published_headings`, columns carry the dashboards' names, and primary keys must be given by those.
-    With `warehouse_schema`, the lake table is then loaded into the table of the same name in that schema.
+    With `warehouse_schema`, the lake table is then loaded into the table of the same name in that schema;
+    `verify_load` reads it back from there and compares the two.
     The partition columns year and month are derived from done_on.
     """
 
@@ -26,6 +28,7 @@ class ReportOutput(OutputSpec):
     newest_only: bool = False
     published_headings: bool = False
     warehouse_schema: str | None = None
+    verify_load: bool = False
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,7 @@ class JobSettings:
     """Where the sources and the lake are, and the outputs by name.
 
     `count_rows` adds row counts to the run log. `sources` gives the paths of tables that are not in `data_dir`.
+    `notify` is called with the error of a failed run.
     """
 
     data_dir: str
@@ -40,21 +44,22 @@ class JobSettings:
     outputs: Mapping[str, ReportOutput]
     count_rows: bool = False
     sources: Mapping[str, str] = field(default_factory=dict)
+    notify: Notifier | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "JobSettings":
-        """Read a JSON object with these fields. An output's rule and audit are written as "module:function"."""
+        """Read a JSON object with these fields. A rule, an audit and notify are written as "module:function"."""
         fields = json.loads(Location(spark, path).read_text())
         try:
-            outputs = {name: _output(output) for name, output in fields.pop("outputs").items()}
-            return cls(outputs=outputs, **fields)
+            outputs = {name: ReportOutput(**_resolved(output)) for name, output in fields.pop("outputs").items()}
+            return cls(outputs=outputs, **_resolved(fields))
         except (KeyError, TypeError, ImportError, AttributeError) as error:
             raise ValueError(f"faulty settings in {path}: {error}") from error
 
 
-def _output(fields: Mapping) -> ReportOutput:
-    functions = {name: resolve_name(fields[name]) for name in ("rule", "audit") if fields.get(name)}
-    return ReportOutput(**{**fields, **functions})
+def _resolved(fields: Mapping) -> dict:
+    functions = {name: resolve_name(fields[name]) for name in ("rule", "audit", "notify") if fields.get(name)}
+    return {**fields, **functions}
 
 
 def refuse_empty(written: DataFrame) -> None:

@@ -7,7 +7,7 @@ from mendwatch.columns import POST_READINGS, PRE_READINGS, WORK_ORDER
 from mendwatch.functions.codes import RECHECK_STATUSES, is_recheck, tidy_code
 from mendwatch.functions.text import names_that_hold
 from mendwatch.operators.dedupe import fingerprint
-from mendwatch.operators.joins import join_lookup
+from mendwatch.operators.joins import join_lookup, sized
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import scratch_folder
@@ -38,7 +38,8 @@ def conflicting_orders(checks: DataFrame) -> DataFrame:
 def with_reasons(checks: DataFrame) -> DataFrame:
     """Add reasons: the broken rules, separated by commas, or null for a sound row."""
     reasons = names_that_hold({**_row_rules(), "conflict": F.col("conflict")})
-    return join_lookup(checks, conflicting_orders(checks), WORK_ORDER).select(*checks.columns, reasons.alias("reasons"))
+    marked = join_lookup(checks, sized(conflicting_orders(checks)), WORK_ORDER)
+    return marked.select(*checks.columns, reasons.alias("reasons"))
 
 
 def validate(tables: Tables, folder: str) -> LakeTable:

@@ -31,8 +31,7 @@ def _split(checks: DataFrame, training_end: date) -> tuple[DataFrame, DataFrame]
 
 
 def _repair_tokens() -> Column:
-    effort = token("hours", size_class(F.col("man_hours"), 2))
-    return F.concat(finding_tokens(), words("work_done"), F.array(effort))
+    return finding_tokens([token("hours", size_class(F.col("man_hours"), 2))], ["work_done"])
 
 
 def score_risk(past: DataFrame, repairs: DataFrame) -> DataFrame:

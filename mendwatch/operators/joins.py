@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mendwatch.functions.literals import quoted
+from mendwatch.storage import materialized
 
 # The most rows of codes and numbers that are broadcast on the strength of a count.
 MAX_BROADCAST_ROWS = 500_000
+# The most bytes of keys that are broadcast on the strength of a measurement. In memory they take about four times that.
+BROADCAST_BYTES_SETTING = "spark.mendwatch.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024**2
+FIELD_BYTES = 12
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,3 +37,23 @@ def joins_without_shuffle(lookup: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's threshold, so that Spark will broadcast it."""
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def measures_small(lookup: DataFrame) -> bool:
+    """Whether rows of text and numbers are small enough to broadcast. Unlike Spark's estimate, this takes a job."""
+    texts = (f"zeroifnull(octet_length({quoted(name)}))" for name, kind in lookup.dtypes if kind == "string")
+    row_bytes = " + ".join([str(FIELD_BYTES * len(lookup.columns)), *texts])
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+
+
+def sized(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that Spark would not broadcast, and broadcast it after all if it proves small.
+
+    Spark's estimates of filtered or grouped rows are far too high, and adaptive execution learns better only after it
+    has shuffled the other side of the join.
+    """
+    if joins_without_shuffle(lookup):
+        return lookup
+    stored = materialized(lookup, "lookup")
+    return F.broadcast(stored) if measures_small(stored) else stored

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mendwatch.functions.literals import quoted
 from mendwatch.operators.dedupe import first_per_key
-from mendwatch.operators.joins import join_lookup
+from mendwatch.operators.joins import join_lookup, sized
 
 
 def key_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,4 +42,4 @@ def upserted_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> Dat
 
 def replace_groups(stored: DataFrame, new: DataFrame, groups: DataFrame) -> DataFrame:
     """Drop the stored rows whose key is a row of `groups`, and add the new rows."""
-    return join_lookup(stored, groups, groups.columns, "left_anti").unionByName(new)
+    return join_lookup(stored, sized(groups), groups.columns, "left_anti").unionByName(new)

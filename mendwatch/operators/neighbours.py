@@ -1,21 +1,28 @@
 """Nearest neighbours in a few dimensions, without comparing every probe with every candidate.
 
-Spark splits the candidates of each group into nested cells until each is small. A probe is measured against
-one cell nearby, and then only against the cells whose bounding box could hold something clearly closer.
+Spark splits the candidates of each group into nested cells until each is small enough for a task. A probe visits
+one cell nearby, and then only the cells whose bounding box could hold something clearly closer.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from mendwatch.operators.dedupe import first_per_key
 from mendwatch.operators.joins import join_lookup, joins_without_shuffle
 from mendwatch.storage import materialized
 
-DEFAULT_CELL_SIZE = 256
+DEFAULT_CELL_SIZE = 16_384
+# A cell that draws more probes than this is searched by several tasks.
+PROBES_PER_SEARCH = 1024
+# The distances that a task holds at a time: few enough to stay in the processor's cache.
+DISTANCES_PER_STEP = 2**16
 
 
 def _length(gaps: Sequence[Column]) -> Column:
@@ -74,6 +81,65 @@ def _split_into_cells(
         depth += 1
 
 
+def _search_cells(
+    visits: DataFrame, points: DataFrame, cell_keys: Sequence[str], axes: Sequence[str], label: str
+) -> DataFrame:
+    """Give each visit of a probe to a cell the `label` and distance of the nearest point there, the least of equals."""
+
+    def search(probes: pa.Table, cell: pa.Table) -> pa.Table:
+        if not cell.num_rows:
+            nothing = pa.nulls(probes.num_rows)
+            labelled = probes.append_column(label, nothing.cast(cell.schema.field(label).type))
+            return labelled.append_column("distance", nothing.cast(pa.float64()))
+        cell = cell.sort_by(label)
+        coordinates = [(probes[axis].to_numpy(), cell[axis].to_numpy()) for axis in axes]
+        nearest, least = np.zeros(probes.num_rows, dtype=int), np.zeros(probes.num_rows)
+        step = max(1, DISTANCES_PER_STEP // cell.num_rows)
+        for some in (slice(start, start + step) for start in range(0, probes.num_rows, step)):
+            squares = sum((here[some, None] - there) ** 2 for here, there in coordinates)
+            nearest[some], least[some] = squares.argmin(axis=1), squares.min(axis=1)
+        labelled = probes.append_column(label, cell[label].take(nearest))
+        return labelled.append_column("distance", pa.array(np.sqrt(least)))
+
+    demand = visits.groupBy(*cell_keys).agg(F.ceil(F.count("*") / PROBES_PER_SEARCH).alias("_searches"))
+    one_search = F.pmod(F.xxhash64(*visits.columns), F.col("_searches")).alias("_search")
+    every_search = F.explode(F.sequence(F.lit(0), F.col("_searches") - 1)).alias("_search")
+    probes = join_lookup(visits, demand, cell_keys, "inner").select(*visits.columns, one_search)
+    cells = join_lookup(points, demand, cell_keys, "inner").select(*cell_keys, *axes, label, every_search)
+    found = StructType(list(probes.schema)).add(label, points.schema[label].dataType).add("distance", DoubleType())
+    searches = probes.groupBy(*cell_keys, "_search").cogroup(cells.groupBy(*cell_keys, "_search"))
+    return searches.applyInArrow(search, found).drop("_search")
+
+
+def _home_cells(probes: DataFrame, splits: Sequence[DataFrame], keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Add the `_cell` that a probe reaches by going to the part with the nearest centre at every split."""
+
+    def by_centre(part: Column) -> Column:
+        return F.struct(_distance(axes, part["centre"]), part["_cell"].alias("_cell"))
+
+    onward = F.coalesce(F.array_min(F.transform("_parts", by_centre))["_cell"], "_cell")
+    visits = probes.withColumn("_cell", F.lit(""))
+    for split in splits:
+        visits = join_lookup(visits, split, [*keys, "_cell"]).withColumn("_cell", onward).drop("_parts")
+    return visits
+
+
+def _cells_within(
+    probes: DataFrame, reach: Column, splits: Sequence[DataFrame], keys: Sequence[str], axes: Sequence[str]
+) -> DataFrame:
+    """Each probe once per `_cell` whose bounding box is closer than `reach`, or that was never split from another."""
+    part = F.col("_part")
+    visits = probes.withColumn("_cell", F.lit(""))
+    for split in splits:
+        visits = (
+            join_lookup(visits, split, [*keys, "_cell"])
+            .withColumn("_part", F.explode_outer("_parts"))
+            .where(part.isNull() | (_distance_to_box(axes, part) < reach))
+            .select(*probes.columns, F.coalesce(part["_cell"], "_cell").alias("_cell"))
+        )
+    return visits
+
+
 def nearest_neighbours(
     probes: DataFrame,
     candidates: DataFrame,
@@ -91,29 +157,15 @@ def nearest_neighbours(
     cell_keys = [*keys, "_cell"]
     distinct = materialized(candidates.groupBy(*keys, *axes).agg(F.min(label).alias(label)), "points")
     points, splits = _split_into_cells(distinct, keys, axes, cell_size)
-    points = points.select(*cell_keys, label, F.struct(*axes).alias("_point"))
-    distance = _distance(axes, F.col("_point"))
-
-    def descend(rows: DataFrame, chosen_parts: Column) -> DataFrame:
-        rows = rows.withColumn("_cell", F.lit(""))
-        for split in splits:
-            onward = F.when(F.col("_parts").isNull(), F.array("_cell")).otherwise(chosen_parts["_cell"])
-            rows = join_lookup(rows, split, cell_keys).withColumn("_cell", F.explode(onward)).drop("_parts")
-        return join_lookup(rows, points, cell_keys)
-
-    def by_centre(part: Column) -> Column:
-        return F.struct(_distance(axes, part["centre"]), part["_cell"].alias("_cell"))
-
-    def worth_a_look(part: Column) -> Column:
-        clearly_closer = _distance_to_box(axes, part) * (1 + slack) < F.col("_reach")
-        return F.col("_home").startswith(part["_cell"]) | clearly_closer
-
-    at_home = descend(probes.distinct(), F.array(F.array_min(F.transform("_parts", by_centre))))
-    bounded = at_home.groupBy(*probes.columns, F.col("_cell").alias("_home")).agg(F.min(distance).alias("_reach"))
-    within_reach = (
-        descend(bounded, F.filter("_parts", worth_a_look))
-        .withColumn("distance", distance)
-        .where(F.col("_reach").isNull() | (F.col("distance") <= F.col("_reach")))
-        .select(*probes.columns, label, "distance")
-    )
-    return first_per_key(within_reach, probes.columns, ["distance", label])
+    if not splits:
+        visits = probes.distinct().withColumn("_cell", F.lit(""))
+        return _search_cells(visits, points, cell_keys, axes, label).drop("_cell")
+
+    visits = materialized(_home_cells(probes.distinct(), splits, keys, axes), "visits")
+    at_home = _search_cells(visits, points, cell_keys, axes, label).withColumnRenamed("_cell", "_home")
+    at_home = materialized(at_home, "nearest")
+    promising = _cells_within(at_home, F.col("distance") / (1 + slack), splits, keys, axes).where("_cell != _home")
+    visits = materialized(promising.select(*visits.columns), "visits")
+    elsewhere = _search_cells(visits, points, cell_keys, axes, label)
+    found = at_home.drop("_home").unionByName(elsewhere.drop("_cell"))
+    return first_per_key(found, probes.columns, ["distance", label])

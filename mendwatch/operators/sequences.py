@@ -21,8 +21,6 @@ DEFAULT_SLICE_ROWS = 10_000
 MAX_SAMPLE_ROWS = 20_000
 # A group is cut once it appears this often in the sample.
 MIN_SLICES = 3
-# Rows that share the position of a cut are spread over this many tasks.
-TIE_SALTS = 1024
 
 
 class Fold(NamedTuple):
@@ -64,9 +62,8 @@ class OrderedGroups:
         self.position = position
         stride = int(sample_from.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         sample = (
-            sample_from.select(F.xxhash64("*").alias("draw"), F.xxhash64(*keys), position)
-            .where(F.col("draw") % stride == 0)
-            .distinct()
+            sample_from.select(F.rand(seed=1).alias("draw"), F.xxhash64(*keys), position)
+            .where(F.col("draw") < 1 / stride)
             .orderBy("draw")
             .take(MAX_SAMPLE_ROWS)
         )
@@ -75,7 +72,7 @@ class OrderedGroups:
         self.cuts = sorted({cut for _, group, cut in sample if group in self.large_groups})
 
     def scan(self, rows: DataFrame, *folds: Fold) -> DataFrame:
-        """Add a column per fold. Rows may share a position only if the values they contribute are null.
+        """Add a column per fold. Rows that share a position may or may not see one another.
 
         Working columns stay on the result, so that a following scan needs no further shuffle.
         """
@@ -103,7 +100,10 @@ class OrderedGroups:
         return F.xxhash64(*self.keys).isin(*self.large_groups)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Even slices lie between two cuts. Odd slices hold the rows on a cut, which may be many and are salted."""
+        """Even slices lie between two cuts, and odd slices hold the rows on a cut.
+
+        Those may be very many, and all alike, so they are salted by the partition that they come from.
+        """
         cuts = long_array(self.cuts)
         position = F.col(self.position)
         halving_steps = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
@@ -116,7 +116,7 @@ class OrderedGroups:
         return rows.withColumn("_reached", F.when(self._is_large(), cuts_reached).otherwise(0)).select(
             *rows.columns,
             (2 * F.col("_reached") - on_cut.cast("int")).alias("_slice"),
-            F.when(on_cut, F.pmod(F.xxhash64(*rows.columns), F.lit(TIE_SALTS))).otherwise(0).alias("_salt"),
+            F.when(on_cut, F.spark_partition_id()).otherwise(0).alias("_salt"),
         )
 
 
@@ -151,7 +151,5 @@ def next_event(moments: DataFrame, at: str, events: DataFrame, event_at: str, ke
         ),
         allowMissingColumns=True,
     )
-    groups = OrderedGroups(timeline.drop("_event"), keys, "_position")
-    entries = timeline.groupBy(*moments.columns, "_position").agg(F.min("_event").alias("_event"))
-    followed = groups.scan(entries, least_after("next", F.col("_event")))
-    return followed.where(F.col("_event").isNull()).select(*moments.columns, "next")
+    followed = OrderedGroups(timeline, keys, "_position").scan(timeline, least_after("next", F.col("_event")))
+    return followed.where(F.col("_event").isNull()).select(*moments.columns, "next").distinct()

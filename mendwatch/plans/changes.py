@@ -1,4 +1,4 @@
-"""What the change feed does to the work orders and to their report.
+"""What the change feed does to the work orders and to their report, and what changed master data does.
 
 A change is a whole work order; of its versions, the one with the greatest change_no is the newest, in whatever
 order they arrive.
@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendwatch.columns import WORK_ORDER
+from mendwatch.columns import CHECKPOINT, WORK_ORDER
 from mendwatch.defaults import RUN_AT
+from mendwatch.functions.codes import is_recheck, shop
 from mendwatch.operators.dedupe import first_per_key
-from mendwatch.operators.joins import join_lookup
-from mendwatch.plans.daily import FACT_COLUMNS, REPORT_COLUMNS, described, recheck_report, report_facts
+from mendwatch.operators.joins import join_lookup, sized
+from mendwatch.plans.daily import FACT_COLUMNS, LOOKED_UP_COLUMNS, REPORT_COLUMNS, described, recheck_report, report_facts
 from mendwatch.sources.tables import MasterData, Tables
 
 
@@ -40,7 +41,7 @@ def unapplied_versions(changes: DataFrame, applied: DataFrame) -> DataFrame:
 
 def current_checks(checks: DataFrame, changes: DataFrame) -> DataFrame:
     """The history with every changed order replaced by its newest version."""
-    unchanged = join_lookup(checks, orders_in(changes), WORK_ORDER, "left_anti")
+    unchanged = join_lookup(checks, sized(orders_in(changes)), WORK_ORDER, "left_anti")
     return unchanged.unionByName(newest_versions(changes).select(*checks.columns))
 
 
@@ -55,7 +56,7 @@ def report_changes(checks: DataFrame, changes: DataFrame, master: MasterData, ru
     Only changed orders can differ, and their looked-up columns follow from their own, so the comparison
     covers just the facts of those orders.
     """
-    old = report_facts(of_orders_in(checks, changes), master, run_at)
+    old = report_facts(join_lookup(checks, sized(orders_in(changes)), WORK_ORDER, "left_semi"), master, run_at)
     new = report_facts(newest_versions(changes), master, run_at)
     sides = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
     balance = sides.groupBy(*FACT_COLUMNS).agg((F.min("side") + F.max("side")).alias("balance"))
@@ -63,6 +64,19 @@ def report_changes(checks: DataFrame, changes: DataFrame, master: MasterData, ru
     return described(balance.where("balance != 0"), master, run_at).select(delta, *REPORT_COLUMNS)
 
 
+def stale_checkpoints(report: DataFrame, checks: DataFrame, master: MasterData, run_at: datetime) -> DataFrame:
+    """The checkpoints for which a stored report of `checks` shows other owners or names than hold at `run_at`.
+
+    That includes those of a shop that has gained its first owner or lost its last. Only codes and names are read.
+    """
+    columns = (*CHECKPOINT, *LOOKED_UP_COLUMNS)
+    rechecked = checks.where(is_recheck()).select(*CHECKPOINT, shop()).distinct()
+    due = described(rechecked, master, run_at).select(*columns, F.lit(True).alias("due"))
+    both = due.unionByName(report.select(*columns, F.lit(False).alias("due")))
+    sides = both.groupBy(*columns).agg((F.min("due") == F.max("due")).alias("one_sided"))
+    return sides.where("one_sided").select(*CHECKPOINT).distinct()
+
+
 def report_delta(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """What a refresh with the whole change feed would do to the report of the history."""
     tables = Tables(spark, data_dir)

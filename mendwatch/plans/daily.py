@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from mendwatch.columns import DETAIL_COLUMNS, SHOP
 from mendwatch.defaults import RUN_AT
 from mendwatch.functions.codes import is_recheck, report_type, shop
 from mendwatch.functions.times import instant
-from mendwatch.operators.dedupe import distinct_rows
+from mendwatch.operators.dedupe import fingerprint
+from mendwatch.operators.joins import join_lookup
+from mendwatch.operators.salting import join_distinct
 from mendwatch.plans.names import every_name, with_names
 from mendwatch.plans.ownership import in_owned_shops, owners_at
 from mendwatch.sources.schemas import CHECKS
@@ -69,13 +72,14 @@ def report_facts(checks: DataFrame, master: MasterData, run_at: datetime, carry:
     return in_owned_shops(rechecks, master.departments, run_at).select(*FACT_COLUMNS, *carry)
 
 
-def described(facts: DataFrame, master: MasterData, run_at: datetime) -> DataFrame:
+def described(facts: DataFrame, master: MasterData, run_at: datetime, drop_repeats: bool = False) -> DataFrame:
     """Each fact once per owner, machine name and checkpoint name.
 
     The three lookups hold no repeats, so distinct facts give distinct rows. That lets the report drop repeats
-    before its joins multiply the rows.
+    before its joins multiply the rows, in the same shuffle that takes the facts to their names.
     """
-    return with_names(facts, master, every_name).join(owners_at(master.departments, run_at), list(SHOP))
+    join = partial(join_distinct, spread_by="work_order_no") if drop_repeats else join_lookup
+    return with_names(facts, master, every_name, join).join(owners_at(master.departments, run_at), list(SHOP))
 
 
 def recheck_report(checks: DataFrame, master: MasterData, run_at: datetime, carry: Sequence[str] = ()) -> DataFrame:
@@ -83,14 +87,15 @@ def recheck_report(checks: DataFrame, master: MasterData, run_at: datetime, carr
 
     `carry` names further input columns to keep, such as change_no; they take part in telling rows apart.
     """
-    facts = report_facts(checks, master, run_at, carry).distinct()
-    return described(facts, master, run_at).select(*REPORT_COLUMNS, *carry)
+    facts = report_facts(checks, master, run_at, carry)
+    return described(facts, master, run_at, drop_repeats=True).select(*REPORT_COLUMNS, *carry)
 
 
 def report_outline(checks: DataFrame, master: MasterData, run_at: datetime) -> DataFrame:
     """One row per report row, with only its codes, names and hours: enough to count, and far less to shuffle."""
     keep = (*SHOP, "work_order_no", "equipment_code", "element_code", "man_hours")
-    return described(distinct_rows(report_facts(checks, master, run_at), *keep), master, run_at)
+    facts = report_facts(checks, master, run_at).select(*keep, *fingerprint(FACT_COLUMNS))
+    return described(facts, master, run_at, drop_repeats=True).select(*keep, *LOOKED_UP_COLUMNS)
 
 
 def with_headings(report: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from mendwatch.operators.joins import join_lookup, joins_without_shuffle
 from mendwatch.sources.tables import MasterData
 
 NameRule = Callable[[DataFrame, Sequence[str], str], DataFrame]
+LookupJoin = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
 def machine_texts(equipment: DataFrame) -> DataFrame:
@@ -40,20 +41,20 @@ def sole_name(texts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return counted.where(F.col("_rows") == 1).drop("_rows")
 
 
-def with_names(rows: DataFrame, master: MasterData, rule: NameRule) -> DataFrame:
+def with_names(rows: DataFrame, master: MasterData, rule: NameRule, join: LookupJoin = join_lookup) -> DataFrame:
     """Add equipment_name and element_name, null where the rule finds none.
 
     Both tables grow with the plant. Once they are too large to broadcast, the names are first gathered per
-    checkpoint in use, so that the wide rows are shuffled for one join and not for two.
+    checkpoint in use, so that the wide rows are shuffled for one `join` and not for two.
     """
     machines = rule(machine_texts(master.equipment), MACHINE, "equipment_name")
     checkpoints = rule(checkpoint_texts(master.elements), CHECKPOINT, "element_name")
     if joins_without_shuffle(master.equipment):
-        return join_lookup(join_lookup(rows, machines, MACHINE), checkpoints, CHECKPOINT)
+        return join_lookup(join(rows, checkpoints, CHECKPOINT), machines, MACHINE)
     in_use = rows.select(*CHECKPOINT).distinct()
     if joins_without_shuffle(in_use):
         # Spark moves these joins down to the scans, so a small batch shuffles only the names that it needs.
         machines = machines.join(in_use, list(MACHINE), "left_semi")
         checkpoints = checkpoints.join(in_use, list(CHECKPOINT), "left_semi")
     names = join_lookup(in_use.join(checkpoints, list(CHECKPOINT), "left"), machines, MACHINE)
-    return join_lookup(rows, names, CHECKPOINT)
+    return join(rows, names, CHECKPOINT)

@@ -13,6 +13,8 @@ ever deleted, so a reader of an older manifest is never disturbed.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from hashlib import sha256
+from itertools import count
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mendwatch.functions.literals import quoted
-from mendwatch.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few, join_lookup
+from mendwatch.operators.joins import join_lookup, measures_small
 from mendwatch.session import overridden
 from mendwatch.sources.schemas import require_columns
 from mendwatch.storage import Location
@@ -65,13 +67,24 @@ class LakeTable:
 
     New rows are gathered by partition before a write, which avoids small files. A table with only a handful of
     partitions can spare that shuffle with `gather=False`.
+
+    A `run_id` promises that every attempt made under it brings the same rows. If a stopped attempt had finished
+    writing them, the next one audits and publishes those files instead of computing them again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, audit: Audit | None = None, gather: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        audit: Audit | None = None,
+        gather: bool = True,
+        run_id: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self._audit = audit
         self._gather = gather
+        self._run_id = run_id
         self._data = Location(spark, folder) / "data"
         self._manifests = Location(spark, folder) / "manifests"
         self._symlinks = Location(spark, folder) / "symlink_manifest" / "files.txt"
@@ -133,7 +146,7 @@ class LakeTable:
         if not current.files:
             self._write(current, self._gathered(current, rows), marks)
             return
-        few = keys.count() <= MAX_BROADCAST_ROWS
+        few = measures_small(keys)
         keys = F.broadcast(keys) if few else keys
         touched = self._files_with(current, keys)
         kept = join_lookup(self._rows(current, touched), keys, keys.columns, "left_anti")
@@ -147,7 +160,7 @@ class LakeTable:
         current = self.manifest()
         if not current.files:
             return self._rows(current, [])
-        keys = broadcast_if_few(keys, keys.count())
+        keys = F.broadcast(keys) if measures_small(keys) else keys
         return join_lookup(self._rows(current, self._files_with(current, keys)), keys, keys.columns, "left_semi")
 
     def compact(self) -> None:
@@ -196,14 +209,22 @@ class LakeTable:
         return [path for path in manifest.files if _name_in_table(path) in names]
 
     def _write(self, base: Manifest, rows: DataFrame, marks: Marks | None, in_place_of: Sequence[str] = ()) -> None:
-        folder = self._data / f"{WRITE_PREFIX}w{uuid4().hex}"
-        with overridden(rows.sparkSession, SPREAD_WRITE if base.partition_columns else {}):
-            rows.write.partitionBy(*base.partition_columns).parquet(folder.path)
+        kept = sorted(set(base.files) - set(in_place_of))
+        planned = replace(base, version=base.version + 1, files=kept, marks={**base.marks, **(marks or {})})
+        folder = self._write_folder(planned)
+        if not folder.exists():
+            with overridden(rows.sparkSession, SPREAD_WRITE if base.partition_columns else {}):
+                rows.write.partitionBy(*base.partition_columns).parquet(folder.path)
         written = folder.data_files()
         if self._audit:
             self._audit(self._rows(base, written))
-        files = sorted(set(base.files) - set(in_place_of)) + written
-        self._publish(replace(base, version=base.version + 1, files=files, marks={**base.marks, **(marks or {})}))
+        self._publish(replace(planned, files=kept + written))
+
+    def _write_folder(self, planned: Manifest) -> Location:
+        """The folder in which an attempt of this run finished the same change to the same table, or else a new one."""
+        change = sha256(f"{self._run_id or uuid4()} {planned.to_json()}".encode()).hexdigest()[:32]
+        attempts = (self._data / f"{WRITE_PREFIX}w{change}-{attempt}" for attempt in count(1))
+        return next(folder for folder in attempts if not folder.exists() or (folder / "_SUCCESS").exists())
 
     def _publish(self, manifest: Manifest) -> None:
         """Fails if another writer has published since this one read the table."""

@@ -52,15 +52,16 @@ class OutputSpec:
 
 
 class Lake:
-    """Named outputs, each a table in a folder of its name."""
+    """Named outputs, each a table in a folder of its name. See LakeTable for `run_id`."""
 
-    def __init__(self, spark: SparkSession, folder: str, specs: Mapping[str, OutputSpec]):
+    def __init__(self, spark: SparkSession, folder: str, specs: Mapping[str, OutputSpec], run_id: str | None = None):
         self.spark = spark
         self.folder = folder
         self.specs = specs
+        self.run_id = run_id
 
     def table(self, name: str) -> LakeTable:
-        return LakeTable(self.spark, f"{self.folder}/{name}", self.specs[name].audit)
+        return LakeTable(self.spark, f"{self.folder}/{name}", self.specs[name].audit, run_id=self.run_id)
 
     def action(self, name: str, history_load: bool) -> str:
         """The merge type, or replace, which a history load and a missing table mean whatever the settings."""
@@ -82,7 +83,8 @@ class Lake:
         elif action == APPEND:
             table.append(rows, marks)
         elif action == PROCESS:
-            table.replace(spec.rule(table.read(), rows, spec), spec.partition_columns, marks)
+            with cached(rows):
+                table.replace(spec.rule(table.read(), rows, spec), spec.partition_columns, marks)
         else:
             require_columns(rows.schema, table.manifest().schema, name)
             with cached(rows):

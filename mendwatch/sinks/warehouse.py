@@ -1,12 +1,18 @@
 """Load a lake table into a warehouse table that Spark reaches through one of its catalogs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mendwatch.functions.literals import quoted
+from mendwatch.operators.dedupe import fingerprint
 from mendwatch.session import overridden
 from mendwatch.sources.schemas import require_columns
 
 
+class LoadMismatch(ValueError):
+    """A warehouse table does not hold the rows that were loaded into it."""
+
+
 def create_schema(spark: SparkSession, schema: str, folder: str) -> None:
     """Make sure that the session's catalog has a schema, keeping its tables in `folder` if it is new."""
     location = folder.replace("\\", "\\\\").replace("'", "\\'")
@@ -27,3 +33,18 @@ def truncate_load(rows: DataFrame, table: str) -> None:
     # A dynamic overwrite would leave the partitions that get no new rows as they are.
     with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
         rows.select(*map(quoted, definition.names)).write.insertInto(table, overwrite=True)
+
+
+def _control_totals(rows: DataFrame) -> tuple:
+    """The number of rows and sums of their hashes, which depend on the order of neither rows nor columns."""
+    sums = (F.sum(half.cast("decimal(20,0)")) for half in fingerprint(sorted(rows.columns)))
+    return tuple(rows.agg(F.count("*"), *sums).first())
+
+
+def verify_load(rows: DataFrame, table: str) -> None:
+    """Read a loaded table back, and fail if the warehouse has lost, doubled or altered a row, say by cutting a text."""
+    sent, found = _control_totals(rows), _control_totals(rows.sparkSession.table(table))
+    if sent[0] != found[0]:
+        raise LoadMismatch(f"{table} holds {found[0]} rows, but {sent[0]} were loaded")
+    if sent != found:
+        raise LoadMismatch(f"{table} holds other values than were loaded")

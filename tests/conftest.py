@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from mendwatch.operators.joins import BROADCAST_BYTES_SETTING
 from mendwatch.operators.sequences import SLICE_ROWS_SETTING
 from mendwatch.session import build_session, overridden
 from tests.messy_plant import write_messy_plant
@@ -14,6 +15,7 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",
+    BROADCAST_BYTES_SETTING: "0",
     SLICE_ROWS_SETTING: "4",
 }
 

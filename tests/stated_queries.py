@@ -53,6 +53,7 @@ STATED = {
     exports.user_export_files: exports_sql.BANNERS_AND_RECORD_COUNTS,
     exports.export_read_back: exports_sql.GOOD_EXPORT_LINES,
     incremental.incremental_report_runs: incremental_sql.CURRENT_REPORT,
+    incremental.report_master_refresh: incremental_sql.CURRENT_REPORT,
     incremental.current_checks_merge: incremental_sql.MERGED_CHECKS,
     monthly.report_month_backfill: monthly_sql.BACKFILLED_REPORT,
     monthly.report_reader_filter: monthly_sql.READERS_SELECTION,

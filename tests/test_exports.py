@@ -6,11 +6,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from mendwatch.jobs.exports import export_form, export_latest_requests, import_export
+from mendwatch.cli import main
+from mendwatch.jobs.exports import export_form, export_latest_requests
 from mendwatch.plans.export_layout import HEADER
 from mendwatch.plans.on_demand import ReportForm
 from mendwatch.sinks import exports
-from mendwatch.sinks.exports import ExportFolder, export_lines
+from mendwatch.sinks.exports import ExportFolder
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.sources.tables import Tables
 from tests.comparison import rows_of
@@ -86,7 +87,7 @@ def test_import_accounts_for_every_line(spark, tmp_path):
     path = tmp_path / "export.xls"
     path.write_bytes("\r\n".join([*heading, record(), record(remarks="cut\rhere"), *broken, ""]).encode())
     table = LakeTable(spark, str(tmp_path / "imported"))
-    import_export(export_lines(spark, [str(path)]), table)
+    assert main(["import-export", str(path), "--output", table.folder], spark) == 0
 
     stored = table.read()
     assert rows_of(stored.where("line_kind = 'good'").select("c1f1", "start_time", "shop", "remarks")) == [

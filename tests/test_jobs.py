@@ -1,14 +1,15 @@
 """Scheduled jobs, mostly through the command line: what they store, log and do after a stop."""
 
 import json
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from mendwatch.cli import main
 from mendwatch.defaults import RUN_AT
-from mendwatch.jobs.daily import DailyJob, loaded_until
+from mendwatch.jobs.daily import ALREADY_REFRESHED, DailyJob, loaded_until
 from mendwatch.jobs.incremental import CurrentReport, merge_changes, update_report
+from mendwatch.jobs.runlog import StepFailed
 from mendwatch.jobs.settings import JobSettings, ReportOutput
 from mendwatch.plans.daily import REPORT_COLUMNS
 from mendwatch.sinks.lake import LakeTable
@@ -17,7 +18,7 @@ from mendwatch.sinks.warehouse import create_schema
 from mendwatch.sources.tables import Tables
 from tests.comparison import rows_of
 from tests.faults import stop_before_publishing
-from tests.plant import change, check, deliver, order_no, write_plant
+from tests.plant import change, check, deliver, machine, order_no, period, write_plant
 
 
 def hours(table: LakeTable) -> list[tuple]:
@@ -35,6 +36,7 @@ def test_daily_job_from_a_settings_file_to_the_warehouse(spark, tmp_path, capsys
         "partition_columns": ["year"],
         "published_headings": True,
         "warehouse_schema": "daily_test",
+        "verify_load": True,
     }
     outputs = {"all": output, "log": {"refresh_type": "merge", "merge_type": "add_rows"}}
     settings = tmp_path / "job.json"
@@ -61,7 +63,7 @@ def test_a_run_that_fails_halfway_is_logged_and_can_be_repeated(spark, tmp_path)
     data = write_plant(tmp_path / "data", check_changes=[change(1, 1)])
     told = []
     outputs = dict.fromkeys(("first", "second"), ReportOutput(MERGE, APPEND))
-    job = DailyJob(spark, JobSettings(data, str(tmp_path / "lake"), outputs), notify=told.append)
+    job = DailyJob(spark, JobSettings(data, str(tmp_path / "lake"), outputs, notify=told.append))
 
     with stop_before_publishing("second") as stop:
         job.run(RUN_AT, history_load=False)
@@ -74,6 +76,63 @@ def test_a_run_that_fails_halfway_is_logged_and_can_be_repeated(spark, tmp_path)
     assert hours(job.lake.table("first")) == hours(job.lake.table("second")) == [(1, 2.0)]
 
 
+def test_attempts_with_one_run_id_share_their_work(spark, tmp_path):
+    data = write_plant(tmp_path / "data", checks=[check(1)])
+    outputs = {"first": ReportOutput(), "second": ReportOutput(warehouse_schema="retry_test")}
+    job = DailyJob(spark, JobSettings(data, str(tmp_path / "lake"), outputs), run_id="monday")
+    with stop_before_publishing("second"):
+        job.run(RUN_AT, history_load=True)
+    with pytest.raises(StepFailed, match="load second"):
+        job.run(RUN_AT, history_load=True)
+    create_schema(spark, "retry_test", str(tmp_path / "warehouse"))
+
+    assert job.run(RUN_AT, history_load=True) == dict.fromkeys(outputs, ALREADY_REFRESHED)
+    assert spark.table("retry_test.second").count() == 1
+    for table in map(job.lake.table, outputs):
+        assert (table.manifest().version, table.superseded_files()) == (1, [])
+    next_day = DailyJob(spark, job.settings, run_id="tuesday")
+    assert next_day.run(RUN_AT, history_load=True) == dict.fromkeys(outputs, "replace")
+
+
+def test_a_failed_run_tells_the_notifier_in_the_settings_and_shows_in_the_logs(spark, tmp_path, capsys):
+    settings, lake = tmp_path / "job.json", str(tmp_path / "lake")
+    fields = {"data_dir": str(tmp_path / "missing"), "lake_dir": lake, "outputs": {"x": {}}, "notify": "builtins:print"}
+    settings.write_text(json.dumps(fields))
+    assert main(["daily", str(settings)], spark) == 1
+    assert capsys.readouterr().out.startswith("step 'read' failed")
+    assert main(["logs", lake], spark) == 0
+    assert "PATH_NOT_FOUND" in capsys.readouterr().out
+
+
+def test_renewing_follows_changes_of_owners_and_names(spark, tmp_path):
+    codes = ["PR1-renamed", "PR1-same", "OLD-1", "NEW-1", "MOV-1"]
+    last_day, first_day = date(2023, 7, 14), date(2023, 7, 15)
+    plant = {
+        "checks": [check(number, equipment_code=code, element_code=None) for number, code in enumerate(codes)],
+        "check_changes": [change(1, 3, equipment_code="NEW-2"), change(2, 4, day=20, status="CANC")],
+        "departments": [
+            period(),
+            period("DOLD", code="OLD", close_date=last_day),
+            period("DNEW", code="NEW", start_date=first_day),
+            period("DFROM", code="MOV", close_date=last_day),
+            period("DTO", code="MOV", start_date=first_day),
+        ],
+    }
+    then = write_plant(tmp_path / "then", equipment=[machine("Fan", code=codes[0])], **plant)
+    now = write_plant(tmp_path / "now", equipment=[machine("Blower", code=codes[0])], **plant)
+    update = ["update", "--output", str(tmp_path / "out"), "--until", "2023-07-10"]
+    assert main([*update, "--data", then, "--run-at", "2023-07-01", "--history"], spark) == 0
+    assert main([*update, "--data", now, "--run-at", "2023-08-01", "--renew"], spark) == 0
+
+    report = CurrentReport(spark, str(tmp_path / "out")).read()
+    assert rows_of(report.select("equipment_code", "dept_code", "equipment_name")) == [
+        ("MOV-1", "DTO", None),
+        ("NEW-2", "DNEW", None),
+        ("PR1-renamed", "DPR", "Blower"),
+        ("PR1-same", "DPR", None),
+    ]
+
+
 def test_incremental_runs_resume_and_let_no_late_version_win(spark, tmp_path):
     arrived = [change(20, 1, status="CANC"), change(21, 2, man_hours=7.0)]
     data = write_plant(tmp_path / "data", checks=[check(1), check(2), check(3)], check_changes=arrived)

@@ -10,11 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mendwatch.jobs.settings import refuse_empty
+from mendwatch.operators.joins import BROADCAST_BYTES_SETTING
 from mendwatch.session import overridden
-from mendwatch.sinks import lake
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.sinks.outputs import APPEND, MERGE, PROCESS, UPSERT, Lake, OutputSpec
-from mendwatch.sinks.warehouse import create_schema, truncate_load
+from mendwatch.sinks.warehouse import LoadMismatch, create_schema, truncate_load, verify_load
 from mendwatch.sources.schemas import SchemaMismatch
 from tests.comparison import rows_of
 from tests.faults import stop_before_publishing
@@ -58,6 +58,25 @@ def test_a_stop_before_publishing_shows_to_no_reader(table, rows):
     assert rows_of(table.read()) == [(3, "d")]
 
 
+def test_a_retry_publishes_what_its_run_had_finished_writing_and_nothing_unfinished(spark, table, rows):
+    run = LakeTable(spark, table.folder, run_id="monday")
+    failing = rows((3, "d")).where(F.assert_true(F.col("month") < 0, "made to fail").isNull())
+    with pytest.raises((PySparkException, Py4JJavaError), match="made to fail"):
+        run.append(failing)
+    with stop_before_publishing("manifests"):
+        run.append(rows((3, "d")))
+    run.append(failing)
+    assert rows_of(table.read().where("month > 2")) == [(3, "d")]
+
+
+def test_a_retry_that_has_seen_more_changes_writes_anew(spark, table, rows):
+    run = LakeTable(spark, table.folder, run_id="monday")
+    with stop_before_publishing("manifests"):
+        run.append(rows((3, "d")), {"mark": 2})
+    run.append(rows((3, "d"), (4, "e")), {"mark": 3})
+    assert rows_of(table.read().where("month > 2")) == [(3, "d"), (4, "e")]
+
+
 def test_a_replacement_leaves_no_earlier_partition(table, rows):
     table.replace(rows((2, "new")), ["month"])
     assert rows_of(table.read()) == [(2, "new")]
@@ -96,12 +115,12 @@ def test_replace_where_empties_its_range_and_spares_other_files(table, rows):
     assert spared < set(table.manifest().files)
 
 
-@pytest.mark.parametrize("broadcast_limit", [100, 0])
-def test_replace_keys_keeps_the_other_rows_of_a_touched_file(table, rows, as_if_huge, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(lake, "MAX_BROADCAST_ROWS", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", ["1000", "0"])
+def test_replace_keys_keeps_the_other_rows_of_a_touched_file(spark, table, rows, as_if_huge, broadcast_limit):
     table.append(rows((1, "stays"), (1, "goes"), (1, "goes"), (1, None)))
     spared = {path for path in table.manifest().files if "month=1" not in path}
-    table.replace_keys(rows((0, "goes"), (0, None), (0, "absent")).select("`No.`"), rows((4, "goes")))
+    with overridden(spark, {BROADCAST_BYTES_SETTING: broadcast_limit}):
+        table.replace_keys(rows((0, "goes"), (0, None), (0, "absent")).select("`No.`"), rows((4, "goes")))
     assert rows_of(table.read()) == [(1, "a"), (1, "stays"), (2, "b"), (4, "goes"), (None, "c")]
     assert spared < set(table.manifest().files)
 
@@ -164,3 +183,12 @@ def test_truncate_load_keeps_the_definition_and_leaves_no_stale_partition(spark,
         truncate_load(rows((3, "y")).drop("month"), name)
     assert spark.table(name).schema == definition
     assert rows_of(spark.table(name)) == [("z", 2)]
+
+
+def test_verifying_a_load_finds_lost_and_altered_rows(rows):
+    rows(*ROWS).select("`No.`", "month").createOrReplaceTempView("loaded")
+    verify_load(rows(*reversed(ROWS)), "loaded")
+    with pytest.raises(LoadMismatch, match="holds 3 rows, but 4 were loaded"):
+        verify_load(rows(*ROWS, ROWS[0]), "loaded")
+    with pytest.raises(LoadMismatch, match="other values"):
+        verify_load(rows((1, "a, before it was cut"), *ROWS[1:]), "loaded")

@@ -12,6 +12,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from mendwatch.operators import neighbours
 from mendwatch.operators.cooccurrence import repeated_meetings
 from mendwatch.operators.dedupe import distinct_rows
 from mendwatch.operators.graphs import connected_components, trace_roots
@@ -91,8 +92,9 @@ def test_next_event_is_strictly_later_even_when_most_moments_coincide(spark, as_
     rng = random.Random(2)
     times = [datetime(2022, 1, 1) + timedelta(microseconds=tick) for tick in range(30)]
     moments = [("a", number, times[10] if number % 2 else rng.choice(times)) for number in range(120)]
-    moments += [("b", 0, times[0])] * 2
+    moments += [("b", 0, times[0])] * 2 + [("a", 1, times[10])] * 60
     events = [("a", rng.choice(times), rng.randrange(9)) for _ in range(40)] + [("a", times[10], 0)]
+    events += [("a", times[11], 1 + number % 3) for number in range(60)]
 
     found = next_event(
         frame(spark, "k string, number int, at timestamp_ntz", moments),
@@ -151,7 +153,9 @@ def test_repeated_meetings_connect_what_all_pairs_would(spark):
 
 
 @pytest.mark.parametrize("slack", [0.0, 0.5])
-def test_nearest_neighbours_keep_their_guarantee(spark, slack):
+def test_nearest_neighbours_keep_their_guarantee(spark, monkeypatch, slack):
+    monkeypatch.setattr(neighbours, "PROBES_PER_SEARCH", 4)
+    monkeypatch.setattr(neighbours, "DISTANCES_PER_STEP", 30)
     rng = random.Random(6)
 
     def point():

@@ -1,18 +1,22 @@
 """The physical plans keep the properties on which the jobs' scaling rests."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mendwatch.analytics import estimates, outcomes, workload
 from mendwatch.audits import report_rows
 from mendwatch.defaults import RUN_AT
 from mendwatch.jobs.monthly import STANDING_SELECTION, select_for_reader, store_by_month
-from mendwatch.operators.joins import join_lookup
+from mendwatch.jobs.validation import with_reasons
+from mendwatch.operators import salting
+from mendwatch.operators.joins import BROADCAST_BYTES_SETTING, join_lookup
 from mendwatch.operators.merges import upserted_rows
 from mendwatch.plans import daily, on_demand
 from mendwatch.plans.changes import newest_versions
@@ -75,6 +79,49 @@ def test_a_key_that_is_stored_very_often_is_split_in_an_upsert(spark, hot_rows):
     assert "skew=true" in plan_of(upserted_rows(hot_rows, new, ["k"]), executed=True)
 
 
+def shuffles_of(column: str, rows: DataFrame) -> int:
+    """The number of shuffles that carry a column."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", text.getvalue()))
+
+
+def test_the_report_shuffles_its_wide_rows_once_when_no_name_table_can_be_broadcast(spark, sample_dir):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+        report = daily.daily_recheck_report(spark, sample_dir)
+        assert len(re.findall(r"(SortMerge|ShuffledHash)Join", plan_of(report))) == 3
+        assert shuffles_of("remarks", report) == 1
+
+
+@pytest.mark.parametrize(("limit", "shuffles"), [("100000", 0), ("100", 1)])
+def test_validation_shuffles_whole_rows_only_if_the_conflicts_are_many(spark, messy_dir, as_if_huge, limit, shuffles):
+    with overridden(spark, {BROADCAST_BYTES_SETTING: limit}):
+        assert shuffles_of("remarks", with_reasons(Tables(spark, messy_dir).checks)) == shuffles
+
+
+@pytest.mark.parametrize(
+    ("key", "part", "shuffles"),
+    [
+        ("id % 50", "id % 1500", 1),
+        ("if(id % 3 > 0, null, id % 50)", "id % 1500", 1),
+        ("if(id % 3 > 0, 7, id % 50)", "if(id % 3 > 0, null, id)", 2),
+    ],
+    ids=["even", "hot key", "hot group of copies"],
+)
+def test_a_distinct_join_is_exact_and_evenly_spread(spark, as_if_huge, monkeypatch, key, part, shuffles):
+    monkeypatch.setattr(salting, "SAMPLE_SHARE", 0.2)
+    rows = spark.range(3000, numPartitions=2).selectExpr(f"{key} as k", f"{part} as part")
+    lookup = spark.range(60).selectExpr("nullif(id % 40, 0) as k", "string(id) as name")
+    joined = salting.join_distinct(rows, lookup, ["k"], spread_by="part")
+    found = joined.select("*", F.spark_partition_id()).collect()
+
+    names = lookup.collect()
+    expected = [(*row, name) for row in set(rows.collect()) for name in [n for k, n in names if k == row.k] or [None]]
+    assert Counter(row[:3] for row in found) == Counter(expected)
+    assert shuffles_of("part", joined) == shuffles
+    assert max(Counter(row[3] for row in found).values()) < 0.55 * len(found)
+
+
 def test_a_small_batch_filters_large_name_tables_before_their_shuffle(spark, tmp_path):
     codes = [f"PR1-{number}" for number in range(5000)]
     data = write_plant(
