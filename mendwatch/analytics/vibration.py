@@ -12,7 +12,7 @@ from mendwatch.analytics.populations import distinct_rechecks, findings, known
 from mendwatch.columns import CHECKPOINT, POST_READINGS, PRE_READINGS, SHOP, WORK_ORDER
 from mendwatch.defaults import RUN_DAY
 from mendwatch.functions.codes import check_type, is_ok, is_vibration, shop, verdict
-from mendwatch.functions.readings import both_stages, post_peak, pre_peak, vibration_band
+from mendwatch.functions.readings import STAGES, post_peak, pre_peak, vibration_band
 from mendwatch.functions.text import names_that_hold
 from mendwatch.functions.times import day_of
 from mendwatch.sources.tables import Tables
@@ -26,10 +26,18 @@ NOISE_FLOOR = 1e-9
 
 def compare_with_bands(checks: DataFrame) -> DataFrame:
     """Vibration rechecks per stage, band of their greatest reading, and inspector's verdict."""
-    rechecks = distinct_rechecks(checks.where(is_vibration()), "comp_code", both_stages().alias("stages"))
-    stages = rechecks.select("comp_code", F.inline("stages")).where(known("peak"))
-    judged = (vibration_band(F.col("peak")).alias("band"), verdict("health").alias("verdict"))
-    return stages.groupBy("comp_code", "stage", *judged).agg(F.count("*").alias("rechecks"))
+    judged, stages = [], []
+    for stage, (readings, health) in STAGES.items():
+        peak = F.greatest(*readings)
+        judged += [F.when(peak.isNotNull(), vibration_band(peak)).alias(stage), verdict(health).alias(health)]
+        stages.append(F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("band"), F.col(health).alias("verdict")))
+    return (
+        distinct_rechecks(checks.where(is_vibration()), "comp_code", *judged)
+        .select("comp_code", F.inline(F.array(*stages)))
+        .where(known("band"))
+        .groupBy("comp_code", "stage", "band", "verdict")
+        .agg(F.count("*").alias("rechecks"))
+    )
 
 
 def compare_readings(checks: DataFrame) -> DataFrame:

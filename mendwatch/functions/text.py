@@ -28,7 +28,7 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def tab_separated(*fields: Column) -> Column:
+def tab_separated(*fields: Column | str) -> Column:
     """Fields joined by tabs. A null field is empty and keeps its tab."""
     return F.concat_ws(TAB, *map(or_empty, fields))
 

@@ -23,20 +23,20 @@ from mendwatch.sinks.outputs import UPSERT, Lake
 from mendwatch.sinks.warehouse import truncate_load, verify_load
 from mendwatch.sources.tables import MasterData, Tables
 
-LOADED_UNTIL = "loaded_until"
+LOADED_THROUGH = "loaded_through"
 LAST_RUN = "last_run"
 # The action reported for an output that an earlier attempt of the same run has refreshed.
 ALREADY_REFRESHED = "already refreshed"
 
 
-def loaded_until(table: LakeTable) -> datetime | None:
-    """The time before which all loaded changes have reached a table; None if none have."""
-    mark = table.manifest().marks.get(LOADED_UNTIL) if table.exists() else None
+def stored_mark(table: LakeTable) -> datetime | None:
+    """The time up to which all loaded changes have reached a table; None if none have."""
+    mark = table.manifest().marks.get(LOADED_THROUGH) if table.exists() else None
     return datetime.fromisoformat(mark) if mark else None
 
 
-def load_mark(until: datetime | None) -> Marks:
-    return {LOADED_UNTIL: until.isoformat() if until else None}
+def load_mark(mark: datetime | None) -> Marks:
+    return {LOADED_THROUGH: mark.isoformat() if mark else None}
 
 
 def _shaped(report: DataFrame, output: ReportOutput) -> DataFrame:
@@ -129,7 +129,7 @@ class DailyJob:
     def _increment(self, name: str, tables: Tables, run_at: datetime, until: datetime | None) -> _Batch:
         """The report of the changes that an output has not seen. For an upsert it says which change is newer."""
         output = self.settings.outputs[name]
-        changes, mark = tables.increment(loaded_until(self.lake.table(name)), until)
+        changes, mark = tables.increment(stored_mark(self.lake.table(name)), until)
         checks = newest_versions(changes) if output.newest_only else changes
         upserts = self.lake.action(name, history_load=False) == UPSERT
         carry = [output.version_column] if upserts and output.version_column else []

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mendwatch.columns import CHECKPOINT, WORK_ORDER
+from mendwatch.columns import WORK_ORDER
 from mendwatch.defaults import RUN_AT
-from mendwatch.jobs.daily import load_mark, loaded_until
+from mendwatch.jobs.daily import load_mark, stored_mark
 from mendwatch.jobs.runlog import Notifier, RunLog
-from mendwatch.operators.joins import join_lookup
-from mendwatch.plans.changes import current_checks, report_of_versions, stale_checkpoints, unapplied_versions
+from mendwatch.plans.changes import current_checks, of_orders_in, report_of_versions, stale_orders, unapplied_versions
 from mendwatch.plans.daily import REPORT_SCHEMA, recheck_report
 from mendwatch.sinks.lake import LakeTable, Marks
 from mendwatch.sources.schemas import SCHEMAS
@@ -49,14 +48,13 @@ class CurrentReport:
             self.applied.append(versions.select(*APPLIED_SCHEMA.names).hint("rebalance"), marks)
 
     def renew(self, checks: DataFrame, master: MasterData, run_at: datetime) -> None:
-        """Bring owners and names up to date by recomputing only the checkpoints where they have changed.
+        """Bring owners and names up to date by recomputing only the orders for which they have changed.
 
         `checks` are the work orders as the report shows them: the history with the applied changes.
         """
-        stale = materialized(stale_checkpoints(self.read(), checks, master, run_at), "stale-checkpoints")
+        stale = materialized(stale_orders(self.read(), checks, master, run_at), "stale-orders")
         if not stale.isEmpty():
-            affected = join_lookup(checks, stale, CHECKPOINT, "left_semi")
-            self.report.replace_keys(stale, recheck_report(affected, master, run_at))
+            self.report.replace_keys(stale, recheck_report(of_orders_in(checks, stale), master, run_at))
 
 
 def update_report(
@@ -82,12 +80,12 @@ def update_report(
             if history_load:
                 current.rebuild(tables.checks, tables.master, run_at)
             else:
-                changes, mark = tables.increment(loaded_until(current.applied), until)
+                changes, mark = tables.increment(stored_mark(current.applied), until)
                 current.apply(changes, tables.master, run_at, load_mark(mark))
         if renew_master_data and not history_load:
             with log.phase("renew master data"):
                 tables.verify("checks")
-                applied = tables.increment(since=None, until=loaded_until(current.applied)).changes
+                applied = tables.loaded_through(stored_mark(current.applied))
                 current.renew(current_checks(tables.checks, applied), tables.master, run_at)
     return current
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mendwatch.columns import CHECKPOINT, WORK_ORDER
 from mendwatch.defaults import RUN_AT
 from mendwatch.functions.codes import is_recheck, shop
-from mendwatch.operators.dedupe import first_per_key
+from mendwatch.operators.dedupe import fingerprint, first_per_key
 from mendwatch.operators.joins import join_lookup, sized
 from mendwatch.plans.daily import FACT_COLUMNS, LOOKED_UP_COLUMNS, REPORT_COLUMNS, described, recheck_report, report_facts
 from mendwatch.sources.tables import MasterData, Tables
@@ -64,17 +64,18 @@ def report_changes(checks: DataFrame, changes: DataFrame, master: MasterData, ru
     return described(balance.where("balance != 0"), master, run_at).select(delta, *REPORT_COLUMNS)
 
 
-def stale_checkpoints(report: DataFrame, checks: DataFrame, master: MasterData, run_at: datetime) -> DataFrame:
-    """The checkpoints for which a stored report of `checks` shows other owners or names than hold at `run_at`.
+def stale_orders(report: DataFrame, checks: DataFrame, master: MasterData, run_at: datetime) -> DataFrame:
+    """The orders for which a stored report of `checks` shows other owners or names than hold at `run_at`.
 
-    That includes those of a shop that has gained its first owner or lost its last. Only codes and names are read.
+    That includes those of a shop that has gained its first owner or lost its last. Each order is judged by itself,
+    because a neighbour at the same checkpoint may have been stored later. Only codes and names are read.
     """
-    columns = (*CHECKPOINT, *LOOKED_UP_COLUMNS)
-    rechecked = checks.where(is_recheck()).select(*CHECKPOINT, shop()).distinct()
-    due = described(rechecked, master, run_at).select(*columns, F.lit(True).alias("due"))
-    both = due.unionByName(report.select(*columns, F.lit(False).alias("due")))
-    sides = both.groupBy(*columns).agg((F.min("due") == F.max("due")).alias("one_sided"))
-    return sides.where("one_sided").select(*CHECKPOINT).distinct()
+    shown = (*WORK_ORDER, *fingerprint([*CHECKPOINT, *LOOKED_UP_COLUMNS]))
+    rechecks = checks.where(is_recheck()).select(*CHECKPOINT, "work_order_no", shop())
+    due = described(rechecks, master, run_at).select(*shown)
+    both = due.withColumn("due", F.lit(True)).unionByName(report.select(*shown).withColumn("due", F.lit(False)))
+    sides = both.groupBy(*due.columns).agg((F.min("due") == F.max("due")).alias("one_sided"))
+    return orders_in(sides.where("one_sided"))
 
 
 def report_delta(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
@@ -89,5 +90,5 @@ def report_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime
     Only changes loaded before that moment count, and ownership is judged then. Names are today's.
     """
     tables = Tables(spark, data_dir)
-    loaded = tables.increment(since=None, until=moment).changes
+    loaded = tables.increment(after=None, until=moment).changes
     return recheck_report(current_checks(tables.checks, loaded), tables.master, moment)

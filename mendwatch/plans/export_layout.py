@@ -1,5 +1,7 @@
 """The text of an export: four banner lines, a header, then one numbered tab-separated record per row."""
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -58,7 +60,12 @@ def _exported_type(name: str) -> DataType:
 VALUE_FIELDS = [StructField(name, _exported_type(name)) for name in DETAIL_COLUMNS]
 RECORD_SCHEMA = StructType([StructField("sno", LongType()), *VALUE_FIELDS])
 
-WRITERS = {DoubleType(): number_text, DateType(): date_text, StringType(): lambda text: text}
+# Fields of one type are handled together. An expression for each would make a method too large for Java to compile.
+WRITERS = {
+    DoubleType(): lambda *names: F.array_join(F.transform(F.array(*names), number_text), TAB, null_replacement=""),
+    DateType(): lambda *names: tab_separated(*(date_text(F.col(name)) for name in names)),
+    StringType(): tab_separated,
+}
 PARSERS = {
     DoubleType(): parse_number,
     DateType(): parse_date,
@@ -86,16 +93,21 @@ def heading_text() -> Column:
 
 def record_text() -> Column:
     """A report row without its serial number. Nothing is quoted, so raw free text can break a record."""
-    return tab_separated(*(WRITERS[field.dataType](F.col(field.name)) for field in VALUE_FIELDS))
+    return F.concat_ws(TAB, *(WRITERS[kind](*names) for kind, names in groupby(DETAIL_COLUMNS, _exported_type)))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the typed fields of RECORD_SCHEMA to rows with a raw_line, and well_formed, which says if they hold."""
-    texts = {field: F.get("_fields", position) for position, field in enumerate(RECORD_SCHEMA)}
-    typed = lines.withColumn("_fields", F.split("raw_line", TAB)).withColumns(
-        {field.name: PARSERS[field.dataType](text) for field, text in texts.items()}
-    )
     well_formed = (F.size("_fields") == len(RECORD_SCHEMA)) & F.get("_fields", 0).rlike(r"\A[0-9]+\z")
-    for field in VALUE_FIELDS:
-        well_formed &= (texts[field] == "") | F.col(field.name).isNotNull()
-    return typed.withColumn("well_formed", well_formed).drop("_fields")
+    arrays, values = {}, {}
+    for kind, parse in PARSERS.items():
+        names = [field.name for field in RECORD_SCHEMA if field.dataType == kind]
+        texts = F.array(*(F.get("_fields", RECORD_SCHEMA.names.index(name)) for name in names))
+        array = f"_{kind.typeName()}s"
+        arrays[array] = F.transform(texts, parse)
+        values |= {name: F.get(array, position) for position, name in enumerate(names)}
+        if kind in (DoubleType(), DateType()):
+            well_formed &= F.size(F.array_compact(array)) == F.size(F.array_remove(texts, ""))
+    parsed = lines.withColumn("_fields", F.split("raw_line", TAB)).withColumns(arrays)
+    typed = (values[name].alias(name) for name in RECORD_SCHEMA.names)
+    return parsed.select(*lines.columns, *typed, well_formed.alias("well_formed"))

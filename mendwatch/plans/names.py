@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from mendwatch.columns import CHECKPOINT, MACHINE
 from mendwatch.functions.text import single_line
-from mendwatch.operators.joins import join_lookup, joins_without_shuffle
+from mendwatch.operators.joins import join_lookup, joins_without_shuffle, measures_small
 from mendwatch.sources.tables import MasterData
+from mendwatch.storage import materialized
 
 NameRule = Callable[[DataFrame, Sequence[str], str], DataFrame]
 LookupJoin = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -51,10 +52,10 @@ def with_names(rows: DataFrame, master: MasterData, rule: NameRule, join: Lookup
     checkpoints = rule(checkpoint_texts(master.elements), CHECKPOINT, "element_name")
     if joins_without_shuffle(master.equipment):
         return join_lookup(join(rows, checkpoints, CHECKPOINT), machines, MACHINE)
-    in_use = rows.select(*CHECKPOINT).distinct()
-    if joins_without_shuffle(in_use):
-        # Spark moves these joins down to the scans, so a small batch shuffles only the names that it needs.
-        machines = machines.join(in_use, list(MACHINE), "left_semi")
-        checkpoints = checkpoints.join(in_use, list(CHECKPOINT), "left_semi")
+    in_use = materialized(rows.select(*CHECKPOINT).distinct(), "checkpoints")
+    if measures_small(in_use):
+        # Spark moves these joins down to the scans, so a small batch or selection shuffles only the names it needs.
+        machines = machines.join(F.broadcast(in_use), list(MACHINE), "left_semi")
+        checkpoints = checkpoints.join(F.broadcast(in_use), list(CHECKPOINT), "left_semi")
     names = join_lookup(in_use.join(checkpoints, list(CHECKPOINT), "left"), machines, MACHINE)
     return join(rows, names, CHECKPOINT)

@@ -5,6 +5,7 @@ Joined in name order, the parts of the greatest version are the document. A new
 earlier one by publishing the next version, so a failed run never costs a user the export they had.
 """
 
+from hashlib import sha256
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -19,6 +20,16 @@ from mendwatch.storage import Location, cached
 
 EXPORT_PREFIX = "recheck_ok_"
 EXPORT_SUFFIX = ".xls"
+# File systems allow 255 bytes in a name, and one escaped character can take twelve.
+MAX_NAME_LENGTH = 200
+
+
+def _name_for_files(user_name: str) -> str:
+    """The name escaped, so that it cannot point outside a folder. The end of a long one gives way to its digest."""
+    escaped = quote(user_name, safe="")
+    if len(escaped) <= MAX_NAME_LENGTH:
+        return escaped
+    return f"{escaped[:MAX_NAME_LENGTH].rsplit('%', 1)[0]}@{sha256(user_name.encode()).hexdigest()[:32]}"
 
 
 def _numbered_lines(headings: DataFrame, records: DataFrame, export_count: int) -> DataFrame:
@@ -45,8 +56,7 @@ class ExportFolder:
         self._root = Location(spark, folder)
 
     def location(self, user_name: str) -> Location:
-        """The user's name is escaped, so that it cannot point outside the folder."""
-        return self._root / f"{EXPORT_PREFIX}{quote(user_name, safe='')}{EXPORT_SUFFIX}"
+        return self._root / f"{EXPORT_PREFIX}{_name_for_files(user_name)}{EXPORT_SUFFIX}"
 
     def write(self, headings: DataFrame, records: DataFrame) -> DataFrame:
         """Write all exports in one job and return their records as (request_id, sno, line_text).

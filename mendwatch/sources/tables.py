@@ -28,7 +28,7 @@ class MasterData(NamedTuple):
 
 
 class Increment(NamedTuple):
-    """Changes loaded in a span of time, and the mark at which the next span starts."""
+    """Changes loaded in a span of time, and the mark: the last instant of that span."""
 
     changes: DataFrame
     mark: datetime | None
@@ -91,20 +91,21 @@ class Tables:
             for name, stored in zip(names, pool.map(self.read_as_stored, names)):
                 require_columns(stored.schema, SCHEMAS[name], name, allow_extra=True)
 
-    def increment(self, since: datetime | None, until: datetime | None = None) -> Increment:
-        """Changes loaded from `since` to just before `until`; without `until`, all that have arrived by now.
+    def loaded_through(self, mark: datetime | None) -> DataFrame:
+        """The changes loaded up to and at a mark; none if there is no mark."""
+        return self.changes.where(F.col("loaded_at") <= instant(mark) if mark else F.lit(False))
+
+    def increment(self, after: datetime | None, until: datetime | None = None) -> Increment:
+        """Changes loaded after an earlier mark and before `until`; without `until`, all that have arrived by now.
 
         The end is fixed before any row is read, so a change that lands during a run is left to the next one.
         """
-        changes = self.changes
-        if since is not None:
-            changes = changes.where(F.col("loaded_at") >= instant(since))
-        if until is None:
-            last_load = changes.agg(F.max("loaded_at")).first()[0]
-            if last_load is None:
-                return Increment(changes.where(F.lit(False)), since)
-            until = last_load + timedelta(microseconds=1)
-        return Increment(changes.where(F.col("loaded_at") < instant(until)), max(until, since or until))
+        is_new = F.col("loaded_at") > instant(after) if after else F.lit(True)
+        if until:
+            end = until - timedelta(microseconds=1)
+        else:
+            end = self.changes.where(is_new).agg(F.max("loaded_at")).first()[0]
+        return Increment(self.loaded_through(end).where(is_new), max(filter(None, (after, end)), default=None))
 
     def stream(self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """Follow a table as its files arrive, taking about `batch_bytes` of them per batch."""

@@ -106,13 +106,15 @@ class OverdueRechecks(LiveTable):
         return self.alerts.read().where(F.col("due_at") <= instant(self._now or datetime.now()))
 
 
-def stream_alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the work orders into new AlarmEpisodes and return them, running ones included."""
-    live = AlarmEpisodes(spark, scratch_folder(spark, "alarm-episodes"))
+def stream_alarm_episodes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each machine's spells of alarms, running ones included. A `folder` that was used before resumes its stream."""
+    live = AlarmEpisodes(spark, folder or scratch_folder(spark, "alarm-episodes"))
     return live.catch_up(Tables(spark, data_dir).stream(live.source))
 
 
-def stream_overdue_rechecks(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """Stream the change feed into new OverdueRechecks and return the alerts due at `run_at`."""
-    live = OverdueRechecks(spark, scratch_folder(spark, "overdue-rechecks"), run_at)
+def stream_overdue_rechecks(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, folder: str | None = None
+) -> DataFrame:
+    """The repairs whose recheck is late at `run_at`. A `folder` that was used before resumes its stream."""
+    live = OverdueRechecks(spark, folder or scratch_folder(spark, "overdue-rechecks"), run_at)
     return live.catch_up(Tables(spark, data_dir).stream(live.source))

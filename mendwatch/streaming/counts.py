@@ -57,7 +57,7 @@ class DailyOutcomes(LiveTable):
         return self.counts.read()
 
 
-def stream_daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change feed into new DailyOutcomes and return them."""
-    live = DailyOutcomes(spark, scratch_folder(spark, "daily-outcomes"))
+def stream_daily_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """OK and not OK orders per shop and day, from the feed. A `folder` that was used before resumes its stream."""
+    live = DailyOutcomes(spark, folder or scratch_folder(spark, "daily-outcomes"))
     return live.catch_up(Tables(spark, data_dir).stream(live.source))

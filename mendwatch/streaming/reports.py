@@ -58,13 +58,17 @@ class LiveReport(_ReportTable):
         return self.current.read()
 
 
-def stream_recheck_report(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """Stream the change feed into a new ReportLog and return it."""
-    live = ReportLog(spark, scratch_folder(spark, "report-log"), data_dir, run_at)
+def stream_recheck_report(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, folder: str | None = None
+) -> DataFrame:
+    """Every report row that the feed has produced, once. A `folder` that was used before resumes its stream."""
+    live = ReportLog(spark, folder or scratch_folder(spark, "report-log"), data_dir, run_at)
     return live.catch_up(Tables(spark, data_dir).stream(live.source))
 
 
-def stream_report_upsert(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
-    """Stream the change feed into a new LiveReport and return it."""
-    live = LiveReport(spark, scratch_folder(spark, "live-report"), data_dir, run_at)
+def stream_report_upsert(
+    spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT, folder: str | None = None
+) -> DataFrame:
+    """The report of each changed order's newest version. A `folder` that was used before resumes its stream."""
+    live = LiveReport(spark, folder or scratch_folder(spark, "live-report"), data_dir, run_at)
     return live.catch_up(Tables(spark, data_dir).stream(live.source))

@@ -77,6 +77,13 @@ def test_exports_in_several_parts_keep_their_order(spark, tmp_path, as_if_huge,
         assert [fields[:2] for fields in lines[5:]] == [[str(sno), order_no(sno)] for sno in range(1, size + 1)]
 
 
+def test_users_with_very_long_names_each_get_their_own_export(spark, tmp_path):
+    groups = {"再" * 120 + "1": "MECH", "再" * 120 + "2": "ELEC", "x" * 300: "UTIL"}
+    requests = [request(number, user_name, grp=groups[user_name]) for number, user_name in enumerate(groups)]
+    export_latest_requests(Tables(spark, write_plant(tmp_path / "data", report_requests=requests)), str(tmp_path))
+    assert {user_name: document(spark, tmp_path, user_name)[1].split("\t")[2] for user_name in groups} == groups
+
+
 def test_import_accounts_for_every_line(spark, tmp_path):
     def record(sno="1", reading="0.50", day="05-MAR-2022", remarks=" as is "):
         return "\t".join([sno, "WO1", *[""] * 5, reading, *[""] * 6, day, *[""] * 11, remarks])

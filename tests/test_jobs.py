@@ -7,7 +7,7 @@ import pytest
 
 from mendwatch.cli import main
 from mendwatch.defaults import RUN_AT
-from mendwatch.jobs.daily import ALREADY_REFRESHED, DailyJob, loaded_until
+from mendwatch.jobs.daily import ALREADY_REFRESHED, DailyJob, stored_mark
 from mendwatch.jobs.incremental import CurrentReport, merge_changes, update_report
 from mendwatch.jobs.runlog import StepFailed
 from mendwatch.jobs.settings import JobSettings, ReportOutput
@@ -105,7 +105,7 @@ def test_a_failed_run_tells_the_notifier_in_the_settings_and_shows_in_the_logs(s
 
 
 def test_renewing_follows_changes_of_owners_and_names(spark, tmp_path):
-    codes = ["PR1-renamed", "PR1-same", "OLD-1", "NEW-1", "MOV-1"]
+    codes = ["PR1-renamed", "PR1-same", "OLD-1", "NEW-1", "MOV-1", "NEW-2"]
     last_day, first_day = date(2023, 7, 14), date(2023, 7, 15)
     plant = {
         "checks": [check(number, equipment_code=code, element_code=None) for number, code in enumerate(codes)],
@@ -128,6 +128,7 @@ def test_renewing_follows_changes_of_owners_and_names(spark, tmp_path):
     assert rows_of(report.select("equipment_code", "dept_code", "equipment_name")) == [
         ("MOV-1", "DTO", None),
         ("NEW-2", "DNEW", None),
+        ("NEW-2", "DNEW", None),
         ("PR1-renamed", "DPR", "Blower"),
         ("PR1-same", "DPR", None),
     ]
@@ -142,9 +143,9 @@ def test_incremental_runs_resume_and_let_no_late_version_win(spark, tmp_path):
 
     with stop_before_publishing("applied"):
         update_report(spark, data, folder, RUN_AT, history_load=False)
-    assert loaded_until(current.applied) is None
+    assert stored_mark(current.applied) is None
     update_report(spark, data, folder, RUN_AT, history_load=False)
-    assert loaded_until(current.applied) > datetime(2023, 7, 1)
+    assert stored_mark(current.applied) == datetime(2023, 7, 1)
 
     deliver(data, "check_changes", [change(10, 1, day=9), change(11, 2, day=9), change(30, 4, day=9)])
     update_report(spark, data, folder, RUN_AT, history_load=False)

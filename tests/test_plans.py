@@ -18,7 +18,7 @@ from mendwatch.jobs.validation import with_reasons
 from mendwatch.operators import salting
 from mendwatch.operators.joins import BROADCAST_BYTES_SETTING, join_lookup
 from mendwatch.operators.merges import upserted_rows
-from mendwatch.plans import daily, on_demand
+from mendwatch.plans import daily, export_layout, on_demand
 from mendwatch.plans.changes import newest_versions
 from mendwatch.session import overridden
 from mendwatch.sources.tables import Tables
@@ -87,7 +87,7 @@ def shuffles_of(column: str, rows: DataFrame) -> int:
 
 
 def test_the_report_shuffles_its_wide_rows_once_when_no_name_table_can_be_broadcast(spark, sample_dir):
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k", BROADCAST_BYTES_SETTING: "0"}):
         report = daily.daily_recheck_report(spark, sample_dir)
         assert len(re.findall(r"(SortMerge|ShuffledHash)Join", plan_of(report))) == 3
         assert shuffles_of("remarks", report) == 1
@@ -138,6 +138,13 @@ def test_a_small_batch_filters_large_name_tables_before_their_shuffle(spark, tmp
         assert re.search(rf"BroadcastHashJoin .*LeftSemi.*\n((?!.*Exchange).*\n){{0,3}}.*/{table}.parquet", plan)
 
 
+def test_the_code_for_export_records_is_small_enough_for_java_to_compile(spark, messy_dir):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}), redirect_stdout(StringIO()) as code:
+        lines = on_demand.request_reports(spark, messy_dir).select(export_layout.record_text().alias("raw_line"))
+        export_layout.parse_records(lines).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) < 8000
+
+
 def test_leading_rows_are_picked_before_the_shuffle(spark, messy_dir):
     for frame in (newest_versions(Tables(spark, messy_dir).changes), outcomes.worst_machines(spark, messy_dir)):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan_of(frame))

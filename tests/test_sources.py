@@ -50,6 +50,13 @@ def test_successive_increments_hold_each_change_once(spark, tmp_path):
         assert (nothing.changes.count(), nothing.mark) == (0, rest.mark)
 
 
+def test_the_first_and_last_possible_load_times_are_read_once(spark, tmp_path):
+    extremes = [{**change(1, 1), "loaded_at": datetime.min}, {**change(2, 1), "loaded_at": datetime.max}]
+    tables = Tables(spark, write_plant(tmp_path, check_changes=extremes))
+    everything = tables.increment(None)
+    assert (everything.changes.count(), tables.increment(everything.mark).changes.count()) == (2, 0)
+
+
 def test_a_stream_from_a_missing_table_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Tables(spark, str(tmp_path)).stream("checks")
