@@ -21,7 +21,7 @@ def phrase(text: Column | str) -> Column:
 
 def words(*texts: Column | str) -> Column:
     """The lower-case words of some texts in any script, without digits and punctuation. A null text has none."""
-    return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.array_remove(F.split(F.lower(F.concat_ws(" ", *texts)), r"[^\p{L}\p{M}]+"), "")
 
 
 def or_empty(text: Column | str) -> Column:

@@ -77,13 +77,14 @@ class DailyJob:
 
     def run(self, run_at: datetime, history_load: bool, until: datetime | None = None) -> dict[str, str]:
         """Run once and return the action taken per output. `until` leaves later changes to the next run."""
-        tables = Tables(self.spark, self.settings.data_dir, self.settings.sources)
         actions: dict[str, str] = {}
         with RunLog(self.spark, self._log_dir, self.settings.notify) as log:
             with log.phase("read"):
+                tables = Tables(self.spark, self.settings.data_dir, self.settings.sources)
                 tables.verify("checks" if history_load else "check_changes", *MasterData._fields)
             for name, output in self.settings.outputs.items():
                 if self._already_refreshed(name):
+                    self.lake.table(name).relist()
                     actions[name] = ALREADY_REFRESHED
                 else:
                     with log.phase(f"transform {name}"):

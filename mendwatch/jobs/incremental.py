@@ -12,7 +12,7 @@ from mendwatch.defaults import RUN_AT
 from mendwatch.jobs.daily import load_mark, stored_mark
 from mendwatch.jobs.runlog import Notifier, RunLog
 from mendwatch.plans.changes import current_checks, of_orders_in, report_of_versions, stale_orders, unapplied_versions
-from mendwatch.plans.daily import REPORT_SCHEMA, recheck_report
+from mendwatch.plans.daily import INPUT_COLUMNS, REPORT_SCHEMA, recheck_report
 from mendwatch.sinks.lake import LakeTable, Marks
 from mendwatch.sources.schemas import SCHEMAS
 from mendwatch.sources.tables import MasterData, Tables
@@ -43,18 +43,25 @@ class CurrentReport:
 
     def apply(self, changes: DataFrame, master: MasterData, run_at: datetime, marks: Marks | None = None) -> None:
         """The report is published before `applied` and its marks; a stop in between only repeats the same swap."""
-        with cached(unapplied_versions(changes, self.applied.read())) as versions:
+        with cached(unapplied_versions(changes.select("change_no", *INPUT_COLUMNS), self.applied.read())) as versions:
             self.report.replace_keys(versions.select(*WORK_ORDER), report_of_versions(versions, master, run_at))
-            self.applied.append(versions.select(*APPLIED_SCHEMA.names).hint("rebalance"), marks)
+            self._record(versions, marks)
 
-    def renew(self, checks: DataFrame, master: MasterData, run_at: datetime) -> None:
-        """Bring owners and names up to date by recomputing only the orders for which they have changed.
+    def apply_and_renew(
+        self, changes: DataFrame, checks: DataFrame, master: MasterData, run_at: datetime, marks: Marks | None = None
+    ) -> None:
+        """Like apply, but the same rewrite also takes in the orders whose owners or names have changed.
 
-        `checks` are the work orders as the report shows them: the history with the applied changes.
+        `checks` are all work orders as they stand with these and the earlier changes.
         """
-        stale = materialized(stale_orders(self.read(), checks, master, run_at), "stale-orders")
-        if not stale.isEmpty():
-            self.report.replace_keys(stale, recheck_report(of_orders_in(checks, stale), master, run_at))
+        with cached(unapplied_versions(changes.select(*APPLIED_SCHEMA.names), self.applied.read())) as versions:
+            stale = stale_orders(self.read(), checks, master, run_at)
+            orders = materialized(stale.unionByName(versions.select(*WORK_ORDER)).distinct(), "stale-orders")
+            self.report.replace_keys(orders, recheck_report(of_orders_in(checks, orders), master, run_at))
+            self._record(versions, marks)
+
+    def _record(self, versions: DataFrame, marks: Marks | None) -> None:
+        self.applied.append(versions.select(*APPLIED_SCHEMA.names).hint("rebalance"), marks)
 
 
 def update_report(
@@ -76,17 +83,18 @@ def update_report(
     with RunLog(spark, f"{folder}/run_logs", notify) as log:
         with log.phase("read"):
             tables.verify("checks" if history_load else "check_changes", *MasterData._fields)
+            if renew_master_data:
+                tables.verify("checks")
         with log.phase("refresh"):
             if history_load:
                 current.rebuild(tables.checks, tables.master, run_at)
             else:
                 changes, mark = tables.increment(stored_mark(current.applied), until)
-                current.apply(changes, tables.master, run_at, load_mark(mark))
-        if renew_master_data and not history_load:
-            with log.phase("renew master data"):
-                tables.verify("checks")
-                applied = tables.loaded_through(stored_mark(current.applied))
-                current.renew(current_checks(tables.checks, applied), tables.master, run_at)
+                if renew_master_data:
+                    checks = current_checks(tables.checks, tables.loaded_through(mark))
+                    current.apply_and_renew(changes, checks, tables.master, run_at, load_mark(mark))
+                else:
+                    current.apply(changes, tables.master, run_at, load_mark(mark))
     return current
 
 

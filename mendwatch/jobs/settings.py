@@ -35,7 +35,7 @@ class ReportOutput(OutputSpec):
 class JobSettings:
     """Where the sources and the lake are, and the outputs by name.
 
-    `count_rows` adds row counts to the run log. `sources` gives the paths of tables that are not in `data_dir`.
+    `count_rows` adds row counts to the run log. `sources` names the tables outside `data_dir`, as Tables takes them.
     `notify` is called with the error of a failed run.
     """
 
@@ -43,7 +43,7 @@ class JobSettings:
     lake_dir: str
     outputs: Mapping[str, ReportOutput]
     count_rows: bool = False
-    sources: Mapping[str, str] = field(default_factory=dict)
+    sources: Mapping[str, str | Mapping] = field(default_factory=dict)
     notify: Notifier | None = None
 
     @classmethod

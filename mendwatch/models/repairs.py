@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from mendwatch.columns import WORK_ORDER
 from mendwatch.defaults import TRAINING_END
 from mendwatch.functions.codes import is_not_ok, is_recheck
-from mendwatch.functions.text import words
 from mendwatch.functions.times import instant
 from mendwatch.models.features import finding_tokens, size_class, token, with_features
 from mendwatch.sources.tables import Tables

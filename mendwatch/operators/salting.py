@@ -1,6 +1,6 @@
 """Drop repeated rows and join them with a large lookup in a single shuffle.
 
-Copies of a row share its key, so the shuffle that brings rows to their lookup also brings the copies together.
+Copies of a row share its key, so the shuffle and sort that take rows to their lookup also bring the copies together.
 Spark cannot split the partitions of such a shuffle. Hot keys are therefore found in a sample and salted.
 """
 
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mendwatch.operators.joins import join_lookup, joins_without_shuffle
@@ -44,6 +44,13 @@ def _choose_salting(rows: DataFrame, keys: Sequence[str], spread_by: str) -> _Sa
     return _Salting([group.key for group in hot], ceil(hottest / (SLOT_SHARE_OF_TASK * per_task)))
 
 
+def _without_copies(slotted: DataFrame, spread_by: str) -> DataFrame:
+    """Unlike distinct, a window needs no hash table, and the join can use its sort."""
+    copies = Window.partitionBy(*dict.fromkeys(["_slot", spread_by, *slotted.columns])).orderBy("_slot")
+    marked = slotted.repartition("_slot").withColumn("_earlier_copy", F.lag("_slot").over(copies))
+    return marked.where("_earlier_copy is null").drop("_earlier_copy")
+
+
 def join_distinct(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """The same rows as join_lookup(rows.distinct(), lookup, keys). A hot key is spread by the column `spread_by`.
 
@@ -65,8 +72,7 @@ def join_distinct(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sprea
     # Stated as an equality, the keys would join the partitioning and bring the second shuffle back.
     same_key = F.struct(*keys).between(F.col("_lookup_key"), F.col("_lookup_key"))
     return (
-        slotted.repartition("_slot")
-        .distinct()
+        _without_copies(slotted, spread_by)
         .join(in_every_slot, [F.col("_slot") == F.col("_lookup_slot"), same_key], "left")
         .drop("_slot", "_lookup_slot", "_lookup_key")
     )

@@ -14,7 +14,14 @@ from mendwatch.defaults import RUN_AT
 from mendwatch.functions.codes import is_recheck, shop
 from mendwatch.operators.dedupe import fingerprint, first_per_key
 from mendwatch.operators.joins import join_lookup, sized
-from mendwatch.plans.daily import FACT_COLUMNS, LOOKED_UP_COLUMNS, REPORT_COLUMNS, described, recheck_report, report_facts
+from mendwatch.plans.daily import (
+    FACT_COLUMNS,
+    LOOKED_UP_COLUMNS,
+    REPORT_COLUMNS,
+    described,
+    recheck_report,
+    report_facts,
+)
 from mendwatch.sources.tables import MasterData, Tables
 
 
@@ -28,14 +35,14 @@ def orders_in(rows: DataFrame) -> DataFrame:
 
 def of_orders_in(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """The rows of the changed orders. A small batch of changes is broadcast, so the other rows are never shuffled."""
-    return join_lookup(rows, orders_in(changes), WORK_ORDER, "left_semi")
+    return join_lookup(rows, sized(orders_in(changes)), WORK_ORDER, "left_semi")
 
 
 def unapplied_versions(changes: DataFrame, applied: DataFrame) -> DataFrame:
     """The newest version of each changed order, unless `applied` lists a change_no at least as great for it."""
     superseded = [F.col(f"new.{key}") == F.col(f"old.{key}") for key in WORK_ORDER]
     superseded.append(F.col("new.change_no") <= F.col("old.change_no"))
-    known = of_orders_in(applied, changes).alias("old")
+    known = join_lookup(applied, orders_in(changes), WORK_ORDER, "left_semi").alias("old")
     return newest_versions(changes).alias("new").join(known, superseded, "left_anti")
 
 
@@ -56,7 +63,7 @@ def report_changes(checks: DataFrame, changes: DataFrame, master: MasterData, ru
     Only changed orders can differ, and their looked-up columns follow from their own, so the comparison
     covers just the facts of those orders.
     """
-    old = report_facts(join_lookup(checks, sized(orders_in(changes)), WORK_ORDER, "left_semi"), master, run_at)
+    old = report_facts(of_orders_in(checks, changes), master, run_at)
     new = report_facts(newest_versions(changes), master, run_at)
     sides = old.withColumn("side", F.lit(-1)).unionByName(new.withColumn("side", F.lit(1)))
     balance = sides.groupBy(*FACT_COLUMNS).agg((F.min("side") + F.max("side")).alias("balance"))

@@ -23,6 +23,8 @@ from mendwatch.sources.tables import MasterData, Tables
 REPORT_COLUMNS = ("comp_code", "dept_code", "done_on", "grp", "report_type", *DETAIL_COLUMNS)
 LOOKED_UP_COLUMNS = ("dept_code", "equipment_name", "element_name")
 FACT_COLUMNS = tuple(name for name in REPORT_COLUMNS if name not in LOOKED_UP_COLUMNS)
+# All that the report reads of a work order.
+INPUT_COLUMNS = ("status", *(name for name in FACT_COLUMNS if name in CHECKS.names))
 MONTH_COLUMNS = ("year", "month")
 
 # Every column that is not copied from the work order is text.

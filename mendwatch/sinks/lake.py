@@ -107,6 +107,10 @@ class LakeTable:
         """The data files that an engine outside Spark finds in symlink_manifest."""
         return self._symlinks.read_text().splitlines()
 
+    def relist(self) -> None:
+        """Renew symlink_manifest, which is one version behind if a writer stopped right after publishing."""
+        self._list(self.manifest())
+
     def create(self, schema: StructType, partition_columns: Sequence[str] = ()) -> "LakeTable":
         """Publish an empty table unless there is one already."""
         if not self.exists():
@@ -179,8 +183,11 @@ class LakeTable:
 
     def _scan(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(manifest.schema)
+        if not paths:
+            # Known to be empty, the rows drop out of a plan together with the joins that they are part of.
+            return reader.parquet().limit(0)
         with overridden(self.spark, LISTING):
-            return (reader.option("basePath", self._data.path) if paths else reader).parquet(*paths)
+            return reader.option("basePath", self._data.path).parquet(*paths)
 
     def _rows(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
         return self._scan(manifest, paths).select(*map(quoted, manifest.schema.names))
@@ -229,6 +236,9 @@ class LakeTable:
     def _publish(self, manifest: Manifest) -> None:
         """Fails if another writer has published since this one read the table."""
         self._manifests.publish(self._staged(manifest.to_json()), manifest.version)
+        self._list(manifest)
+
+    def _list(self, manifest: Manifest) -> None:
         self._staged("".join(f"{path}\n" for path in manifest.files)).rename(self._symlinks, overwrite=True)
 
     def _staged(self, text: str) -> Location:

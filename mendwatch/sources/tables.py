@@ -1,5 +1,6 @@
-"""Read the source tables. Each is a Parquet file or folder, by default NAME.parquet in one data folder."""
+"""Read the source tables. By default each is a Parquet file or folder, NAME.parquet, in one data folder."""
 
+import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwatch.functions.times import instant
+from mendwatch.sources.foreign import ForeignTable
 from mendwatch.sources.schemas import SCHEMAS, require_columns
 from mendwatch.storage import Location
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
+SOURCES_FILE = "sources.json"
 
 
 class MasterData(NamedTuple):
@@ -38,19 +41,28 @@ class Tables:
     """The source tables, read with their declared schemas.
 
     A table's files are listed when it is first used, so all parts of a plan see the same rows. Make a new
-    Tables to see files that have arrived since. `elsewhere` gives the paths of tables that are not in the folder.
+    Tables to see files that have arrived since.
+
+    `elsewhere` names the tables that are not in the folder: each by the path of its Parquet files, or by the fields of
+    a ForeignTable. A file sources.json in the folder can say the same once for all jobs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, elsewhere: Mapping[str, str | Mapping] | None = None):
         self.spark = spark
-        self._paths = {name: f"{folder}/{name}.parquet" for name in SCHEMAS} | dict(elsewhere or {})
-        if unknown := sorted(self._paths.keys() - SCHEMAS.keys()):
+        listing = Location(spark, folder) / SOURCES_FILE
+        places = {**(json.loads(listing.read_text()) if listing.exists() else {}), **(elsewhere or {})}
+        if unknown := sorted(places.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown source tables {', '.join(unknown)}: use {', '.join(SCHEMAS)}")
+        self._foreign = {name: ForeignTable(**place) for name, place in places.items() if isinstance(place, Mapping)}
+        self._paths = {name: places.get(name, f"{folder}/{name}.parquet") for name in SCHEMAS}
+        self._paths |= {name: foreign.path for name, foreign in self._foreign.items()}
 
     def path(self, name: str) -> str:
         return self._paths[name].rstrip("/")
 
     def read(self, name: str) -> DataFrame:
+        if foreign := self._foreign.get(name):
+            return foreign.conformed(foreign.load(self.spark), SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     @cached_property
@@ -82,13 +94,19 @@ class Tables:
         return MasterData(self.departments, self.equipment, self.elements)
 
     def read_as_stored(self, name: str) -> DataFrame:
-        """A table with the columns and types that its files really have."""
+        """A table with the columns and types that its files really have; a foreign one's are only renamed."""
+        if foreign := self._foreign.get(name):
+            return foreign.renamed(foreign.load(self.spark))
         return self.spark.read.parquet(self.path(name))
 
     def verify(self, *names: str) -> None:
         """Compare stored schemas with the declared ones; a missing column would otherwise read as null."""
+
+        def found(name: str) -> DataFrame:
+            return self.read(name) if name in self._foreign else self.read_as_stored(name)
+
         with ThreadPoolExecutor() as pool:
-            for name, stored in zip(names, pool.map(self.read_as_stored, names)):
+            for name, stored in zip(names, pool.map(found, names)):
                 require_columns(stored.schema, SCHEMAS[name], name, allow_extra=True)
 
     def loaded_through(self, mark: datetime | None) -> DataFrame:
@@ -113,5 +131,9 @@ class Tables:
             raise FileNotFoundError(self.path(name))
         # The file source takes a plain path only if it is a folder; a glob may also match a single file.
         parent, _, last = self.path(name).rpartition("/")
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(f"{parent}/{{{last}}}")
+        files = f"{parent}/{{{last}}}"
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        if foreign := self._foreign.get(name):
+            arriving = reader.load(files, foreign.format, foreign.load(self.spark).schema, **foreign.options)
+            return foreign.conformed(arriving, SCHEMAS[name])
+        return reader.schema(SCHEMAS[name]).parquet(files)

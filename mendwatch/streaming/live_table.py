@@ -28,7 +28,10 @@ class LiveTable(ABC):
         self._tables: list[LakeTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Filters, projections and aggregates. Of an aggregate, a batch holds the rows that have changed."""
+        """Filters and projections, which reach the scan only from here, and aggregates.
+
+        Of an aggregate, a batch holds the rows that have changed.
+        """
         return stream
 
     @abstractmethod

@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from mendwatch.defaults import RUN_AT
+from mendwatch.functions.codes import is_recheck
 from mendwatch.jobs.incremental import CurrentReport
 from mendwatch.operators.joins import join_lookup
 from mendwatch.plans.changes import orders_in
-from mendwatch.plans.daily import REPORT_COLUMNS, REPORT_SCHEMA, recheck_report
+from mendwatch.plans.daily import INPUT_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, recheck_report
 from mendwatch.sources.tables import MasterData, Tables
 from mendwatch.storage import cached, scratch_folder
 from mendwatch.streaming.live_table import LiveTable
@@ -33,6 +34,9 @@ class ReportLog(_ReportTable):
         super().__init__(spark, folder, data_dir, run_at)
         self.report = self._table("report", REPORT_SCHEMA)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.where(is_recheck()).select(*INPUT_COLUMNS)
+
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Only stored rows of the batch's own work orders can be repeats, so only those are compared."""
         with cached(recheck_report(batch, *self._plant_now())) as rows:
@@ -51,6 +55,9 @@ class LiveReport(_ReportTable):
         self.current = CurrentReport(spark, folder)
         self._tables += [self.current.report, self.current.applied]
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("change_no", *INPUT_COLUMNS)
+
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self.current.apply(batch, *self._plant_now())
 

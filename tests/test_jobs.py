@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
@@ -94,6 +95,15 @@ def test_attempts_with_one_run_id_share_their_work(spark, tmp_path):
     assert next_day.run(RUN_AT, history_load=True) == dict.fromkeys(outputs, "replace")
 
 
+def test_a_retry_lists_the_files_of_an_attempt_that_stopped_just_after_publishing(spark, tmp_path):
+    data = write_plant(tmp_path / "data", checks=[check(1)])
+    job = DailyJob(spark, JobSettings(data, str(tmp_path / "lake"), {"report": ReportOutput()}), run_id="monday")
+    with patch.object(LakeTable, "_list", side_effect=OSError("stopped by the test")), pytest.raises(StepFailed):
+        job.run(RUN_AT, history_load=True)
+    job.run(RUN_AT, history_load=True)
+    assert job.lake.table("report").listed_files() == job.lake.table("report").manifest().files
+
+
 def test_a_failed_run_tells_the_notifier_in_the_settings_and_shows_in_the_logs(spark, tmp_path, capsys):
     settings, lake = tmp_path / "job.json", str(tmp_path / "lake")
     fields = {"data_dir": str(tmp_path / "missing"), "lake_dir": lake, "outputs": {"x": {}}, "notify": "builtins:print"}

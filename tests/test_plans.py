@@ -122,6 +122,13 @@ def test_a_distinct_join_is_exact_and_evenly_spread(spark, as_if_huge, monkeypat
     assert max(Counter(row[3] for row in found).values()) < 0.55 * len(found)
 
 
+def test_a_distinct_join_sorts_each_side_once_and_takes_both_zeros_as_equal(spark, as_if_huge):
+    rows = spark.range(6).selectExpr("1L as k", "array(0D, -double('0'), null)[int(id % 3)] as reading")
+    joined = salting.join_distinct(rows, spark.range(3).toDF("k"), ["k"], spread_by="reading")
+    assert plan_of(joined).count("- Sort [") == 2
+    assert Counter(row.reading for row in joined.collect()) == {0.0: 1, None: 1}
+
+
 def test_a_small_batch_filters_large_name_tables_before_their_shuffle(spark, tmp_path):
     codes = [f"PR1-{number}" for number in range(5000)]
     data = write_plant(

@@ -1,18 +1,22 @@
 """Reading the source tables, and finding shared scratch space."""
 
+import json
 from datetime import datetime
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import DateTimeException
 from pyspark.sql.types import StructType
 
 from mendwatch.audits.profiles import compare_schema
 from mendwatch.jobs.validation import validate_checks
+from mendwatch.plans.daily import daily_recheck_report
 from mendwatch.sources.schemas import SchemaMismatch
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import scratch_folder, shared_folder
+from mendwatch.streaming.alerts import stream_alarm_episodes
 from tests.comparison import rows_of
 from tests.plant import change, check, frame, write_plant
 
@@ -39,6 +43,44 @@ def test_a_table_can_lie_outside_the_data_folder(spark, tmp_path):
         Tables(spark, data, {"cheques": other})
 
 
+def test_foreign_names_types_and_formats_give_the_same_results(spark, tmp_path):
+    own = write_plant(tmp_path / "own", checks=[check(1, health1="ALARM"), check(2, man_hours=None, remarks="a\tb")])
+    theirs = Tables(spark, own).checks.selectExpr(
+        "* except (work_order_no, man_hours)", "work_order_no as `ORDER NO.`", "cast(man_hours as decimal(6,2)) as HRS"
+    )
+    theirs.write.orc(str(tmp_path / "orders"))
+    (tmp_path / "owners.csv").write_text("SECTION,comp_code,dept_code,start_date,close_date\nPR1,C1,DPR,2015-01-01,\n")
+    sources = {
+        "checks": {
+            "path": str(tmp_path / "orders"),
+            "format": "orc",
+            "columns": {"ORDER NO.": "work_order_no", "HRS": "man_hours"},
+        },
+        "departments": {
+            "path": str(tmp_path / "owners.csv"),
+            "format": "csv",
+            "options": {"header": "true"},
+            "columns": {"SECTION": "code"},
+        },
+    }
+    mapped = write_plant(tmp_path / "mapped", departments=[])
+    (tmp_path / "mapped" / "sources.json").write_text(json.dumps(sources))
+
+    Tables(spark, mapped).verify("checks", "departments", "equipment")
+    for query in (daily_recheck_report, stream_alarm_episodes):
+        assert rows_of(query(spark, mapped)) == rows_of(query(spark, own)) != []
+
+
+def test_a_foreign_table_with_a_missing_column_or_a_bad_value_is_refused(spark, tmp_path):
+    (tmp_path / "owners.csv").write_text("code,comp_code,dept_code,start_date,close_date\nPR1,C1,DPR,some day,\n")
+    place = {"path": str(tmp_path / "owners.csv"), "format": "csv", "options": {"header": "true"}}
+    tables = Tables(spark, str(tmp_path), {"departments": place, "equipment": place})
+    with pytest.raises(SchemaMismatch, match="no stored column stands for descr"):
+        tables.verify("equipment")
+    with pytest.raises(DateTimeException, match="some day"):
+        tables.departments.collect()
+
+
 def test_successive_increments_hold_each_change_once(spark, tmp_path):
     tables = Tables(spark, write_plant(tmp_path, check_changes=[change(day, 1, day) for day in (1, 2, 3)]))
     first = tables.increment(None, until=datetime(2023, 7, 2))
