@@ -36,6 +36,7 @@ def _choose_salting(rows: DataFrame, keys: Sequence[str], spread_by: str) -> _Sa
     largest = sightings.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
     if not largest:
         return _Salting([], 1)
+    # The largest group of a rollup is its grand total, and a key's own total has no part.
     per_task = largest[0]["count"] / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = [group for group in largest if group.key is not None and group["count"] > HOT_SHARE_OF_TASK * per_task]
     if len(hot) >= MAX_HOT_KEYS or any(group.part is not None for group in hot):

@@ -34,7 +34,7 @@ def orders_in(rows: DataFrame) -> DataFrame:
 
 
 def of_orders_in(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of the changed orders. A small batch of changes is broadcast, so the other rows are never shuffled."""
+    """The rows of the changed orders. While those can be broadcast, the other rows are never shuffled."""
     return join_lookup(rows, sized(orders_in(changes)), WORK_ORDER, "left_semi")
 
 

@@ -1,9 +1,12 @@
-"""Results stay whole when tasks fail and cached rows are lost, as they are when an executor goes."""
+"""Results stay whole when tasks fail and cached or shuffled rows are lost, as they are when an executor goes."""
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from mendwatch.operators.numbering import number_rows
+from mendwatch.operators.salting import join_distinct
+from mendwatch.operators.sequences import next_event
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.storage import cached
 from tests.comparison import rows_of
@@ -25,6 +28,36 @@ def lose_cached_blocks(spark) -> None:
         blocks.unpersist(True)
 
 
+def lose_shuffle_output(spark) -> int:
+    """Forget what the first task of every shuffle wrote, and return how many such outputs there were."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker = environment.mapOutputTracker()
+    shuffles = [int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()]
+    before = sum(map(tracker.getNumAvailableOutputs, shuffles))
+    for shuffle in filter(tracker.containsShuffle, shuffles):
+        tracker.unregisterMapOutput(shuffle, 0, environment.blockManager().shuffleServerId())
+    return before - sum(map(tracker.getNumAvailableOutputs, shuffles))
+
+
+SALTED = {
+    "distinct join": lambda rows: join_distinct(rows, rows.groupBy("k").count(), ["k"], spread_by="at"),
+    "next event": lambda rows: next_event(rows, "at", rows.withColumnRenamed("at", "then"), "then", ["k"]),
+}
+
+
+@pytest.mark.parametrize("operator", SALTED.values(), ids=SALTED)
+def test_salted_rows_go_to_the_same_tasks_when_part_of_a_shuffle_is_made_again(spark, as_if_huge, operator):
+    rows = spark.range(40_000, numPartitions=4).selectExpr(
+        "if(id % 4 = 0, id % 7, 1) as k", "timestamp_ntz '2022-01-01' + make_dt_interval(id % 211) as at"
+    )
+    result = operator(rows)
+    undisturbed = rows_of(result)
+    assert len(undisturbed) == 7 * 211
+    assert lose_shuffle_output(spark) > 0
+    assert rows_of(result) == undisturbed
+    assert lose_shuffle_output(spark) > 0, "nothing was made again"
+
+
 def test_a_retried_write_stores_each_row_once(spark, tmp_path):
     table = LakeTable(spark, str(tmp_path))
     table.replace(failing_once(spark.range(100, numPartitions=2)))
