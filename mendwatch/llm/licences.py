@@ -16,18 +16,19 @@ from mendwatch.llm.frames import read_table, row_identity, whole_text
 from mendwatch.llm.licence_texts import TERMS, Wording, known_wordings
 from mendwatch.operators.joins import broadcast_if_few
 
-GRANT = r"(?:licen[cs]ed|released|distributed|published|available)\s++under"
+GRANTED = "(?:licen[cs]ed|released|distributed|published|available)"
 # At the start of a line: a copyright statement, up to any notice that follows it, or the number of a list item.
 IGNORED = (
     r"(?md)^[^\p{L}\p{N}\n©(]*+(?:"
-    rf"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{{4}}|[\[<]y)|©|\(c\)[ \t]*+[0-9]{{4}}).*?(?={GRANT}|all rights reserved|$)"
+    r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[\[<]y)|©|\(c\)[ \t]*+[0-9]{4})"
+    rf".*?(?={GRANTED} under|all rights reserved|$)"
     r"|\(?(?:[0-9]{1,2}|[a-h]|i{1,3})[.)](?=[ \t]))"
 )
+# Openings of a notice, and spellings, that count as the same. They read so once spaces and punctuation are gone.
 LEAD_IN = (
-    r"(?:this\s++(?:work|file|code|software|project|program|library|document|text|page|content)\s++is\s++)?"
-    rf"{GRANT}\s++(?:the\s++terms\s++of\s++)?(?:(?:the|an?)\s)?"
+    "^(?:this(?:work|file|code|software|project|program|library|document|text|page|content)is)?"
+    f"{GRANTED}under(?:thetermsof)?(?:the|a(?=creative))?"
 )
-# Spellings that count as the same, as they read once all spaces and punctuation are gone.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "analyse": "analyze",
@@ -48,20 +49,21 @@ RESERVATION = "allrightsreserved"
 
 def _canonical_lines(text: Column) -> Column:
     """A text reduced to small letters, digits and line breaks."""
-
-    def with_one_lead_in(bare: Column) -> Column:
-        return F.when(bare.contains("under"), F.regexp_replace(bare, LEAD_IN, "licensed under ")).otherwise(bare)
-
-    plain = let(F.regexp_replace(F.lower(text), IGNORED, ""), with_one_lead_in)
-    return F.regexp_replace(F.replace(F.replace(plain, F.lit(" ")), F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
+    plain = F.replace(F.regexp_replace(F.lower(text), IGNORED, ""), F.lit("&"), F.lit("and"))
+    return F.regexp_replace(F.replace(plain, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
 
 
 def _digest(lines: Column) -> Column:
-    """A reservation of rights in front of further text belongs to the copyright statement."""
-    wording = F.regexp_replace(F.replace(lines, F.lit("\n")), f"{RESERVATION}(?=.)", "")
+    """Beside other text, a reservation of rights belongs to the copyright statement."""
+    wording = F.replace(lines, F.lit("\n"))
     for variant, standard in SPELLINGS.items():
         wording = F.replace(wording, F.lit(variant), F.lit(standard))
-    return F.sha2(wording, 256)
+
+    def standardised(spelt: Column) -> Column:
+        granted = F.when(spelt == RESERVATION, spelt).otherwise(F.replace(spelt, F.lit(RESERVATION)))
+        return F.when(spelt.contains("under"), F.regexp_replace(granted, LEAD_IN, "licensedunder")).otherwise(granted)
+
+    return F.sha2(let(wording, standardised), 256)
 
 
 def _passages(text: Column) -> Column:
