@@ -11,21 +11,21 @@ import numpy as np
 
 from mendwatch.llm.batches import offsets_of, ranges, run_starts, scrambled
 
-ORDER = 3
-DECAY = 0.7
-# Occurrences that skip more would weigh little. Without them the work is linear in a word's length.
+ORDER = 4
+DECAY = 0.9
+# Occurrences that skip more are not counted, which keeps the work linear in a word's length.
 MAX_SKIPPED = 2
-# The normalised kernel is raised to this power, so that unrelated words add next to nothing to a sentence.
-DEGREE = 2
 # A sort key holds a word's place in its step, the hash of a subsequence, and the characters skipped.
 WORD_BITS, HASH_BITS, SKIP_BITS = 10, 52, 2
 WORDS_PER_STEP = 2**WORD_BITS
+SIEVE_MASK = 2**18 - 1
 
 
 def _features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The unit vectors of up to WORDS_PER_STEP words, as the word, subsequence hash and weight of each entry."""
-    lengths = np.array([len(word) + 2 for word in words], dtype=np.int64)
-    letters = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), "<u4").astype(np.uint64)
+    marked = [f" {word} ".ljust(ORDER) for word in words]
+    lengths = np.fromiter(map(len, marked), np.int64, len(marked))
+    letters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
     room = np.repeat(offsets_of(lengths)[1:], lengths) - np.arange(len(letters))
     owners = np.repeat(np.arange(len(words), dtype=np.uint64), lengths) << (HASH_BITS + SKIP_BITS)
     by_place = [scrambled(letters * ORDER + place) >> (64 - HASH_BITS) << SKIP_BITS for place in range(ORDER)]
@@ -57,17 +57,22 @@ class Landmarks:
         by_hash = np.argsort(hashes, kind="stable")
         self.holders, self.weights = owners[by_hash], weights[by_hash]
         self.hashes, self.starts, self.counts = np.unique(hashes[by_hash], return_index=True, return_counts=True)
+        # Most subsequences of most words are in no landmark, which this table tells without a search.
+        self.sieve = np.zeros(SIEVE_MASK + 1, dtype=bool)
+        self.sieve[self.hashes & SIEVE_MASK] = True
 
     def kernel(self, words: Sequence[str]) -> np.ndarray:
         """A row for each of up to WORDS_PER_STEP words, and a column per landmark: 1 for the same word, 0 at least."""
         owners, hashes, weights = _features(words)
+        sifted = np.flatnonzero(self.sieve[hashes & SIEVE_MASK])
+        owners, hashes, weights = owners[sifted], hashes[sifted], weights[sifted]
         at = np.searchsorted(self.hashes, hashes) % len(self.hashes)
         shared = np.flatnonzero(self.hashes[at] == hashes)
         counts = self.counts[at[shared]]
         postings = ranges(self.starts[at[shared]], counts)
         cells = np.repeat(owners[shared] * len(self.words), counts) + self.holders[postings]
         products = np.repeat(weights[shared], counts) * self.weights[postings]
-        return np.bincount(cells, products, len(words) * len(self.words)).reshape(len(words), -1) ** DEGREE
+        return np.bincount(cells, products, len(words) * len(self.words)).reshape(len(words), -1)
 
     def project(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
         """The kernel rows of any number of words, times a vector or matrix."""

@@ -29,7 +29,11 @@ NOT_LETTERS = r"[^\p{L}\s]+"
 SENTENCE_WORDS = 12
 # So many single letters in a row are also read as one word.
 SPELT_OUT_LETTERS = 4
+# The smoothed share of toxic texts from which a word is toxic by itself: in five toxic texts and no clean one, say.
+BEYOND_DOUBT = 0.7
 REMEMBERED_WORDS = 2**19
+# The margin of a sentence in which nothing resembles a landmark. Being fixed, it keeps unfamiliar text clean.
+BIAS = -1.0
 # The logistic slope that turns a margin into a score. A margin of 1 gives 0.98.
 SLOPE = 4.0
 FOLDS = 5
@@ -40,14 +44,16 @@ class Training:
     """`texts_per_label` bounds the sample that the model is fitted on, drawn by a hash of the id.
 
     Up to `landmarks` words are taken from toxic texts, and in each later round up to `foils` more from clean sentences
-    that look toxic. `cost` is the weight of the loss against that of the margin.
+    that look toxic. Per round a text gives its worst sentence, and up to `sentences_per_text` if they look toxic.
+    `cost` is the weight of the loss against that of the margin.
     """
 
     texts_per_label: int = 2000
     landmarks: int = 192
     foils: int = 32
     rounds: int = 3
-    cost: float = 10.0
+    sentences_per_text: int = 3
+    cost: float = 3.0
 
 
 class _Sentences:
@@ -89,7 +95,7 @@ class ToxicityModel:
 
     landmarks: Landmarks | None
     coefficients: np.ndarray
-    bias: float
+    bias: float = BIAS
 
     def _read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Sentences, np.ndarray]]:
         """Some rows at a time, with their sentences and what each word of theirs adds to a margin."""
@@ -140,36 +146,51 @@ class ToxicityModel:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """Rows of `text` and `toxic`. Copies count once, and a text with both labels as toxic."""
+    """Rows of `text` and `toxic`. Copies count once, a text with both labels as toxic, and a wordless one not."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     clean, toxic = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (0, 1))
     texts = docs.select("doc_id", whole_text().alias("text"))
     drawn = texts.join(broadcast_if_few(clean.union(toxic), 2 * per_label), "doc_id")
-    return materialized(drawn.groupBy("text").agg(F.max("toxic").alias("toxic")), "sample")
+    worded = drawn.where(F.col("text").rlike(r"\p{L}"))
+    return materialized(worded.groupBy("text").agg(F.max("toxic").alias("toxic")), "sample")
 
 
-def _suspect_words(sample: DataFrame, texts: Counter, limit: int) -> list[str]:
-    """Each toxic text names its two words that lean most to toxic texts. These are the words named most often."""
+def _suspects(sample: DataFrame, limit: int) -> dict[str, float]:
+    """Words with the smoothed share of toxic texts among those that hold them.
+
+    Each toxic text names a few of its words that lean most to toxic texts, and the words named most often are taken. So
+    near copies of one toxic text cannot fill the list with its ordinary words.
+    """
     words = F.array_distinct(words_of(F.regexp_replace(F.lower("text"), NOT_LETTERS, "")))
-    held = sample.withColumn("id", F.xxhash64("text")).select("id", "toxic", F.explode(words).alias("word"))
-    in_clean = F.count_if(F.col("toxic") == 0) * min(1.0, texts[1] / texts[0])
-    leanings = held.groupBy("word").agg((F.sum("toxic") / (in_clean + 1) ** 2).alias("leaning"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("leaning"), "word"))
-    named = held.where("toxic = 1").join(leanings, "word").withColumn("place", place).where("place <= 2")
-    return [row.word for row in named.groupBy("word").count().orderBy(F.desc("count"), "word").take(limit)]
+    texts = sample.select(F.xxhash64("text").alias("id"), "toxic", words.alias("words"))
+    held = texts.withColumn("votes", F.least(2 + F.size("words") / 100, F.lit(8))).withColumn("word", F.explode("words"))
+    counts = held.groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.expr("-in_toxic / (in_clean + 1)"), "word"))
+    named = held.where("toxic = 1").join(counts, "word").withColumn("place", place)
+    named = named.where("place = 1 or (place <= votes and in_toxic >= in_clean + 3)")
+    ranked = named.groupBy("word", F.expr("in_toxic / (in_toxic + in_clean + 3) as share")).count()
+    return {row.word: row.share for row in ranked.orderBy(F.desc("count"), "word").take(limit)}
+
+
+def _first_guess(suspects: dict[str, float]) -> ToxicityModel:
+    """A smooth function that is positive at about those suspects which are mostly found in toxic texts."""
+    landmarks = Landmarks(list(suspects))
+    ridge = landmarks.kernel(landmarks.words) + np.eye(len(suspects)) / 2
+    return ToxicityModel(landmarks, np.linalg.solve(ridge, -2 * BIAS * np.array(list(suspects.values()))))
 
 
 def _solve_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """The weights, bias last, that minimise their norm plus the squared hinge loss, by damped Newton steps."""
-    signed = np.column_stack([features, np.ones(len(features))]) * signs[:, None]
+    """The weights that minimise their norm plus the squared hinge loss at a fixed BIAS, by damped Newton steps."""
+    signed, needed = features * signs[:, None], 1 - signs * BIAS
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + cost * np.square(np.maximum(1 - signed @ weights, 0)).sum()
+        return weights @ weights + cost * np.square(np.maximum(needed - signed @ weights, 0)).sum()
 
     weights = np.zeros(signed.shape[1])
     while True:
-        inside = signed[signed @ weights < 1]
-        goal = np.linalg.solve(np.eye(len(weights)) / cost + inside.T @ inside, inside.sum(axis=0))
+        short = signed @ weights < needed
+        inside = signed[short]
+        goal = np.linalg.solve(np.eye(len(weights)) / cost + inside.T @ inside, needed[short] @ inside)
         best = min((weights + (goal - weights) / 2**halvings for halvings in range(12)), key=loss)
         if loss(best) >= loss(weights) * (1 - 1e-9):
             return weights
@@ -185,8 +206,16 @@ def fit_sentences(
     rows = {word: row for row, word in enumerate(vocabulary)}
     of_words = landmarks.project(vocabulary, whitening)
     features = np.array([of_words[[rows[word] for word in sentence]].sum(axis=0) for sentence in sentences])
-    weights = _solve_svm(features, np.repeat([1, -1], [len(toxic), len(clean)]), cost)
-    return ToxicityModel(landmarks, whitening @ weights[:-1], float(weights[-1]))
+    return ToxicityModel(landmarks, whitening @ _solve_svm(features, np.repeat([1, -1], [len(toxic), len(clean)]), cost))
+
+
+def _variants(toxic: Sequence[Sequence[str]], suspects: dict[str, float]) -> Iterator[list[str]]:
+    """More toxic sentences: a worst word that is beyond doubt alone, and in its place with a character inserted."""
+    for number, (word, *others) in enumerate(toxic):
+        if suspects.get(word, 0) >= BEYOND_DOUBT:
+            at = 1 + number % len(word)
+            yield [word]
+            yield [f"{word[:at]}*{word[at:]}", *others]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -196,21 +225,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     as clean otherwise.
     """
     sample = _sample(docs, labels, training.texts_per_label)
-    texts = Counter(dict(sample.groupBy("toxic").count().collect()))
-    words = _suspect_words(sample, texts, training.landmarks) if len(texts) == 2 else []
-    if not words:
-        return ToxicityModel(None, np.zeros(0), 1.0 if set(texts) == {1} else -1.0)
-
-    model = ToxicityModel(Landmarks(words), np.ones(len(words)), -float(len(words)))
-    # A sentence without words is clean, which keeps the bias negative.
-    clean: set[tuple[str, ...]] = {()}
+    present = {row.toxic for row in sample.select("toxic").distinct().collect()}
+    suspects = _suspects(sample, training.landmarks) if len(present) == 2 else {}
+    if not suspects:
+        return ToxicityModel(None, np.zeros(0), -BIAS if present == {1} else BIAS)
+
+    model, clean = _first_guess(suspects), set()
     for _ in range(training.rounds):
-        worst = model.worst_sentences(sample, per_text=2)
-        toxic = [row.words for row in worst if row.toxic and (row.rank == 0 or row.margin > 0)]
-        clean.update(tuple(sorted(row.words)) for row in worst if not row.toxic)
-        foils = Counter(word for row in worst if not row.toxic for word in row.words[:1] if word not in words)
-        words = words + [word for word, _ in foils.most_common(training.foils)]
-        model = fit_sentences(toxic, sorted(clean), Landmarks(words), training.cost)
+        worst, words = model.worst_sentences(sample, training.sentences_per_text), model.landmarks.words
+        worded = [row for row in worst if row.toxic and row.words]
+        toxic = [row.words for row in worded if row.rank == 0 or suspects.get(row.words[0], 0) >= BEYOND_DOUBT]
+        hard = [row.words for row in worst if not row.toxic and (row.rank == 0 or row.margin > 0)]
+        clean.update(tuple(sorted(sentence)) for sentence in hard)
+        foils = Counter(word for sentence in hard for word in sentence[:1] if word not in words)
+        landmarks = Landmarks(words + [word for word, _ in foils.most_common(training.foils)])
+        model = fit_sentences([*toxic, *_variants(toxic, suspects)], sorted(clean), landmarks, training.cost)
     return model
 
 
