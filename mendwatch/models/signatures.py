@@ -12,13 +12,11 @@ from mendwatch.analytics.populations import known
 from mendwatch.columns import PRE_READINGS, SHOP, WORK_ORDER
 from mendwatch.functions.codes import OPEN_STATUS, is_ok, is_vibration, shop
 from mendwatch.models.clustering import with_clusters
-from mendwatch.operators.neighbours import nearest_neighbours
+from mendwatch.operators.neighbours import DEFAULT_CELL_SIZE, nearest_neighbours
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import materialized
 
 CLUSTER_SEEDS = (1, 2)
-# A suggestion may be this much farther away than the very nearest; readings are no more exact than that.
-MATCH_SLACK = 0.2
 
 
 def cluster_patterns(checks: DataFrame, patterns: int = 4) -> DataFrame:
@@ -32,12 +30,12 @@ def cluster_patterns(checks: DataFrame, patterns: int = 4) -> DataFrame:
     return with_clusters(shapes, learner, CLUSTER_SEEDS).drop("features")
 
 
-def suggest_repairs(checks: DataFrame) -> DataFrame:
-    """For each open vibration finding, a passed repair in its shop that started from nearly the same readings."""
+def suggest_repairs(checks: DataFrame, cell_size: int = DEFAULT_CELL_SIZE) -> DataFrame:
+    """For each open vibration finding, the passed repair in its shop that started from the nearest readings."""
     measured = checks.where(is_vibration() & known("equipment_code", *PRE_READINGS)).select("*", shop())
     still_open = measured.where(F.col("status") == OPEN_STATUS).select(*SHOP, "work_order_no", *PRE_READINGS)
     passed = measured.where(is_ok()).withColumnRenamed("work_order_no", "match_order_no")
-    return nearest_neighbours(still_open, passed, SHOP, PRE_READINGS, "match_order_no", MATCH_SLACK)
+    return nearest_neighbours(still_open, passed, SHOP, PRE_READINGS, "match_order_no", cell_size=cell_size)
 
 
 def vibration_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
