@@ -12,6 +12,7 @@ from mendwatch.functions.codes import VERDICTS, is_recheck, shop, tidy_code
 from mendwatch.functions.times import day_of
 from mendwatch.operators.dedupe import first_per_key
 from mendwatch.sources.tables import Tables
+from mendwatch.storage import materialized
 
 STATES = range(len(VERDICTS))
 
@@ -22,8 +23,9 @@ def latest_conditions(checks: DataFrame) -> DataFrame:
         *CHECKPOINT, "work_order_no", "close_date", "status", F.col("health2").alias("present_status")
     )
     newest_first = [F.desc("close_date"), F.desc("work_order_no"), "status", F.asc_nulls_last("present_status")]
-    orders = rechecks.groupBy(*CHECKPOINT).agg(F.count_distinct("work_order_no").alias("work_orders"))
-    return first_per_key(rechecks, CHECKPOINT, newest_first).join(orders, list(CHECKPOINT))
+    per_order = materialized(first_per_key(rechecks, [*CHECKPOINT, "work_order_no"], newest_first), "orders")
+    orders = per_order.groupBy(*CHECKPOINT).agg(F.count("*").alias("work_orders"))
+    return first_per_key(per_order, CHECKPOINT, newest_first).join(orders, list(CHECKPOINT))
 
 
 def _shop_chains(checks: DataFrame) -> DataFrame:

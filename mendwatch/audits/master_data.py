@@ -62,33 +62,49 @@ def attribute_owners(checks: DataFrame, departments: DataFrame, run_day: date) -
 
 
 def find_ownership_conflicts(checks: DataFrame, departments: DataFrame, run_day: date) -> DataFrame:
-    """The spans up to `run_day` in which a shop had no owner or several, with the rechecks booked in each."""
+    """The spans up to `run_day` in which a shop had no owner or several, with the rechecks booked in each.
+
+    Every shop that is listed or has a recheck begins without an owner, in a span whose first_day is null.
+    """
+    rechecks = checks.where(is_recheck() & F.col("equipment_code").isNotNull())
+    days = materialized(rechecks.groupBy("comp_code", shop(), day_of("done_on").alias("day")).count(), "days")
+    timeline = ownership_timeline(departments).drop("dept_code")
+    shops = days.select(*SHOP).union(ownership_periods(departments).select(*SHOP))
+    before_any = shops.unionByName(timeline, allowMissingColumns=True).groupBy(*SHOP)
+    before_any = before_any.agg(F.min("from_day").alias("until_day"), F.lit(0).alias("owners"))
+    faulty = timeline.where((F.col("owners") != 1) & (F.col("from_day") <= F.lit(run_day)))
+
     last_day = F.least(F.date_sub("until_day", 1), F.lit(run_day)).alias("last_day")
-    faulty = ownership_timeline(departments).where((F.col("owners") != 1) & (F.col("from_day") <= F.lit(run_day)))
-    spans = faulty.select(*SHOP, F.col("from_day").alias("first_day"), last_day, "owners")
-    days = checks.where(is_recheck()).groupBy("comp_code", shop(), day_of("done_on").alias("day")).count()
-    days = days.select(F.struct(*days.columns).alias("booked"))
+    spans = faulty.unionByName(before_any, allowMissingColumns=True)
+    spans = spans.select(*SHOP, F.col("from_day").alias("first_day"), last_day, "owners")
+    booked = days.select(F.struct(*days.columns).alias("booked"))
     same_shop = [F.col(key) == F.col("booked")[key] for key in SHOP]
-    in_span = F.col("booked.day").between(F.col("first_day"), F.col("last_day"))
-    rechecks = F.zeroifnull(F.sum("booked.count")).alias("rechecks")
-    return spans.join(days, [*same_shop, in_span], "left").groupBy(*spans.columns).agg(rechecks)
+    in_span = F.col("booked.day").between(F.coalesce("first_day", "booked.day"), F.col("last_day"))
+    total = F.zeroifnull(F.sum("booked.count")).alias("rechecks")
+    return spans.join(booked, [*same_shop, in_span], "left").groupBy(*spans.columns).agg(total)
 
 
 def suggest_machine_codes(checks: DataFrame, equipment: DataFrame) -> DataFrame:
-    """Rechecked machine codes that are not listed, but would be in upper case and without outer spaces."""
-    listed = machine_texts(equipment).select(*MACHINE).distinct()
-    untidy = checks.where(is_recheck() & (F.col("equipment_code") != tidy_code("equipment_code")))
+    """Rechecked machine codes that are not listed, with a listed one that differs only in case or outer spaces.
+
+    Of several such spellings the tidy one is suggested, or else the least.
+    """
+    listed = machine_texts(equipment).select(*MACHINE)
+    tidy = tidy_code("equipment_code").alias("tidy")
+    best = F.min(F.struct(F.col("equipment_code") != tidy, "equipment_code"))["equipment_code"]
     return (
-        untidy.groupBy(*MACHINE, tidy_code("equipment_code").alias("suggested_code"))
+        checks.where(is_recheck())
+        .groupBy(*MACHINE)
         .agg(F.count("*").alias("rechecks"))
         .join(listed, list(MACHINE), "left_anti")
-        .join(listed.toDF("comp_code", "suggested_code"), ["comp_code", "suggested_code"], "left_semi")
+        .select("*", tidy)
+        .join(listed.groupBy("comp_code", tidy).agg(best.alias("suggested_code")), ["comp_code", "tidy"])
         .select(*MACHINE, "suggested_code", "rechecks")
     )
 
 
 def _lookup_faults(rechecks: DataFrame, texts: DataFrame, keys: Sequence[str], text: str, table: str) -> DataFrame:
-    in_use = rechecks.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("rechecks"))
+    in_use = rechecks.dropna(subset=list(keys)).groupBy(*keys).agg(F.sum("count").alias("rechecks"))
     listed = texts.groupBy(*keys).agg(
         F.count("*").alias("matching_rows"), F.count_distinct(text).alias("distinct_texts")
     )
@@ -98,7 +114,7 @@ def _lookup_faults(rechecks: DataFrame, texts: DataFrame, keys: Sequence[str], t
 
 def find_description_gaps(checks: DataFrame, master: MasterData) -> DataFrame:
     """Rechecked machines and checkpoints that do not have exactly one description row."""
-    rechecks = checks.where(is_recheck())
+    rechecks = materialized(checks.where(is_recheck()).groupBy(*CHECKPOINT).count(), "checkpoints")
     machines = _lookup_faults(rechecks, machine_texts(master.equipment), MACHINE, "equipment_name", "equipment")
     checkpoints = _lookup_faults(rechecks, checkpoint_texts(master.elements), CHECKPOINT, "element_name", "elements")
     both = checkpoints.unionByName(machines, allowMissingColumns=True)

@@ -47,28 +47,29 @@ OWNERSHIP_CONFLICTS = f"""
     turns as (
         select comp_code, code, start_date as first_day from periods
         union select comp_code, code, close_date + 1 from periods where close_date is not null
+        union select comp_code, code, null from departments
+        union select comp_code, {SHOP}, null from checks where {IS_RECHECK} and equipment_code is not null
     ),
     spans as (
         select comp_code, code as shop, first_day,
-            least(lead(first_day) over (partition by comp_code, code order by first_day) - 1, {RUN_DAY}) as last_day,
+            least(lead(first_day) over in_time - 1, {RUN_DAY}) as last_day,
             (select count(distinct dept_code) from periods d
                 where d.comp_code = t.comp_code and d.code = t.code and {in_force("t.first_day")}) as owners
-        from turns t
+        from turns t window in_time as (partition by comp_code, code order by first_day nulls first)
     )
     select *,
         (select count(*) from checks c
             where {IS_RECHECK} and c.comp_code = s.comp_code and {SHOP} = s.shop
-                and done_on::date between first_day and last_day) as rechecks
-    from spans s where owners <> 1 and first_day <= {RUN_DAY}
+                and done_on::date between coalesce(first_day, done_on::date) and last_day) as rechecks
+    from spans s where owners <> 1 and (first_day is null or first_day <= {RUN_DAY})
 """
 
 MACHINE_CODE_SUGGESTIONS = f"""
-    select comp_code, equipment_code, upper(trim(equipment_code, ' ')) as suggested_code, count(*) as rechecks
-    from checks c
-    where {IS_RECHECK}
-        and not exists (from equipment q where q.comp_code = c.comp_code and code = equipment_code)
-        and exists (from equipment q where q.comp_code = c.comp_code and code = upper(trim(equipment_code, ' ')))
-    group by all
+    select c.comp_code, equipment_code,
+        first(code order by code <> upper(trim(code, ' ')), code) as suggested_code, rechecks
+    from (select comp_code, equipment_code, count(*) as rechecks from checks where {IS_RECHECK} group by all) c
+    join equipment q on q.comp_code = c.comp_code and upper(trim(code, ' ')) = upper(trim(equipment_code, ' '))
+    group by all having not bool_or(code = equipment_code)
 """
 
 DESCRIPTION_GAPS = f"""
