@@ -1,48 +1,61 @@
 """Drop repeated rows and join them with a large lookup in a single shuffle.
 
 Copies of a row share its key, so the shuffle and sort that take rows to their lookup also bring the copies together.
-Spark cannot split the partitions of such a shuffle. Hot keys are therefore found in a sample and salted.
+Spark cannot split the partitions of such a shuffle. Hot keys are therefore counted first and salted.
 """
 
 from collections.abc import Sequence
-from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mendwatch.functions.literals import long_array
 from mendwatch.operators.joins import join_lookup, joins_without_shuffle
+from mendwatch.storage import materialized
 
 SAMPLE_SHARE = 0.001
-# A key is hot if it holds this share of an average task's rows, and is seen often enough for that not to be chance.
+# A key is hot if it holds this share of an average task's rows. In a sample it must also be seen too often for chance.
 HOT_SHARE_OF_TASK = 0.25
 MIN_SIGHTINGS = 10
 # Salted rows are spread over slots of about this share of a task.
 SLOT_SHARE_OF_TASK = 0.05
-MAX_HOT_KEYS = 1000
 
 
-class _Salting(NamedTuple):
-    """The hashes of the hot keys, and the number of slots that each of them gets."""
+class Census(NamedTuple):
+    """The distinct `keys` of some rows, and `counts`: exact ones per key, and sampled ones per key and `_part`."""
 
-    hot_keys: Sequence[int]
-    salts: int
+    keys: DataFrame
+    counts: DataFrame
 
 
-def _choose_salting(rows: DataFrame, keys: Sequence[str], spread_by: str) -> _Salting | None:
-    """None if salting would not do: too many keys are hot, or one value of `spread_by` is hot by itself."""
-    hashes = (F.xxhash64(*keys).alias("key"), F.xxhash64(spread_by).alias("part"))
-    sightings = rows.sample(SAMPLE_SHARE, seed=1).select(*hashes).rollup("key", "part").count()
-    largest = sightings.where(F.col("count") >= MIN_SIGHTINGS).orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    if not largest:
-        return _Salting([], 1)
-    # The largest group of a rollup is its grand total, and a key's own total has no part.
-    per_task = largest[0]["count"] / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = [group for group in largest if group.key is not None and group["count"] > HOT_SHARE_OF_TASK * per_task]
-    if len(hot) >= MAX_HOT_KEYS or any(group.part is not None for group in hot):
+def count_keys(rows: DataFrame, keys: Sequence[str], spread_by: str | None) -> Census:
+    """Take a census in one pass. A part of a key is those of its rows that agree in `spread_by`."""
+    whole = F.lit(None).cast("long")
+    parts = F.array(whole)
+    if spread_by:
+        parts = F.when(F.col("_draw") < SAMPLE_SHARE, F.array(whole, F.xxhash64(spread_by))).otherwise(parts)
+    sightings = rows.withColumn("_draw", F.rand(seed=1)).select(*keys, F.explode(parts).alias("_part"))
+    counts = materialized(sightings.groupBy(*keys, "_part").count(), "census")
+    return Census(counts.where("_part is null").select(*keys), counts)
+
+
+def _choose_salts(census: Census) -> Column | None:
+    """The number of slots for a row's key. None if salting would not do, because one part is hot by itself.
+
+    At most four keys per shuffle partition can be hot, which bounds what is collected.
+    """
+    is_key, size = F.col("_part").isNull(), F.col("count")
+    total, largest_part = census.counts.agg(F.sum(F.when(is_key, size)), F.max(F.when(~is_key, size))).first()
+    per_task = (total or 1) / int(census.counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if (largest_part or 0) >= max(MIN_SIGHTINGS, HOT_SHARE_OF_TASK * per_task * SAMPLE_SHARE):
         return None
-    hottest = max((group["count"] for group in hot), default=1)
-    return _Salting([group.key for group in hot], ceil(hottest / (SLOT_SHARE_OF_TASK * per_task)))
+    hot = census.counts.where(is_key & (size > max(MIN_SIGHTINGS, HOT_SHARE_OF_TASK * per_task)))
+    key = F.xxhash64(*census.keys.columns)
+    salts = dict(hot.select(key, F.ceil(size / (SLOT_SHARE_OF_TASK * per_task))).collect())
+    if not salts:
+        return F.lit(1)
+    return F.when(key.isin(*salts), F.map_from_arrays(long_array(salts), long_array(salts.values()))[key]).otherwise(1)
 
 
 def _without_copies(slotted: DataFrame, spread_by: str) -> DataFrame:
@@ -52,18 +65,19 @@ def _without_copies(slotted: DataFrame, spread_by: str) -> DataFrame:
     return marked.where("_earlier_copy is null").drop("_earlier_copy")
 
 
-def join_distinct(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def join_distinct(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, census: Census | None = None
+) -> DataFrame:
     """The same rows as join_lookup(rows.distinct(), lookup, keys). A hot key is spread by the column `spread_by`.
 
     That plain form is used where either side is small. It is also used where one row may have very many copies,
-    because it drops them before its first shuffle.
+    because it drops them before its first shuffle. A caller that has taken the `census` already spares a pass.
     """
     is_small = joins_without_shuffle(lookup) or joins_without_shuffle(rows)
-    salting = None if is_small else _choose_salting(rows, keys, spread_by)
-    if salting is None:
+    salts = None if is_small else _choose_salts(census or count_keys(rows, keys, spread_by))
+    if salts is None:
         return join_lookup(rows.distinct(), lookup, keys)
 
-    salts = F.when(F.xxhash64(*keys).isin(salting.hot_keys), salting.salts).otherwise(1)
     slotted = rows.withColumn("_slot", F.xxhash64(*keys, F.pmod(F.hash(spread_by), salts)))
     in_every_slot = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).select(
         F.xxhash64(*keys, "_salt").alias("_lookup_slot"),

@@ -1,26 +1,24 @@
 """Look backwards and forwards along the ordered rows of a group, however large the group is.
 
-A window sends each group to one task. Here a sample first finds the large groups and cuts them into slices.
-Windows run inside each slice, and a summary of each slice carries the result across the cuts.
+A window sends each group to one task. Here a sample first finds the large groups and cuts them into slices, and those
+again until none is large. Windows run inside each slice, and its summary carries the result across the cuts.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mendwatch.functions.literals import long_array
 from mendwatch.functions.times import micros
 from mendwatch.operators.joins import broadcast_if_few, join_lookup
+from mendwatch.storage import materialized
 
 SLICE_ROWS_SETTING = "spark.mendwatch.sliceRows"
-DEFAULT_SLICE_ROWS = 10_000
-# The sample never exceeds this many rows; with more data the slices grow instead.
-MAX_SAMPLE_ROWS = 20_000
-# A group is cut once it appears this often in the sample.
+DEFAULT_SLICE_ROWS = 250_000
+# A group or slice is cut once it appears this often in the sample, and at no more than so many places at a time.
 MIN_SLICES = 3
+CUTS_AT_A_TIME = 127
 
 
 class Fold(NamedTuple):
@@ -61,63 +59,66 @@ class OrderedGroups:
         self.keys = keys
         self.position = position
         stride = int(sample_from.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        sample = (
-            sample_from.select(F.rand(seed=1).alias("draw"), F.xxhash64(*keys), position)
-            .where(F.col("draw") < 1 / stride)
-            .orderBy("draw")
-            .take(MAX_SAMPLE_ROWS)
-        )
-        sizes = Counter(group for _, group, _ in sample)
-        self.large_groups = {group for group, size in sizes.items() if size >= MIN_SLICES}
-        self.cuts = sorted({cut for _, group, cut in sample if group in self.large_groups})
+        sample = materialized(sample_from.select(*keys, position).where(F.rand(seed=1) < 1 / stride), "sample")
+        shares = F.expr(f"array({', '.join(str(n / (CUTS_AT_A_TIME - 1)) for n in range(CUTS_AT_A_TIME))})")
+        cuts = F.array_distinct(F.percentile_approx(position, shares)).alias("_cuts")
+        # Per level, the `_cuts` of each slice that the levels before have left too large.
+        self._levels: list[DataFrame] = []
+        self._most_slices = 0
+        while True:
+            between_cuts = self._sliced(sample).where("_slice.after").groupBy(*keys, "_slice")
+            crowded = between_cuts.agg(cuts, F.count("*").alias("_size")).where(F.col("_size") >= MIN_SLICES)
+            if not (count := crowded.count()):
+                break
+            level = materialized(crowded.drop("_size"), "cuts")
+            self._levels.append(broadcast_if_few(level, count * CUTS_AT_A_TIME))
+            self._most_slices += count * (2 * CUTS_AT_A_TIME + 1)
 
     def scan(self, rows: DataFrame, *folds: Fold) -> DataFrame:
         """Add a column per fold. Rows that share a position may or may not see one another.
 
         Working columns stay on the result, so that a following scan needs no further shuffle.
         """
-        if not self.cuts:
+        if not self._levels:
             return rows.withColumns({fold.name: fold.over(self.keys, self.position) for fold in folds})
         if "_slice" not in rows.columns:
-            rows = self._sliced(rows)
+            # The rows on a cut may be very many, and all alike, so they are salted by the partition they come from.
+            rows = self._sliced(rows).withColumn("_salt", F.when(~F.col("_slice.after"), F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
         inside = rows.withColumns({fold.name: fold.over([*slice_keys, "_salt"], self.position) for fold in folds})
         summaries = (
-            rows.where(self._is_large())
+            rows.where("_large")
             .groupBy(*slice_keys)
             .agg(*(fold.aggregate(fold.value).alias(fold.name) for fold in folds))
         )
         beyond = [fold._replace(value=F.col(fold.name)).over(self.keys, "_slice").alias(fold.name) for fold in folds]
         carried = summaries.select(*slice_keys, F.struct(*beyond).alias("_beyond"))
-        most_slices = len(self.large_groups) * (2 * len(self.cuts) + 1)
         return (
-            join_lookup(inside, broadcast_if_few(carried, most_slices), slice_keys)
+            join_lookup(inside, broadcast_if_few(carried, self._most_slices), slice_keys)
             .withColumns({fold.name: fold.combine(F.col(fold.name), F.col("_beyond")[fold.name]) for fold in folds})
             .drop("_beyond")
         )
 
-    def _is_large(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.large_groups)
-
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Even slices lie between two cuts, and odd slices hold the rows on a cut.
-
-        Those may be very many, and all alike, so they are salted by the partition that they come from.
-        """
-        cuts = long_array(self.cuts)
-        position = F.col(self.position)
-        halving_steps = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-        cuts_reached = F.aggregate(
-            halving_steps,
-            F.lit(0),
-            lambda count, step: F.when(F.get(cuts, count + step - 1) <= position, count + step).otherwise(count),
-        )
-        on_cut = F.get(cuts, F.col("_reached") - 1).eqNullSafe(position)
-        return rows.withColumn("_reached", F.when(self._is_large(), cuts_reached).otherwise(0)).select(
-            *rows.columns,
-            (2 * F.col("_reached") - on_cut.cast("int")).alias("_slice"),
-            F.when(on_cut, F.spark_partition_id()).otherwise(0).alias("_salt"),
-        )
+        """Add `_slice`: the last `cut` that a row has reached, if any, and whether it lies `after` it or on it."""
+        position, cuts = F.col(self.position), F.col("_cuts")
+        uncut = F.struct(F.lit(None).cast("long").alias("cut"), F.lit(True).alias("after"))
+        rows = rows.withColumns({"_slice": uncut, "_large": F.lit(False)})
+        for level in self._levels:
+            cuts_reached = F.aggregate(
+                F.lit([2**power for power in reversed(range(CUTS_AT_A_TIME.bit_length()))]),
+                F.lit(0),
+                lambda count, step: F.when(F.get(cuts, count + step - 1) <= position, count + step).otherwise(count),
+            )
+            last_cut = F.coalesce(F.get(cuts, cuts_reached - 1), "_slice.cut")
+            finer = F.struct(F.col("_cut").alias("cut"), (~position.eqNullSafe(F.col("_cut"))).alias("after"))
+            rows = (
+                join_lookup(rows, level, [*self.keys, "_slice"])
+                .withColumn("_cut", last_cut)
+                .withColumns({"_slice": finer, "_large": F.col("_large") | cuts.isNotNull()})
+                .drop("_cuts", "_cut")
+            )
+        return rows
 
 
 def label_runs(groups: OrderedGroups, rows: DataFrame, value: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
-from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,8 +13,6 @@ from mendwatch.defaults import RUN_AT
 from mendwatch.functions.codes import is_recheck, report_type, shop
 from mendwatch.functions.times import instant
 from mendwatch.operators.dedupe import fingerprint
-from mendwatch.operators.joins import join_lookup
-from mendwatch.operators.salting import join_distinct
 from mendwatch.plans.names import every_name, with_names
 from mendwatch.plans.ownership import in_owned_shops, owners_at
 from mendwatch.sources.schemas import CHECKS
@@ -80,8 +78,7 @@ def described(facts: DataFrame, master: MasterData, run_at: datetime, drop_repea
     The three lookups hold no repeats, so distinct facts give distinct rows. That lets the report drop repeats
     before its joins multiply the rows, in the same shuffle that takes the facts to their names.
     """
-    join = partial(join_distinct, spread_by="work_order_no") if drop_repeats else join_lookup
-    return with_names(facts, master, every_name, join).join(owners_at(master.departments, run_at), list(SHOP))
+    return with_names(facts, master, every_name, drop_repeats).join(owners_at(master.departments, run_at), list(SHOP))
 
 
 def recheck_report(checks: DataFrame, master: MasterData, run_at: datetime, carry: Sequence[str] = ()) -> DataFrame:
@@ -141,11 +138,15 @@ def report_for_day(
 
 
 def report_preview(spark: SparkSession, data_dir: str, size: int = 10, run_at: datetime = RUN_AT) -> DataFrame:
-    """A few report rows of the newest orders, for a look before a write.
+    """Any few report rows, for a look before a write.
 
-    The orders are picked from their codes alone. Their numbers then reach the Parquet scan, which can skip the rest.
+    Reading stops at the first facts found, and goes on only if some of them were copies.
     """
     tables = Tables(spark, data_dir)
-    reported = report_facts(tables.checks, tables.master, run_at).select("work_order_no").distinct()
-    newest = [number for (number,) in reported.orderBy(F.desc("work_order_no")).take(size)]
-    return recheck_report(tables.checks.where(F.col("work_order_no").isin(newest)), tables.master, run_at).limit(size)
+    facts = report_facts(tables.checks, tables.master, run_at).withColumn("print", fingerprint(FACT_COLUMNS)[0])
+    found = more = facts.limit(size).toArrow()
+    while more.num_rows == size and len(seen := found["print"].unique()) < size:
+        more = facts.where(~F.col("print").isin(seen.to_pylist())).limit(size).toArrow()
+        found = pa.concat_tables([found, more])
+    few = spark.createDataFrame(found, facts.schema).drop("print").distinct()
+    return described(few, tables.master, run_at).select(*REPORT_COLUMNS).limit(size)

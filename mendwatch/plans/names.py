@@ -5,6 +5,7 @@ the on-demand report prints a name only if there is no doubt about it.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from mendwatch.columns import CHECKPOINT, MACHINE
 from mendwatch.functions.text import single_line
 from mendwatch.operators.joins import join_lookup, joins_without_shuffle, measures_small
+from mendwatch.operators.salting import count_keys, join_distinct
 from mendwatch.sources.tables import MasterData
-from mendwatch.storage import materialized
 
 NameRule = Callable[[DataFrame, Sequence[str], str], DataFrame]
-LookupJoin = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+# The column by which the rows of a hot checkpoint are spread over several tasks.
+SPREAD_BY = "work_order_no"
 
 
 def machine_texts(equipment: DataFrame) -> DataFrame:
@@ -42,20 +44,24 @@ def sole_name(texts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return counted.where(F.col("_rows") == 1).drop("_rows")
 
 
-def with_names(rows: DataFrame, master: MasterData, rule: NameRule, join: LookupJoin = join_lookup) -> DataFrame:
-    """Add equipment_name and element_name, null where the rule finds none.
+def with_names(rows: DataFrame, master: MasterData, rule: NameRule, drop_repeats: bool = False) -> DataFrame:
+    """Add equipment_name and element_name, null where the rule finds none, to all rows or to the distinct ones.
 
     Both tables grow with the plant. Once they are too large to broadcast, the names are first gathered per
-    checkpoint in use, so that the wide rows are shuffled for one `join` and not for two.
+    checkpoint in use, so that the wide rows are shuffled for one join and not for two.
     """
     machines = rule(machine_texts(master.equipment), MACHINE, "equipment_name")
     checkpoints = rule(checkpoint_texts(master.elements), CHECKPOINT, "element_name")
     if joins_without_shuffle(master.equipment):
+        join = partial(join_distinct, spread_by=SPREAD_BY) if drop_repeats else join_lookup
         return join_lookup(join(rows, checkpoints, CHECKPOINT), machines, MACHINE)
-    in_use = materialized(rows.select(*CHECKPOINT).distinct(), "checkpoints")
+    census = count_keys(rows, CHECKPOINT, SPREAD_BY if drop_repeats else None)
+    in_use = census.keys
     if measures_small(in_use):
         # Spark moves these joins down to the scans, so a small batch or selection shuffles only the names it needs.
         machines = machines.join(F.broadcast(in_use), list(MACHINE), "left_semi")
         checkpoints = checkpoints.join(F.broadcast(in_use), list(CHECKPOINT), "left_semi")
     names = join_lookup(in_use.join(checkpoints, list(CHECKPOINT), "left"), machines, MACHINE)
-    return join(rows, names, CHECKPOINT)
+    if drop_repeats:
+        return join_distinct(rows, names, CHECKPOINT, SPREAD_BY, census)
+    return join_lookup(rows, names, CHECKPOINT)

@@ -9,14 +9,13 @@ from hashlib import sha256
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mendwatch.functions.text import TAB
 from mendwatch.operators.joins import MAX_BROADCAST_ROWS
-from mendwatch.operators.numbering import number_rows
-from mendwatch.plans.export_layout import HEADING_LINES
-from mendwatch.storage import Location, cached
+from mendwatch.plans.export_layout import HEADER, HEADING_LINES
+from mendwatch.storage import Location, checkpointed
 
 EXPORT_PREFIX = "recheck_ok_"
 EXPORT_SUFFIX = ".xls"
@@ -33,19 +32,26 @@ def _name_for_files(user_name: str) -> str:
 
 
 def _numbered_lines(headings: DataFrame, records: DataFrame, export_count: int) -> DataFrame:
-    """(request_id, sno, line_text) in partitions that follow one another; an export's heading has sno 0."""
+    """(request_id, sno, line_text), each export's numbers rising from one partition to the next; its heading has 0.
+
+    The lines are frozen and numbered where they lie. Only their counts per export and partition are shuffled.
+    """
     lines = headings.select("request_id", F.lit(False).alias("is_record"), "line_text").unionByName(
         records.select("request_id", F.lit(True).alias("is_record"), "line_text")
     )
-    # Sorting into ranges reads its input twice, and a selection is far smaller than the table it comes from.
-    with cached(lines) as selected:
-        lines = number_rows(selected, selected.columns, "line_no")
-    starts = lines.where("not is_record").select("request_id", F.col("line_no").alias("heading_no"))
-    if export_count <= MAX_BROADCAST_ROWS:
-        lines = lines.join(F.broadcast(starts), "request_id")
+    lines = checkpointed(
+        lines.sortWithinPartitions("request_id", "is_record").select(
+            "request_id", "line_text", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("id")
+        )
+    )
+    earlier_parts = Window.partitionBy("request_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.zeroifnull(F.sum(F.count("*")).over(earlier_parts)) - F.min("id")
+    shifts = lines.groupBy("request_id", "part").agg(shift.alias("shift"))
+    if export_count * lines.rdd.getNumPartitions() <= MAX_BROADCAST_ROWS:
+        lines = lines.join(F.broadcast(shifts), ["request_id", "part"])
     else:
-        lines = lines.join(starts, "request_id").repartitionByRange("line_no")
-    return lines.select("request_id", (F.col("line_no") - F.col("heading_no")).alias("sno"), "line_text")
+        lines = lines.join(shifts, ["request_id", "part"]).repartitionByRange("request_id", "id")
+    return lines.select("request_id", (F.col("id") + F.col("shift")).alias("sno"), "line_text")
 
 
 class ExportFolder:
@@ -62,7 +68,7 @@ class ExportFolder:
         """Write all exports in one job and return their records as (request_id, sno, line_text).
 
         `headings` has one row of (request_id, user_name, line_text) per export, `records` rows of
-        (request_id, line_text). Records are sorted by their text, which begins with the work order number.
+        (request_id, line_text). Records stay in the order in which they come.
         """
         exports = headings.select("request_id", "user_name").collect()
         lines = _numbered_lines(headings, records, len(exports))
@@ -91,8 +97,11 @@ class ExportFolder:
 def export_lines(spark: SparkSession, parts: list[str]) -> DataFrame:
     """The physical lines of an export in one or more files, as raw_line and is_heading.
 
-    Lines have no numbers in a parallel read, so banner and header are recognised by their text.
+    Lines have no numbers in a parallel read, so banner and header are recognised by their text. A file without them
+    is refused, because its first records would be taken for them.
     """
     heading = [line for (line,) in spark.read.text(parts[0]).take(HEADING_LINES)]
+    if heading[HEADING_LINES - 1 :] != [TAB.join(HEADER)]:
+        raise ValueError(f"line {HEADING_LINES} of {parts[0]} is not the header of an export")
     lines = spark.read.text(parts).withColumnRenamed("value", "raw_line")
     return lines.withColumn("is_heading", F.col("raw_line").isin(heading))
