@@ -11,6 +11,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def long_array(values: Iterable[int]) -> Column:
     """A constant array of at least one whole number, sent to Spark in one call instead of one per element."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

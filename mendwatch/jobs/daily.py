@@ -1,5 +1,6 @@
-"""The daily job: read the sources, build the report, refresh every output, load the warehouse, log the run."""
+"""The daily job: read the sources, build the reports, refresh every output, load the warehouse, log the run."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mendwatch.functions.literals import quoted
 from mendwatch.jobs.runlog import RunLog, read_run_logs
 from mendwatch.jobs.settings import JobSettings, ReportOutput
-from mendwatch.plans.changes import newest_versions
+from mendwatch.plans.changes import current_checks, newest_versions
 from mendwatch.plans.daily import (
     MONTH_COLUMNS,
     REPORT_COLUMNS,
@@ -19,28 +20,39 @@ from mendwatch.plans.daily import (
 )
 from mendwatch.plans.row_flow import row_flow
 from mendwatch.sinks.lake import LakeTable, Marks
-from mendwatch.sinks.outputs import UPSERT, Lake
+from mendwatch.sinks.outputs import REPLACE, UPSERT, Lake
 from mendwatch.sinks.warehouse import truncate_load, verify_load
+from mendwatch.sources.feed import FeedMark, Increment, next_increment, taken_through
 from mendwatch.sources.tables import MasterData, Tables
 
 LOADED_THROUGH = "loaded_through"
+TAKEN_CHANGES = "taken_changes"
 LAST_RUN = "last_run"
-# The action reported for an output that an earlier attempt of the same run has refreshed.
+# The actions reported for an output that an earlier attempt of the same run has refreshed, or that has nothing new.
 ALREADY_REFRESHED = "already refreshed"
+UNCHANGED = "unchanged"
 
 
-def stored_mark(table: LakeTable) -> datetime | None:
-    """The time up to which all loaded changes have reached a table; None if none have."""
-    mark = table.manifest().marks.get(LOADED_THROUGH) if table.exists() else None
-    return datetime.fromisoformat(mark) if mark else None
+def stored_mark(table: LakeTable) -> FeedMark | None:
+    """How far the change feed has reached a table; None if no change has."""
+    marks = table.manifest().marks if table.exists() else {}
+    if not marks.get(LOADED_THROUGH):
+        return None
+    return FeedMark(datetime.fromisoformat(marks[LOADED_THROUGH]), marks[TAKEN_CHANGES])
 
 
-def load_mark(mark: datetime | None) -> Marks:
-    return {LOADED_THROUGH: mark.isoformat() if mark else None}
+def load_mark(mark: FeedMark | None) -> Marks:
+    return {LOADED_THROUGH: mark and mark.loaded_at.isoformat(), TAKEN_CHANGES: mark and mark.taken}
+
+
+def increment_for(table: LakeTable, tables: Tables, until: datetime | None) -> Increment | None:
+    """The changes that have not reached a table yet."""
+    return next_increment(tables.changes, stored_mark(table), f"{table.folder}/marks", until)
 
 
 def _shaped(report: DataFrame, output: ReportOutput) -> DataFrame:
-    report = with_month(report).drop(*(name for name in MONTH_COLUMNS if name not in output.partition_columns))
+    if derived := set(output.partition_columns).intersection(MONTH_COLUMNS).difference(report.columns):
+        report = with_month(report).drop(*set(MONTH_COLUMNS) - derived)
     return with_headings(report) if output.published_headings else report
 
 
@@ -49,14 +61,14 @@ class _Batch(NamedTuple):
 
     checks: DataFrame
     report: DataFrame
-    mark: datetime | None
+    mark: FeedMark | None
 
 
 class DailyJob:
     """Keeps the outputs named in its settings, each in a lake folder of its name.
 
-    A history run reports the whole history and replaces every output. An incremental run reports the changes
-    loaded since the output's mark and merges them as the output's settings say. The mark is published together
+    A history run reports the whole history and replaces every output. An incremental run takes the changes that
+    have come since the output's mark, and leaves the output alone if there are none. The mark is published together
     with the rows, so repeating a run that failed halfway gives no output the same changes twice.
 
     Attempts that share a `run_id` also share their work: an output that one has refreshed is only loaded into the
@@ -83,18 +95,20 @@ class DailyJob:
                 tables = Tables(self.spark, self.settings.data_dir, self.settings.sources)
                 tables.verify("checks" if history_load else "check_changes", *MasterData._fields)
             for name, output in self.settings.outputs.items():
-                if self._already_refreshed(name):
-                    self.lake.table(name).relist()
-                    actions[name] = ALREADY_REFRESHED
-                else:
+                batch, repeated = None, self._already_refreshed(name)
+                if not repeated:
                     with log.phase(f"transform {name}"):
                         if history_load:
-                            batch = self._history(tables, run_at, stored_as=next(iter(actions), None))
+                            batch = self._history(output, tables, run_at, done=actions)
                         else:
                             batch = self._increment(name, tables, run_at, until)
+                if batch:
                     actions[name] = self._refresh(name, batch, history_load, log)
                     if self.settings.count_rows:
                         self._count(name, row_flow(batch.checks, tables.master, run_at), log)
+                else:
+                    self.lake.table(name).relist()
+                    actions[name] = ALREADY_REFRESHED if repeated else UNCHANGED
                 if output.warehouse_schema:
                     self._load(name, log)
         return actions
@@ -110,7 +124,8 @@ class DailyJob:
 
     def _count(self, name: str, flow: DataFrame, log: RunLog) -> None:
         with log.phase(f"count {name}"):
-            log.record_counts({**dict(flow.collect()), "written": self.lake.table(name).read().count()})
+            steps = flow.collect() if self.settings.outputs[name].report is recheck_report else []
+            log.record_counts({**dict(steps), "written": self.lake.table(name).read().count()})
 
     def _load(self, name: str, log: RunLog) -> None:
         with log.phase(f"load {name}"):
@@ -119,19 +134,27 @@ class DailyJob:
             if self.settings.outputs[name].verify_load:
                 verify_load(rows, self.warehouse_table(name))
 
-    def _history(self, tables: Tables, run_at: datetime, stored_as: str | None) -> _Batch:
-        """The whole report. Once one output holds it, the others copy it from there."""
-        if stored_as:
-            report = with_plain_names(self.lake.table(stored_as).read()).select(*REPORT_COLUMNS)
+    def _history(self, output: ReportOutput, tables: Tables, run_at: datetime, done: Iterable[str]) -> _Batch:
+        """The report of the whole history. Once one output holds the daily report, the others copy it from there."""
+        for name in done:
+            if self.settings.outputs[name].report is output.report is recheck_report:
+                stored = with_plain_names(self.lake.table(name).read())
+                return _Batch(tables.checks, stored.select(*REPORT_COLUMNS), mark=None)
+        return _Batch(tables.checks, output.report(tables.checks, tables.master, run_at), mark=None)
+
+    def _increment(self, name: str, tables: Tables, run_at: datetime, until: datetime | None) -> _Batch | None:
+        """What the new changes mean for an output. For an upsert the rows say which change is newer."""
+        output, table = self.settings.outputs[name], self.lake.table(name)
+        increment = increment_for(table, tables, until)
+        if not increment and table.exists():
+            return None
+        changes, mark = increment or (tables.changes.limit(0), None)
+        if output.refresh_type == REPLACE:
+            tables.verify("checks")
+            checks = current_checks(tables.checks, taken_through(tables.changes, mark))
         else:
-            report = recheck_report(tables.checks, tables.master, run_at)
-        return _Batch(tables.checks, report, mark=None)
-
-    def _increment(self, name: str, tables: Tables, run_at: datetime, until: datetime | None) -> _Batch:
-        """The report of the changes that an output has not seen. For an upsert it says which change is newer."""
-        output = self.settings.outputs[name]
-        changes, mark = tables.increment(stored_mark(self.lake.table(name)), until)
-        checks = newest_versions(changes) if output.newest_only else changes
+            checks = newest_versions(changes) if output.newest_only else changes
         upserts = self.lake.action(name, history_load=False) == UPSERT
-        carry = [output.version_column] if upserts and output.version_column else []
-        return _Batch(checks, recheck_report(checks, tables.master, run_at, carry), mark)
+        if upserts and output.version_column and output.report is recheck_report:
+            return _Batch(checks, recheck_report(checks, tables.master, run_at, [output.version_column]), mark)
+        return _Batch(checks, output.report(checks, tables.master, run_at), mark)

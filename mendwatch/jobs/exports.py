@@ -10,7 +10,7 @@ from mendwatch.plans.export_layout import COMPANY_NAME, banner, heading_text, pa
 from mendwatch.plans.on_demand import STANDING_FORM, ReportForm, ok_report, ok_reports, stored_form
 from mendwatch.sinks.exports import ExportFolder
 from mendwatch.sinks.lake import LakeTable
-from mendwatch.sources.tables import Tables
+from mendwatch.sources.tables import MasterData, Tables
 from mendwatch.storage import scratch_folder
 
 
@@ -27,6 +27,7 @@ def export_form(
     """
     user_name = user_name or session_user(tables.spark)
     with RunLog(tables.spark, f"{output_dir}/run_logs") as log, log.phase(f"export for {user_name}"):
+        tables.verify("checks", *MasterData._fields)
         request_id = F.lit(1).alias("request_id")
         heading = tables.spark.range(1, numPartitions=1).select(*banner(form.fields(), company_name))
         records = ExportFolder(tables.spark, output_dir).write(
@@ -39,6 +40,7 @@ def export_form(
 def export_latest_requests(tables: Tables, output_dir: str, company_name: str = COMPANY_NAME) -> DataFrame:
     """Write every user's export for their latest stored request, and return its banner and record_count."""
     with RunLog(tables.spark, f"{output_dir}/run_logs") as log, log.phase("export for all users"):
+        tables.verify("checks", "report_requests", *MasterData._fields)
         latest = first_per_key(tables.requests, ["user_name"], [F.desc("requested_at"), F.desc("request_id")])
         banners = latest.select("user_name", "request_id", *banner(stored_form(), company_name))
         records = ExportFolder(tables.spark, output_dir).write(

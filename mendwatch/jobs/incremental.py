@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from mendwatch.columns import WORK_ORDER
 from mendwatch.defaults import RUN_AT
-from mendwatch.jobs.daily import load_mark, stored_mark
+from mendwatch.jobs.daily import increment_for, load_mark, stored_mark
 from mendwatch.jobs.runlog import Notifier, RunLog
 from mendwatch.plans.changes import current_checks, of_orders_in, report_of_versions, stale_orders, unapplied_versions
 from mendwatch.plans.daily import INPUT_COLUMNS, REPORT_SCHEMA, recheck_report
 from mendwatch.sinks.lake import LakeTable, Marks
+from mendwatch.sources.feed import taken_through
 from mendwatch.sources.schemas import SCHEMAS
 from mendwatch.sources.tables import MasterData, Tables
 from mendwatch.storage import cached, materialized, scratch_folder
@@ -25,12 +26,12 @@ class CurrentReport:
     """A stored report that takes changes in any order: inserts, updates and removals.
 
     Beside it, `applied` lists the versions it has taken. That is how a late older version is recognised even when
-    the newer one left no row in the report. The report is not partitioned by month: corrections reach years back,
-    so months would spare few files a rewrite and cost every run a shuffle.
+    the newer one left no row in the report. The report is bucketed by work order and not partitioned by month:
+    corrections reach years back, so months would spare few files a rewrite.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.report = LakeTable(spark, f"{folder}/report").create(REPORT_SCHEMA)
+        self.report = LakeTable(spark, f"{folder}/report").create(REPORT_SCHEMA, merge_keys=WORK_ORDER)
         self.applied = LakeTable(spark, f"{folder}/applied").create(APPLIED_SCHEMA)
 
     def read(self) -> DataFrame:
@@ -39,7 +40,7 @@ class CurrentReport:
     def rebuild(self, checks: DataFrame, master: MasterData, run_at: datetime) -> None:
         """Start again from the history. Forgetting comes first: at worst, changes are then applied twice."""
         self.applied.clear()
-        self.report.replace(recheck_report(checks, master, run_at))
+        self.report.replace(recheck_report(checks, master, run_at), merge_keys=WORK_ORDER)
 
     def apply(self, changes: DataFrame, master: MasterData, run_at: datetime, marks: Marks | None = None) -> None:
         """The report is published before `applied` and its marks; a stop in between only repeats the same swap."""
@@ -88,13 +89,13 @@ def update_report(
         with log.phase("refresh"):
             if history_load:
                 current.rebuild(tables.checks, tables.master, run_at)
-            else:
-                changes, mark = tables.increment(stored_mark(current.applied), until)
-                if renew_master_data:
-                    checks = current_checks(tables.checks, tables.loaded_through(mark))
-                    current.apply_and_renew(changes, checks, tables.master, run_at, load_mark(mark))
-                else:
-                    current.apply(changes, tables.master, run_at, load_mark(mark))
+            elif renew_master_data:
+                increment = increment_for(current.applied, tables, until)
+                changes, mark = increment or (tables.changes.limit(0), stored_mark(current.applied))
+                checks = current_checks(tables.checks, taken_through(tables.changes, mark))
+                current.apply_and_renew(changes, checks, tables.master, run_at, load_mark(mark))
+            elif increment := increment_for(current.applied, tables, until):
+                current.apply(increment.changes, tables.master, run_at, load_mark(increment.mark))
     return current
 
 
@@ -131,6 +132,6 @@ def current_checks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history stored without its exact copies, after the change feed is merged into it."""
     tables = Tables(spark, data_dir)
     stored = LakeTable(spark, scratch_folder(spark, "current-checks"))
-    stored.replace(tables.checks.distinct().withColumn("change_no", F.lit(None).cast("long")))
+    stored.replace(tables.checks.distinct().withColumn("change_no", F.lit(None).cast("long")), merge_keys=WORK_ORDER)
     merge_changes(stored, tables.changes)
     return stored.read()

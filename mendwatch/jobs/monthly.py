@@ -2,19 +2,25 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mendwatch.columns import WORK_ORDER
 from mendwatch.defaults import RUN_AT
 from mendwatch.functions.codes import NOT_OK_REPORT
 from mendwatch.functions.filters import ALL, fits
 from mendwatch.functions.times import instant
+from mendwatch.jobs.daily import LOADED_THROUGH, stored_mark
+from mendwatch.operators.joins import broadcast_if_few, join_lookup
 from mendwatch.plans.changes import current_checks
 from mendwatch.plans.daily import (
     MONTH_COLUMNS,
     PUBLISHED_HEADINGS,
     REPORT_COLUMNS,
+    REPORT_SCHEMA,
     done_within,
     in_months,
     recheck_report,
@@ -22,8 +28,10 @@ from mendwatch.plans.daily import (
     with_month,
     with_plain_names,
 )
-from mendwatch.sinks.lake import LakeTable
-from mendwatch.sources.tables import Tables
+from mendwatch.sinks.file_lists import name_in_table
+from mendwatch.sinks.lake import FILE_NAME, LakeTable
+from mendwatch.sources.feed import taken_through
+from mendwatch.sources.tables import MasterData, Tables
 from mendwatch.storage import scratch_folder
 
 
@@ -52,10 +60,14 @@ def store_by_month(tables: Tables, folder: str, run_at: datetime) -> LakeTable:
 def backfill(table: LakeTable, tables: Tables, first: date, last: date, run_at: datetime) -> None:
     """Recompute the months of two dates, and all between, from the newest version of every order.
 
-    A month that no longer has rows ends empty. The files of other months are not opened.
+    A month that no longer has rows ends empty. The files of other months are not opened. A table that the daily job
+    keeps is given only the changes which that job has taken, since its next run will bring the others.
     """
+    tables.verify("checks", "check_changes", *MasterData._fields)
+    kept_daily = LOADED_THROUGH in table.manifest().marks
+    changes = taken_through(tables.changes, stored_mark(table)) if kept_daily else tables.changes
     after_last = date(last.year + last.month // 12, last.month % 12 + 1, 1)
-    checks = current_checks(tables.checks, tables.changes).where(done_within(first.replace(day=1), after_last))
+    checks = current_checks(tables.checks, changes).where(done_within(first.replace(day=1), after_last))
     report = with_month(recheck_report(checks, tables.master, run_at))
     has_headings = PUBLISHED_HEADINGS["comp_code"] in table.manifest().schema.names
     table.replace_where(in_months(first, last), with_headings(report) if has_headings else report)
@@ -73,6 +85,45 @@ def select_for_reader(table: LakeTable, selection: ReaderSelection) -> DataFrame
     return rows.select(*REPORT_COLUMNS)
 
 
+def count_through_lists(table: LakeTable) -> DataFrame:
+    """Per month with a file list, what an outside reader finds through that list alone. Its place tells the month."""
+    lists = table.lists.per_partition()
+    entries = pa.Table.from_pylist(
+        [{"place": place, "file": path and name_in_table(path)} for place in lists for path in lists[place] or [None]],
+        pa.schema({"place": pa.string(), "file": pa.string()}),
+    )
+    month = (F.str_to_map("place", F.lit("/"), F.lit("="))[name].try_cast("int").alias(name) for name in MONTH_COLUMNS)
+    listed = table.spark.createDataFrame(entries).select(*month, "file")
+
+    rows = table.spark.read.schema(REPORT_SCHEMA).parquet(*(path for paths in lists.values() for path in paths))
+    counts = (
+        rows.withColumn("file", F.expr(FILE_NAME))
+        .join(broadcast_if_few(listed, len(entries)), "file")
+        .groupBy(*MONTH_COLUMNS)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("report_type") == NOT_OK_REPORT).alias("not_ok_rows"),
+            F.count_distinct(*WORK_ORDER).alias("work_orders"),
+        )
+    )
+    return join_lookup(listed.drop("file").distinct(), counts, MONTH_COLUMNS).fillna(0, counts.columns[2:])
+
+
+def partition_manifests(
+    spark: SparkSession, data_dir: str, keep_from: date = date(2022, 1, 1), run_at: datetime = RUN_AT
+) -> DataFrame:
+    """What each month's file list shows after a history load, an append, and a replacement without the old months."""
+    tables = Tables(spark, data_dir)
+    table = store_by_month(tables, scratch_folder(spark, "monthly-report"), run_at)
+    seen = {"history": count_through_lists(table)}
+    table.append(with_month(recheck_report(tables.changes, tables.master, run_at)))
+    seen["appended"] = count_through_lists(table)
+    recent = tables.checks.where(F.col("done_on") >= instant(keep_from))
+    table.replace(with_month(recheck_report(recent, tables.master, run_at)), MONTH_COLUMNS)
+    seen["replaced"] = count_through_lists(table)
+    return reduce(DataFrame.unionByName, (seen[stage].select(F.lit(stage).alias("stage"), "*") for stage in seen))
+
+
 def report_month_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -7,8 +7,10 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mendwatch.jobs.reports import REPORTS, Report
 from mendwatch.jobs.runlog import Notifier
 from mendwatch.operators.merges import key_values, replace_groups
+from mendwatch.plans.daily import recheck_report
 from mendwatch.sinks.outputs import OutputSpec
 from mendwatch.storage import Location
 
@@ -17,6 +19,8 @@ from mendwatch.storage import Location
 class ReportOutput(OutputSpec):
     """One table that the daily job keeps.
 
+    `report` makes its rows: in a settings file one of REPORTS by name, or a function of your own. A replaced output
+    always shows the report of the current work orders. A merged one is brought the report of the new changes.
     With `newest_only`, an incremental run reports each order's newest version instead of all its versions.
     With `published_headings`, columns carry the dashboards' names, and primary keys must be given by those.
     With `warehouse_schema`, the lake table is then loaded into the table of the same name in that schema;
@@ -29,6 +33,7 @@ class ReportOutput(OutputSpec):
     published_headings: bool = False
     warehouse_schema: str | None = None
     verify_load: bool = False
+    report: Report = recheck_report
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ class JobSettings:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "JobSettings":
-        """Read a JSON object with these fields. A rule, an audit and notify are written as "module:function"."""
+        """Read a JSON object with these fields. Functions are written as "module:function"."""
         fields = json.loads(Location(spark, path).read_text())
         try:
             outputs = {name: ReportOutput(**_resolved(output)) for name, output in fields.pop("outputs").items()}
@@ -59,6 +64,8 @@ class JobSettings:
 
 def _resolved(fields: Mapping) -> dict:
     functions = {name: resolve_name(fields[name]) for name in ("rule", "audit", "notify") if fields.get(name)}
+    if report := fields.get("report"):
+        functions["report"] = resolve_name(report) if ":" in report else REPORTS[report]
     return {**fields, **functions}
 
 

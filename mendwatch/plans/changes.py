@@ -4,14 +4,16 @@ A change is a whole work order; of its versions, the one with the greatest chang
 order they arrive.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mendwatch.columns import CHECKPOINT, WORK_ORDER
-from mendwatch.defaults import RUN_AT
+from mendwatch.defaults import HISTORY_END, RUN_AT
 from mendwatch.functions.codes import is_recheck, shop
+from mendwatch.functions.times import instant
 from mendwatch.operators.dedupe import fingerprint, first_per_key
 from mendwatch.operators.joins import join_lookup, sized
 from mendwatch.plans.daily import (
@@ -52,9 +54,11 @@ def current_checks(checks: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged.unionByName(newest_versions(changes).select(*checks.columns))
 
 
-def report_of_versions(versions: DataFrame, master: MasterData, run_at: datetime) -> DataFrame:
-    """The report of one version per order. Such rows hold no repeats, so the shuffle that drops them is spared."""
-    return described(report_facts(versions, master, run_at), master, run_at).select(*REPORT_COLUMNS)
+def report_of_versions(
+    versions: DataFrame, master: MasterData, run_at: datetime, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The report of versions of which no two print alike, which spares the shuffle that drops repeats."""
+    return described(report_facts(versions, master, run_at, carry), master, run_at).select(*REPORT_COLUMNS, *carry)
 
 
 def report_changes(checks: DataFrame, changes: DataFrame, master: MasterData, run_at: datetime) -> DataFrame:
@@ -91,11 +95,16 @@ def report_delta(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT)
     return report_changes(tables.checks, tables.changes, tables.master, run_at)
 
 
-def report_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 7, 15, 10)) -> DataFrame:
+def report_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 7, 15, 10), history_end: date = HISTORY_END
+) -> DataFrame:
     """The report as it stood at an earlier moment, to answer for a figure that has been corrected since.
 
-    Only changes loaded before that moment count, and ownership is judged then. Names are today's.
+    Only changes loaded before that moment count, and ownership is judged then. Names are today's. A moment
+    before the end of the history is refused: the history holds only the last version of each order until then.
     """
+    if moment.date() < history_end:
+        raise ValueError(f"the report cannot be rebuilt for a moment before {history_end}")
     tables = Tables(spark, data_dir)
-    loaded = tables.increment(after=None, until=moment).changes
+    loaded = tables.changes.where(F.col("loaded_at") < instant(moment))
     return recheck_report(current_checks(tables.checks, loaded), tables.master, moment)

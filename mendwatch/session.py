@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of a lookup turns out to be small, hashing it spares sorting the wide rows.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Otherwise even a few cached rows keep all shuffle partitions, and are written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Opening a file takes longer than writing a few rows, so a small write to many partitions should not be one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Beyond this many files Spark starts a job to look them up, which is slower than asking for a few hundred.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A fifth smaller than the default for these tables, and as quick to write.
     "spark.sql.parquet.compression.codec": "zstd",
     # Streaming state has a key per work order and no expiry, so it belongs on disk and not on the heap.

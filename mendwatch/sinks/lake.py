@@ -2,19 +2,16 @@
 
     data/_write=ID/[year=2023/month=7/]part-*.parquet    written once by Spark and never changed
     manifests/v0000000002                                JSON: the files, their schema and the writer's marks
-    symlink_manifest/files.txt                           the newest manifest's files, one per line
 
-Every change writes new data files and then publishes the next manifest by renaming that one file, which even an
-object store shows whole or not at all. A writer that stops earlier leaves the table as it was. The list in
-symlink_manifest is renewed right after, for engines that read an external table from a fixed path. No data file is
-ever deleted, so a reader of an older manifest is never disturbed.
+Every change writes new data files and then publishes the next manifest by renaming that one file, which even an object
+store shows whole or not at all. A writer that stops earlier leaves the table as it was. The `file_lists` for other
+engines are renewed right after. No data file is ever deleted, so a reader of an older manifest is never disturbed.
 """
 
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from hashlib import sha256
-from itertools import count
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,18 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mendwatch.functions.literals import quoted
+from mendwatch.functions.literals import quoted, sql_text
 from mendwatch.operators.joins import join_lookup, measures_small
-from mendwatch.session import overridden
+from mendwatch.operators.merges import complete_keys, upserted_rows
+from mendwatch.sinks.buckets import Buckets
+from mendwatch.sinks.file_lists import WRITE_COLUMN, FileLists, name_in_table
 from mendwatch.sources.schemas import require_columns
-from mendwatch.storage import Location
+from mendwatch.storage import Location, cached
 
-WRITE_PREFIX = "_write="
 SMALL_FILE_BYTES = 16 * 1024**2
-# Spark starts a job with a task per file to look up more than 32 files, which is slower than asking for a few hundred.
-LISTING = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
-# Opening a file takes longer than writing a few rows, so a small write to many partitions should not be one task.
-SPREAD_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+# A scanned row's name_in_table, escaped as in a URL.
+FILE_NAME = f"substring_index(_metadata.file_path, '/{WRITE_COLUMN}=', -1)"
 
 # Progress that a job stores together with the rows it explains, such as the last change loaded.
 Marks = Mapping[str, str | int | None]
@@ -48,6 +44,7 @@ class Manifest:
     partition_columns: Sequence[str] = ()
     files: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
+    buckets: Buckets | None = None
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, indent=1)
@@ -55,11 +52,8 @@ class Manifest:
     @classmethod
     def from_json(cls, text: str) -> "Manifest":
         fields = json.loads(text)
-        return cls(**{**fields, "schema": StructType.fromJson(fields["schema"])})
-
-
-def _name_in_table(path: str) -> str:
-    return path[path.rindex(f"/{WRITE_PREFIX}") :]
+        buckets = Buckets(*fields["buckets"]) if fields.get("buckets") else None
+        return cls(**{**fields, "schema": StructType.fromJson(fields["schema"]), "buckets": buckets})
 
 
 class LakeTable:
@@ -68,6 +62,9 @@ class LakeTable:
     New rows are gathered by partition before a write, which avoids small files. A table with only a handful of
     partitions can spare that shuffle with `gather=False`.
 
+    A table that is merged into should name its `merge_keys` when it is created or replaced. It is then bucketed by
+    them, into as many buckets as the session has shuffle partitions, and no merge shuffles its stored rows.
+
     A `run_id` promises that every attempt made under it brings the same rows. If a stopped attempt had finished
     writing them, the next one audits and publishes those files instead of computing them again.
     """
@@ -87,7 +84,7 @@ class LakeTable:
         self._run_id = run_id
         self._data = Location(spark, folder) / "data"
         self._manifests = Location(spark, folder) / "manifests"
-        self._symlinks = Location(spark, folder) / "symlink_manifest" / "files.txt"
+        self.lists = FileLists(Location(spark, folder))
 
     def exists(self) -> bool:
         return self._manifests.latest_version() > 0
@@ -104,144 +101,177 @@ class LakeTable:
         return self._rows(current, current.files)
 
     def listed_files(self) -> list[str]:
-        """The data files that an engine outside Spark finds in symlink_manifest."""
-        return self._symlinks.read_text().splitlines()
+        """The data files that an engine outside Spark finds listed for the whole table."""
+        return self.lists.all_files()
 
     def relist(self) -> None:
-        """Renew symlink_manifest, which is one version behind if a writer stopped right after publishing."""
-        self._list(self.manifest())
+        """Renew the lists for other engines, which are a version behind if a writer stopped right after publishing."""
+        current = self.manifest()
+        self._list(current, current)
 
-    def create(self, schema: StructType, partition_columns: Sequence[str] = ()) -> "LakeTable":
+    def create(
+        self, schema: StructType, partition_columns: Sequence[str] = (), merge_keys: Sequence[str] = ()
+    ) -> "LakeTable":
         """Publish an empty table unless there is one already."""
         if not self.exists():
-            self._publish(Manifest(1, schema, partition_columns))
+            self._publish(Manifest(1, schema, partition_columns, buckets=self._buckets(partition_columns, merge_keys)))
         return self
 
     def clear(self) -> None:
         """Publish the table without rows or marks."""
         current = self.manifest()
-        self._publish(Manifest(current.version + 1, current.schema, current.partition_columns))
+        self._publish(replace(current, version=current.version + 1, files=[], marks={}), current)
 
-    def replace(self, rows: DataFrame, partition_columns: Sequence[str] = (), marks: Marks | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_columns: Sequence[str] = (),
+        marks: Marks | None = None,
+        merge_keys: Sequence[str] = (),
+    ) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        empty = Manifest(self._manifests.latest_version(), rows.schema, partition_columns)
+        buckets = self._buckets(partition_columns, merge_keys)
+        empty = Manifest(self._manifests.latest_version(), rows.schema, partition_columns, buckets=buckets)
         self._write(empty, self._gathered(empty, rows), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         current = self.manifest()
         self._write(current, self._gathered(current, self._conformed(current, rows)), marks)
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+    def replace_where(self, condition: Column, rows: DataFrame, marks: Marks | None = None) -> None:
         """Put those of `rows` that meet a condition in place of the stored ones that do. Other files stay untouched."""
         current = self.manifest()
         added = self._gathered(current, self._conformed(current, rows).where(condition))
-        touched = self._files_behind(current, lambda stored: stored.where(condition))
+        touched = list(self._files_of(current, self._scan(current, current.files).where(condition)))
         kept = self._rows(current, touched).where(~condition.eqNullSafe(True))
-        self._write(current, kept.unionByName(added), None, touched)
+        self._write(current, kept.unionByName(added), marks, touched)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None) -> None:
+    def replace_keys(
+        self, keys: DataFrame, rows: DataFrame, marks: Marks | None = None, within: Column | None = None
+    ) -> None:
         """Put `rows` in place of the stored rows whose key is a row of `keys`. Other files stay untouched.
 
-        While the keys are few enough to broadcast, the other rows of a touched file are copied without a shuffle.
-        `keys` is read several times, so it should come from cached or stored rows.
+        `within`, a condition on the partition columns, limits where keys are sought. `keys` is read several times, so
+        it should come from cached or stored rows. Among a table's `merge_keys`, a null matches nothing.
         """
-        current = self.manifest()
-        rows = self._conformed(current, rows)
-        if not current.files:
-            self._write(current, self._gathered(current, rows), marks)
-            return
-        few = measures_small(keys)
-        keys = F.broadcast(keys) if few else keys
-        touched = self._files_with(current, keys)
-        kept = join_lookup(self._rows(current, touched), keys, keys.columns, "left_anti")
-        if few:
-            self._write(current, kept.unionByName(self._gathered(current, rows)), marks, touched)
-        else:
-            self._write(current, self._gathered(current, kept.unionByName(rows)), marks, touched)
-
-    def rows_with(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key is a row of `keys`. Of files without any, only the key columns are read."""
-        current = self.manifest()
-        if not current.files:
-            return self._rows(current, [])
-        keys = F.broadcast(keys) if measures_small(keys) else keys
-        return join_lookup(self._rows(current, self._files_with(current, keys)), keys, keys.columns, "left_semi")
+        self._merge(keys, lambda _: rows, marks, within)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
+        """Give stored rows the values of the one of `rows` with their key, and insert the others; see upserted_rows."""
+        self._conformed(self.manifest(), rows)
+        with cached(rows):
+            self._merge(complete_keys(rows, keys), lambda matches: upserted_rows(matches, rows, keys), marks)
 
     def compact(self) -> None:
         """Merge the small files that many appends leave behind. Larger files stay untouched."""
         current = self.manifest()
-        small = self._files_behind(current, lambda stored: stored.where(F.col("_file_size") < SMALL_FILE_BYTES))
+        sizes = self.spark.read.format("binaryFile").load(current.files).selectExpr("length", f"{FILE_NAME} as _file")
+        small = list(self._files_of(current, sizes.where(F.col("length") < SMALL_FILE_BYTES)))
         if len(small) > 1:
-            merged = self._rows(current, small).hint("rebalance", *map(quoted, current.partition_columns))
+            rows, partitions = self._rows(current, small), map(quoted, current.partition_columns)
+            merged = current.buckets.dealt(rows) if current.buckets else rows.hint("rebalance", *partitions)
             self._write(current, merged, None, small)
 
     def superseded_files(self) -> list[str]:
         """Data files that no current list names, for housekeeping while no job or reader is using the table."""
-        listed = set(map(_name_in_table, [*self.manifest().files, *self.listed_files()]))
+        listed = set(map(name_in_table, [*self.manifest().files, *self.listed_files()]))
         stored = self._data.data_files() if self._data.exists() else []
-        return [path for path in stored if _name_in_table(path) not in listed]
+        return [path for path in stored if name_in_table(path) not in listed]
+
+    def _merge(
+        self,
+        keys: DataFrame,
+        replacements: Callable[[DataFrame], DataFrame],
+        marks: Marks | None,
+        within: Column | None = None,
+    ) -> None:
+        """One pass over the stored keys finds the matches and their files, and one over those files keeps the rest.
+
+        Few keys are broadcast. More of them are shuffled to the table's buckets; only without any are its rows
+        shuffled.
+        """
+        current, few = self.manifest(), measures_small(keys)
+        buckets = current.buckets if current.buckets and list(current.buckets.columns) == keys.columns else None
+        candidates = current.files
+        if buckets:
+            keys = complete_keys(keys, keys.columns)
+            (hit,) = keys.agg(F.collect_set(buckets.of_row())).first()
+            candidates = buckets.files_in(hit, current.files)
+        keys = F.broadcast(keys) if few else keys
+
+        stored = self._scan(current, candidates).where(F.lit(True) if within is None else within)
+        stored_keys = stored.select(*map(quoted, keys.columns), "_file")
+        with cached(join_lookup(stored_keys, keys, keys.columns, "left_semi")) as matches:
+            touched = self._files_of(current, matches)
+            added = self._gathered(current, self._conformed(current, replacements(matches.drop("_file"))))
+            if buckets and touched and not few:
+                schema, partitions = StructType([*current.schema]), [WRITE_COLUMN, *current.partition_columns]
+                with buckets.read(self.spark, self._data.path, schema.add(WRITE_COLUMN, "string"), partitions) as table:
+                    rows = table.where(f"{FILE_NAME} in ({', '.join(map(sql_text, touched.values()))})")
+                    kept = rows.drop(WRITE_COLUMN).join(buckets.dealt(keys).hint("merge"), keys.columns, "left_anti")
+                    self._write(current, added.unionByName(kept), marks, list(touched))
+            else:
+                kept = join_lookup(self._rows(current, list(touched)), keys, keys.columns, "left_anti")
+                kept = kept if few else self._gathered(current, kept)
+                self._write(current, kept.unionByName(added), marks, list(touched))
+
+    def _buckets(self, partition_columns: Sequence[str], merge_keys: Sequence[str]) -> Buckets | None:
+        """Spark cannot bucket by a partition column."""
+        if not merge_keys or set(merge_keys) & set(partition_columns):
+            return None
+        return Buckets(list(merge_keys), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def _scan(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
+        """The rows of some files, with the `_file` that each is in."""
         reader = self.spark.read.schema(manifest.schema)
-        if not paths:
-            # Known to be empty, the rows drop out of a plan together with the joins that they are part of.
-            return reader.parquet().limit(0)
-        with overridden(self.spark, LISTING):
-            return reader.option("basePath", self._data.path).parquet(*paths)
+        stored = reader.option("basePath", self._data.path).parquet(*paths) if paths else reader.parquet()
+        stored = stored.selectExpr("*", f"{FILE_NAME} as _file")
+        # Known to be empty, the rows drop out of a plan together with the joins that they are part of.
+        return stored if paths else stored.limit(0)
 
     def _rows(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
-        return self._scan(manifest, paths).select(*map(quoted, manifest.schema.names))
+        return self._scan(manifest, paths).selectExpr(*map(quoted, manifest.schema.names))
 
     def _conformed(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
         require_columns(rows.schema, manifest.schema, self.folder)
-        return rows.select(*map(quoted, manifest.schema.names))
+        return rows.selectExpr(*map(quoted, manifest.schema.names))
 
     def _gathered(self, manifest: Manifest, rows: DataFrame) -> DataFrame:
+        if manifest.buckets:
+            return manifest.buckets.dealt(rows)
         if not (manifest.partition_columns and self._gather):
             return rows
         # Unlike a repartition, this splits a partition that is too large for one task.
         return rows.hint("rebalance", *map(quoted, manifest.partition_columns))
 
-    def _files_with(self, manifest: Manifest, keys: DataFrame) -> list[str]:
-        return self._files_behind(manifest, lambda stored: join_lookup(stored, keys, keys.columns, "left_semi"))
-
-    def _files_behind(self, manifest: Manifest, choose: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The listed files that hold a chosen row. Only file names leave the cluster."""
-        if not manifest.files:
-            return []
-        stored = self._scan(manifest, manifest.files).selectExpr(
-            "*", "_metadata.file_path as _file", "_metadata.file_size as _file_size"
-        )
-        names = {_name_in_table(unquote(path)) for (path,) in choose(stored).select("_file").distinct().collect()}
-        return [path for path in manifest.files if _name_in_table(path) in names]
+    def _files_of(self, manifest: Manifest, scanned: DataFrame) -> dict[str, str]:
+        """The listed files that hold one of the scanned rows, with their `_file`. Only file names leave the cluster."""
+        names = {unquote(name): name for (name,) in scanned.select("_file").distinct().collect()}
+        return {path: names[name_in_table(path)] for path in manifest.files if name_in_table(path) in names}
 
     def _write(self, base: Manifest, rows: DataFrame, marks: Marks | None, in_place_of: Sequence[str] = ()) -> None:
         kept = sorted(set(base.files) - set(in_place_of))
         planned = replace(base, version=base.version + 1, files=kept, marks={**base.marks, **(marks or {})})
-        folder = self._write_folder(planned)
+        # An attempt of this run may have finished the same change to the same table.
+        change = sha256(f"{self._run_id or uuid4()} {planned.to_json()}".encode()).hexdigest()[:32]
+        folder = self._data.finished_or_new(f"{WRITE_COLUMN}=w{change}")
         if not folder.exists():
-            with overridden(rows.sparkSession, SPREAD_WRITE if base.partition_columns else {}):
-                rows.write.partitionBy(*base.partition_columns).parquet(folder.path)
+            writer = rows.write.partitionBy(*base.partition_columns)
+            if base.buckets:
+                base.buckets.write(rows.sparkSession, writer, folder.path)
+            else:
+                writer.parquet(folder.path)
         written = folder.data_files()
         if self._audit:
             self._audit(self._rows(base, written))
-        self._publish(replace(planned, files=kept + written))
+        self._publish(replace(planned, files=kept + written), base)
 
-    def _write_folder(self, planned: Manifest) -> Location:
-        """The folder in which an attempt of this run finished the same change to the same table, or else a new one."""
-        change = sha256(f"{self._run_id or uuid4()} {planned.to_json()}".encode()).hexdigest()[:32]
-        attempts = (self._data / f"{WRITE_PREFIX}w{change}-{attempt}" for attempt in count(1))
-        return next(folder for folder in attempts if not folder.exists() or (folder / "_SUCCESS").exists())
-
-    def _publish(self, manifest: Manifest) -> None:
+    def _publish(self, manifest: Manifest, earlier: Manifest | None = None) -> None:
         """Fails if another writer has published since this one read the table."""
-        self._manifests.publish(self._staged(manifest.to_json()), manifest.version)
-        self._list(manifest)
-
-    def _list(self, manifest: Manifest) -> None:
-        self._staged("".join(f"{path}\n" for path in manifest.files)).rename(self._symlinks, overwrite=True)
-
-    def _staged(self, text: str) -> Location:
         staged = self._manifests / f"_staged-{uuid4().hex}"
-        staged.write_text(text)
-        return staged
+        staged.write_text(manifest.to_json())
+        self._manifests.publish(staged, manifest.version)
+        self._list(manifest, earlier)
+
+    def _list(self, manifest: Manifest, earlier: Manifest | None) -> None:
+        self.lists.renew(manifest.files, earlier.files if earlier else ())

@@ -6,9 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mendwatch.operators.merges import complete_keys, one_per_key, upserted_rows
+from mendwatch.operators.merges import one_per_key
 from mendwatch.sinks.lake import Audit, LakeTable, Marks
-from mendwatch.sources.schemas import require_columns
 from mendwatch.storage import cached
 
 logger = logging.getLogger(__name__)
@@ -79,17 +78,14 @@ class Lake:
         logger.info("%s: %s with schema\n%s", name, action, rows.schema.treeString())
 
         if action == REPLACE:
-            table.replace(rows, spec.partition_columns, marks)
+            table.replace(rows, spec.partition_columns, marks, spec.primary_keys if spec.merge_type == UPSERT else ())
         elif action == APPEND:
             table.append(rows, marks)
         elif action == PROCESS:
             with cached(rows):
                 table.replace(spec.rule(table.read(), rows, spec), spec.partition_columns, marks)
         else:
-            require_columns(rows.schema, table.manifest().schema, name)
-            with cached(rows):
-                written = upserted_rows(table.read(), rows, spec.primary_keys)
-                table.replace_keys(complete_keys(rows, spec.primary_keys), written, marks)
+            table.upsert(rows, spec.primary_keys, marks)
         return action
 
     def refresh_all(self, outputs: Mapping[str, DataFrame], history_load: bool) -> dict[str, str]:

@@ -1,12 +1,17 @@
 """Load a lake table into a warehouse table that Spark reaches through one of its catalogs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendwatch.functions.literals import quoted
+from mendwatch.functions.literals import quoted, sql_text
 from mendwatch.operators.dedupe import fingerprint
 from mendwatch.session import overridden
 from mendwatch.sources.schemas import require_columns
+from mendwatch.storage import scratch_folder
 
 
 class LoadMismatch(ValueError):
@@ -15,8 +20,18 @@ class LoadMismatch(ValueError):
 
 def create_schema(spark: SparkSession, schema: str, folder: str) -> None:
     """Make sure that the session's catalog has a schema, keeping its tables in `folder` if it is new."""
-    location = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"create schema if not exists {quoted(schema)} location '{location}'")
+    spark.sql(f"create schema if not exists {quoted(schema)} location {sql_text(folder)}")
+
+
+@contextmanager
+def trial_schema(spark: SparkSession) -> Iterator[str]:
+    """A new schema in a scratch folder, which is dropped with its tables after the block."""
+    schema = f"trial_{uuid4().hex}"
+    create_schema(spark, schema, scratch_folder(spark, "warehouse"))
+    try:
+        yield schema
+    finally:
+        spark.sql(f"drop schema {schema} cascade")
 
 
 def truncate_load(rows: DataFrame, table: str) -> None:

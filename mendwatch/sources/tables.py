@@ -3,14 +3,12 @@
 import json
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mendwatch.functions.times import instant
 from mendwatch.sources.foreign import ForeignTable
 from mendwatch.sources.schemas import SCHEMAS, require_columns
 from mendwatch.storage import Location
@@ -30,13 +28,6 @@ class MasterData(NamedTuple):
         return MasterData(*(table.where(F.col("comp_code") == comp_code) for table in self))
 
 
-class Increment(NamedTuple):
-    """Changes loaded in a span of time, and the mark: the last instant of that span."""
-
-    changes: DataFrame
-    mark: datetime | None
-
-
 class Tables:
     """The source tables, read with their declared schemas.
 
@@ -109,22 +100,6 @@ class Tables:
             for name, stored in zip(names, pool.map(found, names)):
                 require_columns(stored.schema, SCHEMAS[name], name, allow_extra=True)
 
-    def loaded_through(self, mark: datetime | None) -> DataFrame:
-        """The changes loaded up to and at a mark; none if there is no mark."""
-        return self.changes.where(F.col("loaded_at") <= instant(mark) if mark else F.lit(False))
-
-    def increment(self, after: datetime | None, until: datetime | None = None) -> Increment:
-        """Changes loaded after an earlier mark and before `until`; without `until`, all that have arrived by now.
-
-        The end is fixed before any row is read, so a change that lands during a run is left to the next one.
-        """
-        is_new = F.col("loaded_at") > instant(after) if after else F.lit(True)
-        if until:
-            end = until - timedelta(microseconds=1)
-        else:
-            end = self.changes.where(is_new).agg(F.max("loaded_at")).first()[0]
-        return Increment(self.loaded_through(end).where(is_new), max(filter(None, (after, end)), default=None))
-
     def stream(self, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """Follow a table as its files arrive, taking about `batch_bytes` of them per batch."""
         if not Location(self.spark, self.path(name)).exists():

@@ -3,14 +3,13 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from itertools import count
 from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from mendwatch.session import overridden
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 VERSION_DIGITS = 10
 
@@ -52,6 +51,11 @@ class Location:
         with closing(file_system.create(path, False)) as stream:
             stream.write(text.encode())
 
+    def finished_or_new(self, name: str) -> "Location":
+        """The folder below this one in which Spark finished a write of this name, or else an unused one for it."""
+        attempts = (self / f"{name}-{attempt}" for attempt in count(1))
+        return next(folder for folder in attempts if not folder.exists() or (folder / "_SUCCESS").exists())
+
     def version(self, number: int) -> "Location":
         return self / f"v{number:0{VERSION_DIGITS}d}"
 
@@ -118,9 +122,7 @@ def materialized(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Lineage stays, so blocks lost with an executor are recomputed."""
-    # Otherwise even a few cached rows keep all shuffle partitions, and are written as that many files.
-    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
-        rows.persist()
+    rows.persist()
     try:
         yield rows
     finally:

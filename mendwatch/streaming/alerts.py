@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mendwatch.columns import MACHINE, WORK_ORDER
@@ -12,38 +12,49 @@ from mendwatch.functions.times import day_of, instant
 from mendwatch.operators.joins import join_lookup
 from mendwatch.operators.merges import key_values
 from mendwatch.sources.tables import Tables
-from mendwatch.storage import cached, scratch_folder
-from mendwatch.streaming.live_table import LiveTable
+from mendwatch.storage import scratch_folder
+from mendwatch.streaming.live_table import LiveTable, due
+from mendwatch.streaming.versions import seen_before, with_batch_time
 
 EPISODE_GAP_DAYS = 7
 RECHECK_DEADLINE = timedelta(days=7)
 
-SPAN_SCHEMA = "comp_code string, equipment_code string, first_alarm timestamp_ntz, last_alarm timestamp_ntz"
+RECURRING_SCHEMA = "comp_code string, equipment_code string, work_order_no string, slot bigint"
+EPISODE_SCHEMA = (
+    "comp_code string, equipment_code string, first_alarm timestamp_ntz, last_alarm timestamp_ntz,"
+    " work_orders bigint, sightings bigint, quarter int"
+)
 ALERT_SCHEMA = (
     "comp_code string, work_order_no string, pending_at timestamp_ntz, due_at timestamp_ntz, settled_at timestamp_ntz"
 )
 
 
-def _span(rows: DataFrame, *keys: str, **others) -> DataFrame:
+def _quarter(day: Column) -> Column:
+    """20231 for the first quarter of 2023."""
+    return F.year(day) * 10 + F.quarter(day)
+
+
+def _span(rows: DataFrame, *keys: str, **others: Column) -> DataFrame:
     ends = (F.min("first_alarm").alias("first_alarm"), F.max("last_alarm").alias("last_alarm"))
     return rows.groupBy(*MACHINE, *keys).agg(*ends, *(value.alias(name) for name, value in others.items()))
 
 
-def _episodes(alarms: DataFrame, gap_days: int) -> DataFrame:
-    """A slot is as long as the gap, so its alarms share an episode and the window sees one row per slot."""
-    in_time = Window.partitionBy(*MACHINE).orderBy("slot")
-    after_gap = F.col("first_alarm") - F.lag("last_alarm").over(in_time) > F.lit(timedelta(days=gap_days))
-    slots = _span(alarms, "slot").withColumn("after_gap", after_gap)
-    numbered = slots.select(*MACHINE, "slot", F.count_if("after_gap").over(in_time).alias("episode"))
-    placed = join_lookup(alarms, numbered, [*MACHINE, "slot"], "inner")
-    return _span(placed, "episode", work_orders=F.count_distinct("work_order_no")).drop("episode")
+def _joined_up(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge a machine's spans that overlap or follow one another within the gap, adding up their sightings."""
+    in_time = Window.partitionBy(*MACHINE).orderBy("first_alarm")
+    reached = F.max("last_alarm").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("after_gap", F.col("first_alarm") - reached > F.lit(gap))
+    numbered = marked.withColumn("episode", F.count_if("after_gap").over(in_time))
+    return _span(numbered, "episode", sightings=F.sum("sightings")).drop("episode")
 
 
 class AlarmEpisodes(LiveTable):
     """A machine's alarms that follow one another within `gap_days` form one episode, and so raise one alert.
 
-    A late alarm can unite two episodes, whose work orders may overlap. So `alarms` keeps a line per machine,
-    order and slot of time, from which the episodes of a batch's machines are worked out again.
+    Time is cut into slots as long as the gap, so the alarms of a slot share an episode. An order's alarms in one slot
+    are a sighting. The state store knows which sightings are new, and their number just adds up when episodes grow or
+    unite, so no alarm is read again. The few orders seen in several slots are kept in `recurring`, to count them once.
+    Episodes are partitioned by the quarter they end in, and a batch looks back only as far as its oldest alarm.
     """
 
     source = "checks"
@@ -51,23 +62,47 @@ class AlarmEpisodes(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, gap_days: int = EPISODE_GAP_DAYS):
         super().__init__(spark, folder)
         self._gap_days = gap_days
-        self.alarms = self._table("alarms", f"{SPAN_SCHEMA}, work_order_no string, slot bigint")
-        self.episodes = self._table("episodes", f"{SPAN_SCHEMA}, work_orders bigint")
+        self.recurring = self._table("recurring", RECURRING_SCHEMA)
+        self.episodes = self._table("episodes", EPISODE_SCHEMA, ["quarter"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        slot = F.floor(F.unix_date(day_of("start_time")) / self._gap_days).alias("slot")
+        """A row per sighting, and with a null slot one per order with all its `slots`."""
         ends = (F.col("start_time").alias(name) for name in ("first_alarm", "last_alarm"))
-        return stream.where(is_alarm()).select(*MACHINE, "work_order_no", slot, *ends)
+        slot = F.explode(F.array(self._slot("start_time"), F.lit(None))).alias("slot")
+        alarms = with_batch_time(stream.where(is_alarm()).select(*MACHINE, "work_order_no", slot, *ends))
+        slots = F.collect_set(self._slot("first_alarm"))
+        return _span(alarms, "work_order_no", "slot", slots=slots, seen_before=seen_before())
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(_span(batch, "work_order_no", "slot")) as arrived:
-            self.alarms.append(arrived.hint("rebalance"))
-            machines = key_values(arrived, MACHINE)
-            renewed = _episodes(join_lookup(self.alarms.read(), machines, MACHINE, "left_semi"), self._gap_days)
-            self.episodes.replace_keys(machines, renewed)
+        if marks := due(self.recurring, batch_no):
+            orders = batch.where(F.size("slots") > 1).withColumn("slot", F.explode("slots"))
+            self.recurring.append(orders.select(*MACHINE, "work_order_no", "slot").hint("rebalance"), marks)
+        if marks := due(self.episodes, batch_no):
+            arrived = _span(batch.where("slot is not null"), "slot", sightings=F.count_if(~F.col("seen_before")))
+            (oldest,) = batch.agg(F.min(_quarter(F.date_sub(day_of("first_alarm"), self._gap_days)))).first()
+            in_reach, machines = F.col("quarter") >= F.lit(oldest), key_values(batch, MACHINE)
+            stored = join_lookup(self.episodes.read().where(in_reach), machines, MACHINE, "left_semi")
+            spans = arrived.unionByName(stored, allowMissingColumns=True)
+            renewed = self._with_orders(_joined_up(spans, timedelta(days=self._gap_days)))
+            self.episodes.replace_keys(machines, renewed, marks, within=in_reach)
 
     def read(self) -> DataFrame:
-        return self.episodes.read()
+        return self.episodes.read().drop("sightings", "quarter")
+
+    def _slot(self, moment: str) -> Column:
+        return F.floor(F.unix_date(day_of(moment)) / self._gap_days)
+
+    def _with_orders(self, episodes: DataFrame) -> DataFrame:
+        """An episode has as many orders as sightings, less those that repeat an order."""
+        within = F.col("slot").between(self._slot("first_alarm"), self._slot("last_alarm"))
+        placed = join_lookup(self.recurring.read(), episodes, MACHINE, "inner").where(within)
+        surplus = F.count_distinct("work_order_no", "slot") - F.count_distinct("work_order_no")
+        repeats = placed.groupBy(*MACHINE, "first_alarm").agg(surplus.alias("repeats"))
+        return join_lookup(episodes, repeats, [*MACHINE, "first_alarm"]).select(
+            *episodes.columns,
+            (F.col("sightings") - F.zeroifnull("repeats")).alias("work_orders"),
+            _quarter(day_of("last_alarm")).alias("quarter"),
+        )
 
 
 class OverdueRechecks(LiveTable):
@@ -95,12 +130,11 @@ class OverdueRechecks(LiveTable):
         )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch) as orders:
-            repaired = orders.where("pending_at is not null")
-            late = repaired.withColumn("due_at", F.col("pending_at") + F.lit(self._deadline)).where(
-                "settled_at is null or settled_at > due_at"
-            )
-            self.alerts.replace_keys(repaired.select(*WORK_ORDER), late)
+        repaired = batch.where("pending_at is not null")
+        late = repaired.withColumn("due_at", F.col("pending_at") + F.lit(self._deadline)).where(
+            "settled_at is null or settled_at > due_at"
+        )
+        self.alerts.replace_keys(repaired.select(*WORK_ORDER), late)
 
     def read(self) -> DataFrame:
         return self.alerts.read().where(F.col("due_at") <= instant(self._now or datetime.now()))

@@ -8,53 +8,57 @@ from pyspark.sql import functions as F
 from mendwatch.columns import SHOP, WORK_ORDER
 from mendwatch.functions.codes import is_not_ok, is_ok, shop
 from mendwatch.functions.times import day_of
-from mendwatch.plans.changes import newest_versions, of_orders_in, unapplied_versions
+from mendwatch.operators.joins import join_lookup
+from mendwatch.plans.changes import newest_versions
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import cached, scratch_folder
-from mendwatch.streaming.live_table import LiveTable
+from mendwatch.streaming.live_table import LiveTable, due
+from mendwatch.streaming.versions import LOAD_DAY, earlier_versions, newest_so_far
 
 SHOP_DAY = (*SHOP, "done_day")
 COUNTS = ("ok_orders", "not_ok_orders")
 COUNTS_SCHEMA = "comp_code string, shop string, done_day date, ok_orders bigint, not_ok_orders bigint"
-LAST_BATCH = "last_batch"
 
 
 def _net(*parts: DataFrame) -> DataFrame:
     entries = reduce(DataFrame.unionByName, (part.select(*SHOP_DAY, *COUNTS) for part in parts))
     totals = entries.groupBy(*SHOP_DAY).agg(*(F.sum(name).alias(name) for name in COUNTS))
-    return totals.where("ok_orders != 0 or not_ok_orders != 0")
+    return totals.where("ok_orders != 0 or not_ok_orders != 0").withColumn("done_month", F.trunc("done_day", "month"))
 
 
 class DailyOutcomes(LiveTable):
-    """Each work order counts by its newest version alone.
+    """Each work order counts by its newest version alone, which the state store knows.
 
-    `counted` records what each applied version added to the counts, so that the next version can take it back.
+    `counted` records by load day what each version added to the counts, so that the next can take it back. A batch
+    reads it only for orders seen before, on their own days, and rewrites only the months whose counts change.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.counts = self._table("counts", COUNTS_SCHEMA)
-        self.counted = self._table("counted", f"{COUNTS_SCHEMA}, work_order_no string, change_no bigint")
+        self.counts = self._table("counts", f"{COUNTS_SCHEMA}, done_month date", ["done_month"])
+        version = f"work_order_no string, change_no bigint, {LOAD_DAY} date"
+        self.counted = self._table("counted", f"{COUNTS_SCHEMA}, {version}", [LOAD_DAY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = F.col("done_on").isNotNull()
         ones = [F.when(dated & outcome, 1).otherwise(0).cast("long") for outcome in (is_ok(), is_not_ok())]
         counts = (one.alias(name) for one, name in zip(ones, COUNTS))
-        return stream.select(*WORK_ORDER, "change_no", shop(), day_of("done_on").alias("done_day"), *counts)
+        return newest_so_far(stream, "change_no", shop(), day_of("done_on").alias("done_day"), *counts)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """The counts carry the number of their last batch, because adding is the one step that cannot be repeated."""
-        counted = self.counted.read()
-        with cached(unapplied_versions(batch, counted)) as versions:
-            if self.counts.manifest().marks.get(LAST_BATCH) != batch_no:
-                earlier = newest_versions(of_orders_in(counted, versions))
-                taken_back = earlier.withColumns({name: -F.col(name) for name in COUNTS})
-                # The counts grow with shops and days, not with orders, so they are simply written anew.
-                self.counts.replace(_net(self.counts.read(), taken_back, versions), marks={LAST_BATCH: batch_no})
-            self.counted.append(versions.hint("rebalance"))
+        if marks := due(self.counts, batch_no):
+            orders, on_their_days = earlier_versions(batch)
+            earlier = join_lookup(self.counted.read().where(on_their_days), orders, WORK_ORDER, "left_semi")
+            taken_back = newest_versions(earlier).withColumns({name: -F.col(name) for name in COUNTS})
+            with cached(_net(taken_back, batch)) as steps:
+                months = [month for (month,) in steps.select("done_month").distinct().collect()]
+                changed = F.col("done_month").isin(months)
+                self.counts.replace_where(changed, _net(self.counts.read().where(changed), steps), marks)
+        if marks := due(self.counted, batch_no):
+            self.counted.append(batch.drop("seen_before", "load_days"), marks)
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop("done_month")
 
 
 def stream_daily_outcomes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

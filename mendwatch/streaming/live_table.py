@@ -1,20 +1,30 @@
 """What all live tables share.
 
-Corrections arrive years late and must still count, so no watermark drops anything. What a streaming aggregate can
-remember is left to Spark's state store. Where a new row takes back the effect of earlier ones, those are kept in
-Parquet beside the table. Spark replays the batch that was running at a stop, so every `apply` is written to change
-nothing the second time.
+Corrections arrive years late and must still count, so no watermark drops anything. Spark's state store remembers what
+has been seen and where it is stored, so that a batch reads only the partitions that its own rows concern. Spark replays
+the batch that was running at a stop, so every `apply` is written to change nothing the second time.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from mendwatch.sinks.lake import LakeTable
+from mendwatch.sinks.lake import LakeTable, Marks
+from mendwatch.storage import cached
 
 BATCHES_PER_COMPACTION = 50
+LAST_BATCH = "last_batch"
+
+
+def due(table: LakeTable, batch_no: int) -> Marks | None:
+    """The marks with which to publish a batch in a table, or None if it was published there before a stop."""
+    if table.manifest().marks.get(LAST_BATCH) != batch_no:
+        return {LAST_BATCH: batch_no}
+    table.relist()
+    return None
 
 
 class LiveTable(ABC):
@@ -36,7 +46,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Bring one batch of prepared rows into the stored tables."""
+        """Bring one cached batch of prepared rows into the stored tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -54,14 +64,19 @@ class LiveTable(ABC):
         return self.read()
 
     def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.apply(batch, batch_no)
+        with cached(batch):
+            # The state store commits only if the whole batch is read, which a replay would not do otherwise.
+            batch.count()
+            self.apply(batch, batch_no)
         if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
             for table in self._tables:
                 table.compact()
 
-    def _table(self, name: str, schema: StructType | str) -> LakeTable:
+    def _table(
+        self, name: str, schema: StructType | str, partition_columns: Sequence[str] = (), merge_keys: Sequence[str] = ()
+    ) -> LakeTable:
         """Open a table in this folder, creating it if need be, and have it compacted from time to time."""
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        table = LakeTable(self.spark, f"{self.folder}/{name}").create(declared)
+        table = LakeTable(self.spark, f"{self.folder}/{name}").create(declared, partition_columns, merge_keys)
         self._tables.append(table)
         return table

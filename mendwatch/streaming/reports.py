@@ -3,16 +3,19 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from mendwatch.columns import WORK_ORDER
 from mendwatch.defaults import RUN_AT
-from mendwatch.functions.codes import is_recheck
-from mendwatch.jobs.incremental import CurrentReport
-from mendwatch.operators.joins import join_lookup
-from mendwatch.plans.changes import orders_in
-from mendwatch.plans.daily import INPUT_COLUMNS, REPORT_COLUMNS, REPORT_SCHEMA, recheck_report
+from mendwatch.functions.codes import is_recheck, report_type, shop
+from mendwatch.operators.dedupe import fingerprint
+from mendwatch.plans.changes import report_of_versions
+from mendwatch.plans.daily import FACT_COLUMNS, INPUT_COLUMNS, REPORT_SCHEMA
 from mendwatch.sources.tables import MasterData, Tables
-from mendwatch.storage import cached, scratch_folder
-from mendwatch.streaming.live_table import LiveTable
+from mendwatch.storage import scratch_folder
+from mendwatch.streaming.live_table import LiveTable, due
+from mendwatch.streaming.versions import LOAD_DAY, earlier_versions, newest_so_far
 
 
 class _ReportTable(LiveTable):
@@ -28,41 +31,46 @@ class _ReportTable(LiveTable):
 
 
 class ReportLog(_ReportTable):
-    """Every report row that any version has produced, once."""
+    """Every report row that any version has produced, once.
+
+    The state store keeps a fingerprint of what each version prints, so a batch never reads the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, data_dir: str, run_at: datetime | None = None):
         super().__init__(spark, folder, data_dir, run_at)
         self.report = self._table("report", REPORT_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_recheck()).select(*INPUT_COLUMNS)
+        rechecks = stream.where(is_recheck()).select("*", shop(), report_type())
+        printed = rechecks.select(*INPUT_COLUMNS, F.struct(*fingerprint(FACT_COLUMNS)).alias("fingerprint"))
+        return printed.dropDuplicates(["fingerprint"]).drop("fingerprint")
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        """Only stored rows of the batch's own work orders can be repeats, so only those are compared."""
-        with cached(recheck_report(batch, *self._plant_now())) as rows:
-            stored = self.report.rows_with(orders_in(rows))
-            self.report.append(join_lookup(rows, stored, REPORT_COLUMNS, "left_anti"))
+        if marks := due(self.report, batch_no):
+            self.report.append(report_of_versions(batch, *self._plant_now()), marks)
 
     def read(self) -> DataFrame:
         return self.report.read()
 
 
 class LiveReport(_ReportTable):
-    """The report of the newest version of every changed work order."""
+    """The report of the newest version of every changed work order, partitioned by the day that version was loaded."""
 
     def __init__(self, spark: SparkSession, folder: str, data_dir: str, run_at: datetime | None = None):
         super().__init__(spark, folder, data_dir, run_at)
-        self.current = CurrentReport(spark, folder)
-        self._tables += [self.current.report, self.current.applied]
+        self.report = self._table("report", StructType([*REPORT_SCHEMA]).add(LOAD_DAY, "date"), [LOAD_DAY], WORK_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("change_no", *INPUT_COLUMNS)
+        return newest_so_far(stream, *(name for name in INPUT_COLUMNS if name not in WORK_ORDER))
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        self.current.apply(batch, *self._plant_now())
+        if marks := due(self.report, batch_no):
+            orders, on_their_days = earlier_versions(batch)
+            rows = report_of_versions(batch, *self._plant_now(), carry=[LOAD_DAY])
+            self.report.replace_keys(orders, rows, marks, within=on_their_days)
 
     def read(self) -> DataFrame:
-        return self.current.read()
+        return self.report.read().drop(LOAD_DAY)
 
 
 def stream_recheck_report(
