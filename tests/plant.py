@@ -73,6 +73,12 @@ def deliver(folder: Path | str, name: str, rows: list[dict]) -> None:
     pq.write_table(arrow, table / f"part-{len(list(table.iterdir())):03d}.parquet")
 
 
+def lose_column(folder: Path | str, name: str, column: str) -> None:
+    """Rewrite a table's files as a faulty load would have."""
+    for part in Path(folder, f"{name}.parquet").iterdir():
+        pq.write_table(pq.read_table(part).drop_columns(column), part)
+
+
 def write_plant(folder: Path, **tables: list[dict]) -> str:
     """Write all source tables. Those not given are empty, except for one owner of shop PR1."""
     tables.setdefault("departments", [period()])

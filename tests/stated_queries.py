@@ -5,6 +5,8 @@ from mendwatch.analytics import (
     causes_sql,
     condition,
     condition_sql,
+    health_time,
+    health_time_sql,
     outcomes,
     outcomes_sql,
     reliability,
@@ -33,6 +35,8 @@ from mendwatch.jobs import (
     monthly_sql,
     refreshes,
     refreshes_sql,
+    suite,
+    suite_sql,
     validation,
     validation_sql,
 )
@@ -57,6 +61,8 @@ STATED = {
     incremental.current_checks_merge: incremental_sql.MERGED_CHECKS,
     monthly.report_month_backfill: monthly_sql.BACKFILLED_REPORT,
     monthly.report_reader_filter: monthly_sql.READERS_SELECTION,
+    monthly.partition_manifests: monthly_sql.ROWS_PER_STAGE_AND_MONTH,
+    suite.scheduled_report_suite: suite_sql.TOTALS_PER_RUN_AND_OUTPUT,
     refreshes.report_replace: daily_sql.PUBLISHED_REPORT,
     refreshes.report_append: refreshes_sql.APPENDED_REPORT,
     refreshes.report_append_partitioned: refreshes_sql.ROWS_PER_MONTH_AROUND_APPENDS,
@@ -92,6 +98,7 @@ STATED = {
     causes.joint_alarm_groups: causes_sql.JOINT_ALARM_GROUPS,
     condition.latest_checkpoint_condition: condition_sql.LATEST_CONDITIONS,
     condition.health_outlook: condition_sql.HEALTH_OUTLOOK,
+    health_time.machine_health_time: health_time_sql.SECONDS_PER_HEALTH_AND_MONTH,
     outcomes.outcome_rollup: outcomes_sql.OUTCOME_ROLLUP,
     outcomes.daily_outcome_trend: outcomes_sql.OUTCOME_TREND,
     outcomes.health_transitions: outcomes_sql.HEALTH_TRANSITIONS,

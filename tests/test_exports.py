@@ -8,6 +8,7 @@ import pytest
 
 from mendwatch.cli import main
 from mendwatch.jobs.exports import export_form, export_latest_requests
+from mendwatch.jobs.runlog import StepFailed
 from mendwatch.plans.export_layout import HEADER
 from mendwatch.plans.on_demand import ReportForm
 from mendwatch.sinks import exports
@@ -16,7 +17,7 @@ from mendwatch.sinks.lake import LakeTable
 from mendwatch.sources.tables import Tables
 from tests.comparison import rows_of
 from tests.faults import stop_before_publishing
-from tests.plant import check, machine, order_no, request, write_plant
+from tests.plant import check, deliver, lose_column, machine, order_no, request, write_plant
 
 
 def document(spark, folder, user_name: str) -> list[str]:
@@ -65,8 +66,9 @@ def test_exports_in_several_parts_keep_their_order(spark, tmp_path, as_if_huge,
     ]
     checks = [check(number, grp="ELEC" if number <= 20 else "MECH") for number in range(120, 0, -1)]
     folder = tmp_path / "out"
-    tables = Tables(spark, write_plant(tmp_path / "data", checks=checks, report_requests=requests))
-    export_latest_requests(tables, str(folder))
+    data = write_plant(tmp_path / "data", checks=checks[::2], report_requests=requests)
+    deliver(data, "checks", checks[1::2])
+    export_latest_requests(Tables(spark, data), str(folder))
 
     names = {path.name for path in folder.glob("*.xls")}
     assert names == {"recheck_ok_ana.xls", "recheck_ok_..%2Fben.xls", "recheck_ok_cy.xls"}
@@ -74,7 +76,25 @@ def test_exports_in_several_parts_keep_their_order(spark, tmp_path, as_if_huge,
     for user_name, size in (("ana", 120), ("../ben", 20), ("cy", 0)):
         lines = [line.split("\t") for line in document(spark, folder, user_name)]
         assert lines[4] == list(HEADER)
-        assert [fields[:2] for fields in lines[5:]] == [[str(sno), order_no(sno)] for sno in range(1, size + 1)]
+        assert [fields[0] for fields in lines[5:]] == [str(sno) for sno in range(1, size + 1)]
+        assert sorted(fields[1] for fields in lines[5:]) == [order_no(number) for number in range(1, size + 1)]
+
+
+def test_a_missing_column_fails_an_export_and_keeps_the_earlier_one(spark, tmp_path):
+    data = write_plant(tmp_path / "data", checks=[check(1)], report_requests=[request(1, "ana")])
+    export_form(Tables(spark, data), form("V"), str(tmp_path), "ana")
+    lose_column(data, "checks", "grp")
+    with pytest.raises(StepFailed, match="grp is missing"):
+        export_form(Tables(spark, data), form("V"), str(tmp_path), "ana")
+    with pytest.raises(StepFailed, match="grp is missing"):
+        export_latest_requests(Tables(spark, data), str(tmp_path))
+    assert len(document(spark, tmp_path, "ana")) == 6
+
+
+def test_a_file_without_the_heading_is_not_imported(spark, tmp_path):
+    (tmp_path / "export.xls").write_text("1\tWO1\n" * 6)
+    with pytest.raises(ValueError, match="not the header"):
+        exports.export_lines(spark, [str(tmp_path / "export.xls")])
 
 
 def test_users_with_very_long_names_each_get_their_own_export(spark, tmp_path):

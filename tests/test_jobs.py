@@ -8,18 +8,22 @@ import pytest
 
 from mendwatch.cli import main
 from mendwatch.defaults import RUN_AT
-from mendwatch.jobs.daily import ALREADY_REFRESHED, DailyJob, stored_mark
+from mendwatch.jobs.daily import ALREADY_REFRESHED, UNCHANGED, DailyJob, stored_mark
 from mendwatch.jobs.incremental import CurrentReport, merge_changes, update_report
+from mendwatch.jobs.monthly import backfill
 from mendwatch.jobs.runlog import StepFailed
 from mendwatch.jobs.settings import JobSettings, ReportOutput
-from mendwatch.plans.daily import REPORT_COLUMNS
+from mendwatch.jobs.star import RecheckStar, warehouse_star_load
+from mendwatch.jobs.star_sql import MEMBERS_AND_FACTS_PER_LOAD
+from mendwatch.plans.daily import MONTH_COLUMNS, REPORT_COLUMNS
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.sinks.outputs import APPEND, MERGE
-from mendwatch.sinks.warehouse import create_schema
+from mendwatch.sinks.warehouse import create_schema, trial_schema
+from mendwatch.sources.schemas import SchemaMismatch
 from mendwatch.sources.tables import Tables
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.faults import stop_before_publishing
-from tests.plant import change, check, deliver, machine, order_no, period, write_plant
+from tests.plant import change, check, deliver, lose_column, machine, order_no, period, write_plant
 
 
 def hours(table: LakeTable) -> list[tuple]:
@@ -73,7 +77,7 @@ def test_a_run_that_fails_halfway_is_logged_and_can_be_repeated(spark, tmp_path)
     assert [entry.step for entry in log if entry.error] == ["refresh second"]
     assert all(entry.seconds >= 0 for entry in log)
 
-    assert job.run(RUN_AT, history_load=False) == {"first": "add_rows", "second": "replace"}
+    assert job.run(RUN_AT, history_load=False) == {"first": UNCHANGED, "second": "replace"}
     assert hours(job.lake.table("first")) == hours(job.lake.table("second")) == [(1, 2.0)]
 
 
@@ -155,13 +159,93 @@ def test_incremental_runs_resume_and_let_no_late_version_win(spark, tmp_path):
         update_report(spark, data, folder, RUN_AT, history_load=False)
     assert stored_mark(current.applied) is None
     update_report(spark, data, folder, RUN_AT, history_load=False)
-    assert stored_mark(current.applied) == datetime(2023, 7, 1)
+    assert stored_mark(current.applied).loaded_at == datetime(2023, 7, 1)
 
     deliver(data, "check_changes", [change(10, 1, day=9), change(11, 2, day=9), change(30, 4, day=9)])
     update_report(spark, data, folder, RUN_AT, history_load=False)
     assert hours(current.report) == [(2, 7.0), (3, 2.0), (4, 2.0)]
 
 
+@pytest.mark.parametrize("job", ["update", "daily"])
+def test_a_change_at_the_mark_or_below_an_earlier_limit_arrives_exactly_once(spark, tmp_path, job):
+    data, folder = write_plant(tmp_path / "data", check_changes=[change(5, 1, day=2)]), str(tmp_path / "out")
+
+    def run(until: datetime | None = None) -> list[int]:
+        if job == "update":
+            update_report(spark, data, folder, RUN_AT, False, until)
+        else:
+            settings = JobSettings(data, folder, {"report": ReportOutput(MERGE, APPEND)})
+            DailyJob(spark, settings).run(RUN_AT, False, until)
+        return [order for order, _ in hours(LakeTable(spark, f"{folder}/report"))]
+
+    assert run(until=datetime(2023, 7, 20)) == [1]
+    deliver(data, "check_changes", [change(4, 2, day=2), change(5, 1, day=2)])
+    assert run() == [1, 2]
+    deliver(data, "check_changes", [change(3, 3, day=10), change(4, 2, day=2)])
+    assert run() == run() == [1, 2, 3]
+
+
+def test_a_replaced_output_follows_the_feed_and_a_repeated_run_leaves_it_alone(spark, tmp_path):
+    data = write_plant(tmp_path / "data", checks=[check(1), check(2)], check_changes=[change(1, 2, man_hours=5.0)])
+    with trial_schema(spark) as schema:
+        job = DailyJob(spark, JobSettings(data, str(tmp_path), {"report": ReportOutput(warehouse_schema=schema)}))
+        job.run(RUN_AT, history_load=True)
+        job.run(RUN_AT, history_load=False)
+        table = job.lake.table("report")
+        published = table.manifest()
+
+        assert job.run(RUN_AT, history_load=False) == {"report": UNCHANGED}
+        assert table.manifest() == published and hours(table) == [(1, 2.0), (2, 5.0)]
+        assert rows_of(spark.table(job.warehouse_table("report"))) == rows_of(table.read())
+    assert not spark.catalog.databaseExists(schema)
+
+
+def test_one_settings_file_refreshes_the_report_and_an_audit(spark, tmp_path):
+    data = write_plant(tmp_path / "data", checks=[check(1), check(2, equipment_code="XX9-1")])
+    outputs = {"dropped": {"report": "unreported_rechecks"}, "report": {}}
+    settings = tmp_path / "job.json"
+    settings.write_text(json.dumps({"data_dir": data, "lake_dir": str(tmp_path), "outputs": outputs}))
+    assert main(["daily", str(settings), "--history"], spark) == 0
+    assert hours(LakeTable(spark, str(tmp_path / "report"))) == [(1, 2.0)]
+    dropped = LakeTable(spark, str(tmp_path / "dropped")).read()
+    assert rows_of(dropped) == [("C1", order_no(2), "XX9-1", "XX9", "unknown_shop", None)]
+
+
+def test_a_backfill_doubles_no_later_append_and_refuses_faulty_sources(spark, tmp_path):
+    data = write_plant(tmp_path / "data", checks=[check(1)], check_changes=[change(1, 2), change(2, 3, day=9)])
+    output = ReportOutput(MERGE, APPEND, partition_columns=MONTH_COLUMNS)
+    job, march = DailyJob(spark, JobSettings(data, str(tmp_path), {"report": output})), date(2022, 3, 1)
+    job.run(RUN_AT, history_load=True)
+    job.run(RUN_AT, history_load=False, until=datetime(2023, 7, 5))
+    table = job.lake.table("report")
+    backfill(table, Tables(spark, data), march, march, RUN_AT)
+    job.run(RUN_AT, history_load=False)
+
+    lose_column(data, "checks", "grp")
+    with pytest.raises(SchemaMismatch, match="grp is missing"):
+        backfill(table, Tables(spark, data), march, march, RUN_AT)
+    assert rows_of(table.read().select("work_order_no", "grp")) == [(order_no(number), "MECH") for number in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_the_star_counts_each_recheck_once_under_a_stable_key(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    loaded = warehouse_star_load(spark, data)
+    assert_matches_sql(loaded.drop("checkpoint_key"), data, MEMBERS_AND_FACTS_PER_LOAD)
+    keys = {(row.checkpoint_key, row[2:5]) for row in loaded.collect()}
+    assert sorted(key for key, _ in keys) == list(range(1, len({member for _, member in keys}) + 1))
+
+
+def test_repeating_a_star_load_changes_nothing(spark, tmp_path):
+    tables = Tables(spark, write_plant(tmp_path / "data", checks=[check(1), check(1), check(2, element_code=None)]))
+    with trial_schema(spark) as schema:
+        star = RecheckStar(spark, schema, str(tmp_path / "keys"))
+        for _ in range(2):
+            star.load(tables.checks, tables.master)
+            stored = star.rechecks_per_checkpoint().select("checkpoint_key", "element_code", "rechecks")
+            assert rows_of(stored) == [(1, None, 1), (2, "E01", 1)]
+
+
 def test_merging_an_older_or_the_same_version_changes_nothing(spark, tmp_path):
     versions = [change(1, 1, man_hours=1.0), change(2, 1, man_hours=None)]
     changes = Tables(spark, write_plant(tmp_path / "data", check_changes=versions)).changes

@@ -49,6 +49,20 @@ def test_an_outside_reader_needs_only_the_list_at_a_fixed_path(table, rows):
     assert len(table.superseded_files()) == 3
 
 
+def test_each_month_has_its_own_list_which_is_empty_once_the_month_is(table, rows):
+    def read_month(month: str) -> list[str]:
+        listed = Path(table.folder, "partition_manifests", f"month={month}", "files.txt").read_text().splitlines()
+        return sorted(row["No."] for path in listed for row in pq.ParquetFile(urlparse(path).path).read().to_pylist())
+
+    months = ["1", "2", "__HIVE_DEFAULT_PARTITION__"]
+    table.append(rows((1, "d")))
+    assert list(map(read_month, months)) == [["a", "d"], ["b"], ["c"]]
+    table.replace_where(F.col("month") == 2, rows())
+    assert list(map(read_month, months)) == [["a", "d"], [], ["c"]]
+    table.replace(rows((2, "e")), ["month"])
+    assert list(map(read_month, months)) == [[], ["e"], []]
+
+
 def test_a_stop_before_publishing_shows_to_no_reader(table, rows):
     before = table.listed_files()
     with stop_before_publishing("manifests"):
@@ -125,6 +139,20 @@ def test_replace_keys_keeps_the_other_rows_of_a_touched_file(spark, table, rows,
     assert spared < set(table.manifest().files)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1000", "0"])
+def test_merges_and_compaction_keep_a_bucketed_table_in_its_buckets(spark, table, rows, as_if_huge, broadcast_limit):
+    expected = {f"k{number}": number % 2 or None for number in range(12)}
+    table.replace(rows(*((month, key) for key, month in expected.items()), (1, None)), ["month"], merge_keys=["No."])
+    with overridden(spark, {BROADCAST_BYTES_SETTING: broadcast_limit, "spark.sql.shuffle.partitions": "5"}):
+        for new in ({"k1": 3}, {"k1": 4, "k2": 4, "k3": None, "new": 1}, {"new": 2, "k4": 1}):
+            table.upsert(rows(*((month, key) for key, month in new.items())), ["No."])
+            expected |= new
+            if "k2" in new:
+                table.compact()
+    assert rows_of(table.read().select("`No.`", "month")) == [*sorted(expected.items()), (None, 1)]
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
 def test_upsert_rewrites_only_files_with_a_match(table, rows):
     outputs = lake_with(table, OutputSpec(MERGE, UPSERT, ["No."], ["month"]))
     spared = {path for path in table.manifest().files if "month=2" not in path}

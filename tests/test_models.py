@@ -3,14 +3,15 @@
 import math
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mendwatch.columns import POST_READINGS
-from mendwatch.functions.rules_sql import CHECK_TYPE, IS_NOT_OK, IS_RECHECK, PRE, SHOP
-from mendwatch.models import forecast, notes, repairs, signatures, topics
+from mendwatch.functions.rules_sql import CHECK_TYPE, IS_ALARM, IS_NOT_OK, IS_RECHECK, PRE, SHOP
+from mendwatch.models import forecast, notes, priorities, repairs, signatures, topics
 from mendwatch.sources.tables import Tables
 from tests.comparison import rows_of, sql_rows
 from tests.plant import check, write_plant
@@ -103,7 +104,7 @@ def test_fewer_shapes_than_patterns_stay_apart(spark, tmp_path):
     assert len({row.pattern_no for row in rows}) == 3
 
 
-def test_suggested_repairs_are_nearly_the_nearest(spark, sample_dir):
+def test_suggested_repairs_are_the_nearest_whatever_the_cell_size(spark, sample_dir):
     measured = f"""
         select distinct comp_code, {SHOP} as shop, work_order_no, {PRE} from checks
         where {CHECK_TYPE} = 'V' and shop is not null and list_count([{PRE}]) = 6 and status =
@@ -115,9 +116,11 @@ def test_suggested_repairs_are_nearly_the_nearest(spark, sample_dir):
         options = [(other[2], math.dist(row[3:9], other[3:])) for other in candidates if other[:2] == row[:2]]
         if options:
             assert (row.match_order_no, pytest.approx(row.distance)) in options
-            assert row.distance <= 1.2 * min(distance for _, distance in options) + 1e-12
+            assert row.distance == pytest.approx(min(distance for _, distance in options))
         else:
             assert row[9:] == (None, None)
+    in_small_cells = signatures.suggest_repairs(Tables(spark, sample_dir).checks, cell_size=64)
+    assert {row[:9]: row.distance for row in in_small_cells.collect()} == {row[:9]: row.distance for row in rows}
 
 
 def test_forecast_beats_repeating_the_last_week(spark, sample_dir):
@@ -150,15 +153,48 @@ def test_topics_separate_planted_faults_and_rank_them_by_failures(spark, tmp_pat
         for fault, (symptoms, status) in faults.items()
         for number in range(10)
     ]
-    checks += [checks[0], check(50, analysis="123"), check(51)]
+    checks += [checks[0], check(51)]
     found = topics.discover_topics(Tables(spark, write_plant(tmp_path, checks=checks)).checks, topics=2).collect()
     summary = [(row.topic_no, row.top_terms.split(", ")[0], row.rechecks, row.not_ok_share, row.lift) for row in found]
     assert summary == [(1, "bearing", 10, 1.0, 2.0), (2, "oil", 10, 0.0, 0.0)]
 
 
+def test_topics_drop_no_word_and_no_note(spark, tmp_path):
+    rare = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)]
+    notes_taken = [("bearing pitting", "DATC")] * 100 + [("oil sludge", "SNC")] * 100 + [("slip on load", "DATC")] * 10
+    notes_taken += [(" ".join(rare[part:]), "SNC") for part in range(4)] + [("123", "SNC"), ("to the", "DATC")]
+    checks = [check(number, analysis=text, status=status) for number, (text, status) in enumerate(notes_taken)]
+    found = topics.discover_topics(Tables(spark, write_plant(tmp_path, checks=checks)).checks, topics=4).collect()
+    themes = {row.top_terms: (row.rechecks, row.not_ok) for row in found}
+    assert len(rare) > 2048 and sum(row.rechecks for row in found) == len(checks)
+    expected = {"bearing, pitting": (100, 100), "oil, sludge": (100, 0), "load, slip": (10, 10), None: (2, 1)}
+    assert expected.items() < themes.items()
+
+
+def test_machines_that_will_alarm_rank_higher_and_nothing_later_is_used(spark, sample_dir):
+    data = sample_dir.replace("sf0.01", "sf0.1")
+    rows = priorities.inspection_priorities(spark, data).collect()
+    facts = f"""
+        select comp_code, equipment_code,
+            count(distinct work_order_no) filter (where start_time < '2023-04-01') as past,
+            bool_or({IS_ALARM} and date_trunc('quarter', start_time) = '2023-04-01') is true
+        from checks where equipment_code is not null group by all having past > 0
+    """
+    assert sorted(row[:4] for row in rows) == sorted(sql_rows(data, facts))
+    alarmed, risk = np.array([row.had_alarm for row in rows]), np.array([row.risk for row in rows])
+    assert np.mean(risk[alarmed][:, None] > risk[~alarmed]) >= 0.68 and np.mean((risk - alarmed) ** 2) < alarmed.var()
+    for company in {row.comp_code for row in rows}:
+        ranked = sorted((-row.risk, row.equipment_code, row.priority) for row in rows if row.comp_code == company)
+        assert [priority for *_, priority in ranked] == list(range(1, len(ranked) + 1))
+
+    past = Tables(spark, data).checks.where("start_time < '2023-04-01'")
+    blind = priorities.rank_machines(past, priorities.NEXT_QUARTER).collect()
+    assert {row[:2]: row.risk for row in blind} == pytest.approx({row[:2]: row.risk for row in rows})
+
+
 def test_each_common_repair_of_the_sample_leads_one_topic(spark, sample_dir):
     repairs_done = ["mount", "shims", "bearing", "rotor", "vents", "cartridge", "contactor", "lug", "breather", "tank"]
-    labels = [row.top_terms.split(", ") for row in topics.fault_topics(spark, sample_dir).collect()]
+    labels = [row.top_terms.split(", ") for row in topics.fault_topics(spark, sample_dir).collect() if row.top_terms]
     assert sorted([word for word in repairs_done if word in label] for label in labels) == sorted(
         [word] for word in repairs_done
     )

@@ -12,7 +12,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from mendwatch.operators import neighbours
+from mendwatch.operators import neighbours, sequences
 from mendwatch.operators.cooccurrence import repeated_meetings
 from mendwatch.operators.dedupe import distinct_rows
 from mendwatch.operators.graphs import connected_components, trace_roots
@@ -65,7 +65,9 @@ def test_serial_numbers_are_gapless_and_copies_are_spread(spark, as_if_huge):
     assert max(Counter(partition for _, _, partition in numbered).values()) < 450
 
 
-def test_scans_carry_across_the_slices_of_a_large_group(spark, as_if_huge):
+@pytest.mark.parametrize("cuts_at_a_time", [127, 7])
+def test_scans_carry_across_the_slices_of_a_large_group(spark, as_if_huge, monkeypatch, cuts_at_a_time):
+    monkeypatch.setattr(sequences, "CUTS_AT_A_TIME", cuts_at_a_time)
     rng = random.Random(1)
     sizes = {"hot": 200, None: 60, "small": 2}
     rows = [

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from mendwatch.analytics import estimates, outcomes, workload
 from mendwatch.audits import report_rows
 from mendwatch.defaults import RUN_AT
+from mendwatch.jobs import refreshes
 from mendwatch.jobs.monthly import STANDING_SELECTION, select_for_reader, store_by_month
 from mendwatch.jobs.validation import with_reasons
 from mendwatch.operators import salting
@@ -21,6 +23,7 @@ from mendwatch.operators.merges import upserted_rows
 from mendwatch.plans import daily, export_layout, on_demand
 from mendwatch.plans.changes import newest_versions
 from mendwatch.session import overridden
+from mendwatch.sinks.lake import LakeTable
 from mendwatch.sources.tables import Tables
 from tests.comparison import rows_of
 from tests.plant import check, machine, write_plant
@@ -86,6 +89,42 @@ def shuffles_of(column: str, rows: DataFrame) -> int:
     return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", text.getvalue()))
 
 
+def test_an_upsert_scans_the_stored_table_twice_and_never_shuffles_it(spark, messy_dir, as_if_huge):
+    plans, write = [], LakeTable._write
+
+    def explain_and_write(table: LakeTable, base, rows: DataFrame, *others) -> None:
+        with redirect_stdout(StringIO()) as text:
+            rows.explain("formatted")
+        plans.append(text.getvalue())
+        write(table, base, rows, *others)
+
+    with patch.object(LakeTable, "_write", explain_and_write):
+        refreshes.report_upsert(spark, messy_dir)
+    scans = re.findall(r"\) Scan parquet.*\nOutput \[\d+\]: (.*)\n(?:.+\n)*?Location: .*recheck_report/data", plans[-1])
+    (stored_remarks,) = re.findall(r"remarks#\d+", " ".join(set(scans)))
+    assert len(set(scans)) == 2
+    assert not re.search(rf"\) Exchange\nInput .*\b{stored_remarks}\b", plans[-1])
+
+
+def test_the_report_for_huge_tables_reads_the_work_orders_twice(spark, messy_dir, as_if_huge):
+    tables, rows_read = Tables(spark, messy_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    daily.recheck_report(tables.checks.mapInArrow(counting, tables.checks.schema), tables.master, RUN_AT).collect()
+    assert rows_read.value == 2 * tables.checks.count()
+
+
+def test_the_preview_reads_on_past_copies(spark, tmp_path):
+    data = write_plant(tmp_path, checks=[check(1)] * 30 + [check(number) for number in range(2, 30)])
+    preview = rows_of(daily.report_preview(spark, data))
+    assert len(set(preview)) == len(preview) == 10
+    assert set(preview) < set(rows_of(daily.daily_recheck_report(spark, data)))
+
+
 def test_the_report_shuffles_its_wide_rows_once_when_no_name_table_can_be_broadcast(spark, sample_dir):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "6k", BROADCAST_BYTES_SETTING: "0"}):
         report = daily.daily_recheck_report(spark, sample_dir)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from mendwatch.audits.profiles import compare_schema
 from mendwatch.jobs.validation import validate_checks
 from mendwatch.plans.daily import daily_recheck_report
+from mendwatch.sources.feed import next_increment, taken_through
 from mendwatch.sources.schemas import SchemaMismatch
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import scratch_folder, shared_folder
@@ -82,21 +83,24 @@ def test_a_foreign_table_with_a_missing_column_or_a_bad_value_is_refused(spark,
 
 
 def test_successive_increments_hold_each_change_once(spark, tmp_path):
-    tables = Tables(spark, write_plant(tmp_path, check_changes=[change(day, 1, day) for day in (1, 2, 3)]))
-    first = tables.increment(None, until=datetime(2023, 7, 2))
-    rest = tables.increment(first.mark)
+    feed = Tables(spark, write_plant(tmp_path, check_changes=[change(day, 1, day) for day in (1, 2, 5)])).changes
+    folder = str(tmp_path / "marks")
+    first = next_increment(feed, None, folder, until=datetime(2023, 7, 2))
+    rest = next_increment(feed, first.mark, folder)
     assert [row.change_no for row in first.changes.collect()] == [1]
-    assert [row.change_no for row in rest.changes.collect()] == [2, 3]
+    assert [row.change_no for row in rest.changes.collect()] == [2, 5]
+    assert [taken_through(feed, mark).count() for mark in (None, first.mark, rest.mark)] == [0, 1, 3]
+    assert next_increment(feed, first.mark, folder).mark == rest.mark
     for until in (None, datetime(2023, 7, 1)):
-        nothing = tables.increment(rest.mark, until)
-        assert (nothing.changes.count(), nothing.mark) == (0, rest.mark)
+        assert next_increment(feed, rest.mark, folder, until) is None
 
 
 def test_the_first_and_last_possible_load_times_are_read_once(spark, tmp_path):
     extremes = [{**change(1, 1), "loaded_at": datetime.min}, {**change(2, 1), "loaded_at": datetime.max}]
-    tables = Tables(spark, write_plant(tmp_path, check_changes=extremes))
-    everything = tables.increment(None)
-    assert (everything.changes.count(), tables.increment(everything.mark).changes.count()) == (2, 0)
+    feed, folder = Tables(spark, write_plant(tmp_path, check_changes=extremes)).changes, str(tmp_path / "marks")
+    first = next_increment(feed, None, folder, until=datetime(2023, 7, 1))
+    last = next_increment(feed, first.mark, folder)
+    assert (first.changes.count(), last.changes.count(), next_increment(feed, last.mark, folder)) == (1, 1, None)
 
 
 def test_a_stream_from_a_missing_table_is_refused(spark, tmp_path):

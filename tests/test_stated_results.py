@@ -47,7 +47,7 @@ COMPARISONS = {
 
 def _case(tables: str, query: Query):
     is_job = query.__module__.startswith(("mendwatch.jobs", "mendwatch.streaming"))
-    thorough = is_job and tables != "sample"
+    thorough = is_job and tables == "empty"
     return pytest.param((tables, query), id=f"{tables}-{query.__name__}", marks=[pytest.mark.thorough] * thorough)
 
 

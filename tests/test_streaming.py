@@ -1,7 +1,9 @@
 """Live tables end up the same whatever the batches, the order of arrival and the stops in between."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from mendwatch.cli import main
@@ -19,7 +21,7 @@ from tests.plant import change, check, deliver, order_no, write_plant
 # How to open each live table, the last table that it publishes in a batch, and its final content.
 LIVE_TABLES = {
     "report-log": (lambda at, data: ReportLog(*at, data, RUN_AT), "report", reports_sql.REPORT_OF_ALL_VERSIONS),
-    "report": (lambda at, data: LiveReport(*at, data, RUN_AT), "applied", reports_sql.REPORT_OF_NEWEST_VERSIONS),
+    "report": (lambda at, data: LiveReport(*at, data, RUN_AT), "report", reports_sql.REPORT_OF_NEWEST_VERSIONS),
     "outcomes": (lambda at, _: DailyOutcomes(*at), "counted", counts_sql.OUTCOMES_PER_SHOP_AND_DAY),
     "episodes": (lambda at, _: AlarmEpisodes(*at), "episodes", alerts_sql.ALARM_EPISODES),
     "overdue": (lambda at, _: OverdueRechecks(*at, RUN_AT), "alerts", alerts_sql.OVERDUE_RECHECKS),
@@ -43,6 +45,32 @@ def test_shuffled_batches_with_a_stop_in_the_middle(spark, tmp_path, open_live,
     assert_matches_sql(run(), data, sql)
 
 
+@pytest.mark.parametrize("name", ["report-log", "report", "outcomes", "episodes"])
+def test_a_batch_reads_nothing_of_the_history_that_it_does_not_concern(spark, tmp_path, name):
+    open_live, _, sql = LIVE_TABLES[name]
+    data = write_plant(tmp_path / "data")
+    live = open_live((spark, str(tmp_path / "live")), data)
+
+    def take(day: int, orders: range) -> None:
+        when = datetime(2000 + day, 6, 1)
+        rows = [change(100 * day + n, n, day, health1="ALARM", start_time=when, done_on=when) for n in orders]
+        deliver(data, live.source, rows)
+        live.catch_up(Tables(spark, data).stream(live.source))
+
+    take(1, range(50))
+    # The stored history is made unreadable for the test, and restored afterwards.
+    stored = Path(live.folder).rglob("part-*.parquet")
+    history = {path: path.read_bytes() for path in stored if pq.read_metadata(path).num_rows}
+    for path, content in history.items():
+        path.write_bytes(bytes(len(content)))
+    take(2, range(50, 51))
+    take(3, range(50, 52))
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert history
+    assert_matches_sql(live.read(), data, sql)
+
+
 def test_a_late_alarm_unites_two_episodes(spark, tmp_path, monkeypatch):
     def alarm(number: int, day: int) -> dict:
         return check(number, health1="ALARM", start_time=datetime(2022, 3, day))
@@ -57,7 +85,7 @@ def test_a_late_alarm_unites_two_episodes(spark, tmp_path, monkeypatch):
     assert main(command, spark) == 0
     episodes = AlarmEpisodes(spark, folder)
     assert [row[2:] for row in rows_of(episodes.read())] == [(datetime(2022, 3, 1), datetime(2022, 3, 15), 2)]
-    assert len(episodes.alarms.manifest().files) == 1
+    assert len(episodes.recurring.manifest().files) == 1
 
 
 def test_an_alert_falls_due_without_a_further_change(spark, tmp_path):
