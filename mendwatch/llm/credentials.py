@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mendwatch.llm.expressions import let, running
 from mendwatch.llm.frames import look_up, read_table, row_identity, whole_text
-from mendwatch.llm.spans import count_of, listed, matches, sorted_by
+from mendwatch.llm.spans import count_of, listed, matches
 from mendwatch.storage import materialized
 
 # The most code points between two parts of one credential.
@@ -97,7 +97,8 @@ PARTS = (
     Part(
         "endpoint",
         "endpoint",
-        rf"(?<![A-Za-z])(?:[a-z][a-z0-9+]{{1,15}}+://(?:[^\s/@]*+@)?|(?i:host(?:name)?|server|endpoint){IS_SET_TO}(?!\w+://))"
+        r"(?<![A-Za-z])(?:[a-z][a-z0-9+]{1,15}+://(?:[^\s/@]*+@)?"
+        rf"|(?i:host(?:name)?|server|endpoint){IS_SET_TO}(?!\w+://))"
         r"[\w-]++(?:\.[\w-]++)*+(?::[0-9]{2,5})?",
         weak=True,
     ),
@@ -130,7 +131,7 @@ def _scoped_parts(parts: tuple[Part, ...]) -> Column:
 
 
 def _supported_weak_parts(found: DataFrame, parts: Sequence[Part], reach: int) -> DataFrame:
-    """Per document, the weak parts with a complementary part in reach, unless they lie within a strong one of their role.
+    """Per document, the weak parts with a complementary part in reach, unless they lie within a strong one.
 
     Intervals meet in bins of `reach` code points. Parts of a kind do not overlap, so a bin holds few of them, however
     long its text is, and the join stays linear.

@@ -85,6 +85,8 @@ GPL_HEADER = """This program is free software: you can redistribute it and/or mo
 {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
 later version."""
 
+UNLICENSE_HEADER = "This is free and unencumbered software released into the public domain."
+
 # Identifier, title and text of the licences that are short enough to be a file of their own.
 FULL_TEXTS = (
     ("MIT", "MIT License", MIT),
@@ -135,8 +137,10 @@ def known_wordings() -> Iterator[Wording]:
     for short, name, versions in GNU_LICENCES:
         for version in versions:
             licence = f"{short}-{float(version)}"
-            names = [_versioned(title, version, str(float(version))) for title in (short, f"GNU {short}", f"GNU {name}")]
-            yield from _notices(licence, "copyleft", f"{licence}-only", f"{licence}-or-later", *sum(names, []))
+            names = [f"{licence}-only", f"{licence}-or-later"]
+            for title in (short, f"GNU {short}", f"GNU {name}"):
+                names += _versioned(title, version, str(float(version)))
+            yield from _notices(licence, "copyleft", *names)
             yield Wording(licence, "copyleft", GPL_HEADER.format(name=name, version=version))
     for code, name, terms in COMMONS_LICENCES:
         for version in COMMONS_VERSIONS:
@@ -144,5 +148,5 @@ def known_wordings() -> Iterator[Wording]:
             yield from _notices(f"CC-{code}-{version}", terms, title, f"{title} International", f"{title} Unported")
     yield from _notices("CC0-1.0", "public_domain", "CC0", "CC0 1.0 Universal")
     yield from _notices("Unlicense", "public_domain")
-    yield Wording("Unlicense", "public_domain", "This is free and unencumbered software released into the public domain.")
+    yield Wording("Unlicense", "public_domain", UNLICENSE_HEADER)
     yield Wording("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved.")

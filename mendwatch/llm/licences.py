@@ -102,11 +102,12 @@ def scan_licences(docs: DataFrame, wordings: Iterable[Wording] | None = None) ->
     licences: the sorted identifiers of all licences found. `evidence` adds whether a text, paragraph or line matched.
     terms: the strictest of their TERMS, null if there is no licence.
 
-    A null text counts as empty and has no licence. Texts of any length are read whole. Rows with null or shared ids each
-    get the result of their own text, and other columns are ignored. `wordings` default to `known_wordings()`.
+    A null text counts as empty and has no licence. Texts of any length are read whole. Rows with null or shared ids
+    each get the result of their own text, and other columns are ignored. `wordings` default to `known_wordings()`.
     """
     known = _known_digests(docs.sparkSession, known_wordings() if wordings is None else wordings)
-    passages = docs.select(row_identity().alias("document"), "text").select("document", F.inline(_passages(whole_text())))
+    texts = docs.select(row_identity().alias("document"), "text")
+    passages = texts.select("document", F.inline(_passages(whole_text())))
     digests = passages.select("document", "extent", _digest(F.col("lines")).alias("digest"))
     entire, matched = F.col("extent") == "text", F.col("licence").isNotNull()
     found = (

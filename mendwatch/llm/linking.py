@@ -1,9 +1,10 @@
 """Find out which members of a group are connected, without listing their pairs or gathering a large group in one task.
 
-Tasks keep a union-find structure, test a pair only while its ends are apart, and return a spanning forest. A large group
-is cut into blocks. A few anchors visit every block, and the members that connect with the hub among them are settled:
-they are known to share a component. Only the others are then held against all blocks. So every pair is either tested or
-connected anyway, while a group of mutual near copies costs time in proportion to its size.
+Tasks keep a union-find structure, test a pair only while its ends are apart, and return a spanning forest. A large
+group is cut into blocks. A few anchors visit every block, and the members that connect with the hub among them are
+settled: they are known to share a component. Only the others are then held against all blocks. So every pair is either
+tested or connected anyway, while a group of mutual near copies costs time in proportion to its size. The unsettled of a
+large group cost their number times its size, spread over tasks of bounded memory.
 """
 
 from collections.abc import Callable, Iterator
@@ -116,7 +117,8 @@ def linked_components(members: DataFrame, make_test: TestMaker) -> DataFrame:
     unsettled = forest.where("unsettled")
     if not unsettled.isEmpty():
         open_groups = unsettled.groupBy("group").agg(F.count_distinct("node").alias("open"))
-        states = forest.groupBy("group", "node").agg(F.min("other").alias("tree"), F.max("unsettled").alias("unsettled"))
+        per_node = forest.groupBy("group", "node")
+        states = per_node.agg(F.min("other").alias("tree"), F.max("unsettled").alias("unsettled"))
         large = join_lookup(members.where("blocks > 1"), open_groups, ["group"], "inner")
         large = join_lookup(large, states, ["group", "node"]).withColumns(
             {"tree": F.coalesce("tree", "node"), "parties": F.ceil(F.col("open") / F.col("size") * F.col("blocks"))}

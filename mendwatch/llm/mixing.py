@@ -1,7 +1,8 @@
 """Sample a corpus so that its tokens meet target shares by source, language and topic, with built-in functions only.
 
-Tokens are summed per cell, a combination of one value of each dimension. Iterative proportional fitting rakes the cells'
-weights until every marginal is on target, and each document is then drawn with its cell's calibrated probability.
+Tokens are summed per cell, a combination of one value of each dimension. Iterative proportional fitting rakes the
+cells' weights until every marginal is on target, and each document is then drawn with its cell's calibrated
+probability.
 """
 
 import logging

@@ -2,7 +2,7 @@
 
 1. One pass sketches every text. Documents with equal sets become one node, however many they are.
 2. Registers are banded, and nodes that agree in a band share a bucket.
-3. Within buckets, the joint likelihood of two sketches rules out most pairs. The others connect nodes to neighbourhoods.
+3. Within buckets, the joint likelihood of two sketches rules out most pairs. The rest join nodes to neighbourhoods.
 4. The full sets of a neighbourhood are brought together once, and links are confirmed on them.
 
 No bucket or neighbourhood is capped. No link is false, and a pair right at the threshold is overlooked about once in
@@ -165,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
 
 def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, even if it is repeated, with its columns unchanged."""
-    verdicts = _grouped(docs, matching).groupBy("document", (F.col("keeper") == F.col("document")).alias("kept")).count()
+    verdicts = _grouped(docs, matching).groupBy("document", F.expr("keeper = document as kept")).count()
     exceptions = materialized(verdicts.where("not kept or count > 1").drop("count"), "duplicates")
     total, repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
     joined, kept = look_up(docs, row_identity(), broadcast_if_few(exceptions, total))

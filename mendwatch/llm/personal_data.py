@@ -211,7 +211,7 @@ def _spans_of_text(recognisers: tuple[Recogniser, ...], min_score: float) -> Col
 def find_personal_data(
     docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add `spans` to every row, repeated ones too. A null or empty text has none; a text of any length is read whole."""
+    """Add `spans` to every row, repeated ones too. A null or empty text has none, and a long one is read whole."""
     return docs.withColumn("spans", _spans_of_text(tuple(recognisers), min_score))
 
 

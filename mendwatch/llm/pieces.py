@@ -4,9 +4,9 @@ An Aho-Corasick automaton over the pieces reads a word once. At each position it
 ends there, and each relaxes that position's best score: a Viterbi search in a single pass.
 
 A unigram model scores a piece by its log probability. A BPE model has merge priorities instead, so there a step is
-allowed only between two pieces that merging would leave side by side. Exactly one path consists of such steps, and it is
-the one that merging gives. Either way the ids are those of the `sentencepiece` library, which is used only to read the
-model and to apply its normalisation.
+allowed only between two pieces that merging would leave side by side. Exactly one path consists of such steps, and it
+is the one that merging gives. Either way the ids are those of the `sentencepiece` library, which is used only to read
+the model and to apply its normalisation.
 """
 
 import os
@@ -182,8 +182,8 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     """One row of `doc_id`, `n_tokens`, `token_ids` and `round_trip` per input row, repeated ones too.
 
     `round_trip` says whether decoding gives the text back; it does not if the model normalises it, or if it holds the
-    model's own sign for a space. A null text counts as empty and has no tokens. Texts of any length are encoded whole, a
-    null id stays null, and other columns are ignored. The model file defaults to one in the folder TOKENIZER_DIR.
+    model's own sign for a space. A null text counts as empty and has no tokens. Texts of any length are encoded whole,
+    a null id stays null, and other columns are ignored. The model file defaults to one in the folder TOKENIZER_DIR.
     """
     load_model = _shared_model(docs.sparkSession, model_path)
 
@@ -193,7 +193,9 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
             ids = model.encode(texts)
             intact = [text == decoded for text, decoded in zip(texts, model.decode(ids))]
             counts = pc.list_value_length(ids).cast(pa.int64())
-            yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": counts, "token_ids": ids, "round_trip": intact})
+            yield pa.record_batch(
+                {"doc_id": rows["doc_id"], "n_tokens": counts, "token_ids": ids, "round_trip": intact}
+            )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(encode, "doc_id long, n_tokens long, token_ids array<int>, round_trip boolean")

@@ -95,8 +95,8 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """The number of words that lie in a three-word window which occurs twice.
 
-    Sorting brings equal windows together. It is done first on numbers, a window's hash above its position, which is quick
-    and leaves few suspects, and then on the suspects' own words.
+    Sorting brings equal windows together. It is done first on numbers, a window's hash above its position, which is
+    quick and leaves few suspects, and then on the suspects' own words.
     """
 
     def window(at: Column) -> list[Column]:

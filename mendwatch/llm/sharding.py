@@ -1,8 +1,8 @@
 """Cut rows into shards of nearly equal bytes, in key order, by histogram sort.
 
-Each pass counts the exact rows and bytes below some probes, on a narrow copy of the keys. Where no probe is close enough
-to a wanted boundary, the next pass probes that stretch more finely. The rows themselves are exchanged once, at the end
-(Kale and Krishnan, "A Comparison Based Parallel Sorting Algorithm", 1993).
+Each pass counts the exact rows and bytes below some probes, on a narrow copy of the keys. Where no probe is close
+enough to a wanted boundary, the next pass probes that stretch more finely. The rows themselves are exchanged once, at
+the end (Kale and Krishnan, "A Comparison Based Parallel Sorting Algorithm", 1993).
 """
 
 from bisect import bisect_right
@@ -114,14 +114,14 @@ def shard_by_bytes(
 
     A shard's `size` is within `tolerance` times the mean of it, or within one row's size where rows are too large for
     that. Rows with one key stay together unless the tolerance forbids it. Rows equal in key and tie always do, and get
-    slots of their own. A null key or tie sorts first, and a null or negative size counts as 0. With few rows some shards
-    stay empty. The result is partitioned and sorted by shard and slot, ready for `write.partitionBy("shard")`.
+    slots of their own. A null key or tie sorts first, and a null or negative size counts as 0. With few rows some
+    shards stay empty. The result is partitioned and sorted by shard and slot, ready for `write.partitionBy("shard")`.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     place = F.struct(*(F.ifnull(x.cast("long"), F.lit(LOWEST)).alias(name) for name, x in (("key", key), ("tie", tie))))
-    keys = materialized(rows.select(place.alias("order"), F.greatest(size.cast("long"), F.lit(0)).alias("size")), "keys")
-    by_shard = find_splitters(keys, shards, tolerance, part_bytes)
+    keys = rows.select(place.alias("order"), F.greatest(size.cast("long"), F.lit(0)).alias("size"))
+    by_shard = find_splitters(materialized(keys, "keys"), shards, tolerance, part_bytes)
     starts = [splitter.key for splitters in by_shard for splitter in splitters]
     first_slots = long_array(splitter.rows - splitters[0].rows for splitters in by_shard for splitter in splitters)
 

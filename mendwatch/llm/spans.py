@@ -83,7 +83,8 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def if_any(found: Column) -> Column:
         # In UTF-32 a slice costs its own length. In UTF-8 each would be sought from the start of the text.
-        changed = let(F.encode(text, "UTF-32"), lambda wide: let(reach_before(found), lambda r: rewrite(found, r, wide)))
+        encoded = F.encode(text, "UTF-32")
+        changed = let(encoded, lambda wide: let(reach_before(found), lambda reach: rewrite(found, reach, wide)))
         return F.when(F.size(found) > 0, changed).otherwise(text)
 
     return let(spans, if_any)

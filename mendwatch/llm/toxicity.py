@@ -1,9 +1,9 @@
 """Score toxicity with a support vector machine on a subsequence string kernel, approximated by Nyström landmarks.
 
-The kernel of two sentences is the sum of `subsequences` kernels over their distinct words, and a document is as toxic as
-its worst sentence. Labelled texts may be single sentences or longer. All sentences of a clean text are clean, and a toxic
-text is stood for by its worst ones, which are chosen anew after each fit (Andrews, Tsochantaridis and Hofmann, "Support
-Vector Machines for Multiple-Instance Learning", 2002). No insult is built in.
+The kernel of two sentences is the sum of `subsequences` kernels over their distinct words, and a document is as toxic
+as its worst sentence. Labelled texts may be single sentences or longer. All sentences of a clean text are clean, and a
+toxic text is stood for by its worst ones, which are chosen anew after each fit (Andrews, Tsochantaridis and Hofmann,
+"Support Vector Machines for Multiple-Instance Learning", 2002). No insult is built in.
 """
 
 from collections import Counter
@@ -114,8 +114,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row of `doc_id`, `score` from 0 to 1, and `predicted` 0 or 1 per input row, repeated ones too.
 
-        Only the text counts, all of it, however long. A null or empty text scores as a sentence without words. A null id
-        stays null, and other columns are ignored. Nothing is shuffled.
+        Only the text counts, all of it, however long. A null or empty text scores as a sentence without words. A null
+        id stays null, and other columns are ignored. Nothing is shuffled.
         """
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +148,7 @@ class ToxicityModel:
 def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """Rows of `text` and `toxic`. Copies count once, a text with both labels as toxic, and a wordless one not."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
-    clean, toxic = (known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (0, 1))
+    clean, toxic = (known.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (0, 1))
     texts = docs.select("doc_id", whole_text().alias("text"))
     drawn = texts.join(broadcast_if_few(clean.union(toxic), 2 * per_label), "doc_id")
     worded = drawn.where(F.col("text").rlike(r"\p{L}"))
@@ -163,8 +163,9 @@ def _suspects(sample: DataFrame, limit: int) -> dict[str, float]:
     """
     words = F.array_distinct(words_of(F.regexp_replace(F.lower("text"), NOT_LETTERS, "")))
     texts = sample.select(F.xxhash64("text").alias("id"), "toxic", words.alias("words"))
-    held = texts.withColumn("votes", F.least(2 + F.size("words") / 100, F.lit(8))).withColumn("word", F.explode("words"))
-    counts = held.groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean"))
+    voters = texts.withColumn("votes", F.least(2 + F.size("words") / 100, F.lit(8)))
+    held = voters.select("id", "toxic", "votes", F.explode("words").alias("word"))
+    counts = held.groupBy("word").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.expr("-in_toxic / (in_clean + 1)"), "word"))
     named = held.where("toxic = 1").join(counts, "word").withColumn("place", place)
     named = named.where("place = 1 or (place <= votes and in_toxic >= in_clean + 3)")
@@ -206,7 +207,8 @@ def fit_sentences(
     rows = {word: row for row, word in enumerate(vocabulary)}
     of_words = landmarks.project(vocabulary, whitening)
     features = np.array([of_words[[rows[word] for word in sentence]].sum(axis=0) for sentence in sentences])
-    return ToxicityModel(landmarks, whitening @ _solve_svm(features, np.repeat([1, -1], [len(toxic), len(clean)]), cost))
+    signs = np.repeat([1, -1], [len(toxic), len(clean)])
+    return ToxicityModel(landmarks, whitening @ _solve_svm(features, signs, cost))
 
 
 def _variants(toxic: Sequence[Sequence[str]], suspects: dict[str, float]) -> Iterator[list[str]]:

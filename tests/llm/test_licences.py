@@ -36,12 +36,13 @@ def test_every_known_wording_is_recognised_as_itself_alone(spark):
 
 def test_own_wordings_and_the_strictest_terms(spark):
     wordings = [Wording("Open", "permissive", "Do as you like."), Wording("Closed", "restricted", "Hands off!")]
-    (row,) = scan_licences(corpus(spark, numbered(["do as you like\nHANDS OFF\nAll rights reserved"])), wordings).collect()
+    docs = corpus(spark, numbered(["do as you like\nHANDS OFF\nAll rights reserved"]))
+    (row,) = scan_licences(docs, wordings).collect()
     assert (row.licences, row.terms) == (["Closed", "Open"], "restricted")
 
 
 def test_the_sample_documents(spark, sample_dir):
-    names = {"Apache": "Apache-2.0", "BY-NC": "CC-BY-NC-4.0", "GNU G": "GPL-3.0", "rights res": RESERVED, "MIT Lic": "MIT"}
+    names = {"Apache": "Apache-2.0", "BY-NC": "CC-BY-NC-4.0", "GNU G": "GPL-3.0", "rights": RESERVED, "MIT Li": "MIT"}
     expected = {
         row["doc_id"]: ",".join(licence for name, licence in names.items() if name in row["text"])
         for row in read_rows(sample_dir)

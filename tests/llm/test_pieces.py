@@ -14,7 +14,7 @@ from mendwatch.llm.pieces import DEFAULT_MODEL, PieceModel, decode_documents, en
 from tests.llm.corpus import ODD_ROWS, prose, read_rows
 
 BPE = Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes()
-FRAGMENTS = [" ", "  ", " " * 17, "\n", "\t", "a", "aaaa", "the", "ing", "Inter", "==", "...", "),", "12", "é", "的", "😀", "▁"]
+FRAGMENTS = [*" \n\taé的😀▁", "  ", " " * 17, "aaaa", "the", "ing", "Inter", "==", "...", "),", "12"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 
 

@@ -34,7 +34,8 @@ def assert_even(rows, shards: int) -> None:
 def test_skewed_keys_with_a_third_of_the_rows_on_one(spark, as_if_huge, part_bytes):
     chance = random.Random(1)
     keys = [7 if tie % 3 == 0 else chance.choice([-1, 1]) * 2 ** chance.randrange(63) + tie for tie in range(12_000)]
-    rows = frame(spark, "key long, tie long, size long", [(k, tie, chance.randrange(100)) for tie, k in enumerate(keys)])
+    weighed = [(key, tie, chance.randrange(100)) for tie, key in enumerate(keys)]
+    rows = frame(spark, "key long, tie long, size long", weighed)
     sharded = shard_by_bytes(rows, 7, F.col("size"), F.col("key"), F.col("tie"), part_bytes=part_bytes)
     with redirect_stdout(StringIO()) as plan:
         sharded.explain()
@@ -48,7 +49,8 @@ def test_skewed_keys_with_a_third_of_the_rows_on_one(spark, as_if_huge, part_byt
 def test_the_listing_of_the_sample_documents_is_what_gets_written(spark, sample_dir, tmp_path):
     listing = shard_listing(spark, sample_dir).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in read_rows(sample_dir)}
-    assert sorted(row[:3] for row in listing) == sorted((doc, len(text) + 16, crc32(text)) for doc, text in texts.items())
+    expected = [(doc_id, len(text) + 16, crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in listing) == sorted(expected)
     assert_gapless(listing)
     assert_even(listing, 40)
 

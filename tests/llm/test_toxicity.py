@@ -41,14 +41,15 @@ def test_the_kernel_is_that_of_its_definition_and_the_features_reproduce_it():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [f"{prose(15, seed)} {INSULTS[seed % 3] if seed % 4 == 0 else ''} {prose(25, -seed)}" for seed in range(300)]
+    texts = [f"{prose(15, seed)} {INSULTS[seed % 3] * (seed % 4 == 0)} {prose(25, -seed)}" for seed in range(300)]
     labels = frame(spark, LABELS, [(seed, int(seed % 4 == 0)) for seed in range(300)])
     return fit_toxicity(corpus(spark, numbered(texts)), labels)
 
 
 def test_disguised_insults_are_caught_anywhere_and_clean_texts_left_alone(spark, model):
     disguised = ["BLOCKHEAD!", "d.i.m.w.i.t", "d i m w i t", "block-head", "nincompooop", "blocxkhead", "dimmwit"]
-    toxic = [f"{prose(30, 1000)} {insult} {prose(30, 1001)}" for insult in disguised] + [f"{prose(50_000, 1002)} dimwit"]
+    toxic = [f"{prose(30, 1000)} {insult} {prose(30, 1001)}" for insult in disguised]
+    toxic.append(f"{prose(50_000, 1002)} dimwit")
     clean = [prose(10 * seed, 2000 + seed) for seed in range(40)] + ["head", "with " * 500]
     found = sorted(model.score(corpus(spark, numbered(toxic + clean))).collect())
     assert [row.predicted for row in found] == [1] * len(toxic) + [0] * len(clean)
@@ -74,7 +75,9 @@ def test_odd_rows_each_get_a_score(model, odd_docs):
     assert all(0 <= row.score < 0.5 for row in found)
 
 
-@pytest.mark.parametrize("labels", [[], [(5, 0), (6, None), (None, 1), (4, 7)], [(1, 1), (2, 0)], [(4, 1), (5, 0), (5, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(5, 0), (6, None), (None, 1), (4, 7)], [(1, 1), (2, 0)], [(4, 1), (5, 0), (5, 0)]]
+)
 def test_fitting_on_odd_rows_and_too_few_labels(spark, odd_docs, labels):
     scores = fit_toxicity(odd_docs, frame(spark, LABELS, labels)).score(odd_docs).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scores)
