@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Its result is written as Parquet
-to the session's shared folder and read back, so a lost executor costs part of one stage at most. All stages but the last
-return the columns that they were given, and an empty table passes through all of them.
+Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Its result is written as
+Parquet to the session's shared folder and read back, so a lost executor costs part of one stage at most. All stages but
+the last return the columns that they were given, and an empty table passes through all of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
