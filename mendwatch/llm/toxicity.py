@@ -8,17 +8,17 @@ toxic text is stood for by its worst ones, which are chosen anew after each fit
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mendwatch.llm.batches import flattened, offsets_of, ranges, run_starts, text_slices
-from mendwatch.llm.expressions import words_of
+from mendwatch.llm.expressions import let, words_of
 from mendwatch.llm.frames import read_table, whole_text
 from mendwatch.llm.subsequences import Landmarks
 from mendwatch.operators.joins import broadcast_if_few
@@ -146,13 +146,24 @@ class ToxicityModel:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """Rows of `text` and `toxic`. Copies count once, a text with both labels as toxic, and a wordless one not."""
+    """Rows of `text` and `toxic`, without the wordless ones.
+
+    Copies and most near copies count once, or every rare word of a much copied toxic text would pass for an insult.
+    They are known by the least, or the greatest, hash of their pairs of words.
+    """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     clean, toxic = (known.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(per_label) for label in (0, 1))
     texts = docs.select("doc_id", whole_text().alias("text"))
     drawn = texts.join(broadcast_if_few(clean.union(toxic), 2 * per_label), "doc_id")
-    worded = drawn.where(F.col("text").rlike(r"\p{L}"))
-    return materialized(worded.groupBy("text").agg(F.max("toxic").alias("toxic")), "sample")
+
+    def pair_hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
+
+    sample = drawn.where(F.col("text").rlike(r"\p{L}"))
+    for extreme in (F.array_min, F.array_max):
+        alike = sample.groupBy("toxic", extreme(let(words_of(F.col("text")), pair_hashes)).alias("hash"))
+        sample = alike.agg(F.min("text").alias("text")).drop("hash")
+    return materialized(sample, "sample")
 
 
 def _suspects(sample: DataFrame, limit: int) -> dict[str, float]:
@@ -220,6 +231,16 @@ def _variants(toxic: Sequence[Sequence[str]], suspects: dict[str, float]) -> Ite
             yield [f"{word[:at]}*{word[at:]}", *others]
 
 
+def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+    """A whole text has many chances to look toxic. If clean ones do, move the threshold to where fewest err."""
+    worst = model.worst_sentences(sample, per_text=1)
+    clean, toxic = (np.sort([row.margin for row in worst if row.toxic == label]) for label in (0, 1))
+    flagged = np.unique([row.margin for row in worst if row.margin >= 0])
+    shifts = np.append(0.0, (flagged[:-1] + flagged[1:]) / 2)
+    errors = np.searchsorted(toxic, shifts) - np.searchsorted(clean, shifts)
+    return replace(model, bias=model.bias - shifts[errors.argmin()])
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the `text` of the documents whose `doc_id` has `toxic` 0 or 1 in `labels`. Other labels are ignored.
 
@@ -242,7 +263,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         foils = Counter(word for sentence in hard for word in sentence[:1] if word not in words)
         landmarks = Landmarks(words + [word for word, _ in foils.most_common(training.foils)])
         model = fit_sentences([*toxic, *_variants(toxic, suspects)], sorted(clean), landmarks, training.cost)
-    return model
+    return _calibrated(model, sample)
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
