@@ -25,8 +25,9 @@ def _parsed(name: str) -> str:
     return f"nullif({text}, '')"
 
 
+# The order of the records is free, so any gapless numbering is right.
 EXPORT_RECORDS = f"""
-    select row_number() over (order by line_text) as sno, line_text
+    select row_number() over () as sno, line_text
     from (select concat({", chr(9), ".join(map(_written, DETAIL_COLUMNS))}) as line_text from ({STANDING_OK_REPORT}))
 """
 

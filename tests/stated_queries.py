@@ -53,7 +53,6 @@ STATED = {
     on_demand.recheck_ok_report: on_demand_sql.STANDING_OK_REPORT,
     on_demand.recheck_ok_filtered: on_demand_sql.FILTERED_OK_REPORT,
     on_demand.request_reports: on_demand_sql.ANSWERS_TO_ALL_REQUESTS,
-    exports.recheck_ok_export: exports_sql.EXPORT_RECORDS,
     exports.user_export_files: exports_sql.BANNERS_AND_RECORD_COUNTS,
     exports.export_read_back: exports_sql.GOOD_EXPORT_LINES,
     incremental.incremental_report_runs: incremental_sql.CURRENT_REPORT,

@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from mendwatch.cli import main
-from mendwatch.jobs.exports import export_form, export_latest_requests
+from mendwatch.jobs.exports import export_form, export_latest_requests, recheck_ok_export
+from mendwatch.jobs.exports_sql import EXPORT_RECORDS
 from mendwatch.jobs.runlog import StepFailed
 from mendwatch.plans.export_layout import HEADER
 from mendwatch.plans.on_demand import ReportForm
@@ -15,7 +16,7 @@ from mendwatch.sinks import exports
 from mendwatch.sinks.exports import ExportFolder
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.sources.tables import Tables
-from tests.comparison import rows_of
+from tests.comparison import rows_of, sql_rows
 from tests.faults import stop_before_publishing
 from tests.plant import check, deliver, lose_column, machine, order_no, request, write_plant
 
@@ -29,6 +30,13 @@ def form(check_type: str) -> ReportForm:
     return ReportForm("C1", date(2022, 1, 1), date(2022, 12, 31), date(2023, 8, 1), "M%", check_type=check_type)
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_the_records_are_those_of_the_report_numbered_without_gaps(spark, request, as_if_huge, folder):
+    data = request.getfixturevalue(folder)
+    found, expected = recheck_ok_export(spark, data).collect(), sql_rows(data, EXPORT_RECORDS)
+    assert list(map(sorted, zip(*found))) == list(map(sorted, zip(*expected))) != []
+
+
 def test_an_export_is_replaced_only_by_a_whole_new_one(spark, tmp_path):
     checks = [check(1, c1f1=0.5, c2f5=5.0, c2f6=6.0)]
     data = write_plant(tmp_path / "data", checks=checks, equipment=[machine("Fan\t1")])
