@@ -43,15 +43,15 @@ FOLDS = 5
 class Training:
     """`texts_per_label` bounds the sample that the model is fitted on, drawn by a hash of the id.
 
-    Up to `landmarks` words are taken from toxic texts, and in each later round up to `foils` more from clean sentences
-    that look toxic. Per round a text gives its worst sentence, and up to `sentences_per_text` if they look toxic.
-    `cost` is the weight of the loss against that of the margin.
+    Up to `landmarks` words are taken from toxic texts, and before each of the `fits` up to `foils` more from clean
+    sentences that look toxic. Per fit a text gives its worst sentence, and up to `sentences_per_text` if they look
+    toxic. `cost` is the weight of the loss against that of the margin.
     """
 
     texts_per_label: int = 2000
     landmarks: int = 192
     foils: int = 32
-    rounds: int = 3
+    fits: int = 3
     sentences_per_text: int = 3
     cost: float = 3.0
 
@@ -120,7 +120,8 @@ class ToxicityModel:
 
         def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows, sentences, values in self._read(batches):
-                margins = np.maximum.reduceat(sentences.sums(values), sentences.text_bounds[:-1]) + self.bias
+                # The order of a sum depends on the batch. Without its last digits, equal texts get equal scores.
+                margins = np.maximum.reduceat(sentences.sums(values), sentences.text_bounds[:-1]).round(6) + self.bias
                 yield pa.record_batch({"doc_id": rows["doc_id"], "score": (1 + np.tanh(SLOPE * margins / 2)) / 2})
 
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
@@ -254,7 +255,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         return ToxicityModel(None, np.zeros(0), -BIAS if present == {1} else BIAS)
 
     model, clean = _first_guess(suspects), set()
-    for _ in range(training.rounds):
+    for _ in range(training.fits):
         worst, words = model.worst_sentences(sample, training.sentences_per_text), model.landmarks.words
         worded = [row for row in worst if row.toxic and row.words]
         toxic = [row.words for row in worded if row.rank == 0 or suspects.get(row.words[0], 0) >= BEYOND_DOUBT]
