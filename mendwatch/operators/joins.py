@@ -39,12 +39,21 @@ def joins_without_shuffle(lookup: DataFrame) -> bool:
     return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def _byte_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def measures_small(lookup: DataFrame) -> bool:
     """Whether rows of text and numbers are small enough to broadcast. Unlike Spark's estimate, this takes a job."""
     texts = (f"zeroifnull(octet_length({quoted(name)}))" for name, kind in lookup.dtypes if kind == "string")
     row_bytes = " + ".join([str(FIELD_BYTES * len(lookup.columns)), *texts])
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return (lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
+    return (lookup.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= _byte_limit(lookup)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the files and cached rows behind a frame together are within the same limit. This takes no job."""
+    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size())) <= _byte_limit(rows)
 
 
 def sized(lookup: DataFrame) -> DataFrame:

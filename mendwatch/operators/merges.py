@@ -35,8 +35,9 @@ def upserted_rows(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> Dat
     matches none. Updates and inserts are separate joins, because Spark cannot split a hot key on the optional side
     of an outer join.
     """
-    updates = join_lookup(complete_keys(stored, keys), new, keys, "inner")
-    inserts = join_lookup(new, key_values(updates, keys), keys, "left_anti")
+    stored_keys = complete_keys(stored, keys)
+    updates = join_lookup(stored_keys, new, keys, "inner")
+    inserts = join_lookup(new, stored_keys.distinct(), keys, "left_anti")
     return inserts.unionByName(updates)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mendwatch.functions.literals import quoted, sql_text
-from mendwatch.operators.joins import join_lookup, measures_small
+from mendwatch.operators.joins import join_lookup, measures_small, reads_little
 from mendwatch.operators.merges import complete_keys, upserted_rows
 from mendwatch.sinks.buckets import Buckets
 from mendwatch.sinks.file_lists import WRITE_COLUMN, FileLists, name_in_table
@@ -44,6 +44,7 @@ class Manifest:
     partition_columns: Sequence[str] = ()
     files: Sequence[str] = ()
     marks: Marks = field(default_factory=dict)
+    merge_keys: Sequence[str] = ()
     buckets: Buckets | None = None
 
     def to_json(self) -> str:
@@ -62,8 +63,8 @@ class LakeTable:
     New rows are gathered by partition before a write, which avoids small files. A table with only a handful of
     partitions can spare that shuffle with `gather=False`.
 
-    A table that is merged into should name its `merge_keys` when it is created or replaced. It is then bucketed by
-    them, into as many buckets as the session has shuffle partitions, and no merge shuffles its stored rows.
+    A table that is merged into should name its `merge_keys` when it is created or replaced. Once it is no longer small,
+    it is bucketed by them, into as many buckets as the session has shuffle partitions, and no merge shuffles it again.
 
     A `run_id` promises that every attempt made under it brings the same rows. If a stopped attempt had finished
     writing them, the next one audits and publishes those files instead of computing them again.
@@ -114,7 +115,7 @@ class LakeTable:
     ) -> "LakeTable":
         """Publish an empty table unless there is one already."""
         if not self.exists():
-            self._publish(Manifest(1, schema, partition_columns, buckets=self._buckets(partition_columns, merge_keys)))
+            self._publish(Manifest(1, schema, partition_columns, merge_keys=merge_keys))
         return self
 
     def clear(self) -> None:
@@ -130,8 +131,8 @@ class LakeTable:
         merge_keys: Sequence[str] = (),
     ) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        buckets = self._buckets(partition_columns, merge_keys)
-        empty = Manifest(self._manifests.latest_version(), rows.schema, partition_columns, buckets=buckets)
+        empty = Manifest(self._manifests.latest_version(), rows.schema, partition_columns, merge_keys=merge_keys)
+        empty = self._bucketed(empty, rows) or empty
         self._write(empty, self._gathered(empty, rows), marks)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
@@ -203,23 +204,30 @@ class LakeTable:
         stored_keys = stored.select(*map(quoted, keys.columns), "_file")
         with cached(join_lookup(stored_keys, keys, keys.columns, "left_semi")) as matches:
             touched = self._files_of(current, matches)
-            added = self._gathered(current, self._conformed(current, replacements(matches.drop("_file"))))
+            added = self._conformed(current, replacements(matches.drop("_file")))
             if buckets and touched and not few:
                 schema, partitions = StructType([*current.schema]), [WRITE_COLUMN, *current.partition_columns]
                 with buckets.read(self.spark, self._data.path, schema.add(WRITE_COLUMN, "string"), partitions) as table:
                     rows = table.where(f"{FILE_NAME} in ({', '.join(map(sql_text, touched.values()))})")
                     kept = rows.drop(WRITE_COLUMN).join(buckets.dealt(keys).hint("merge"), keys.columns, "left_anti")
-                    self._write(current, added.unionByName(kept), marks, list(touched))
+                    self._write(current, buckets.dealt(added).unionByName(kept), marks, list(touched))
+                return
+            kept = join_lookup(self._rows(current, list(touched)), keys, keys.columns, "left_anti")
+            if grown := self._bucketed(current, stored, added):
+                untouched = self._rows(current, [path for path in current.files if path not in touched])
+                whole = untouched.unionByName(kept).unionByName(added)
+                self._write(grown, self._gathered(grown, whole), marks, current.files)
             else:
-                kept = join_lookup(self._rows(current, list(touched)), keys, keys.columns, "left_anti")
                 kept = kept if few else self._gathered(current, kept)
-                self._write(current, kept.unionByName(added), marks, list(touched))
+                self._write(current, kept.unionByName(self._gathered(current, added)), marks, list(touched))
 
-    def _buckets(self, partition_columns: Sequence[str], merge_keys: Sequence[str]) -> Buckets | None:
-        """Spark cannot bucket by a partition column."""
-        if not merge_keys or set(merge_keys) & set(partition_columns):
+    def _bucketed(self, manifest: Manifest, *contents: DataFrame) -> Manifest | None:
+        """The manifest with buckets, if it is now due to get them. Spark cannot bucket by a partition column."""
+        keys = list(manifest.merge_keys)
+        if manifest.buckets or not keys or set(keys) & set(manifest.partition_columns):
             return None
-        return Buckets(list(merge_keys), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        buckets = Buckets(keys, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return None if all(map(reads_little, contents)) else replace(manifest, buckets=buckets)
 
     def _scan(self, manifest: Manifest, paths: Sequence[str]) -> DataFrame:
         """The rows of some files, with the `_file` that each is in."""

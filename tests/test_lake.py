@@ -153,6 +153,16 @@ def test_merges_and_compaction_keep_a_bucketed_table_in_its_buckets(spark, table
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
+def test_a_table_gets_its_buckets_when_it_outgrows_the_limit(spark, table, rows):
+    table.replace(rows(*ROWS), ["month"], merge_keys=["No."])
+    table.upsert(rows((5, "a")), ["No."])
+    assert table.manifest().buckets is None
+    with overridden(spark, {BROADCAST_BYTES_SETTING: "100"}):
+        table.upsert(rows((6, "b")), ["No."])
+    table.upsert(rows((7, "c")), ["No."])
+    assert table.manifest().buckets == (["No."], 8) and rows_of(table.read()) == [(5, "a"), (6, "b"), (7, "c")]
+
+
 def test_upsert_rewrites_only_files_with_a_match(table, rows):
     outputs = lake_with(table, OutputSpec(MERGE, UPSERT, ["No."], ["month"]))
     spared = {path for path in table.manifest().files if "month=2" not in path}
