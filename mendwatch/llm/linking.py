@@ -103,7 +103,7 @@ def _each_of(count: str) -> Column:
 def linked_components(members: DataFrame, make_test: TestMaker) -> DataFrame:
     """Rows of `node` and `component` for the graph of all pairs that share a group and pass a test.
 
-    `members` has one row per `group` and `node`, both integers, with the `size` of the group, the number of `blocks` to
+    `members` has rows of `group` and `node`, both integers, with the `size` of the group, the number of `blocks` to
     cut it into, and whatever columns the test reads. `make_test` prepares the test for a batch of such rows. Nodes
     without a link are not returned. Only the members of groups with several blocks are read a second time.
     """

@@ -1,7 +1,7 @@
 """Group documents whose sets of word shingles are alike, and keep one of each group.
 
 1. One pass sketches every text. Documents with equal sets become one node, however many they are.
-2. Registers are banded, and nodes that agree in a band share a bucket.
+2. Registers are banded, and nodes that agree in a band share a bucket. Crowded buckets are regrouped by an exact rule.
 3. Within buckets, the joint likelihood of two sketches rules out most pairs. The rest join nodes to neighbourhoods.
 4. The full sets of a neighbourhood are brought together once, and links are confirmed on them.
 
@@ -14,14 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from mendwatch.llm.batches import text_slices
 from mendwatch.llm.frames import look_up, read_table, row_identity, unused_name, whole_text
 from mendwatch.llm.linking import PairTest, linked_components
-from mendwatch.llm.setsketch import REGISTER, SHINGLE, JointEstimate, shingle_sets, sketch
+from mendwatch.llm.setsketch import REGISTER, JointEstimate, shingle_sets, sketch
 from mendwatch.operators.joins import broadcast_if_few, join_lookup
 from mendwatch.storage import materialized
 
@@ -59,7 +59,7 @@ class Matching:
     def confirmed(self, rows: pa.RecordBatch) -> PairTest:
         """Whether two nodes are linked, by their full sets."""
         likely = self.likely(rows)
-        sets = [np.frombuffer(shingles.as_buffer(), SHINGLE) for shingles in rows["shingles"]]
+        sets = [shingles.values.to_numpy() for shingles in rows["shingles"]]
 
         def similar(one: int, other: int) -> bool:
             both = np.sort(np.concatenate([sets[one], sets[other]]))
@@ -100,35 +100,71 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "first.*").drop("nameless")
 
 
-def _bucket_members(nodes: DataFrame, matching: Matching) -> DataFrame:
-    """The nodes of all buckets with several. Near copies meet in most bands; buckets with equal members count once."""
+def _full_sets(texts: DataFrame, chosen: DataFrame, matching: Matching) -> DataFrame:
+    """The `shingles` of some stored nodes. Only their texts are shingled again."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            sets = [shingles.view(np.int64) for shingles in shingle_sets(rows["text"], matching.width)]
+            yield pa.record_batch({"node": rows["node"], "shingles": sets})
+
+    wanted = broadcast_if_few(chosen.select("document", "node"), chosen.count())
+    found = join_lookup(texts, wanted, ["document"], "inner").select("node", "text")
+    return found.mapInArrow(shingle, "node long, shingles array<long>").dropDuplicates(["node"])
+
+
+def _by_bands(nodes: DataFrame, matching: Matching) -> DataFrame:
+    """Rows of `node` and `bucket`, one per band of registers."""
     band_bytes = matching.band_registers * REGISTER.itemsize
     bands = nodes.select("node", "registers", F.explode(F.lit(list(range(matching.bands)))).alias("band"))
     values = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
-    places = bands.select("node", F.xxhash64("band", values).alias("bucket"))
+    return bands.select("node", F.xxhash64("band", values).alias("bucket"))
+
+
+def _by_rarest_shingles(sets: DataFrame, matching: Matching) -> DataFrame:
+    """Rows of `node` and `bucket`, one for each of a set's rarest shingles, taking one more than a link may lack.
+
+    The rarest shingle that two linked sets share is among those of both, so no link is lost (Chaudhuri, Ganti and
+    Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+    """
+    may_lack = F.floor(F.size("shingles").cast("long") * (100 - matching.percent) / 100).alias("may_lack")
+    held = sets.select("*", may_lack).select("node", "may_lack", F.explode("shingles").alias("bucket"))
+    held = materialized(held, "shingles")
+    rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket"))
+    ranked = join_lookup(held, held.groupBy("bucket").count(), ["bucket"]).withColumn("rarity", rarity)
+    return ranked.where("rarity <= may_lack + 1 and count > 1").select("node", "bucket")
+
+
+def _bucket_members(places: DataFrame, matching: Matching) -> DataFrame:
+    """The nodes of all buckets with several. Near copies meet in many; buckets with equal members count once."""
     buckets = places.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
     members = join_lookup(places, buckets.where("size > 1"), ["bucket"], "inner").drop("bucket").distinct()
-    members = members.withColumn("blocks", F.ceil(F.col("size") / matching.block_nodes))
+    return materialized(members.withColumn("blocks", F.ceil(F.col("size") / matching.block_nodes)), "buckets")
+
+
+def _candidates(texts: DataFrame, nodes: DataFrame, matching: Matching) -> DataFrame:
+    """The members of all buckets, with their sketches.
+
+    A passage that very many texts share crowds a bucket with nodes that are not alike. The nodes of crowded buckets
+    therefore meet by their rarest shingles instead, which that passage is not among.
+    """
+    members = _bucket_members(_by_bands(nodes, matching), matching)
+    crowded = members.where("blocks > 1")
+    if not crowded.isEmpty():
+        chosen = materialized(nodes.select("node", "document").join(crowded, "node", "left_semi"), "crowded")
+        regrouped = _bucket_members(_by_rarest_shingles(_full_sets(texts, chosen, matching), matching), matching)
+        members = members.where("blocks = 1").unionByName(regrouped)
     return members.join(nodes.select("node", "n_shingles", "registers"), "node")
 
 
 def _neighbourhood_members(
     texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, matching: Matching
 ) -> DataFrame:
-    """The nodes that have a likely link, with their full sets. Only their texts are shingled again."""
+    """The nodes that have a likely link, with their sketches and full sets."""
     near = materialized(neighbourhoods.toDF("node", "group").join(nodes.drop("digest"), "node"), "neighbours")
-    wanted = broadcast_if_few(near.select("document", "node"), near.count())
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            sets = shingle_sets(rows["text"], matching.width)
-            yield pa.record_batch({"node": rows["node"], "shingles": [shingles.tobytes() for shingles in sets]})
-
-    found = join_lookup(texts, wanted, ["document"], "inner").select("node", "text")
-    sets = found.mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"])
     load = F.greatest(F.count("*") / matching.block_nodes, F.sum("n_shingles") / matching.block_shingles)
     groups = near.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
-    return sets.join(join_lookup(near.drop("document"), groups, ["group"]), "node")
+    return _full_sets(texts, near, matching).join(join_lookup(near.drop("document"), groups, ["group"]), "node")
 
 
 def _grouped(docs: DataFrame, matching: Matching) -> DataFrame:
@@ -136,7 +172,7 @@ def _grouped(docs: DataFrame, matching: Matching) -> DataFrame:
     texts = docs.select(row_identity().alias("document"), whole_text().alias("text"))
     sketches = materialized(_sketches(texts, matching), "sketches")
     nodes = materialized(_nodes(sketches), "nodes")
-    neighbourhoods = linked_components(materialized(_bucket_members(nodes, matching), "buckets"), matching.likely)
+    neighbourhoods = linked_components(_candidates(texts, nodes, matching), matching.likely)
     members = materialized(_neighbourhood_members(texts, nodes, neighbourhoods, matching), "sets")
     components = linked_components(members, matching.confirmed)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from mendwatch.llm import near_duplicates
 from mendwatch.llm.linking import linked_components
 from mendwatch.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_groups, near_duplicate_report
 from mendwatch.llm.setsketch import JointEstimate, shingle_sets, sketch
@@ -66,6 +67,21 @@ def test_large_groups_chains_and_shared_passages_in_small_blocks(spark, as_if_hu
     assert sorted(found.collect()) == by_brute_force(rows)
 
 
+def test_a_passage_that_all_texts_share_crowds_no_bucket(spark, monkeypatch):
+    largest = []
+
+    def measuring(members, make_test):
+        largest.append(members.groupBy().max("size").first()[0])
+        return linked_components(members, make_test)
+
+    monkeypatch.setattr(near_duplicates, "linked_components", measuring)
+    texts = [f"{prose(100, 0)} {prose(45, seed)}" for seed in range(1, 400)]
+    rows = numbered(texts + [edited(texts[seed], 3, seed) for seed in range(40)])
+    found = near_duplicate_groups(corpus(spark, rows), Matching(block_nodes=12))
+    assert sorted(found.collect()) == by_brute_force(rows)
+    assert largest[0] <= 12
+
+
 def test_sparse_links_between_blocks_are_all_found(spark, as_if_huge):
     def make_test(batch: pa.RecordBatch):
         nodes = batch["node"].to_numpy()
