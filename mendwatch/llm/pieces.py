@@ -12,10 +12,11 @@ the model and to apply its normalisation.
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from itertools import groupby, pairwise
 from math import inf
 from pathlib import Path
+from string import ascii_letters
 
 import ahocorasick
 import numpy as np
@@ -30,13 +31,6 @@ from mendwatch.llm.frames import read_table
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-NOT_LETTERS = r"\x00-@\[-`{-~"
-# Ways to cut a text into words that are encoded on their own. The finest one that cuts no piece changes no result.
-WORD_PATTERNS = (
-    f"{SPACE}*+(?:[^{SPACE}{NOT_LETTERS}]+|[{NOT_LETTERS}]+)|{SPACE}+",
-    f"{SPACE}*+[^{SPACE}]+|{SPACE}+",
-    "(?s).+",
-)
 # What a worker remembers: so many words, and pairs of pieces, at a time. Longer words are not remembered.
 MEMO_ENTRIES = 2**19
 MEMO_WORD_LENGTH = 40
@@ -73,6 +67,20 @@ def _merge_history(piece: str, priorities: dict[str, float]) -> History | None:
     return [*history, (piece, piece, -inf)]
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """Cuts a text into words that can be encoded on their own, because no piece reaches across a cut.
+
+    Cuts lie before spaces, and around letters and whatever else shares a piece with them.
+    """
+    letters, added = set(), set(ascii_letters)
+    while added:
+        letters |= added
+        added = set("".join(piece for piece in pieces if not added.isdisjoint(piece))) - letters - {SPACE}
+    listed = re.escape("".join(sorted(letters)))
+    word = re.compile(f"{SPACE}*+(?:[{listed}]+|[^{SPACE}{listed}]+)|{SPACE}+")
+    return word if all(map(word.fullmatch, pieces)) else re.compile("(?s).+")
+
+
 class PieceModel:
     """A unigram or BPE model. Models with user-defined or unused pieces are refused."""
 
@@ -90,7 +98,7 @@ class PieceModel:
         self.alphabet = {piece for piece in self.scores if len(piece) == 1}
         merging = spec.model_type == spec.BPE
         self.histories = {piece: _merge_history(piece, self.scores) for piece in self.scores} if merging else {}
-        self.word = next(word for word in map(re.compile, WORD_PATTERNS) if all(map(word.fullmatch, self.scores)))
+        self.word = _word_pattern(self.scores)
 
         self.automaton, self.byte_ids, surfaces = ahocorasick.Automaton(), {}, []
         for piece_id, entry in enumerate(model.pieces):
