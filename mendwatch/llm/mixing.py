@@ -6,10 +6,10 @@ probability.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mendwatch.functions.literals import quoted
@@ -18,8 +18,12 @@ from mendwatch.llm.frames import look_up, read_table, unused_name, whole_text
 from mendwatch.operators.joins import broadcast_if_few, join_lookup, sized
 from mendwatch.storage import materialized
 
+# Raking ends when a pass moves less than this share of the sample's tokens from one cell to another.
 TOLERANCE = 1e-4
-MAX_SWEEPS = 50
+SWEEPS_PER_PASS = 5
+MAX_PASSES = 12
+# The weights of a value that cannot meet its quota would grow for ever.
+MAX_WEIGHT = 1e100
 # So few cells are raked in one partition, which spares every shuffle. More are raked alike, but in parallel.
 CELLS_PER_TASK = 100_000
 TOPICS = 8
@@ -49,8 +53,8 @@ TOPIC_TARGET = Target(exponent=0.7)
 FRACTION = 0.5
 
 
-def _with_quota(cells: DataFrame, axis: str, target: Target, fraction: float, cell_count: int) -> DataFrame:
-    """Add the tokens that the sample should hold of each cell's value on `axis`."""
+def _quotas(cells: DataFrame, axis: str, target: Target, fraction: float) -> DataFrame:
+    """The tokens that the sample should hold of each value on `axis`."""
     stated = F.lit(None).cast("double")
     for value, share in target.shares.items():
         stated = F.when(F.col(axis) == str(value), float(share)).otherwise(stated)
@@ -59,8 +63,24 @@ def _with_quota(cells: DataFrame, axis: str, target: Target, fraction: float, ce
     tokens, all_stated, all_pull = margin.agg(*(F.zeroifnull(F.sum(x)) for x in ("tokens", stated, pull))).first()
     rest = max(0.0, 1 - sum(target.shares.values())) if all_pull else 0.0
     share = F.coalesce(stated, pull * (rest / (all_pull or 1))) / ((all_stated + rest) or 1)
-    quotas = margin.select(axis, (share * fraction * tokens).alias(f"{axis}_quota"))
-    return join_lookup(cells, broadcast_if_few(quotas, cell_count), [axis])
+    return margin.select(axis, (share * fraction * tokens).alias(f"{axis}_quota"))
+
+
+def _swept(cells: DataFrame, axes: Sequence[str], cell_count: int) -> DataFrame:
+    """The cells after one pass of several sweeps, each scaling the weights to the quotas of every axis in turn."""
+    few = cell_count <= CELLS_PER_TASK
+    drawn = F.expr("sum(least(weight, 1) * tokens)")
+    cells = cells.coalesce(1) if few else cells
+    for _ in range(SWEEPS_PER_PASS):
+        for axis in axes:
+            if few:
+                cells = cells.withColumn("reached", drawn.over(Window.partitionBy(axis)))
+            else:
+                cells = join_lookup(cells, cells.groupBy(axis).agg(drawn.alias("reached")), [axis])
+            scaled = F.expr(f"weight * coalesce(try_divide({axis}_quota, reached), 1)")
+            cells = cells.withColumn("weight", F.least(scaled, F.lit(MAX_WEIGHT))).drop("reached")
+        cells = cells if few else materialized(cells, "cells")
+    return cells
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Target], fraction: float) -> DataFrame:
@@ -70,34 +90,21 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], fraction: float) -> Da
     tokens than its quota is taken whole. If no weights meet all targets, the last dimension comes closest.
     """
     cells = materialized(cells, "cells")
-    cell_count = cells.count()
-
-    def gathered(rows: DataFrame) -> DataFrame:
-        return rows.coalesce(1) if cell_count <= CELLS_PER_TASK else rows
-
-    cells = gathered(cells)
+    cell_count, quotas = cells.count(), cells
     for axis, target in targets.items():
-        cells = _with_quota(cells, axis, target, fraction, cell_count)
+        quotas = join_lookup(quotas, broadcast_if_few(_quotas(cells, axis, target, fraction), cell_count), [axis])
     start = F.lit(float(fraction))
-    cells = materialized(cells.withColumns({"weight": start, "probability": start}), "cells")
-
-    capped = F.least("weight", F.lit(1.0))
-    for _ in range(MAX_SWEEPS if cell_count else 0):
-        swept = gathered(cells)
-        for axis in targets:
-            reached = swept.groupBy(axis).agg(F.sum(capped * F.col("tokens")).alias("reached"))
-            factor = F.coalesce(F.try_divide(f"{axis}_quota", "reached"), F.lit(1.0))
-            swept = join_lookup(swept, broadcast_if_few(reached, cell_count), [axis])
-            swept = swept.withColumn("weight", F.col("weight") * factor).drop("reached")
+    cells = materialized(quotas.withColumns({"weight": start, "probability": start}), "cells")
+
+    moved = "zeroifnull(try_divide(sum(tokens * abs(least(weight, 1) - probability)), sum(tokens * probability)))"
+    for _ in range(MAX_PASSES):
         progress = Observation()
-        change = F.try_divide(F.abs(capped - F.col("probability")), "probability")
-        swept = swept.observe(progress, F.zeroifnull(F.max(change)).alias("change"))
-        cells = materialized(swept.withColumn("probability", capped), "cells")
-        if progress.get["change"] <= TOLERANCE:
+        swept = _swept(cells, list(targets), cell_count).observe(progress, F.expr(moved).alias("moved"))
+        cells = materialized(swept.withColumn("probability", F.least("weight", F.lit(1.0))), "cells")
+        if not cell_count or progress.get["moved"] <= TOLERANCE:
             break
     else:
-        if cell_count:
-            logging.getLogger(__name__).warning("the targets conflict: weights still move after %d sweeps", MAX_SWEEPS)
+        logging.getLogger(__name__).warning("the targets conflict: weights still move after %d passes", MAX_PASSES)
     return cells.select(*targets, "tokens", "probability")
 
 

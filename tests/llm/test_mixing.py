@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mendwatch.llm import mixing
 from mendwatch.llm.mixing import Target, calibrate_sample, keyword_topic, mix_documents, mixing_plan
 from tests.llm.corpus import read_rows, words_in
 from tests.plant import frame
@@ -21,7 +22,9 @@ def marginal(rows, column: str, weight) -> dict:
     return {value: count / tokens.total() for value, count in tokens.items()}
 
 
-def test_raking_meets_all_marginals_and_the_sample_follows(spark, as_if_huge):
+@pytest.mark.parametrize("cells_per_task", [100, 0])
+def test_raking_meets_all_marginals_and_the_sample_follows(spark, as_if_huge, monkeypatch, cells_per_task):
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", cells_per_task)
     chance, sources, langs = random.Random(1), ["hot", "small", None], ["en", "de"]
     counts = np.array([[5000, 1000], [600, 1400], [900, 1100]])
     cells = [(s, g) for s, of_source in zip(sources, counts) for g, n in zip(langs, of_source) for _ in range(n)]
