@@ -1,10 +1,12 @@
-"""Bring a job to a stop at a chosen point."""
+"""Bring a job to a stop at a chosen point, or make it lose what it would lose with an executor."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from mendwatch.storage import Location
 
@@ -21,3 +23,30 @@ def stop_before_publishing(folder_name: str) -> Iterator[pytest.ExceptionInfo]:
 
     with patch.object(Location, "publish", faulty), pytest.raises(Exception, match="stopped by the test") as stop:
         yield stop
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task dies after delivering them on its first attempt."""
+
+    def deliver_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost, as far as this test is concerned")
+
+    return rows.mapInArrow(deliver_then_fail, rows.schema)
+
+
+def lose_cached_blocks(spark) -> None:
+    for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+
+
+def lose_shuffle_output(spark) -> int:
+    """Forget what the first task of every shuffle wrote, and return how many such outputs there were."""
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker = environment.mapOutputTracker()
+    shuffles = [int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()]
+    before = sum(map(tracker.getNumAvailableOutputs, shuffles))
+    for shuffle in filter(tracker.getNumAvailableOutputs, shuffles):
+        tracker.unregisterMapOutput(shuffle, 0, environment.blockManager().shuffleServerId())
+    return before - sum(map(tracker.getNumAvailableOutputs, shuffles))

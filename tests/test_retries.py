@@ -1,8 +1,6 @@
 """Results stay whole when tasks fail and cached or shuffled rows are lost, as they are when an executor goes."""
 
 import pytest
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
 from mendwatch.operators.numbering import number_rows
 from mendwatch.operators.salting import join_distinct
@@ -10,34 +8,7 @@ from mendwatch.operators.sequences import next_event
 from mendwatch.sinks.lake import LakeTable
 from mendwatch.storage import cached
 from tests.comparison import rows_of
-
-
-def failing_once(rows: DataFrame) -> DataFrame:
-    """The same rows, but every task dies after delivering them on its first attempt."""
-
-    def deliver_then_fail(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost, as far as this test is concerned")
-
-    return rows.mapInArrow(deliver_then_fail, rows.schema)
-
-
-def lose_cached_blocks(spark) -> None:
-    for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
-        blocks.unpersist(True)
-
-
-def lose_shuffle_output(spark) -> int:
-    """Forget what the first task of every shuffle wrote, and return how many such outputs there were."""
-    environment = spark.sparkContext._jsc.sc().env()
-    tracker = environment.mapOutputTracker()
-    shuffles = [int(number) for number in tracker.shuffleStatuses().keys().mkString(" ").split()]
-    before = sum(map(tracker.getNumAvailableOutputs, shuffles))
-    for shuffle in filter(tracker.containsShuffle, shuffles):
-        tracker.unregisterMapOutput(shuffle, 0, environment.blockManager().shuffleServerId())
-    return before - sum(map(tracker.getNumAvailableOutputs, shuffles))
-
+from tests.faults import failing_once, lose_cached_blocks, lose_shuffle_output
 
 SALTED = {
     "distinct join": lambda rows: join_distinct(rows, rows.groupBy("k").count(), ["k"], spread_by="at"),
