@@ -85,13 +85,14 @@ class LakeTable:
         self._run_id = run_id
         self._data = Location(spark, folder) / "data"
         self._manifests = Location(spark, folder) / "manifests"
+        self._seen_version = 0
         self.lists = FileLists(Location(spark, folder))
 
     def exists(self) -> bool:
-        return self._manifests.latest_version() > 0
+        return self._latest_version() > 0
 
     def manifest(self) -> Manifest:
-        version = self._manifests.latest_version()
+        version = self._latest_version()
         if not version:
             raise FileNotFoundError(f"no table has been published in {self.folder}")
         return Manifest.from_json(self._manifests.version(version).read_text())
@@ -131,7 +132,7 @@ class LakeTable:
         merge_keys: Sequence[str] = (),
     ) -> None:
         """Make `rows` the whole table. They may be derived from the table itself."""
-        empty = Manifest(self._manifests.latest_version(), rows.schema, partition_columns, merge_keys=merge_keys)
+        empty = Manifest(self._latest_version(), rows.schema, partition_columns, merge_keys=merge_keys)
         empty = self._bucketed(empty, rows) or empty
         self._write(empty, self._gathered(empty, rows), marks)
 
@@ -179,6 +180,10 @@ class LakeTable:
         stored = self._data.data_files() if self._data.exists() else []
         return [path for path in stored if name_in_table(path) not in listed]
 
+    def _latest_version(self) -> int:
+        self._seen_version = self._manifests.latest_version(self._seen_version)
+        return self._seen_version
+
     def _merge(
         self,
         keys: DataFrame,

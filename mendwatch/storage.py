@@ -59,8 +59,13 @@ class Location:
     def version(self, number: int) -> "Location":
         return self / f"v{number:0{VERSION_DIGITS}d}"
 
-    def latest_version(self) -> int:
-        """The greatest version published in this folder, 0 if there is none."""
+    def latest_version(self, seen: int = 0) -> int:
+        """The greatest version published in this folder, 0 if there is none.
+
+        Versions have no gaps, so counting on from one `seen` before spares a listing that grows with every change.
+        """
+        if seen and self.version(seen).exists():
+            return next(number for number in count(seen) if not self.version(number + 1).exists())
         file_system, pattern = (self / ("v" + "[0-9]" * VERSION_DIGITS))._resolve()
         found = file_system.globStatus(pattern)
         return int(found[len(found) - 1].getPath().getName()[1:]) if found else 0

@@ -63,6 +63,19 @@ def test_each_month_has_its_own_list_which_is_empty_once_the_month_is(table, row
     assert list(map(read_month, months)) == [[], ["e"], []]
 
 
+def test_a_long_lived_reader_finds_the_newest_version_even_if_the_one_it_knew_has_expired(spark, table):
+    writer = LakeTable(spark, table.folder)
+    assert table.manifest().version == 1
+    writer.clear()
+    writer.clear()
+    assert table.manifest().version == 3
+    writer.clear()
+    writer.clear()
+    for expired in sorted(Path(table.folder, "manifests").glob("v*"))[:-1]:
+        expired.unlink()
+    assert table.manifest().version == 5
+
+
 def test_a_stop_before_publishing_shows_to_no_reader(table, rows):
     before = table.listed_files()
     with stop_before_publishing("manifests"):
