@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mendwatch.llm.batches import flattened, offsets_of, run_starts
 from mendwatch.llm.frames import read_table
+from mendwatch.operators.joins import join_lookup
 
 # The most components in a block, which bounds a task's memory, and the fewest that are worth a task.
 BLOCK_COMPONENTS = 2**21
@@ -66,19 +67,28 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
 def _search_blocks(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     candidates = candidates.sort_by("vec_id")
     ids, postings = candidates["vec_id"].to_numpy(), _postings(candidates)
+    query_ids, copies = queries["vec_id"].to_numpy(), np.minimum(candidates["copies"].to_numpy(), k)
     rows, terms, weights = _sparse_rows(queries)
     bounds = pairwise(offsets_of(np.bincount(rows, minlength=queries.num_rows)))
-    hits = [np.empty((3, 0), dtype=np.int64)]
-    for query_id, (start, stop) in zip(queries["vec_id"].to_numpy(), bounds):
+    hits = [np.empty((4, 0), dtype=np.int64)]
+    for query_id, variant, (start, stop) in zip(query_ids, queries["variant"].to_numpy(), bounds):
         scores = np.zeros(len(ids), dtype=np.int64)
         for term, weight in zip(terms[start:stop].tolist(), weights[start:stop]):
             if term in postings:
                 holders, values = postings[term]
                 np.add.at(scores, holders, values * weight)
-        best = _best(scores, k + 1)
-        best = best[ids[best] != query_id]
-        hits.append(np.stack([np.full(len(best), query_id), ids[best], scores[best]]))
-    return pa.table(list(np.concatenate(hits, axis=1)), names=["query_id", "vec_id", "score"])
+        own = ids.searchsorted(query_id, "right") - ids.searchsorted(query_id)
+        best = _best(scores, k + own)
+        best = np.repeat(best, np.where(ids[best] == query_id, 0, copies[best]))
+        hits.append(np.stack(np.broadcast_arrays(query_id, variant, ids[best], scores[best])))
+    return pa.table(list(np.concatenate(hits, axis=1)), names=["query_id", "variant", "vec_id", "score"])
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows with an id and a vector. Their `variant` is a hash of both, which only repeated rows share."""
+    weights = F.transform(F.col("weights").cast("array<bigint>"), lambda weight: F.zeroifnull(weight))
+    typed = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), weights.alias("weights"))
+    return typed.dropna().withColumn("variant", F.xxhash64("vec_id", "weights"))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS) -> DataFrame:
@@ -86,27 +96,23 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_components: i
 
     Both inputs have a `vec_id` and integer `weights`; other columns are ignored. Ties go to the smaller id, and with
     fewer than `k` candidates all are returned. Null components, and those that a shorter vector lacks, count as 0. Rows
-    with a null id or vector take no part, and of rows with one id only the least vector does. Every score that fits 64
-    bits is exact.
+    with a null id or vector take no part. Repeated rows, and rows that share an id, are each a query or candidate of
+    their own. An empty input gives an empty result. Every score that fits 64 bits is exact.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
 
-    def prepared(vectors: DataFrame) -> tuple[DataFrame, int]:
-        weights = F.transform(F.col("weights").cast("array<bigint>"), lambda weight: F.zeroifnull(weight))
-        usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), weights.alias("weights")).dropna()
-        components = usable.agg(F.sum(F.size("weights") + 1)).first()[0] or 1
-        return usable.groupBy("vec_id").agg(F.min("weights").alias("weights")), components
-
-    (queries, asked), (candidates, offered) = prepared(queries), prepared(candidates)
+    queries, candidates = _usable(queries), _usable(candidates)
+    asked, offered = (side.agg(F.sum(F.size("weights") + 1)).first()[0] or 1 for side in (queries, candidates))
     busy = min(candidates.sparkSession.sparkContext.defaultParallelism, ceil(offered / MIN_BLOCK_COMPONENTS))
     query_blocks, candidate_blocks = ceil(asked / block_components), max(ceil(offered / block_components), busy)
     tiles = query_blocks * candidate_blocks
 
     def dealt(vectors: DataFrame, blocks: int, stride: int, partners: range, is_query: bool) -> DataFrame:
-        first = (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) * stride).cast("int")
+        first = (F.pmod("variant", F.lit(blocks)) * stride).cast("int")
         tile = F.explode(F.sequence(first, first + partners[-1], F.lit(partners.step)))
-        return vectors.select("*", F.lit(is_query).alias("is_query"), tile.alias("tile"))
+        distinct = vectors.groupBy(vectors.columns).agg(F.count("*").alias("copies"))
+        return distinct.select("*", F.lit(is_query).alias("is_query"), tile.alias("tile"))
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_blocks(tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"])), k)
@@ -115,9 +121,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_components: i
         dealt(candidates, candidate_blocks, 1, range(0, tiles, candidate_blocks), False)
     )
     picks = both.repartitionById(min(tiles, MAX_TASKS), "tile").groupBy("tile")
-    picks = picks.applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return picks.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    picks = picks.applyInArrow(search, "query_id long, variant long, vec_id long, score long")
+    asking = queries.select(F.col("vec_id").alias("query_id"), "variant")
+    rank = F.row_number().over(Window.partitionBy(asking.columns).orderBy(F.desc("score"), "vec_id"))
+    merged = picks.withColumn("rank", rank).where(F.col("rank") <= k)
+    return join_lookup(asking, merged, asking.columns, "inner").select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,11 +38,19 @@ def test_sparse_ragged_vectors_with_many_ties(spark, as_if_huge, k, block_compon
     assert sorted(found.collect()) == by_brute_force(queries, vectors, k)
 
 
-def test_odd_vectors_take_no_part_and_repeated_ones_count_once(spark):
+def test_a_third_of_the_rows_with_one_id_and_a_third_repeated(spark, as_if_huge):
+    chance = random.Random(2)
+    vectors = [(vec_id, chance.choices(range(-3, 4), k=4)) for vec_id in [*range(60), *[7] * 60]]
+    vectors += [(8, [1, 2, 3, 0])] * 60
+    found = top_k(frame(spark, VECTORS, vectors[::4]), frame(spark, VECTORS, vectors), 5, block_components=150)
+    assert sorted(found.collect()) == by_brute_force(vectors[::4], vectors, 5)
+
+
+def test_odd_vectors_take_no_part_and_repeated_ones_each_do(spark):
     odd = [(1, None), (2, [None]), (3, [math.nan]), (4, [-math.inf]), (None, [1.0])]
     rows = [*odd, (5, [0.5, -0.001]), (5, [0.5, -0.001]), (6, [1.0, 1.0]), (6, [2.0]), (7, [])]
     vectors = quantized(with_clashing_columns(frame(spark, "vec_id long, embedding array<float>", rows)))
-    usable = [(5, [128, -1]), (6, [256, 256]), (7, [])]
+    usable = [(5, [128, -1]), (5, [128, -1]), (6, [256, 256]), (6, [512]), (7, [])]
     found = top_k(with_clashing_columns(vectors), with_clashing_columns(vectors), 5)
     assert sorted(found.collect()) == by_brute_force(usable, usable, 5)
 
