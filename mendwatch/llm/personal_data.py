@@ -20,6 +20,15 @@ SUPPORT = 0.35
 DOUBT = 0.25
 # The check letters of Spanish identity numbers, by remainder.
 DNI_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
+# The countries whose IBANs end in a full group of four, by length. Only that tells them from a "BIC" or "2024" behind.
+IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+FULL_IBAN = "|".join(rf"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in IBAN_COUNTRIES.items())
 
 
 def _digit_count(value: Column) -> Column:
@@ -87,6 +96,7 @@ class Recogniser:
     needs: str = "0-9"
 
 
+EMAIL_WORDS = "email|e-mail|mail|contact|courriel|kontakt|correo"
 CARD_WORDS = "card|credit|debit|visa|mastercard|amex|carte|karte|kreditkarte|tarjeta"
 PHONE_WORDS = "phone|telephone|tel|mobile|cell|call|fax|téléphone|portable|telefon|handy|teléfono|móvil"
 ADDRESS_WORDS = "ip|ipv4|ipv6|address|host|client|login|adresse|dirección"
@@ -98,7 +108,7 @@ PLAIN_RECOGNISERS = (
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         0.9,
-        supporting="email|e-mail|mail|contact|courriel|kontakt|correo",
+        supporting=EMAIL_WORDS,
         needs="@",
     ),
     Recogniser("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 0.8, _is_ip, ADDRESS_WORDS, SERIAL_WORDS),
@@ -109,7 +119,7 @@ RECOGNISERS = (
     *PLAIN_RECOGNISERS,
     Recogniser(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        r"(?=[A-Z]{2}[0-9]{2})\b(?:" + FULL_IBAN + r"|.{4}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
         0.9,
         passes_mod_97,
         "iban|account|bank|compte|konto|cuenta",
@@ -155,6 +165,14 @@ RECOGNISERS = (
         0.2,
         supporting="born|birth|birthday|dob|né|née|naissance|geboren|geburtsdatum|nacido|nacida|nacimiento",
     ),
+    # An address written so as to escape harvesters, with [at] or (at), and often [dot].
+    Recogniser(
+        "spelt_email",
+        r"(?<![\w.%+-])[\w.%+-]++ ?[\[(](?i:at)[\])] ?[\w-]++(?:(?:\.| ?[\[(](?i:dot)[\])] ?)[\w-]++)++",
+        0.6,
+        supporting=EMAIL_WORDS,
+        needs=r"\[(",
+    ),
 )
 
 

@@ -51,6 +51,11 @@ def test_checksums_and_context_decide_what_is_redacted(spark):
         "﻿😀 ann@example.org﻿, 😀 192.0.2.1.": "﻿😀 [EMAIL]﻿, 😀 [IP].",
         "pay GB82 WEST 1234 5698 7654 32 now": "pay [IBAN] now",
         "pay GB83 WEST 1234 5698 7654 33 now": None,
+        "BE68 5390 0754 7034 BIC MADEBEUP": "[IBAN] BIC MADEBEUP",
+        "ES9121000418450200051332 2024 EUR": "[IBAN] 2024 EUR",
+        "BE69 5390 0754 7034 BIC MADEBEUP": None,
+        "ann [at] example [dot] org or bo(AT)example.org.": "[SPELT_EMAIL] or [SPELT_EMAIL].",
+        "we meet (at) noon. Then": None,
         "4111 1111 1111 1111 and 4111 1111 1111 1112": "[CARD] and 4111 1111 1111 1112",
         f"192.0.2.1 {CARD}": "[IP] [ADJOINED_CARD]",
         f"+1 (208) 555-0177 {CARD}": "[AREA_PHONE] [ADJOINED_CARD]",
