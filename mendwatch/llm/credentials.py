@@ -77,6 +77,7 @@ PARTS = (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]+-----)?",
         needs=("PRIVATE KEY",),
     ),
+    Part("web_token", "secret", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+", needs=(".eyJ",)),
     Part("url_login", "secret", r"(?<=://)[^\s:/@]*+:[^\s/@]++(?=@)"),
     Part(
         "identifier",
@@ -93,6 +94,14 @@ PARTS = (
         r"""[^\s"';,]{4,}""",
         weak=True,
     ),
+    Part(
+        "authorization",
+        "secret",
+        r"(?<=\b(?:Bearer|Basic) )[\w+/.~-]{16,}+={0,2}",
+        _looks_random,
+        weak=True,
+        needs=("Bearer ", "Basic "),
+    ),
     Part("opaque", "opaque", r"(?<![\w+/.-])[\w+/-]{32,}+={0,2}", _looks_random, weak=True, needs=("",)),
     Part(
         "endpoint",
