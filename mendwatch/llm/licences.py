@@ -17,13 +17,15 @@ from mendwatch.llm.licence_texts import TERMS, Wording, known_wordings
 from mendwatch.operators.joins import broadcast_if_few
 
 GRANTED = "(?:licen[cs]ed|released|distributed|published|available)"
-# At the start of a line: a copyright statement, up to any notice that follows it, or the number of a list item.
-IGNORED = (
-    r"(?md)^[^\p{L}\p{N}\n©(]*+(?:"
-    r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[\[<]y)|©|\(c\)[ \t]*+[0-9]{4})"
-    rf".*?(?={GRANTED} under|all rights reserved|$)"
-    r"|\(?(?:[0-9]{1,2}|[a-h]|i{1,3})[.)](?=[ \t]))"
+MARKS = r"[^\p{L}\p{N}\n©(]*+"
+DATED_COPYRIGHT = MARKS + r"(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[\[<]y)|©|\(c\)[ \t]*+[0-9]{4})"
+# A statement without sign or year must open its paragraph, since a licence's own lines may wrap before that word.
+BARE_COPYRIGHT = (
+    r"(?<![\p{L}\p{N}].{0,8}\n)" + MARKS + r"copyright[ \t:]++(?!(?:notice|holder|owner|law|licen[cs]e|and|is)s?\b)"
 )
+ITEM_NUMBER = MARKS + r"\(?(?:[0-9]{1,2}|[a-h]|i{1,3})[.)](?=[ \t])"
+# At the start of a line: a copyright statement, up to any notice that follows it, or the number of a list item.
+IGNORED = rf"(?md)^(?:(?:{DATED_COPYRIGHT}|{BARE_COPYRIGHT}).*?(?={GRANTED} under|all rights reserved|$)|{ITEM_NUMBER})"
 # Openings of a notice, and spellings, that count as the same. They read so once spaces and punctuation are gone.
 LEAD_IN = (
     "^(?:this(?:work|file|code|software|project|program|library|document|text|page|content)is)?"

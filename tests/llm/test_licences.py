@@ -20,6 +20,10 @@ def test_layout_spelling_and_copyright_lines_make_no_difference_but_a_word_does(
         f"/*\n * Copyright 2021 Nobody\n{commented}\n */\nint main;": [("Apache-2.0", "paragraph")],
         f"{prose(30, 1)}\nDistributed under the terms of the GNU GPL v3\n{prose(30, 2)}": [("GPL-3.0", "line")],
         "# SPDX-License-Identifier: MPL-2.0\nimport this": [("MPL-2.0", "line")],
+        f"Copyright Made Up Ltd. and contributors\n\n{MIT}": [("MIT", "text")],
+        f"/*\n * Copyright The Made Up Authors\n *\n{commented}\n */": [("Apache-2.0", "text")],
+        MIT.replace("above copyright", "above\ncopyright"): [("MIT", "text")],
+        f"Copyright holders forbid any sale.\n\n{MIT}": [],
         MIT.replace("free of charge", "for a fee"): [],
         "It is not licensed under the MIT License.": [],
         "Licensed under CC BY-NC 5.0.": [],
