@@ -13,7 +13,7 @@ from mendwatch.llm.near_duplicates import drop_near_duplicates
 from mendwatch.llm.personal_data import redact_personal_data
 from mendwatch.llm.pieces import encode_documents
 from mendwatch.llm.quality import drop_poor_documents
-from mendwatch.storage import materialized
+from mendwatch.storage import Location, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents` in the folder `sf_dir`."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table `documents` in the folder `sf_dir`.
+
+    The stages are written to `folder`, by default a new one. Given the folder of a run that stopped, this one goes on
+    after the last stage that was finished there. So take another folder whenever the documents have changed.
+    """
+    results = Location(spark, folder or scratch_folder(spark, "pipeline"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir), name)
+        result = results.finished_or_new(name)
+        if not result.exists():
+            stage(spark, docs, sf_dir).write.parquet(result.path)
+        docs = spark.read.parquet(result.path)
     return docs
