@@ -1,9 +1,13 @@
 """The stages in a row: each one's decisions take effect. The personal data is made up for the tests."""
 
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from mendwatch.llm.pieces import decode_documents
 from mendwatch.storage import materialized
-from tests.llm.corpus import corpus, document, prose, with_clashing_columns, write_corpus
+from tests.llm.corpus import corpus, document, numbered, prose, with_clashing_columns, write_corpus
 
 
 def test_every_stage_works_on_what_the_one_before_kept(spark, odd_docs):
@@ -30,6 +34,19 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, odd_docs):
     assert set(decode_documents(docs).collect()) == {(row.doc_id, row.text) for row in after["mixing"]}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def run_with(*conditions: str) -> list[int]:
+        stages = [lambda spark, docs, sf_dir, condition=condition: docs.where(condition) for condition in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+        return [row.doc_id for row in corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages")).collect()]
+
+    data_dir = write_corpus(tmp_path, numbered(["a", "b", "c"]))
+    failing = "assert_true(doc_id < 0, 'made to fail') is null"
+    with pytest.raises((PySparkException, Py4JJavaError), match="made to fail"):
+        run_with("doc_id > 0", failing)
+    assert run_with(failing, "doc_id < 2") == [1]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert encoded.columns == ["doc_id", "n_tokens", "token_ids", "round_trip"] and encoded.collect() == []
