@@ -122,17 +122,21 @@ def _by_bands(nodes: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _by_rarest_shingles(sets: DataFrame, matching: Matching) -> DataFrame:
-    """Rows of `node` and `bucket`, one for each of a set's rarest shingles, taking one more than a link may lack.
+    """Rows of `node` and `bucket`, one for each shingle that can be the rarest which a set shares with a linked one.
 
-    The rarest shingle that two linked sets share is among those of both, so no link is lost (Chaudhuri, Ganti and
-    Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
+    That shingle and the set's commoner ones must suffice for a link with the smallest set that holds it. So no link is
+    lost, while a copy with too many shingles of its own stays out of its group's buckets (Xiao, Wang, Lin and Yu,
+    "Efficient Similarity Joins for Near Duplicate Detection", 2008).
     """
-    may_lack = F.floor(F.size("shingles").cast("long") * (100 - matching.percent) / 100).alias("may_lack")
-    held = sets.select("*", may_lack).select("node", "may_lack", F.explode("shingles").alias("bucket"))
-    held = materialized(held, "shingles")
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket"))
-    ranked = join_lookup(held, held.groupBy("bucket").count(), ["bucket"]).withColumn("rarity", rarity)
-    return ranked.where("rarity <= may_lack + 1 and count > 1").select("node", "bucket")
+    size, percent = F.col("n_shingles"), matching.percent
+    measured = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
+    held = materialized(measured.select("node", size, F.explode("shingles").alias("bucket")), "shingles")
+    holders = held.groupBy("bucket").agg(F.count("*").alias("holders"), F.min(size).alias("smallest"))
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("holders", "bucket")) - 1
+    ranked = join_lookup(held, holders, ["bucket"]).withColumn("most_shared", size - rarer)
+    partner = F.greatest("smallest", F.ceil(size * percent / 100))
+    may_link = 100 * F.col("most_shared") >= percent * (size + partner - F.col("most_shared"))
+    return ranked.where(may_link & (F.col("holders") > 1)).select("node", "bucket")
 
 
 def _bucket_members(places: DataFrame, matching: Matching) -> DataFrame:

@@ -82,6 +82,31 @@ def test_a_passage_that_all_texts_share_crowds_no_bucket(spark, monkeypatch):
     assert largest[0] <= 12
 
 
+def rare_buckets(spark, sets: list[set[int]]) -> list[set[int]]:
+    listed = spark.createDataFrame(list(enumerate(map(sorted, sets))), "node long, shingles array<long>")
+    places = near_duplicates._by_rarest_shingles(listed, Matching()).collect()
+    return [{bucket for holder, bucket in places if holder == node} for node in range(len(sets))]
+
+
+def test_linked_sets_of_any_sizes_meet_by_a_rare_shingle(spark):
+    chance = random.Random(4)
+    sets = [set(chance.sample(range(16), chance.randint(1, 16))) for _ in range(300)]
+    pairs = combinations(zip(sets, rare_buckets(spark, sets)), 2)
+    meetings = [here & there for (one, here), (other, there) in pairs if 4 * len(one & other) >= 3 * len(one | other)]
+    assert len(meetings) > 1000 and all(meetings)
+
+
+def test_copies_that_just_fail_to_link_stay_out_of_their_groups_buckets(spark):
+    def copy(number: int, changed: int) -> set[int]:
+        own = range(1000 * number, 1000 * number + changed)
+        return {*own, *random.Random(number).sample(range(140), 140 - changed)}
+
+    # With 20 of 140 shingles changed, a copy is right at the threshold.
+    original, *copies = rare_buckets(spark, [copy(0, 0), *(copy(number, 20 + number % 2) for number in range(2, 82))])
+    assert all(buckets & original for buckets in copies[::2])
+    assert not any(copies[1::2])
+
+
 def test_sparse_links_between_blocks_are_all_found(spark, as_if_huge):
     def make_test(batch: pa.RecordBatch):
         nodes = batch["node"].to_numpy()
