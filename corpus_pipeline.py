@@ -5,6 +5,9 @@ Parquet to the session's shared folder and read back, so a lost executor costs p
 the last return the columns that they were given, and an empty table passes through all of them.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mendwatch.llm.frames import read_table
@@ -13,6 +16,7 @@ from mendwatch.llm.near_duplicates import drop_near_duplicates
 from mendwatch.llm.personal_data import redact_personal_data
 from mendwatch.llm.pieces import encode_documents
 from mendwatch.llm.quality import drop_poor_documents
+from mendwatch.session import build_session
 from mendwatch.storage import Location, scratch_folder
 
 
@@ -64,3 +68,21 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
             stage(spark, docs, sf_dir).write.parquet(result.path)
         docs = spark.read.parquet(result.path)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages as a job, and print how many rows each has left and where they lie."""
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the stages; a stopped run resumes from it")
+    parser.add_argument("--master", help="by default the one given to spark-submit")
+    options = parser.parse_args(arguments)
+    spark = build_session(options.master)
+    run(spark, options.data, options.output)
+    for name, _ in STAGES:
+        path = Location(spark, options.output).finished_or_new(name).path
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
