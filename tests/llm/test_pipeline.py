@@ -47,6 +47,15 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
     assert run_with(failing, "doc_id < 2") == [1]
 
 
+def test_the_command_tells_what_each_stage_has_left(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[-1]])
+    data_dir = write_corpus(tmp_path, numbered([prose(80, 1), "too short", prose(80, 2)]))
+    corpus_pipeline.main(["--data", data_dir, "--output", str(tmp_path / "stages")])
+    names, counts, paths = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert (names, counts) == (("quality", "encoding"), ("2", "2"))
+    assert sorted(row.doc_id for row in spark.read.parquet(paths[-1]).collect()) == [0, 2]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
     assert encoded.columns == ["doc_id", "n_tokens", "token_ids", "round_trip"] and encoded.collect() == []
