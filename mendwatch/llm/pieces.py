@@ -13,10 +13,11 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Collection, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from math import inf
 from pathlib import Path
 from string import ascii_letters
+from sys import intern
 
 import ahocorasick
 import numpy as np
@@ -32,7 +33,7 @@ from mendwatch.llm.frames import read_table
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # What a worker remembers: so many words, and pairs of pieces, at a time. Longer words are not remembered.
-MEMO_ENTRIES = 2**19
+MEMO_ENTRIES = 2**18
 MEMO_WORD_LENGTH = 40
 
 # The steps by which a piece is merged from its characters: the first symbol, the last, and the next merge's priority.
@@ -40,14 +41,19 @@ History = list[tuple[str, str, float]]
 
 
 class _Memo(dict):
-    """Results by argument, all forgotten when there are too many. A hit runs no Python code."""
+    """Results by argument. A hit runs no Python code.
+
+    When it is full, the newer half is forgotten. Frequent arguments turn up early, so the older half has most of them.
+    """
 
     def __init__(self, compute: Callable):
         self.compute = compute
 
     def __missing__(self, key):
         if len(self) >= MEMO_ENTRIES:
+            older = dict(islice(self.items(), MEMO_ENTRIES // 2))
             self.clear()
+            self.update(older)
         value = self.compute(key)
         if len(key) <= MEMO_WORD_LENGTH:
             self[key] = value
@@ -61,7 +67,7 @@ def _merge_history(piece: str, priorities: dict[str, float]) -> History | None:
         offers = [priorities.get(left + right, -inf) for left, right in pairwise(symbols)]
         if (best := max(offers)) == -inf:
             return None
-        history.append((symbols[0], symbols[-1], best))
+        history.append((intern(symbols[0]), intern(symbols[-1]), best))
         at = offers.index(best)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
     return [*history, (piece, piece, -inf)]

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from mendwatch.llm import pieces as piece_coding
 from mendwatch.llm.pieces import DEFAULT_MODEL, PieceModel, decode_documents, encode_documents, encoded_corpus
 from tests.llm.corpus import ODD_ROWS, prose, read_rows
 
@@ -84,3 +85,10 @@ def test_faulty_ids_are_decoded_as_unknown(spark, library):
 
 def test_an_empty_table(no_docs):
     assert decode_documents(encode_documents(no_docs)).collect() == []
+
+
+def test_a_full_memo_stays_bounded_and_keeps_its_earliest_words(monkeypatch):
+    monkeypatch.setattr(piece_coding, "MEMO_ENTRIES", 8)
+    memo = piece_coding._Memo(str.upper)
+    assert all(memo[f"word{number}"] == f"WORD{number}" and len(memo) <= 8 for number in range(100))
+    assert list(memo)[:4] == ["word0", "word1", "word2", "word3"] and "word99" in memo
