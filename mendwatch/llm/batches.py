@@ -1,5 +1,7 @@
 """Arrow batches cut to a size that a task can hold, and the array idioms that work on them."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -12,6 +14,13 @@ SLICE_BYTES = 2**20
 ROW_BYTES = 512
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep it through later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Whole rows, about `slice_bytes` of `text` at a time."""
     for batch in batches:
@@ -19,6 +28,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         starts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // slice_bytes))
         for start, stop in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+        release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -31,6 +41,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             yield rows.slice(0, last)
         unfinished = [rows.slice(last)]
     yield from unfinished
+    release_memory()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

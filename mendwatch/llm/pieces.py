@@ -9,6 +9,7 @@ is the one that merging gives. Either way the ids are those of the `sentencepiec
 the model and to apply its normalisation.
 """
 
+import gc
 import os
 import re
 from array import array
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from mendwatch.llm.batches import offsets_of, text_slices
+from mendwatch.llm.batches import offsets_of, release_memory, text_slices
 from mendwatch.llm.frames import read_table
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -179,17 +180,23 @@ class PieceModel:
         return [text.decode(errors="replace").removeprefix(self.prefix) for text in joined.to_pylist()]
 
 
-def _shared_model(spark: SparkSession, model_path: str | None) -> Callable[[], PieceModel]:
-    """Broadcast the model file. A worker builds the automaton once and keeps it, with its memo, beside the file."""
+def _with_model(
+    spark: SparkSession, model_path: str | None, convert: Callable[[PieceModel, pa.RecordBatch], pa.RecordBatch]
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that converts batches. It builds the model from the broadcast file, and frees it with its memos again."""
     path = Path(model_path) if model_path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    shared = spark.sparkContext.broadcast({"file": path.read_bytes()})
+    serialized = spark.sparkContext.broadcast(path.read_bytes())
 
-    def load() -> PieceModel:
-        if "model" not in shared.value:
-            shared.value["model"] = PieceModel(shared.value["file"])
-        return shared.value["model"]
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = None
+        for rows in batches:
+            model = model or PieceModel(serialized.value)
+            yield convert(model, rows)
+        del model
+        gc.collect()
+        release_memory()
 
-    return load
+    return task
 
 
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -199,20 +206,18 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     model's own sign for a space. A null text counts as empty and has no tokens. Texts of any length are encoded whole,
     a null id stays null, and other columns are ignored. The model file defaults to one in the folder TOKENIZER_DIR.
     """
-    load_model = _shared_model(docs.sparkSession, model_path)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            model, texts = load_model(), rows["text"].fill_null("").to_pylist()
-            ids = model.encode(texts)
-            intact = [text == decoded for text, decoded in zip(texts, model.decode(ids))]
-            counts = pc.list_value_length(ids).cast(pa.int64())
-            yield pa.record_batch(
-                {"doc_id": rows["doc_id"], "n_tokens": counts, "token_ids": ids, "round_trip": intact}
-            )
 
+    def encode(model: PieceModel, rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = rows["text"].fill_null("").to_pylist()
+        ids = model.encode(texts)
+        intact = [text == decoded for text, decoded in zip(texts, model.decode(ids))]
+        counts = pc.list_value_length(ids).cast(pa.int64())
+        return pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": counts, "token_ids": ids, "round_trip": intact})
+
+    task = _with_model(docs.sparkSession, model_path, encode)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, n_tokens long, token_ids array<int>, round_trip boolean")
+    schema = "doc_id long, n_tokens long, token_ids array<int>, round_trip boolean"
+    return texts.mapInArrow(lambda batches: task(text_slices(batches)), schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -221,15 +226,13 @@ def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataF
     Null or no ids give an empty text, and control ids nothing. An id that is null or not in the model reads as the
     unknown piece, and bytes that are not UTF-8 as U+FFFD.
     """
-    load_model = _shared_model(encoded.sparkSession, model_path)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            texts = pa.array(load_model().decode(rows["token_ids"]), pa.string())
-            yield pa.record_batch({"doc_id": rows["doc_id"], "text": texts})
+    def decode(model: PieceModel, rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = pa.array(model.decode(rows["token_ids"]), pa.string())
+        return pa.record_batch({"doc_id": rows["doc_id"], "text": texts})
 
     ids = encoded.selectExpr("cast(doc_id as long) as doc_id", "cast(token_ids as array<bigint>) as token_ids")
-    return ids.mapInArrow(decode, "doc_id long, text string")
+    return ids.mapInArrow(_with_model(encoded.sparkSession, model_path, decode), "doc_id long, text string")
 
 
 def encoded_corpus(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
