@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +11,7 @@ from mendwatch.analytics.populations import known
 from mendwatch.columns import MACHINE
 from mendwatch.functions.codes import verdict
 from mendwatch.functions.times import day_of
+from mendwatch.models.scoring import with_chance
 from mendwatch.operators.joins import join_lookup
 from mendwatch.operators.numbering import number_rows
 from mendwatch.sources.tables import Tables
@@ -70,7 +71,7 @@ def _with_risk(earlier: DataFrame, coming: DataFrame) -> DataFrame:
         return coming.withColumn("risk", F.lit((alarms + 1) / (cases + 2)))
     learner = LogisticRegression(regParam=10 / cases, maxIter=25, tol=1e-4)
     model = learner.fit(earlier.withColumn("label", F.col("had_alarm").cast("double")))
-    return model.transform(coming).withColumn("risk", vector_to_array("probability")[1])
+    return with_chance(coming, model, "risk")
 
 
 def rank_machines(checks: DataFrame, start: date) -> DataFrame:

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from mendwatch.defaults import TRAINING_END
 from mendwatch.functions.codes import is_not_ok, is_recheck
 from mendwatch.functions.times import instant
 from mendwatch.models.features import finding_tokens, size_class, token, with_features
+from mendwatch.models.scoring import with_chance
 from mendwatch.sources.tables import Tables
 from mendwatch.storage import cached
 
@@ -43,8 +43,8 @@ def score_risk(past: DataFrame, repairs: DataFrame) -> DataFrame:
             return repairs.withColumn("risk", F.lit(UNINFORMED_RISK))
         learner = LogisticRegression(regParam=PRIOR_ROWS / size, standardization=False, maxIter=25, tol=1e-4)
         model = learner.fit(training)
-    scored = model.transform(with_features(repairs, _repair_tokens(), RISK_FEATURES))
-    return scored.select(*repairs.columns, vector_to_array("probability")[1].alias("risk"))
+    scored = with_chance(with_features(repairs, _repair_tokens(), RISK_FEATURES), model, "risk")
+    return scored.select(*repairs.columns, "risk")
 
 
 def estimate_hours(past: DataFrame, planned: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from mendwatch.columns import POST_READINGS
@@ -192,6 +193,15 @@ def test_machines_that_will_alarm_rank_higher_and_nothing_later_is_used(spark, s
     assert {row[:2]: row.risk for row in blind} == pytest.approx({row[:2]: row.risk for row in rows})
 
 
+@pytest.mark.parametrize("query", [priorities.inspection_priorities, repairs.recheck_risk_model])
+def test_risks_stay_the_same_once_the_session_has_observed_metrics(spark, sample_dir, query):
+    session = spark.newSession()
+    before = sorted(row.risk for row in query(session, sample_dir).collect())
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    after = sorted(row.risk for row in query(session, sample_dir).collect())
+    assert before[0] < before[-1] and after == pytest.approx(before)
+
+
 def test_each_common_repair_of_the_sample_leads_one_topic(spark, sample_dir):
     repairs_done = ["mount", "shims", "bearing", "rotor", "vents", "cartridge", "contactor", "lug", "breather", "tank"]
     labels = [row.top_terms.split(", ") for row in topics.fault_topics(spark, sample_dir).collect() if row.top_terms]
