@@ -7,11 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from mendwatch.functions.literals import quoted
+from mendwatch.jobs.rebuilds import BUILT_FROM, Rebuilds
 from mendwatch.jobs.runlog import RunLog, read_run_logs
 from mendwatch.jobs.settings import JobSettings, ReportOutput
-from mendwatch.plans.changes import current_checks, newest_versions
+from mendwatch.plans.changes import newest_versions
 from mendwatch.plans.daily import (
     MONTH_COLUMNS,
+    PUBLISHED_HEADINGS,
     REPORT_COLUMNS,
     recheck_report,
     with_headings,
@@ -22,7 +24,7 @@ from mendwatch.plans.row_flow import row_flow
 from mendwatch.sinks.lake import LakeTable, Marks
 from mendwatch.sinks.outputs import REPLACE, UPSERT, Lake
 from mendwatch.sinks.warehouse import truncate_load, verify_load
-from mendwatch.sources.feed import FeedMark, Increment, next_increment, taken_through
+from mendwatch.sources.feed import FeedMark, Increment, next_increment
 from mendwatch.sources.tables import MasterData, Tables
 
 LOADED_THROUGH = "loaded_through"
@@ -56,6 +58,11 @@ def _shaped(report: DataFrame, output: ReportOutput) -> DataFrame:
     return with_headings(report) if output.published_headings else report
 
 
+def _is_whole_daily_report(output: ReportOutput) -> bool:
+    stores_all_columns = output.version_column not in (*REPORT_COLUMNS, *PUBLISHED_HEADINGS.values())
+    return output.refresh_type == REPLACE and output.report is recheck_report and stores_all_columns
+
+
 class _Batch(NamedTuple):
     """What one run brings to one output: the work orders read, their report, and the mark to store with it."""
 
@@ -94,6 +101,7 @@ class DailyJob:
             with log.phase("read"):
                 tables = Tables(self.spark, self.settings.data_dir, self.settings.sources)
                 tables.verify("checks" if history_load else "check_changes", *MasterData._fields)
+            rebuilds = Rebuilds(tables, run_at)
             for name, output in self.settings.outputs.items():
                 batch, repeated = None, self._already_refreshed(name)
                 if not repeated:
@@ -101,9 +109,9 @@ class DailyJob:
                         if history_load:
                             batch = self._history(output, tables, run_at, done=actions)
                         else:
-                            batch = self._increment(name, tables, run_at, until)
+                            batch = self._increment(name, rebuilds, until)
                 if batch:
-                    actions[name] = self._refresh(name, batch, history_load, log)
+                    actions[name] = self._refresh(name, batch, history_load, rebuilds, log)
                     if self.settings.count_rows:
                         self._count(name, row_flow(batch.checks, tables.master, run_at), log)
                 else:
@@ -117,10 +125,13 @@ class DailyJob:
         table, run_id = self.lake.table(name), self.lake.run_id
         return bool(run_id) and table.exists() and table.manifest().marks.get(LAST_RUN) == run_id
 
-    def _refresh(self, name: str, batch: _Batch, history_load: bool, log: RunLog) -> str:
+    def _refresh(self, name: str, batch: _Batch, history_load: bool, rebuilds: Rebuilds, log: RunLog) -> str:
         with log.phase(f"refresh {name}"):
-            rows = _shaped(batch.report, self.settings.outputs[name])
-            return self.lake.refresh(name, rows, history_load, {**load_mark(batch.mark), LAST_RUN: self.lake.run_id})
+            output = self.settings.outputs[name]
+            marks = {**load_mark(batch.mark), LAST_RUN: self.lake.run_id}
+            if _is_whole_daily_report(output):
+                marks[BUILT_FROM] = rebuilds.basis(self.lake.table(name), batch.mark)
+            return self.lake.refresh(name, _shaped(batch.report, output), history_load, marks)
 
     def _count(self, name: str, flow: DataFrame, log: RunLog) -> None:
         with log.phase(f"count {name}"):
@@ -142,16 +153,19 @@ class DailyJob:
                 return _Batch(tables.checks, stored.select(*REPORT_COLUMNS), mark=None)
         return _Batch(tables.checks, output.report(tables.checks, tables.master, run_at), mark=None)
 
-    def _increment(self, name: str, tables: Tables, run_at: datetime, until: datetime | None) -> _Batch | None:
+    def _increment(self, name: str, rebuilds: Rebuilds, until: datetime | None) -> _Batch | None:
         """What the new changes mean for an output. For an upsert the rows say which change is newer."""
         output, table = self.settings.outputs[name], self.lake.table(name)
+        tables, run_at = rebuilds.tables, rebuilds.run_at
         increment = increment_for(table, tables, until)
         if not increment and table.exists():
             return None
         changes, mark = increment or (tables.changes.limit(0), None)
         if output.refresh_type == REPLACE:
             tables.verify("checks")
-            checks = current_checks(tables.checks, taken_through(tables.changes, mark))
+            checks = rebuilds.orders(mark).checks
+            if _is_whole_daily_report(output) and table.exists() and rebuilds.still_holds(table, stored_mark(table)):
+                return _Batch(checks, rebuilds.renewed_report(table, increment), mark)
         else:
             checks = newest_versions(changes) if output.newest_only else changes
         upserts = self.lake.action(name, history_load=False) == UPSERT

@@ -13,6 +13,11 @@ from mendwatch.session import overridden
 from mendwatch.sources.schemas import require_columns
 from mendwatch.storage import scratch_folder
 
+# Unless the session says otherwise, a Parquet table keeps dictionaries only for columns with few values. For a copy
+# that every run writes anew, a quicker load is worth files that are up to a fifth larger.
+DICTIONARY_BYTES_SETTING = "parquet.dictionary.page.size"
+DEFAULT_DICTIONARY_BYTES = 32 * 1024
+
 
 class LoadMismatch(ValueError):
     """A warehouse table does not hold the rows that were loaded into it."""
@@ -40,13 +45,15 @@ def truncate_load(rows: DataFrame, table: str) -> None:
     A missing table is created. Rows whose columns differ from the table's are refused before it is emptied.
     """
     spark = rows.sparkSession
+    encoding = {DICTIONARY_BYTES_SETTING: spark.conf.get(DICTIONARY_BYTES_SETTING, str(DEFAULT_DICTIONARY_BYTES))}
     if not spark.catalog.tableExists(table):
-        rows.writeTo(table).create()
+        with overridden(spark, encoding):
+            rows.writeTo(table).create()
         return
     definition = spark.table(table).schema
     require_columns(rows.schema, definition, table)
     # A dynamic overwrite would leave the partitions that get no new rows as they are.
-    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+    with overridden(spark, {**encoding, "spark.sql.sources.partitionOverwriteMode": "static"}):
         rows.select(*map(quoted, definition.names)).write.insertInto(table, overwrite=True)
 
 
